@@ -1,0 +1,19 @@
+"""Scale-free measures of a trade that the models share."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def log_hold() -> Column:
+    """``ln(1 + seconds held)``; null if the stored hold time is null or negative."""
+    return F.when(F.col("ticket_time") >= 0, F.log1p("ticket_time"))
+
+
+def log_lots() -> Column:
+    """``ln(standard lots)``; null unless the size is positive."""
+    return F.log("std_lots")
+
+
+def signed_log(amount: Column | str) -> Column:
+    """``ln(1 + |amount|)`` with the amount's sign, which tames the long tails of money."""
+    return F.signum(amount) * F.log1p(F.abs(amount))
