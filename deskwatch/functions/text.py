@@ -60,7 +60,7 @@ def contains_ignoring_case(text: Column, phrase: str) -> Column:
 
 def parse_printed_time(text: Column) -> Column:
     """A valid ``yyyy.MM.dd HH:mm[:ss]``, also with ``-`` or ``/``; anything else is null."""
-    iso = F.translate(text, "./", "--")
+    iso = F.replace(F.replace(text, F.lit("."), F.lit("-")), F.lit("/"), F.lit("-"))
     return F.when(text.rlike(_PRINTED_TIME), iso.try_cast("timestamp_ntz"))
 
 

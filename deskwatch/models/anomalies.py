@@ -39,7 +39,7 @@ def account_days(trades: DataFrame, flows: DataFrame) -> DataFrame:
 
 
 def _deviation(signal: str, mean: float | None, variance: float | None) -> Column:
-    """How many standard deviations a day's signal lies from what its account leads one to expect."""
+    """How many standard deviations a day's signal lies from what is usual for its account."""
     account = Window.partitionBy("login")
     centred = signed_log(signal) - F.lit(mean)
     weight = F.count("*").over(account) - 1 + _PRIOR_DAYS

@@ -7,9 +7,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskwatch.scratch import cached
+
 _CONSTANT_BELOW = 1e-9
-# Sums are added in whatever order tasks finish; this many digits are safe from that noise.
-_SCORE_DIGITS = 8
+# Sums are added in whatever order tasks finish; a scale this coarse hides that noise.
+_SCORE_STEPS = 1e8
 
 
 def standardizers(df: DataFrame, features: Sequence[str]) -> dict[str, Column]:
@@ -42,13 +44,14 @@ def learn_chance(train: DataFrame, label: str, features: Sequence[str], penalty:
     scaled = standardizers(train, features)
     if not scaled or positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
-    examples = as_vectors(train, scaled, F.col(label).cast("double").alias("label"))
-    model = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4).fit(examples)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
+    with cached(as_vectors(train, scaled, F.col(label).cast("double").alias("label"))) as examples:
+        model = regression.fit(examples)
     terms = (value * float(weight) for value, weight in zip(scaled.values(), model.coefficients))
     log_odds = sum(terms, F.lit(model.intercept))
-    return F.round(1 / (1 + F.exp(-log_odds)), _SCORE_DIGITS)
+    return F.rint(_SCORE_STEPS / (1 + F.exp(-log_odds))) / _SCORE_STEPS
 
 
 def holdout_role(label: str, is_early: Column) -> Column:
-    """``train`` for early labelled rows, ``test`` for later ones and ``unlabelled`` for the rest."""
+    """``train`` for early labelled rows, ``test`` for later ones, else ``unlabelled``."""
     return F.when(F.isnull(label), "unlabelled").when(is_early, "train").otherwise("test")

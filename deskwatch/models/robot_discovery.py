@@ -42,9 +42,7 @@ def comment_template() -> Column:
 def _describe_templates(trades: DataFrame) -> DataFrame:
     name = F.regexp_extract("template", _NAME, 0)
     return (
-        trades.withColumn("template", comment_template())
-        .withColumn("template", F.when(name != "", F.col("template")))
-        .groupBy("template")
+        trades.groupBy(comment_template().alias("template"))
         .agg(
             F.count("*").alias("trades"),
             F.count_distinct("login").alias("accounts"),
@@ -101,8 +99,8 @@ def discover_families(trades: DataFrame) -> DataFrame:
     hold times with that of unsigned trades: about 1 for people, and well above 1 for programs.
     """
     described = materialize(_describe_templates(trades))
-    unsigned = described.where(F.isnull("template")).select("hold.spread").first()
-    templates = described.where(F.isnotnull("template"))
+    unsigned = described.where(F.col("template") == "").select("hold.spread").first()
+    templates = described.where(F.col("name") != "")
     hold = F.col("hold")
     grouped = templates.join(connected_components(_links(templates)), "node", "left")
     families = with_group_values(

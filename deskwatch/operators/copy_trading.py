@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.clock import DAY, epoch_seconds
-from deskwatch.operators.skew import salted_join, with_group_values
+from deskwatch.operators.skew import hot_keys, salted_join, with_group_values
 from deskwatch.scratch import materialize
 from deskwatch.settings import CopyRules
 
@@ -24,42 +24,38 @@ _SLOT = ["symbol", "cmd", "second"]
 _PAIR = ["follower", "leader", "follower_entries", "leader_entries"]
 
 
-def _count_per_login(df: DataFrame, **counted: Column) -> DataFrame:
-    counts = {name: (F.sum, flag.cast("long")) for name, flag in counted.items()}
-    return with_group_values(df, ["login"], F.floor(F.col("second") / DAY), counts)
-
-
-def _entries(ledger: DataFrame, rules: CopyRules) -> DataFrame:
-    """Distinct entries, each with its login's total, of logins that have enough to be followed."""
+def _entries(ledger: DataFrame) -> DataFrame:
     second = epoch_seconds(F.col("open_time")).alias("second")
-    distinct = ledger.select("login", "symbol", "cmd", second).dropna().distinct()
-    entries = _count_per_login(distinct, entries=F.lit(True))
-    return entries.where(F.col("entries") * (rules.lag_seconds + 1) >= rules.min_followed)
-
-
-def _during_lag(df: DataFrame, rules: CopyRules) -> DataFrame:
-    lagged = df.withColumn("lag", F.explode(F.lit(list(range(rules.lag_seconds + 1)))))
-    return lagged.withColumn("second", F.col("second") + F.col("lag"))
+    return ledger.select("login", "symbol", "cmd", second).dropna().distinct()
 
 
 def _shared_presence(entries: DataFrame, rules: CopyRules, crowd_limit: int) -> DataFrame:
-    """Who is present in each slot that somebody enters in company, and whether it is crowded."""
-    entered = F.bool_or(F.col("lag") == 0).alias("entered")
-    shared_slots = (
-        _during_lag(entries, rules)
-        .groupBy(*_SLOT)
+    """Who is present in each slot that somebody enters in company, and whether it is crowded.
+
+    Each row also has its login's number of ``entries``. Logins with too few to link are left out.
+    """
+    second, lag = F.col("second"), F.col("lag")
+    each_lag = F.explode(F.lit(list(range(rules.lag_seconds + 1))))
+    entered = F.bool_or(lag == 0).alias("entered")
+    leading_into_shared_slots = (
+        entries.withColumn("lag", each_lag)
+        .groupBy("symbol", "cmd", (second + lag).alias("second"))
         .agg(entered, F.count("*").alias("crowd"))
         .where(F.col("entered") & (F.col("crowd") > 1))
-        .select(F.struct(*_SLOT).alias("slot"), (F.col("crowd") > crowd_limit).alias("crowded"))
+        .select(*_SLOT, (F.col("crowd") > crowd_limit).alias("crowded"), each_lag.alias("lag"))
+        .withColumn("second", second - lag)
     )
-    # Joining on a key of its own gives the join its own shuffle, in which Spark can split a crowd.
-    return (
-        _during_lag(entries, rules)
-        .withColumn("slot", F.struct(*_SLOT))
-        .join(shared_slots, "slot")
-        .groupBy("login", "entries", *_SLOT, "crowded")
+    presence = (
+        entries.join(leading_into_shared_slots, _SLOT)
+        .groupBy("login", "symbol", "cmd", (second + lag).alias("second"), "crowded")
         .agg(entered)
     )
+    totals = (
+        entries.groupBy("login")
+        .agg(F.count("*").alias("entries"))
+        .where(F.col("entries") * (rules.lag_seconds + 1) >= rules.min_followed)
+    )
+    return salted_join(presence, totals, "login", hot=hot_keys(entries, "login"))
 
 
 def _matches_needed(entries: Column, rules: CopyRules) -> Column:
@@ -67,7 +63,8 @@ def _matches_needed(entries: Column, rules: CopyRules) -> Column:
 
 
 def _as(role: str, df: DataFrame, *columns: Column | str) -> DataFrame:
-    return df.select(F.col("login").alias(role), F.col("entries").alias(f"{role}_entries"), *columns)
+    entries = F.col("entries").alias(f"{role}_entries")
+    return df.select(F.col("login").alias(role), entries, *columns)
 
 
 def _quiet_matches(quiet: DataFrame) -> DataFrame:
@@ -111,14 +108,16 @@ def _crowd_candidates(crowded: DataFrame, rules: CopyRules) -> DataFrame:
     With more such matches than buckets, two of them share a bucket, and both accounts produce the
     same signature. Being in one crowd together produces none.
     """
-    counted = _count_per_login(crowded, present_in=F.lit(True), entered_in=F.col("entered"))
+    counts = {"present_in": (F.sum, F.lit(1)), "entered_in": (F.sum, F.col("entered").cast("int"))}
+    counted = with_group_values(crowded, ["login"], F.floor(F.col("second") / DAY), counts)
     at_own_level = F.col("level") == F.col("own_level")
     following = _slot_pairs(counted.where("entered"), "entered_in", rules)
     leading = _slot_pairs(counted, "present_in", rules)
+    # The larger account sets how many matches a pair needs, and with that the level that counts.
     return (
-        _as("follower", following, "signature", at_own_level.alias("follower_decides"))
-        .join(_as("leader", leading, "signature", at_own_level.alias("leader_decides")), "signature")
-        .where(F.col("follower_decides") | F.col("leader_decides"))
+        _as("follower", following, "signature", at_own_level.alias("follower_sets"))
+        .join(_as("leader", leading, "signature", at_own_level.alias("leader_sets")), "signature")
+        .where(F.col("follower_sets") | F.col("leader_sets"))
         .where(F.col("follower") != F.col("leader"))
         .select(*_PAIR)
     )
@@ -150,7 +149,7 @@ def find_copy_links(
 
     Simultaneous entries count in both directions, so a pair can appear both ways.
     """
-    presence = materialize(_shared_presence(materialize(_entries(ledger, rules)), rules, crowd_limit))
+    presence = materialize(_shared_presence(materialize(_entries(ledger)), rules, crowd_limit))
     crowded = presence.where("crowded")
     matches = _quiet_matches(presence.where(~F.col("crowded")))
     if not crowded.isEmpty():

@@ -76,7 +76,7 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
 
 
 def _opens_and_closes(trades: DataFrame) -> DataFrame:
-    """Two rows per trade that stayed open: ``sign`` 1 at the ``second`` it opened, -1 at its close."""
+    """Two rows per held trade: ``sign`` 1 at the ``second`` it opened, -1 at its close."""
     opens = F.col("sign") == 1
     moment = F.when(opens, F.col("open_time")).otherwise(F.col("close_time"))
     signed = {
@@ -94,7 +94,7 @@ def peak_positions(trades: DataFrame) -> DataFrame:
         .groupBy("login", "second")
         .agg(F.sum("std_lots").alias("lots"), F.sum("sign").alias("trades"))
     )
-    top = F.col("top_lots")
+    top, carried_lots = F.col("top_lots"), _over_earlier_days(F.sum("lots"))
     days = (
         _curves_by_day(steps, ["lots", "trades"])
         .groupBy("login", "day")
@@ -106,7 +106,7 @@ def peak_positions(trades: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "top_lots": top.withField("value", top["value"] + _over_earlier_days(F.sum("lots"))),
+                "top_lots": top.withField("value", top["value"] + carried_lots),
                 "top_trades": F.col("top_trades") + _over_earlier_days(F.sum("trades")),
             }
         )
@@ -125,11 +125,11 @@ def hourly_exposure(trades: DataFrame) -> DataFrame:
     one at or after its close. Hours are filled in only after summing, so length costs nothing.
     """
     cmd, hour = F.col("cmd"), F.col("hour")
-    positions = trades.dropna(subset=["symbol", "std_lots"]).where(cmd.isin(LEDGER_BUY, LEDGER_SELL))
+    sided = trades.dropna(subset=["symbol", "std_lots"]).where(cmd.isin(LEDGER_BUY, LEDGER_SELL))
     in_order = Window.partitionBy("symbol").orderBy(hour)
     running = {n: F.sum(n).over(in_order) for n in ("open_trades", "long_lots", "short_lots")}
     return (
-        _opens_and_closes(positions)
+        _opens_and_closes(sided)
         .groupBy("symbol", F.ceil(F.col("second") / HOUR).alias("hour"))
         .agg(
             F.sum("sign").alias("open_trades"),

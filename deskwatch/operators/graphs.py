@@ -26,7 +26,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
-    return with_group_values(edges, ["src"], hash_lane("dst"), {"lowest": (F.min, F.least("src", "dst"))})
+    lowest = {"lowest": (F.min, F.least("src", "dst"))}
+    return with_group_values(edges, ["src"], hash_lane("dst"), lowest)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -98,8 +99,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("PageRank needs 0 <= damping < 1 and a positive tolerance")
-    weighed = with_group_values(edges, ["src"], hash_lane("dst"), {"outgoing": (F.sum, F.col("weight"))})
-    passes = weighed.select(
+    outgoing = {"outgoing": (F.sum, F.col("weight"))}
+    passes = with_group_values(edges, ["src"], hash_lane("dst"), outgoing).select(
         "src", "dst", (F.col("weight") / F.col("outgoing") * damping).alias("passed")
     )
     nodes = _both_ways(edges).select("src").distinct()

@@ -42,7 +42,7 @@ def _sum_volume_as_lots() -> Column:
 
 
 def lifetime_pnl() -> list[Column]:
-    """The aggregates ``trades``, ``total_lot``, ``total_profit``, ``total_swaps``, ``net_profit``."""
+    """Aggregates over all time: trades, lots, profit, swaps, and profit plus swaps."""
     profit, swaps = sum_money("profit"), sum_money("swaps")
     return [
         F.count("*").alias("trades"),

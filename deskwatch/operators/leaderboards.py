@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.operators.ledger import is_fast_trade, with_trading_day
-from deskwatch.operators.ranking import best_first, stack_leaderboards, top_n
+from deskwatch.operators.ranking import rank_boards
 from deskwatch.settings import EXCLUDED_SERVERS, FastTradeBands
 
 SNAPSHOT_BOARD_SIZE = 20
@@ -21,20 +21,12 @@ def exclude_servers(snapshot: DataFrame, servers: Sequence[str] = EXCLUDED_SERVE
     return snapshot.where(F.col("sid").isNull() | ~F.col("sid").isin(list(servers)))
 
 
-def snapshot_top_lots(
+def snapshot_boards(
     snapshot: DataFrame, n: int = SNAPSHOT_BOARD_SIZE, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The snapshot rows with the most lots. Rows are ranked as they are, not summed."""
-    rows = snapshot.select(*by, *_SNAPSHOT_ROW)
-    return top_n(rows, best_first(["volume_lots"], _SNAPSHOT_ROW), n, by)
-
-
-def snapshot_top_profit(
-    snapshot: DataFrame, n: int = SNAPSHOT_BOARD_SIZE, by: Sequence[str] = ()
-) -> DataFrame:
-    """The snapshot rows with the most net profit. Rows are ranked as they are, not summed."""
-    rows = snapshot.select(*by, "sid", "login", "account_group", "net_profit", "volume_lots")
-    return top_n(rows, best_first(["net_profit"], _SNAPSHOT_ROW), n, by)
+    """The boards ``lots`` and ``profit`` of snapshot rows, ranked as they are and not summed."""
+    boards = {"lots": "volume_lots", "profit": "net_profit"}
+    return rank_boards(snapshot.select(*by, *_SNAPSHOT_ROW), boards, _SNAPSHOT_ROW, n, by)
 
 
 def fast_trade_summary(fast_trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -51,50 +43,35 @@ def daily_fast_summary(ledger: DataFrame, bands: FastTradeBands = FastTradeBands
     return fast_trade_summary(with_trading_day(ledger.where(is_fast_trade(bands))), ["trading_day"])
 
 
-def fast_top_lots(
-    summary: DataFrame, n: int = FAST_BOARD_SIZE, by: Sequence[str] = ()
-) -> DataFrame:
-    """The fast traders with the most lots."""
-    rows = summary.select(*by, *FAST_KEY, "total_lots", "total_profit_usd")
-    return top_n(rows, best_first(["total_lots"], FAST_KEY), n, by)
-
-
-def fast_top_profit(
-    summary: DataFrame, n: int = FAST_BOARD_SIZE, by: Sequence[str] = ()
-) -> DataFrame:
-    """The fast traders with the most profit."""
-    rows = summary.select(*by, *FAST_KEY, "total_profit_usd", "total_lots")
-    return top_n(rows, best_first(["total_profit_usd"], FAST_KEY), n, by)
+def fast_boards(summary: DataFrame, n: int = FAST_BOARD_SIZE, by: Sequence[str] = ()) -> DataFrame:
+    """The boards ``lots`` and ``profit`` of a ``fast_trade_summary``."""
+    boards = {"lots": "total_lots", "profit": "total_profit_usd"}
+    return rank_boards(summary.drop("trade_count"), boards, FAST_KEY, n, by)
 
 
 def daily_fast_boards(
     ledger: DataFrame, n: int = FAST_BOARD_SIZE, bands: FastTradeBands = FastTradeBands()
 ) -> DataFrame:
-    """The fast-trade boards ``lots`` and ``profit`` of every trading day."""
-    summary, by = daily_fast_summary(ledger, bands), ["trading_day"]
-    boards = {"lots": fast_top_lots(summary, n, by), "profit": fast_top_profit(summary, n, by)}
-    return stack_leaderboards(boards, by)
+    """``fast_boards`` for every trading day."""
+    return fast_boards(daily_fast_summary(ledger, bands), n, ["trading_day"])
 
 
 def morning_boards(snapshot: DataFrame, fast_summary: DataFrame) -> DataFrame:
-    """The four boards of the morning report as one table."""
-
-    def from_snapshot(board: DataFrame) -> DataFrame:
-        return board.withColumnsRenamed({"volume_lots": "lots", "net_profit": "profit"})
-
-    def from_ledger(board: DataFrame) -> DataFrame:
-        return board.withColumn("sid", F.lit(None).cast("string")).withColumnsRenamed(
-            {"business_group": "account_group", "total_lots": "lots", "total_profit_usd": "profit"}
-        )
-
-    return stack_leaderboards(
-        {
-            "snapshot_lots": from_snapshot(snapshot_top_lots(snapshot)),
-            "snapshot_profit": from_snapshot(snapshot_top_profit(snapshot)),
-            "fast_lots": from_ledger(fast_top_lots(fast_summary)),
-            "fast_profit": from_ledger(fast_top_profit(fast_summary)),
-        }
+    """The four boards of the morning report as one table. Fast traders have no ``sid``."""
+
+    def titled(source: str, boards: DataFrame, **renamed: str) -> DataFrame:
+        title = F.concat(F.lit(f"{source}_"), "board")
+        return boards.withColumn("board", title).withColumnsRenamed(renamed)
+
+    upper = titled("snapshot", snapshot_boards(snapshot), volume_lots="lots", net_profit="profit")
+    lower = titled(
+        "fast",
+        fast_boards(fast_summary),
+        business_group="account_group",
+        total_lots="lots",
+        total_profit_usd="profit",
     )
+    return upper.unionByName(lower, allowMissingColumns=True)
 
 
 def board_streaks(daily_boards: DataFrame) -> DataFrame:

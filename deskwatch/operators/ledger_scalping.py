@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
-from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,9 +100,9 @@ def sweep_thresholds(
         .select(*grid, "login", "trades_2m_profit")
     )
     # One row without a login per combination keeps those that flag nobody in the result.
-    blanks = trades.sparkSession.createDataFrame(
-        list(product(*grid.values())), ", ".join(f"{name} int" for name in grid)
-    )
+    blanks = trades.sparkSession.range(1).select()
+    for name, values in grid.items():
+        blanks = blanks.withColumn(name, F.explode(F.lit(values)))
     return (
         flagged.unionByName(blanks, allowMissingColumns=True)
         .groupBy(*grid)

@@ -39,7 +39,7 @@ def recency() -> Column:
 
 
 def newest_messages(messages: DataFrame) -> DataFrame:
-    """The mail that counts for each mailbox and date, and ``matching_mails``, how many there were."""
+    """The mail that counts for each mailbox and date, and the number of ``matching_mails``."""
     mail = F.struct("message_id", "received_time", "attachments")
     return (
         messages.groupBy("mailbox", F.to_date("received_time").alias("received_date"))

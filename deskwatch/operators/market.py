@@ -1,6 +1,7 @@
 """Trades set against the market's minute bars."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,28 +14,24 @@ from deskwatch.scratch import materialize
 from deskwatch.settings import LEDGER_BUY, LEDGER_SELL
 
 _MINUTES_PER_DAY = DAY // MINUTE
-# Prices are indexed as whole numbers of their smallest unit, which arrays scan much faster.
+# Prices are indexed as whole numbers of their smallest unit, which arrays scan much faster. Highs
+# are negated, so that the worst price is a minimum for buys and sells alike.
+_TICK = Decimal(1).scaleb(-PRICE.scale)
 _TICKS_PER_UNIT = 10**PRICE.scale
 # Three longs and their null bits.
 _BYTES_PER_SLOT = 25
 
 
 def _pack(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key from rows of ``slot``, ``bars``, ``low`` and ``high``.
+    """One stored row per key, from rows of ``slot``, ``bars``, ``low`` and ``minus_high``.
 
-    The arrays have one element for every slot from ``first_slot`` on, gaps included, so that any
-    range of slots is a slice.
+    The arrays have one element for every slot from ``first_slot`` to ``last_slot``, gaps included,
+    so that any range of slots is a slice. ``bars_before`` has one more.
     """
     slot = F.col("slot")
     in_order = Window.partitionBy(*keys).orderBy(slot)
-    is_real = F.col("filled") == slot
-    element = F.struct(
-        "filled",
-        "bars_so_far",
-        F.when(is_real, F.col("low")).alias("low"),
-        F.when(is_real, F.col("high")).alias("high"),
-    )
-    return (
+    prices = (F.when(F.col("filled") == slot, F.col(n)).alias(n) for n in ("low", "minus_high"))
+    return materialize(
         slots.withColumns(
             {
                 "bars_so_far": F.sum("bars").over(in_order),
@@ -43,22 +40,23 @@ def _pack(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .withColumn("filled", F.explode(F.sequence(slot, "until")))
         .groupBy(*keys)
-        .agg(F.min(slot).alias("first_slot"), F.sort_array(F.collect_list(element)).alias("all"))
+        .agg(
+            F.min(slot).alias("first_slot"),
+            F.max(slot).alias("last_slot"),
+            F.sort_array(F.collect_list(F.struct("filled", "bars_so_far", *prices))).alias("all"),
+        )
         .select(
             *keys,
             "first_slot",
-            "all.bars_so_far",
-            F.col("all.low").alias("lows"),
-            F.col("all.high").alias("highs"),
+            "last_slot",
+            F.array_prepend("all.bars_so_far", 0).alias("bars_before"),
+            "all.low",
+            "all.minus_high",
         )
     )
 
 
-def _for_lookup(packed: DataFrame) -> DataFrame:
-    return broadcast_if_small(packed, (F.size("lows") + 4) * _BYTES_PER_SLOT)
-
-
-def _index_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _index_bars(bars: DataFrame) -> list[DataFrame]:
     """The bars packed by minute for each symbol and day, and by day for each symbol."""
     minute = F.floor(epoch_seconds(F.col("bar_time")) / MINUTE)
     minutes = bars.groupBy(
@@ -66,46 +64,43 @@ def _index_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     ).agg(
         F.lit(1).alias("bars"),
         (F.min("low") * _TICKS_PER_UNIT).cast("long").alias("low"),
-        (F.max("high") * _TICKS_PER_UNIT).cast("long").alias("high"),
+        (F.max("high") * -_TICKS_PER_UNIT).cast("long").alias("minus_high"),
     )
-    by_minute = materialize(_pack(minutes, ["symbol", "day"]))
+    by_minute = _pack(minutes, ["symbol", "day"])
     days = by_minute.select(
         "symbol",
         F.col("day").alias("slot"),
-        F.element_at("bars_so_far", -1).alias("bars"),
-        F.array_min("lows").alias("low"),
-        F.array_max("highs").alias("high"),
+        F.element_at("bars_before", -1).alias("bars"),
+        F.array_min("low").alias("low"),
+        F.array_min("minus_high").alias("minus_high"),
     )
-    return _for_lookup(by_minute), _for_lookup(materialize(_pack(days, ["symbol"])))
+    row_bytes = (F.col("last_slot") - F.col("first_slot") + 5) * _BYTES_PER_SLOT
+    return [broadcast_if_small(index, row_bytes) for index in (by_minute, _pack(days, ["symbol"]))]
 
 
 def _take_in(
-    trades: DataFrame, packed: DataFrame, on: Sequence[str], first: Column, last: Column
+    spans: DataFrame, index: DataFrame, on: Sequence[str], first: Column, last: Column
 ) -> DataFrame:
-    """Extend each trade's ``bar_count`` and ``_worst`` price by the slots ``first`` to ``last``."""
-    start = F.greatest(first - F.col("first_slot"), F.lit(0))
-    end = F.least(last - F.col("first_slot"), F.size("lows") - 1)
-    overlaps = F.col("_timed") & F.col("first_slot").isNotNull() & (start <= end)
-
-    def bars_through(index: Column) -> Column:
-        return F.coalesce(F.get("bars_so_far", index.cast("int")), F.lit(0))
-
-    def within(prices: str) -> Column:
-        return F.slice(prices, (start + 1).cast("int"), (end - start + 1).cast("int"))
-
-    worst = F.when(F.col("_is_buy"), F.least("_worst", F.array_min(within("lows")))).otherwise(
-        F.greatest("_worst", F.array_max(within("highs")))
-    )
-    added = F.when(overlaps, bars_through(end) - bars_through(start - 1)).otherwise(0)
+    """Extend each span's ``bar_count`` and ``_worst`` price by the slots ``first`` to ``last``."""
+    start, stop = F.col("_start"), F.col("_stop")
+    prices = F.when(F.col("_is_buy"), F.col("low")).otherwise(F.col("minus_high"))
+    bars = F.get("bars_before", stop) - F.get("bars_before", start)
+    worst = F.array_min(F.slice(prices, start + 1, stop - start))
     return (
-        trades.join(packed, list(on), "left")
+        spans.join(index, list(on), "left")
+        .withColumns(
+            {
+                "_start": (F.greatest(first, "first_slot") - F.col("first_slot")).cast("int"),
+                "_stop": (F.least(last, "last_slot") - F.col("first_slot") + 1).cast("int"),
+            }
+        )
         .withColumns(
             {
-                "bar_count": F.col("bar_count") + added,
-                "_worst": F.when(overlaps, worst).otherwise(F.col("_worst")),
+                "bar_count": F.col("bar_count") + F.when(start < stop, bars).otherwise(0),
+                "_worst": F.least("_worst", F.when(start < stop, worst)),
             }
         )
-        .select(*trades.columns)
+        .select(*spans.columns)
     )
 
 
@@ -120,30 +115,33 @@ def with_retracement(trades: DataFrame, bars: DataFrame, buy_cmd: int = LEDGER_B
     another. That takes three lookups in an index of the bars, and no trade row is ever multiplied.
     """
     by_minute, by_day = _index_bars(bars)
-    first, last = F.col("_first"), F.col("_last")
-    first_day, last_day = F.floor(first / _MINUTES_PER_DAY), F.floor(last / _MINUTES_PER_DAY)
+    first, last, first_day, last_day = map(F.col, ("_first", "_last", "_first_day", "_last_day"))
+    # A trade with a null or reversed time gets the empty span from minute 1 to minute 0.
+    timed = F.col("open_time") <= F.col("close_time")
+    opened, closed = (epoch_seconds(F.col(c)) / MINUTE for c in ("open_time", "close_time"))
     spans = trades.withColumns(
         {
-            "_first": F.ceil(epoch_seconds(F.col("open_time")) / MINUTE),
-            "_last": F.floor(epoch_seconds(F.col("close_time")) / MINUTE),
-            "_timed": is_true(F.col("open_time") <= F.col("close_time")),
+            "_first": F.when(timed, F.ceil(opened)).otherwise(1),
+            "_last": F.when(timed, F.floor(closed)).otherwise(0),
             "_is_buy": is_true(F.col("cmd") == buy_cmd),
             "_worst": F.lit(None).cast("long"),
             "bar_count": F.lit(0).cast("long"),
         }
+    ).withColumns(
+        {
+            "_first_day": F.floor(first / _MINUTES_PER_DAY),
+            "_last_day": F.floor(last / _MINUTES_PER_DAY),
+        }
     )
-    spans = _take_in(spans.withColumn("day", first_day), by_minute, ["symbol", "day"], first, last)
+    on_day = ["symbol", "day"]
+    spans = _take_in(spans.withColumn("day", first_day), by_minute, on_day, first, last)
     spans = _take_in(spans, by_day, ["symbol"], first_day + 1, last_day - 1)
-    last_midnight = F.greatest(last_day, first_day + 1) * _MINUTES_PER_DAY
-    spans = spans.withColumn("day", last_day)
-    spans = _take_in(spans, by_minute, ["symbol", "day"], last_midnight, last)
-
-    worst = (F.col("_worst").cast("decimal(18,0)") / _TICKS_PER_UNIT).cast(PRICE)
-    retracement = (
-        F.when(F.col("bar_count") == 0, 0)
-        .when(F.col("_is_buy"), F.col("open_price") - worst)
-        .otherwise(worst - F.col("open_price"))
-    )
+    second_midnight = (first_day + 1) * _MINUTES_PER_DAY
+    spans = _take_in(spans.withColumn("day", last_day), by_minute, on_day, second_midnight, last)
+
+    price = F.col("open_price")
+    against = F.when(F.col("_is_buy"), price).otherwise(-price) - F.col("_worst") * _TICK
+    retracement = F.when(F.col("bar_count") == 0, 0).otherwise(against).cast("decimal(19,6)")
     return spans.select(*trades.columns, "bar_count", retracement.alias("retracement"))
 
 

@@ -43,7 +43,7 @@ def flawed_rows(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """The ledger rows that fail any of ``CHECKS``, with the list of ``failed_checks``.
 
     Unknown logins and tickets that occur more than once are found from those columns alone. Both
-    are rare, so the full rows normally meet them without being shuffled.
+    are rare and are stored, so Spark sees their size and normally need not shuffle the full rows.
     """
     logins = ledger.select("login").distinct()
     unknown = logins.join(accounts, "login", "left_anti").withColumn("_unknown", F.lit(True))
@@ -53,9 +53,9 @@ def flawed_rows(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
         .where(F.col("rows") > 1)
         .drop("rows")
     )
-    hot_tickets = hot_keys(ledger, "ticket")
-    marked = salted_join(ledger, unknown, "login", "left")
-    marked = salted_join(marked, reissued, "ticket", "left", hot_tickets)
+    marked = ledger
+    for key, lookup in (("login", unknown), ("ticket", reissued)):
+        marked = salted_join(marked, materialize(lookup), key, "left", hot_keys(ledger, key))
 
     # Copies can be told apart only by an id, and that id is stable only once it is stored.
     suspects = materialize(

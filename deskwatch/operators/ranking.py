@@ -1,7 +1,6 @@
-"""Top-n lists and their assembly into one report."""
+"""Top-n lists and leaderboards."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,26 +12,24 @@ def best_first(measures: Sequence[Column | str], ties: Sequence[str]) -> list[Co
 
 
 def top_n(
-    df: DataFrame,
-    order: Sequence[Column],
-    n: int,
-    by: Sequence[str] = (),
-    rank: str = "board_rank",
+    df: DataFrame, order: Sequence[Column], n: int, by: Sequence[str], rank: str = "board_rank"
 ) -> DataFrame:
-    """The first ``n`` rows, overall or per ``by`` group, ranked from 1 without shared places.
+    """The first ``n`` rows of each ``by`` group, ranked from 1 without gaps or shared places.
 
     Every task keeps only its own best rows before the shuffle, however large a group is.
     """
-    candidates = df if by else df.orderBy(*order).limit(n)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     others = (name for name in df.columns if name not in by)
-    return candidates.select(*by, place.alias(rank), *others).where(F.col(rank) <= n)
+    return df.select(*by, place.alias(rank), *others).where(F.col(rank) <= n)
 
 
-def stack_leaderboards(boards: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    """Several boards with the same columns as one table, told apart by ``board``."""
-    titled = (
-        board.select(*by, F.lit(name).alias("board"), *(c for c in board.columns if c not in by))
-        for name, board in boards.items()
+def rank_boards(
+    df: DataFrame, boards: Mapping[str, str], ties: Sequence[str], n: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Several ``top_n`` lists from one pass over ``df``. ``boards`` maps a name to its measure."""
+    entries = (
+        F.struct(F.lit(name).alias("board"), F.col(measure).alias("_measure"))
+        for name, measure in boards.items()
     )
-    return reduce(DataFrame.unionByName, titled)
+    entered = df.select("*", F.inline(F.array(*entries)))
+    return top_n(entered, best_first(["_measure"], ties), n, [*by, "board"]).drop("_measure")

@@ -18,11 +18,10 @@ from deskwatch.operators.ledger import (
     trading_day_rollup,
     with_trading_day,
 )
-from deskwatch.operators.ranking import best_first, top_n
+from deskwatch.operators.ranking import rank_boards
 from deskwatch.settings import DAY_START_HOUR
 
 BOARD_SIZE = 30
-BOARD_COLUMNS = ("login", "total_lots", "total_profit", "trade_count", "business_group")
 
 
 def commented_trades(ledger: DataFrame, login: int | None = None) -> DataFrame:
@@ -52,14 +51,10 @@ def summarize_accounts(trades: DataFrame) -> DataFrame:
     return owned.groupBy("login").agg(*trade_totals(), first_business_group(), *close_span())
 
 
-def ea_top_lots(summary: DataFrame, n: int = BOARD_SIZE) -> DataFrame:
-    """The accounts that traded the most lots."""
-    return top_n(summary.select(*BOARD_COLUMNS), best_first(["total_lots"], ["login"]), n)
-
-
-def ea_top_profit(summary: DataFrame, n: int = BOARD_SIZE) -> DataFrame:
-    """The accounts that made the most profit."""
-    return top_n(summary.select(*BOARD_COLUMNS), best_first(["total_profit"], ["login"]), n)
+def robot_boards(summary: DataFrame, n: int = BOARD_SIZE) -> DataFrame:
+    """The boards ``lots`` and ``profit`` of the accounts in ``summarize_accounts``."""
+    boards = {"lots": "total_lots", "profit": "total_profit"}
+    return rank_boards(summary.drop("first_close", "last_close"), boards, ["login"], n)
 
 
 def activity_totals(trades: DataFrame, flows: DataFrame) -> DataFrame:

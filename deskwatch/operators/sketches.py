@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.functions.clock import month_number
@@ -14,8 +14,10 @@ _SKETCH_BITS = 14
 # The rank error of a percentile is at most one over this.
 _QUANTILE_ACCURACY = 1000
 _PERCENTILES = (10, 50, 90, 99)
-# With this many counters per wanted share, a count is off by less than 6% of that share.
-_COUNTERS_PER_SHARE = 50
+# A comment's count may be off by this fraction of the wanted share, given this many counters for
+# each count that is kept.
+_COUNT_ERROR = 0.05
+_COUNTERS_PER_LEADER = 6
 _MERGE_GROUPS = 64
 _TILES = 8
 
@@ -23,7 +25,7 @@ _TILES = 8
 def active_account_estimates(
     ledger: DataFrame, segments: Mapping[str, Column], days: int = 7
 ) -> DataFrame:
-    """Distinct logins per segment on each trading day that has any, and in the last ``days`` days."""
+    """Distinct logins per segment on each trading day that has any, and over the last ``days``."""
     names = F.array(*(F.when(belongs, name) for name, belongs in segments.items()))
     same_day = F.col("ahead") == 0
     return (
@@ -59,12 +61,11 @@ def hold_quantiles(ledger: DataFrame) -> DataFrame:
 def frequent_comments(ledger: DataFrame, min_share: float) -> DataFrame:
     """The comments, in lower case, that at least ``min_share`` of the commented rows carry.
 
-    The cut lies a tenth lower, beyond the sketch's error, so none of them is missed. The tasks'
-    sketches are merged in two steps, so that no task has to merge them all.
+    The cut lies a tenth lower, beyond the error of the counts, so none of them is missed. The
+    tasks' sketches are merged in a fixed number of groups, whose leading counts are then added up.
     """
-    cut = 0.9 * min_share
-    most = math.ceil(1 / (0.8 * min_share))
-    tracked = math.ceil(_COUNTERS_PER_SHARE / min_share)
+    leading = math.ceil(1 / (_COUNT_ERROR * min_share))
+    sketch = F.expr(f"approx_top_k(signature, {leading}, {_COUNTERS_PER_LEADER * leading})")
     return (
         ledger.where(has_comment())
         .select(
@@ -72,17 +73,13 @@ def frequent_comments(ledger: DataFrame, min_share: float) -> DataFrame:
             (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
         )
         .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("comments"),
-            F.expr(f"approx_top_k_accumulate(signature, {tracked})").alias("sketch"),
-        )
-        .agg(
-            F.sum("comments").alias("comments"),
-            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        )
-        .select("comments", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
-        .where(F.col("count") >= F.col("comments") * cut)
-        .select(F.col("item").alias("signature"), F.col("count").alias("trade_count"))
+        .agg(F.count("*").alias("comments"), sketch.alias("leading"))
+        .withColumn("comments", F.sum("comments").over(Window.partitionBy()))
+        .select("comments", F.inline("leading"))
+        .groupBy(F.col("item").alias("signature"), "comments")
+        .agg(F.sum("count").alias("trade_count"))
+        .where(F.col("trade_count") >= F.col("comments") * min_share * (1 - 2 * _COUNT_ERROR))
+        .drop("comments")
     )
 
 

@@ -14,7 +14,7 @@ Combine = Callable[[Column | str], Column]
 
 _MAX_HOT_KEYS = 100
 _SALTS = 256
-_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def hash_lane(column: str) -> Column:
@@ -73,4 +73,4 @@ def broadcast_if_small(df: DataFrame, row_bytes: Column) -> DataFrame:
     This is for tables whose size in memory Spark would misjudge from their compressed files.
     """
     size = df.agg(F.sum(row_bytes)).first()[0] or 0
-    return df.hint("broadcast" if size <= _MAX_BROADCAST_BYTES else "merge")
+    return df.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from deskwatch.functions.clock import Moment, day_start
 from deskwatch.operators import leaderboards, mail
 from deskwatch.operators.ledger import is_fast_trade
-from deskwatch.operators.ranking import stack_leaderboards
 from deskwatch.operators.snapshot_changes import daily_changes
 from deskwatch.plans.trading_days import DayRange
 from deskwatch.scratch import output_folder, staged
@@ -120,12 +119,8 @@ def snapshot_leaderboards(
 ) -> DataFrame:
     """Rank the accounts of every archived snapshot by lots and by net profit."""
     archive = read_table(spark, data_dir, "client_snapshot")
-    snapshot, by = leaderboards.exclude_servers(archive, excluded_servers), ["snapshot_date"]
-    boards = {
-        "lots": leaderboards.snapshot_top_lots(snapshot, n, by),
-        "profit": leaderboards.snapshot_top_profit(snapshot, n, by),
-    }
-    return stack_leaderboards(boards, by)
+    snapshot = leaderboards.exclude_servers(archive, excluded_servers)
+    return leaderboards.snapshot_boards(snapshot, n, ["snapshot_date"])
 
 
 def fast_daily_leaderboards(

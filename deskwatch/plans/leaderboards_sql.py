@@ -19,7 +19,8 @@ newest_mails AS (
 
 _KEPT_SERVER = "coalesce(sid, '') NOT IN ('mt4_3', 'mt5_1')"
 _FAST_SUMS = """
-    sum(std_lots)::DECIMAL(28,4) AS total_lots, sum(profit_usd)::DECIMAL(28,2) AS total_profit_usd"""
+    sum(std_lots)::DECIMAL(28,4) AS total_lots,
+    sum(profit_usd)::DECIMAL(28,2) AS total_profit_usd"""
 
 FAST_TOTALS_SQL = f"""
 SELECT login, business_group, count(*) AS trade_count, {_FAST_SUMS}

@@ -14,7 +14,8 @@ _RETRACED = """
 extremes AS (
     SELECT s.symbol, open_time, close_time, count(*) AS bars,
            min(low) AS lowest, max(high) AS highest
-    FROM (SELECT *, unnest(generate_series(open_time::DATE, close_time::DATE, INTERVAL 1 DAY)) AS day
+    FROM (SELECT *,
+                 unnest(generate_series(open_time::DATE, close_time::DATE, INTERVAL 1 DAY)) AS day
           FROM (SELECT DISTINCT symbol, open_time, close_time FROM trade_ledger)) s
     JOIN (SELECT DISTINCT * FROM minute_bars) b
       ON b.symbol = s.symbol AND bar_time::DATE = day AND bar_time BETWEEN open_time AND close_time
@@ -43,7 +44,8 @@ DAILY_BALANCE_SQL = f"""
 WITH {CURRENT_TRADES}, {FLOWS},
 days AS (
     SELECT login, trading_day, {money("usd_amount", "flow = 'deposit'")} AS deposited,
-           {money("usd_amount", "flow = 'withdrawal'")} AS withdrawn, {money("profit_usd")} AS profit
+           {money("usd_amount", "flow = 'withdrawal'")} AS withdrawn,
+           {money("profit_usd")} AS profit
     FROM (SELECT login, {CLOSE_DAY} AS trading_day, profit_usd FROM current_trades
           UNION ALL BY NAME
           SELECT login, {COMPLETION_DAY} AS trading_day, flow, usd_amount FROM distinct_flows)

@@ -21,7 +21,6 @@ from deskwatch.operators.ledger import (
     project_ledger,
     trading_day_rollup,
 )
-from deskwatch.operators.ranking import stack_leaderboards
 from deskwatch.operators.robot_behaviour import adoption_effect, lot_doubling_runs, weekly_retention
 from deskwatch.plans.inputs import read_flows
 from deskwatch.plans.trading_days import DayRange
@@ -54,10 +53,8 @@ def _deliver_trades(trades: DataFrame, path: str) -> DataFrame:
 
 
 def _export_boards(trades: DataFrame, output: str, n: int) -> DataFrame:
-    summary = robots.summarize_accounts(trades)
-    boards = {"lots": robots.ea_top_lots(summary, n), "profit": robots.ea_top_profit(summary, n)}
-    both = materialize(stack_leaderboards(boards))
-    for name in boards:
+    both = materialize(robots.robot_boards(robots.summarize_accounts(trades), n))
+    for name in ("lots", "profit"):
         board = both.where(F.col("board") == name).coalesce(1).sortWithinPartitions("board_rank")
         write_csv_report(board.drop("board", "board_rank"), f"{output}/top_{name}")
     return both

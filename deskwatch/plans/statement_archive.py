@@ -19,7 +19,7 @@ from deskwatch.operators.scalping import (
 )
 from deskwatch.operators.statement_history import trade_history, trade_sightings
 from deskwatch.operators.statement_trades import big_win_evidence, prepare_trades
-from deskwatch.scratch import output_folder
+from deskwatch.scratch import output_folder, staged
 from deskwatch.settings import REPORT_END, ScalpingRules
 from deskwatch.sinks.reports import (
     read_stored,
@@ -135,8 +135,8 @@ def merge_statements(rows: DataFrame, output: str) -> DataFrame:
         return bucketed(trade_sightings(stored.unionByName(updates)))
 
     path = f"{output}/trade_sightings"
-    arrivals = bucketed(trade_sightings(prepare_trades(rows)))
-    touched = upsert(arrivals, path, "bucket", merge)
+    with staged(bucketed(trade_sightings(prepare_trades(rows)))) as arrivals:
+        touched = upsert(arrivals, path, "bucket", merge)
     sightings = read_stored(rows.sparkSession, path, arrivals.schema)
     history = bucketed(trade_history(sightings.where(F.col("bucket").isin(touched))))
     return write_partitions(history, f"{output}/trade_history", "bucket").drop("bucket")

@@ -91,7 +91,8 @@ sides AS (
            nullif(abs(buy_profit) + abs(sell_profit), 0) AS pie,
            if(total_profit <> 0, total_profit, pie) AS whole,
            if(total_profit <> 0, buy_profit, if(platform = 'mt4', 0, abs(buy_profit))) AS buy_part,
-           if(total_profit <> 0, sell_profit, if(platform = 'mt4', 0, abs(sell_profit))) AS sell_part
+           if(total_profit <> 0, sell_profit, if(platform = 'mt4', 0, abs(sell_profit)))
+               AS sell_part
     FROM measures
 )"""
 

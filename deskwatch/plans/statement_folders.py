@@ -5,7 +5,7 @@ in the ``rejected_files`` table. A rerun replaces every table that the job write
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,13 @@ from deskwatch.operators.statement_trades import big_win_evidence, is_end_marker
 from deskwatch.scratch import output_folder, staged
 from deskwatch.settings import ScalpingRules
 from deskwatch.sinks.reports import write_report_table
-from deskwatch.sources.files import has_suffix, read_files, rejected_files
+from deskwatch.sources.files import (
+    has_suffix,
+    list_files,
+    packing_small_files,
+    read_files,
+    rejected_files,
+)
 from deskwatch.sources.statements import (
     LAYOUTS,
     MT4,
@@ -44,12 +50,16 @@ class Screening:
 
 
 @contextmanager
-def screen_files(files: DataFrame, rules: ScalpingRules) -> Iterator[Screening]:
+def screen_files(files: DataFrame, listed: DataFrame, rules: ScalpingRules) -> Iterator[Screening]:
     """Parse statement files once, however many results are drawn from them in the block."""
     # The full cells are only searched for the end marker, so other rows need not store them.
-    parsed = parse_statement_files(files).withColumn("cells", F.when(is_end_marker(), F.col("cells")))
-    with staged(parsed) as stored:
-        yield Screening(file_statuses(stored), prepare_trades(statement_rows(stored), rules))
+    marker_cells = F.when(is_end_marker(), F.col("cells"))
+    parsed = parse_statement_files(files).withColumn("cells", marker_cells)
+    with ExitStack() as stack:
+        with packing_small_files(files.sparkSession):
+            stored = stack.enter_context(staged(parsed))
+        trades = prepare_trades(statement_rows(stored), rules)
+        yield Screening(file_statuses(stored, listed), trades)
 
 
 def _write_report(report: DataFrame, layout: Layout, output: str) -> DataFrame:
@@ -65,9 +75,9 @@ def _report_on_platform(
     rules: ScalpingRules,
     labels: ReasonLabels | None,
 ) -> DataFrame:
-    files = read_files(spark, folder, include_empty=True).where(has_suffix(layout.suffixes))
+    files, wanted = read_files(spark, folder), has_suffix(layout.suffixes)
     prefix = f"{output}/{layout.platform}"
-    with screen_files(files, rules) as found:
+    with screen_files(files.where(wanted), list_files(files, folder).where(wanted), rules) as found:
         write_report_table(rejected_files(found.statuses), f"{prefix}_rejected_files")
         write_report_table(big_win_evidence(found.trades), f"{prefix}_big_wins")
         report = _write_report(scalping_report(found.trades, rules, labels), layout, output)
@@ -120,13 +130,14 @@ def statement_folder_screening(
     which counts the trades, symbols and flagged symbols of each accepted file.
     """
     output = output_folder(spark, output_dir)
+    files = read_files(spark, folder)
     counts = {
         "trades": F.sum("total_trades"),
         "symbols": F.count("*"),
         "flagged_symbols": F.count_if("is_scalping"),
     }
     with (
-        screen_files(read_files(spark, folder, include_empty=True), rules) as found,
+        screen_files(files, list_files(files, folder), rules) as found,
         staged(scalping_report(found.trades, rules)) as report,
     ):
         write_report_table(rejected_files(found.statuses), f"{output}/rejected_files")

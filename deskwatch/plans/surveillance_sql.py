@@ -114,7 +114,8 @@ OFF_MARKET_SQL = f"""
 WITH {CURRENT_TRADES}
 SELECT ticket, login, t.symbol, cmd, open_time, open_price, low, high,
        (open_price - if(open_price < low, low, high))::DECIMAL(19,6) AS price_gap,
-       coalesce((cmd = 1 AND price_gap < 0) OR (cmd = 0 AND price_gap > 0), false) AS favours_client,
+       coalesce((cmd = 1 AND price_gap < 0) OR (cmd = 0 AND price_gap > 0), false)
+           AS favours_client,
        profit_usd
 FROM current_trades t JOIN (SELECT DISTINCT * FROM minute_bars) b
   ON b.symbol = t.symbol AND bar_time = date_trunc('minute', open_time)

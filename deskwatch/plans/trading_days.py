@@ -26,7 +26,8 @@ class DayRange:
 
     def covers(self, day: str) -> bool:
         """Whether a day, given as ISO text, lies in the range."""
-        return (self.first_day or date.min) <= date.fromisoformat(day) <= (self.last_day or date.max)
+        first, last = self.first_day or date.min, self.last_day or date.max
+        return first <= date.fromisoformat(day) <= last
 
     def contains(self, column: str) -> Column:
         """Whether a time falls in one of the days."""

@@ -61,3 +61,12 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(df, folder.path)
     finally:
         folder.remove()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in memory for a block that reads it many times. Lost parts are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

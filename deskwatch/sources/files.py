@@ -5,16 +5,18 @@ millions of small files are best kept. As everywhere in Spark, files in a folder
 with ``_`` or ``.`` are unfinished uploads and are not seen.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskwatch.functions.text import null_if_empty
 from deskwatch.schemas import require_columns
-from deskwatch.scratch import materialize
-from deskwatch.sinks.reports import write_report_table
+from deskwatch.session import session_settings
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -23,7 +25,7 @@ LARGE_FILE_BYTES = 4 * 1024 * 1024
 LINES_PER_BLOCK = 2000
 
 # Up to this many wanted names are pushed into the scan; more are matched by a join.
-_MAX_PUSHED_NAMES = 2000
+MAX_PUSHED_NAMES = 2000
 
 
 def _decoded_name(url: Column) -> Column:
@@ -31,45 +33,47 @@ def _decoded_name(url: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
+def _is_archive(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
+
 def as_files(binary_files: DataFrame) -> DataFrame:
     """Reshape a batch or stream from Spark's ``binaryFile`` source.
 
-    The name comes from the file metadata, so a filter on it skips files without opening them.
+    Name and length come from the listing, so a filter on them skips files without opening them.
     """
-    return binary_files.select(_decoded_name(F.col("_metadata.file_name")), "length", "content")
+    length = F.col("_metadata.file_size").alias("length")
+    return binary_files.select(_decoded_name(F.col("_metadata.file_name")), length, "content")
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    spark = scan.sparkSession
-    listed = spark.createDataFrame([(url,) for url in scan.inputFiles()], "url string")
-    return (
-        listed.select(_decoded_name(F.col("url")))
-        .join(as_files(scan), "file_name", "left_anti")
-        .withColumns({"length": F.lit(0).cast("long"), "content": F.lit(b"")})
+def read_files(spark: SparkSession, location: str) -> DataFrame:
+    """Read a folder of files, or an archive if ``location`` ends in ``.parquet``.
+
+    An archive has ``content`` and either ``file_name`` or ``file_path``.
+    """
+    if not _is_archive(location):
+        return as_files(spark.read.format("binaryFile").load(location))
+    archive = spark.read.parquet(location)
+    name = "file_path" if "file_path" in archive.columns else "file_name"
+    return require_columns(archive, [name, "content"]).select(
+        F.col(name).alias("file_name"), F.length("content").alias("length"), "content"
     )
 
 
-def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The zero-byte files of a folder, which Spark lists but never returns from a scan."""
-    return _empty_files(spark.read.format("binaryFile").load(folder))
+def list_files(files: DataFrame, location: str) -> DataFrame:
+    """The name of every file that ``read_files`` found at ``location``.
 
+    This includes a folder's zero-byte files, which Spark lists but never returns from a scan.
+    """
+    if _is_archive(location):
+        return files.select("file_name")
+    listing = pa.table({"url": pa.array(files.inputFiles(), pa.string())})
+    return files.sparkSession.createDataFrame(listing).select(_decoded_name(F.col("url")))
 
-def read_files(spark: SparkSession, location: str, include_empty: bool = False) -> DataFrame:
-    """Read a folder of files, or an archive if ``location`` ends in ``.parquet``.
 
-    An archive has ``content`` and either ``file_name`` or ``file_path``. Jobs that must account
-    for every file set ``include_empty``, which costs a second pass over a folder's metadata.
-    """
-    if location.endswith(".parquet"):
-        archive = spark.read.parquet(location)
-        name = "file_path" if "file_path" in archive.columns else "file_name"
-        return require_columns(archive, [name, "content"]).select(
-            F.col(name).alias("file_name"),
-            F.length("content").cast("long").alias("length"),
-            "content",
-        )
-    scan = spark.read.format("binaryFile").load(location)
-    return as_files(scan).unionByName(_empty_files(scan)) if include_empty else as_files(scan)
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, let a task read up to a thousand files instead of Spark's usual 32."""
+    return session_settings(spark, {"spark.sql.files.openCostInBytes": "128k"})
 
 
 def has_suffix(suffixes: Sequence[str]) -> Column:
@@ -80,43 +84,33 @@ def has_suffix(suffixes: Sequence[str]) -> Column:
 def pick_files(files: DataFrame, names: DataFrame) -> DataFrame:
     """Keep the files named in a one-column DataFrame, if possible without opening the others."""
     wanted = names.toDF("file_name").dropna().distinct()
-    few = wanted.limit(_MAX_PUSHED_NAMES + 1).collect()
-    if len(few) > _MAX_PUSHED_NAMES:
+    few = wanted.limit(MAX_PUSHED_NAMES + 1).collect()
+    if len(few) > MAX_PUSHED_NAMES:
         return files.join(wanted, "file_name", "left_semi")
     return files.where(F.col("file_name").isin([row.file_name for row in few]))
 
 
-def split_into_lines(files: DataFrame, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``split``, which turns files into numbered raw lines, and spread out large files.
+def spread_large_files(lines: DataFrame) -> DataFrame:
+    """Shuffle the raw lines of large files in blocks; those of ordinary files stay where they are.
 
-    One task has to read a file and cut it into lines, but that is cheap. Parsing the lines is not,
-    so those of large files are shuffled in blocks first. Ordinary files are not shuffled at all.
+    One task has to read a file and cut it into lines, but the costly part is parsing them.
     """
     is_large = F.col("length") > LARGE_FILE_BYTES
     block = F.floor(F.col("row_idx") / LINES_PER_BLOCK)
-    spread = split(files.where(is_large)).repartition("file_name", block)
-    return split(files.where(~is_large)).unionByName(spread)
+    return lines.where(~is_large).unionByName(lines.where(is_large).repartition("file_name", block))
 
 
-def header_place(header: Column, title: str) -> Column:
-    """The place, from 0, of the first header cell with exactly this text; -1 if there is none."""
-    return (F.array_position(header, title) - 1).cast("int")
+def header_place(title: str) -> Column:
+    """The place, from 0, of the first ``header`` cell with exactly this text; -1 if none."""
+    return (F.array_position("header", title) - 1).cast("int")
 
 
-def missing_titles(header: Column, titles: Sequence[str]) -> Column:
-    """The titles that a header lacks, joined by commas; empty if it has them all."""
-    return F.concat_ws(",", *(F.when(header_place(header, t) < 0, F.lit(t)) for t in titles))
+def missing_titles(titles: Mapping[str, str]) -> Column:
+    """The titles of the fields that have none of the ``places``, joined by commas; null if none."""
+    missing = (F.when(F.col("places")[name] < 0, title) for name, title in titles.items())
+    return null_if_empty(F.concat_ws(",", *missing))
 
 
-def rejected_files(parsed: DataFrame) -> DataFrame:
+def rejected_files(statuses: DataFrame) -> DataFrame:
     """The files that a parser could not use, each with the reason."""
-    return parsed.where(F.col("status") != "ok").select("file_name", "status", "missing_columns")
-
-
-def report_rejected(parsed: DataFrame, path: str | None) -> DataFrame:
-    """Write ``rejected_files`` to ``path``, if given, and return ``parsed`` without a second read."""
-    if path is None:
-        return parsed
-    parsed = materialize(parsed)
-    write_report_table(rejected_files(parsed), path)
-    return parsed
+    return statuses.where(F.col("status") != "ok").select("file_name", "status", "missing_columns")

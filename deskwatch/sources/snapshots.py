@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from deskwatch.functions.csv_text import csv_fields, csv_records
 from deskwatch.functions.text import decode_text, parse_sheet_number, parse_whole_number
 from deskwatch.schemas import LOTS, MONEY
+from deskwatch.scratch import materialize
+from deskwatch.sinks.reports import write_report_table
 from deskwatch.sources.files import (
     has_suffix,
     header_place,
+    list_files,
     missing_titles,
+    packing_small_files,
     read_files,
-    report_rejected,
-    split_into_lines,
+    rejected_files,
+    spread_large_files,
 )
 from deskwatch.sources.workbooks import first_sheet_rows
 
@@ -28,26 +32,21 @@ SNAPSHOT_COLUMNS = tuple(SNAPSHOT_TITLES)
 
 
 def _lines_below_header(files: DataFrame, lines: Column, header: Column) -> DataFrame:
-    missing = missing_titles(F.col("header"), SNAPSHOT_TITLES.values())
-    places = (header_place(F.col("header"), t).alias(name) for name, t in SNAPSHOT_TITLES.items())
+    places = (header_place(title).alias(name) for name, title in SNAPSHOT_TITLES.items())
     status = (
-        F.when(F.col("lines").isNull(), "unreadable")
-        .when(F.col("missing") != "", "missing_columns")
+        F.when(F.isnull("lines"), "unreadable")
+        .when(F.isnotnull("missing_columns"), "missing_columns")
         .otherwise("ok")
     )
-    body = F.when(status == "ok", F.slice("lines", 2, F.size("lines")))
+    body = F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines")))
+    about_file = ["file_name", "length", "status", "missing_columns", "places"]
     return (
-        files.select("file_name", lines.alias("lines"))
-        .withColumn("header", F.coalesce(header, F.array()))
-        .withColumns({"missing": missing, "places": F.struct(*places)})
-        .withColumns({"status": status, "body": body})
-        .select(
-            "file_name",
-            "status",
-            F.when(F.col("status") == "missing_columns", F.col("missing")).alias("missing_columns"),
-            "places",
-            F.posexplode_outer("body").alias("row_idx", "line"),
-        )
+        files.withColumn("lines", lines)
+        .withColumn("header", F.when(F.size("lines") == 0, F.array()).otherwise(header))
+        .withColumn("places", F.struct(*places))
+        .withColumn("missing_columns", missing_titles(SNAPSHOT_TITLES))
+        .withColumn("status", status)
+        .select(*about_file, F.posexplode_outer(body).alias("row_idx", "line"))
     )
 
 
@@ -75,10 +74,8 @@ def parse_csv_snapshots(files: DataFrame) -> DataFrame:
     """
     records = F.when(F.col("length") > 0, csv_records(decode_text(F.col("content"))))
     header = csv_fields(F.get("lines", 0))
-    lines = split_into_lines(
-        files.where(has_suffix([".csv"])), lambda some: _lines_below_header(some, records, header)
-    )
-    return _typed(lines, csv_fields(F.col("line")))
+    lines = _lines_below_header(files.where(has_suffix([".csv"])), records, header)
+    return _typed(spread_large_files(lines), csv_fields(F.col("line")))
 
 
 def parse_xlsx_snapshots(files: DataFrame) -> DataFrame:
@@ -104,17 +101,29 @@ def snapshot_statuses(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _read_snapshots(
+    spark: SparkSession, location: str, suffix: str, rejected_path: str | None
+) -> DataFrame:
+    files = read_files(spark, location)
+    parsed = parse_csv_snapshots(files) if suffix == ".csv" else parse_xlsx_snapshots(files)
+    if rejected_path is not None:
+        with packing_small_files(spark):
+            parsed = materialize(parsed)
+        listed = list_files(files, location).where(has_suffix([suffix]))
+        statuses = listed.join(snapshot_statuses(parsed), "file_name", "left")
+        write_report_table(rejected_files(statuses.fillna({"status": "unreadable"})), rejected_path)
+    return snapshot_rows(parsed)
+
+
 def read_snapshots_csv(
     spark: SparkSession, location: str, rejected_path: str | None = None
 ) -> DataFrame:
     """``snapshot_rows`` of the ``.csv`` files; unusable ones are listed at ``rejected_path``."""
-    files = read_files(spark, location, include_empty=rejected_path is not None)
-    return snapshot_rows(report_rejected(parse_csv_snapshots(files), rejected_path))
+    return _read_snapshots(spark, location, ".csv", rejected_path)
 
 
 def read_snapshots_xlsx(
     spark: SparkSession, location: str, rejected_path: str | None = None
 ) -> DataFrame:
     """``snapshot_rows`` of the ``.xlsx`` files; unusable ones are listed at ``rejected_path``."""
-    files = read_files(spark, location, include_empty=rejected_path is not None)
-    return snapshot_rows(report_rejected(parse_xlsx_snapshots(files), rejected_path))
+    return _read_snapshots(spark, location, ".xlsx", rejected_path)

@@ -10,13 +10,17 @@ from deskwatch.functions.csv_text import csv_fields, csv_records
 from deskwatch.functions.html_tables import first_table_rows, row_cells
 from deskwatch.functions.text import decode_text
 from deskwatch.schemas import STATEMENT_FIELDS
+from deskwatch.scratch import materialize
+from deskwatch.sinks.reports import write_report_table
 from deskwatch.sources.files import (
     has_suffix,
     header_place,
+    list_files,
     missing_titles,
+    packing_small_files,
     read_files,
-    report_rejected,
-    split_into_lines,
+    rejected_files,
+    spread_large_files,
 )
 
 
@@ -68,62 +72,55 @@ MT5 = Layout(
 LAYOUTS = (MT4, MT5)
 
 
-def _per_layout(choose: Callable[[Layout], Column]) -> Column:
-    return F.coalesce(*(F.when(has_suffix(layout.suffixes), choose(layout)) for layout in LAYOUTS))
+def _platform() -> Column:
+    return F.coalesce(*(F.when(has_suffix(one.suffixes), one.platform) for one in LAYOUTS))
 
 
-def _cells(line: Column) -> Column:
-    return F.when(has_suffix([".csv"]), csv_fields(line)).otherwise(row_cells(line))
+def _per_layout(choose: Callable[[Layout], Column | int]) -> Column:
+    return F.coalesce(*(F.when(F.col("platform") == one.platform, choose(one)) for one in LAYOUTS))
 
 
 def _field_places(layout: Layout) -> Column:
-    places = {name: header_place(F.col("header"), title) for name, title in layout.titles.items()}
+    places = {name: header_place(title) for name, title in layout.titles.items()}
     places |= {name: F.lit(place) for name, place in layout.fixed_places.items()}
     return F.struct(*(places[name].alias(name) for name in STATEMENT_FIELDS))
 
 
-def _lines_below_header(files: DataFrame) -> DataFrame:
-    text = decode_text(F.col("content"))
-    platform = _per_layout(lambda layout: F.lit(layout.platform))
-    lines = F.when(has_suffix([".csv"]), csv_records(text)).when(
-        platform.isNotNull(), first_table_rows(text)
-    )
-    header_row = _per_layout(lambda layout: F.lit(layout.header_row))
-    missing = _per_layout(lambda layout: missing_titles(F.col("header"), layout.titles.values()))
-    status = (
-        F.when(F.col("platform").isNull(), "unknown_suffix")
-        .when(F.col("header").isNull(), "no_header")
-        .when(F.col("missing") != "", "missing_columns")
-        .otherwise("ok")
-    )
-    body = F.when(status == "ok", F.slice("lines", header_row + 2, F.size("lines")))
-    return (
-        files.select("file_name", platform.alias("platform"), lines.alias("lines"))
-        .withColumn("header", _cells(F.get("lines", header_row)))
-        .withColumns({"missing": missing, "places": _per_layout(_field_places)})
-        .withColumns({"status": status, "body": body})
-        .select(
-            "file_name",
-            "platform",
-            "status",
-            F.nullif("missing", F.lit("")).alias("missing_columns"),
-            "places",
-            F.posexplode_outer("body").alias("row_idx", "line"),
-        )
-    )
+def _status_without_header() -> Column:
+    return F.when(F.col("platform").isNull(), "unknown_suffix").otherwise("no_header")
 
 
 def parse_statement_files(files: DataFrame) -> DataFrame:
     """Choose each file's layout by its suffix, check its header and split it into rows.
 
     Every file yields at least one row, with its ``status`` and ``missing_columns``, so one read
-    serves both ``statement_rows`` and ``file_statuses``. A file without rows has a null ``row_idx``.
+    serves both ``statement_rows`` and ``file_statuses``. Without rows, ``row_idx`` is null.
     """
+    is_csv, text, line = has_suffix([".csv"]), decode_text(F.col("content")), F.col("line")
+    lines = F.when(is_csv, csv_records(text)).when(F.isnotnull("platform"), first_table_rows(text))
+    cells = F.when(is_csv, csv_fields(line)).otherwise(row_cells(line))
+
+    header_row = _per_layout(lambda layout: layout.header_row)
+    status = (
+        F.when(F.isnull("header"), _status_without_header())
+        .when(F.isnotnull("missing_columns"), "missing_columns")
+        .otherwise("ok")
+    )
+    body = F.when(F.col("status") == "ok", F.slice("lines", header_row + 2, F.size("lines")))
+    about_file = ["file_name", "platform", "status", "missing_columns"]
     fields = (F.get("cells", F.col("places")[name]).alias(name) for name in STATEMENT_FIELDS)
     return (
-        split_into_lines(files, _lines_below_header)
-        .withColumn("cells", _cells(F.col("line")))
-        .select("file_name", "platform", "status", "missing_columns", "row_idx", "cells", *fields)
+        files.withColumn("platform", _platform())
+        .withColumn("lines", lines)
+        .withColumn("line", F.get("lines", header_row))
+        .withColumn("header", cells)
+        .withColumn("places", _per_layout(_field_places))
+        .withColumn("missing_columns", _per_layout(lambda layout: missing_titles(layout.titles)))
+        .withColumn("status", status)
+        .select(*about_file, "length", "places", F.posexplode_outer(body).alias("row_idx", "line"))
+        .transform(spread_large_files)
+        .withColumn("cells", cells)
+        .select(*about_file, "row_idx", "cells", *fields)
     )
 
 
@@ -134,10 +131,21 @@ def statement_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def file_statuses(parsed: DataFrame) -> DataFrame:
-    """One row per file: ``ok``, ``unknown_suffix``, ``no_header`` or ``missing_columns``."""
-    return parsed.where(F.col("row_idx").isNull() | (F.col("row_idx") == 0)).select(
-        "file_name", F.col("platform").alias("layout"), "status", "missing_columns"
+def file_statuses(parsed: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row per file: ``ok``, ``unknown_suffix``, ``no_header`` or ``missing_columns``.
+
+    A ``listed`` file that was not parsed is one without any bytes.
+    """
+    first_rows = parsed.where(F.col("row_idx").isNull() | (F.col("row_idx") == 0))
+    return (
+        first_rows.join(listed, "file_name", "full")
+        .withColumn("platform", _platform())
+        .select(
+            "file_name",
+            F.col("platform").alias("layout"),
+            F.coalesce("status", _status_without_header()).alias("status"),
+            "missing_columns",
+        )
     )
 
 
@@ -149,9 +157,14 @@ def read_statement_rows(
     A file that cannot be read gives no rows. If ``rejected_path`` is set, such files are listed
     there with the reason and the names of their missing columns.
     """
-    files = read_files(spark, location, include_empty=rejected_path is not None)
-    parsed = parse_statement_files(files.where(has_suffix(suffixes)))
-    return statement_rows(report_rejected(parsed, rejected_path))
+    files, wanted = read_files(spark, location), has_suffix(suffixes)
+    parsed = parse_statement_files(files.where(wanted))
+    if rejected_path is not None:
+        with packing_small_files(spark):
+            parsed = materialize(parsed)
+        statuses = file_statuses(parsed, list_files(files, location).where(wanted))
+        write_report_table(rejected_files(statuses), rejected_path)
+    return statement_rows(parsed)
 
 
 def read_statements(

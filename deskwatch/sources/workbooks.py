@@ -52,14 +52,17 @@ def _first_sheet_id(book: ZipFile) -> str:
 
 
 def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    """The text of a string item, which may come in formatted runs. Phonetic guides are skipped."""
+    if item.tag.endswith("}t"):
+        return item.text or ""
+    return "".join([_rich_text(part) for part in item if not part.tag.endswith("}rPh")])
 
 
 def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str:
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(_rich_text(item) for item in cell.findall("{*}is"))
-    value = cell.findtext("{*}v", "")
+        return _rich_text(cell)
+    value = cell.findtext(cell.tag.removesuffix("c") + "v", "")
     if value and kind == "s":
         return shared[int(value)]
     if value and kind == "b":
@@ -78,10 +81,10 @@ def _column_index(address: str) -> int:
 
 def _row_texts(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
     texts: list[str | None] = []
-    for cell in row.findall("{*}c"):
-        place = _column_index(cell.attrib["r"]) if "r" in cell.attrib else len(texts)
-        texts += [None] * (place + 1 - len(texts))
-        texts[place] = _cell_text(cell, shared) or None
+    for cell in row:
+        if address := cell.get("r"):
+            texts += [None] * (_column_index(address) - len(texts))
+        texts.append(_cell_text(cell, shared) or None)
     return texts
 
 
@@ -91,13 +94,13 @@ def _first_sheet(book: ZipFile) -> list[list[str | None]]:
         _rich_text(item)
         for _, kind, path in parts
         if kind == "sharedStrings"
-        for item in ElementTree.fromstring(book.read(path)).findall("{*}si")
+        for item in ElementTree.fromstring(book.read(path))
     ]
     sheet = {part_id: path for part_id, _, path in parts}[_first_sheet_id(book)]
     rows = []
     with book.open(sheet) as markup:
         for _, element in ElementTree.iterparse(markup):
-            if element.tag.rpartition("}")[2] == "row":
+            if element.tag.endswith("}row"):
                 rows.append(_row_texts(element, shared))
                 element.clear()
     return rows

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.operators.leaderboards import FAST_KEY, daily_fast_summary
 from deskwatch.operators.ledger import close_span, is_fast_trade, trade_totals
+from deskwatch.session import session_settings
 from deskwatch.settings import FastTradeBands
 from deskwatch.sinks.reports import read_stored
 from deskwatch.streaming.runtime import (
@@ -13,12 +14,13 @@ from deskwatch.streaming.runtime import (
     accumulate,
     append_stream,
     as_event_time,
-    query_settings,
     read_arrivals,
 )
 
 # Each task merges its own rows into sessions first, so a busy account sends few rows on.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def _add_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -75,5 +77,5 @@ def fast_burst_stream(
         .where(F.col("trade_count") >= min_trades)
         .select("login", "first_close", "last_close", "trade_count", "total_lots", "total_profit")
     )
-    with query_settings(spark, _MERGE_BEFORE_SHUFFLE):
+    with session_settings(spark, _MERGE_BEFORE_SHUFFLE):
         return append_stream(bursts, f"{output_dir}/fast_bursts", pace)

@@ -57,7 +57,8 @@ WITH fast AS (
                                     + INTERVAL 180 SECOND, true) AS starts
     FROM trade_ledger WHERE {IS_FAST} AND login IS NOT NULL AND close_time IS NOT NULL
 )
-SELECT login, min(close_time) AS first_close, max(close_time) AS last_close, count(*) AS trade_count,
+SELECT login, min(close_time) AS first_close, max(close_time) AS last_close,
+       count(*) AS trade_count,
        {lots("std_lots")} AS total_lots, {money("profit_usd")} AS total_profit
 FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY login ORDER BY close_time) AS burst FROM fast)
 GROUP BY login, burst

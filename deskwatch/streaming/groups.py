@@ -7,15 +7,11 @@ from deskwatch.operators.groups import account_pnl, enabled_accounts, zero_fill_
 from deskwatch.scratch import staged
 from deskwatch.settings import GROUP_PATTERN, RECENT_END, RECENT_START
 from deskwatch.sinks.reports import read_stored
-from deskwatch.sinks.upsert import bucket_of, upsert
+from deskwatch.sinks.upsert import bucket_of, finish_interrupted_upsert, upsert
 from deskwatch.sources.tables import read_table
 from deskwatch.streaming.runtime import LiveTable, Pace, read_arrivals
 
 
-def _prefer(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return rows.unionByName(others.join(rows, "login", "left_anti"))
-
-
 def group_pnl_stream(
     spark: SparkSession,
     trades_dir: str,
@@ -36,16 +32,21 @@ def group_pnl_stream(
     totals = account_pnl(arrivals, recent_start, recent_end)
 
     def members(session: SparkSession) -> DataFrame:
-        accounts = enabled_accounts(read_table(session, data_dir, "accounts"), pattern)
-        return accounts.select("login", bucket_of("login").alias("bucket"))
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        # Spark commits the state only if the batch is read in full, which a join may not do.
-        with staged(changed) as changed:
-            of_group = changed.join(members(changed.sparkSession), "login")
-            upsert(of_group, path, "bucket", lambda stored, new: _prefer(new, stored))
-
-    zeros = zero_fill_accounts(spark.createDataFrame([], totals.schema).limit(0), members(spark))
-    upsert(zeros, path, "bucket", _prefer)
-    query = pace.start(totals.writeStream.outputMode("update").foreachBatch(store), path)
-    return LiveTable(query, lambda: read_stored(spark, path, totals.schema))
+        return enabled_accounts(read_table(session, data_dir, "accounts"), pattern).select("login")
+
+    def replace_members(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        of_group = changed.join(members(changed.sparkSession), "login", "left_semi")
+        return stored.join(of_group, "login", "left_anti").unionByName(of_group)
+
+    def store(changed: DataFrame) -> None:
+        with staged(changed.withColumn("bucket", bucket_of("login"))) as updates:
+            upsert(updates, path, "bucket", replace_members)
+
+    def read_report() -> DataFrame:
+        return read_stored(spark, path, totals.schema)
+
+    finish_interrupted_upsert(spark, path, "bucket")
+    newcomers = members(spark).join(read_report(), "login", "left_anti")
+    store(zero_fill_accounts(read_report().limit(0), newcomers))
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
+    return LiveTable(pace.start(writer, path), read_report)

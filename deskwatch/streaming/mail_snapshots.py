@@ -62,10 +62,10 @@ def mail_snapshot_stream(
     arrivals = read_arrivals(spark, mail_dir, "mail_messages", pace)
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        with staged(mail.choose_workbooks(batch).drop("matching_mails")) as chosen:
-            files = read_files(batch.sparkSession, attachments)
-            workbooks = parse_xlsx_snapshots(pick_files(files, chosen.select("file_path")))
-            upsert(mail.attach_workbooks(chosen, workbooks), path, "received_date", _keep_newest)
+        chosen = mail.choose_workbooks(batch).drop("matching_mails")
+        files = pick_files(read_files(batch.sparkSession, attachments), chosen.select("file_path"))
+        with staged(mail.attach_workbooks(chosen, parse_xlsx_snapshots(files))) as loaded:
+            upsert(loaded, path, "received_date", _keep_newest)
 
     writer = mail.filter_messages(arrivals, subject, sender).writeStream.foreachBatch(load)
     return LiveTable(pace.start(writer, path), lambda: read_mail_snapshots(spark, output_dir))

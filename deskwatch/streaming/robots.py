@@ -30,7 +30,7 @@ def _robot_trades(spark: SparkSession, ledger_dir: str, pattern: str, pace: Pace
 def trading_day_rollup_stream(
     trades: DataFrame, keys: Sequence[str], lots: str = "lots", lateness: str = "1 hour"
 ) -> DataFrame:
-    """``trading_day_rollup`` of a stream. A day is final once a trade closes ``lateness`` after it."""
+    """``trading_day_rollup`` of a stream. A day is final ``lateness`` after its end."""
     day = F.window("closed_at", "1 day", startTime=f"{DAY_START_HOUR} hours")
     return (
         trades.withColumn("closed_at", as_event_time("close_time"))

@@ -1,7 +1,6 @@
 """What the streaming jobs share: reading arrivals, triggers, event time and exactly-once writes."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from deskwatch.functions.clock import epoch_seconds, from_epoch_seconds
 from deskwatch.schemas import TABLES
+from deskwatch.scratch import staged
 from deskwatch.sinks.reports import partition_values, read_stored, write_partitions
 from deskwatch.sinks.upsert import Merge, upsert
 
@@ -68,19 +68,6 @@ def as_broker_time(event_time: str) -> Column:
     return from_epoch_seconds(F.unix_seconds(event_time))
 
 
-@contextmanager
-def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Give the queries started in the block these settings, and leave the session as it was."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def append_stream(rows: DataFrame, path: str, pace: Pace) -> LiveTable:
     """Append a stream to a Parquet table. Spark's own commit log makes this exactly-once."""
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", path)
@@ -106,11 +93,12 @@ def accumulate(changes: DataFrame, path: str, column: str, batch_id: int, add: M
     The table itself is the state, so old keys cost no memory and no row is ever too late. Each
     partition records the last batch added to it, and ignores a replay of that batch.
     """
+    batch = F.lit(batch_id).cast("long")
 
     def add_once(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         done = partition_values(stored.where(F.col("batch_id") >= batch_id), column)
         due = arrived.where(~F.col(column).isin(done))
         return add(stored, due).withColumn("batch_id", batch)
 
-    batch = F.lit(batch_id).cast("long")
-    upsert(changes.withColumn("batch_id", batch), path, column, add_once)
+    with staged(changes.withColumn("batch_id", batch)) as updates:
+        upsert(updates, path, column, add_once)

@@ -7,7 +7,14 @@ from deskwatch.operators.scalping import scalping_report
 from deskwatch.plans.statement_folders import screen_files
 from deskwatch.settings import ScalpingRules
 from deskwatch.sinks.reports import read_stored
-from deskwatch.sources.files import BINARY_FILE_SCHEMA, as_files, read_empty_files, rejected_files
+from deskwatch.sources.files import (
+    BINARY_FILE_SCHEMA,
+    as_files,
+    list_files,
+    packing_small_files,
+    read_files,
+    rejected_files,
+)
 from deskwatch.streaming.runtime import LiveTable, Pace, append_batch, append_unseen
 
 _FINDINGS = """
@@ -29,16 +36,18 @@ def statement_intake_stream(
     ``rejected_statements``. Files must appear whole, by a move or under a hidden name first.
     """
     path = f"{output_dir}/statement_findings"
-    files = as_files(pace.reader(spark).format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder))
+    files = as_files(pace.reader(spark).load(folder, "binaryFile", BINARY_FILE_SCHEMA))
 
     def screen(batch: DataFrame, batch_id: int) -> None:
         # A stream never delivers zero-byte files, so each batch looks for new ones itself.
-        arrived = batch.unionByName(read_empty_files(batch.sparkSession, folder))
-        with screen_files(arrived, rules) as found:
+        present = read_files(batch.sparkSession, folder)
+        empty = list_files(present, folder).join(present, "file_name", "left_anti")
+        with screen_files(batch, empty, rules) as found:
             rejected = rejected_files(found.statuses)
             append_unseen(rejected, f"{output_dir}/rejected_statements", batch_id, "file_name")
             flagged = scalping_report(found.trades, rules).where(F.col("is_scalping"))
             append_batch(flagged.withColumnRenamed("platform", "layout"), path, batch_id)
 
-    query = pace.start(files.writeStream.foreachBatch(screen), path)
+    with packing_small_files(spark):
+        query = pace.start(files.writeStream.foreachBatch(screen), path)
     return LiveTable(query, lambda: read_stored(spark, path, _FINDINGS))

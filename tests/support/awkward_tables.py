@@ -216,7 +216,7 @@ def _snapshot_row(dice: _Dice) -> dict:
 
 def _snapshot_file(dice: _Dice, suffix: str) -> bytes:
     grid = [list(_snapshot_row(dice).values()) for _ in range(dice.choice([0, 12, 25, 25]))]
-    odd_rows = [[None] * 5, ["mt4_1", 7.5, " x ", "n/a", -0.125], [None, "8.0", None, 0.00005, 1e-07]]
+    odd_rows = [[None] * 5, ["mt4_1", 7.5, " x ", "n/a", -0.125], [None, "8.0", None, 5e-5, 1e-7]]
     titles = dice.choice([exports.SNAPSHOT_HEADER] * 7 + [["SID", "Login", "group", "x", "y"]])
     order = dice.sample(range(5), 5)
     grid = [["other", *(row[i] for i in order)] for row in [titles, *grid, *(grid and odd_rows)]]

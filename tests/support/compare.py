@@ -2,9 +2,11 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tests.support.tables import SCHEMAS
@@ -27,7 +29,7 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
 
 def _same(one, other) -> bool:
@@ -50,3 +52,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, **views: pa.T
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(tuples(actual), tuples(expected))
     return actual.num_rows
+
+
+def stored(table: Path) -> list[tuple]:
+    """The rows of a Parquet table in file order, without any partition columns."""
+    parts = sorted(part for part in table.rglob("part-*.parquet") if "_pending" not in part.parts)
+    return [row for part in parts for row in tuples(pq.ParquetFile(part).read())]
+
+
+def data_files(table: Path) -> set[str]:
+    """The Parquet files of a table. A rewritten partition gets files with new names."""
+    return {str(part.relative_to(table)) for part in table.rglob("part-*.parquet")}

@@ -6,7 +6,7 @@ from html import escape
 from zipfile import ZIP_DEFLATED, ZipFile
 
 MT4_HEADER = ["Ticket", "Open Time", "Type", "Volume", "Item", "Close Time", "Profit"]
-MT5_HEADER = ["Time", "Position", "Symbol", "Type", "Volume", *[""] * 3, "Time", *[""] * 3, "Profit"]
+MT5_HEADER = "Time,Position,Symbol,Type,Volume,,,,Time,,,,Profit".split(",")
 SNAPSHOT_HEADER = ["SID", "Login", "Group", "Volume - Lots", "Net Profit"]
 
 _SHEET_NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -83,7 +83,7 @@ def zip_workbook(rows_xml: str, strings_xml: str = "") -> bytes:
 
 
 def workbook(grid: list[list], shared: bool = True) -> bytes:
-    """A workbook of texts and numbers, with shared or inline strings. ``None`` cells are omitted."""
+    """A workbook of texts and numbers, with shared or inline strings. ``None`` is omitted."""
     strings = []
 
     def cell(address: str, value) -> str:

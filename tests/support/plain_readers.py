@@ -90,14 +90,25 @@ def read_statement(name: str, content: bytes) -> tuple[tuple, list[dict]]:
     return (name, platform, "ok", None), rows
 
 
-def statement_rows_view(files: dict[str, bytes]) -> pa.Table:
-    """The rows of all statement files, in the shape of the ``statement_rows`` table."""
-    rows = [row for name, content in files.items() for row in read_statement(name, content)[1]]
-    return as_table("statement_rows", rows)
+def _text_table(names: list[str], rows: list[tuple]) -> pa.Table:
+    schema = pa.schema([(name, pa.string()) for name in names])
+    return pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema)
+
+
+def statement_views(files: dict[str, bytes]) -> dict[str, pa.Table]:
+    """The files as the views ``statement_rows`` and ``statement_statuses``."""
+    read = [read_statement(name, content) for name, content in files.items()]
+    columns = ["file_name", "layout", "status", "missing_columns"]
+    return {
+        "statement_rows": as_table("statement_rows", [row for _, rows in read for row in rows]),
+        "statement_statuses": _text_table(columns, [status for status, _ in read]),
+    }
 
 
 def _all_text(node) -> str:
-    return node.data if node.nodeType == node.TEXT_NODE else "".join(map(_all_text, node.childNodes))
+    if node.nodeType == node.TEXT_NODE:
+        return node.data
+    return "".join(map(_all_text, node.childNodes))
 
 
 def _sheet_grid(content: bytes) -> list[dict]:
@@ -162,8 +173,8 @@ def workbook_views(files: dict[str, bytes]) -> dict[str, pa.Table]:
     read = {name: read_snapshot(name, files[name]) for name in files if name.endswith(".xlsx")}
     schema = SCHEMAS["client_snapshot"].set(0, pa.field("file_path", pa.string()))
     rows = [dict(zip(schema.names, row)) for _, file_rows in read.values() for row in file_rows]
-    statuses = [pa.array(column, pa.string()) for column in (read, [s for s, _ in read.values()])]
+    statuses = [(name, status) for name, (status, _) in read.items()]
     return {
-        "workbook_files": pa.table(statuses, ["file_path", "status"]),
+        "workbook_files": _text_table(["file_path", "status"], statuses),
         "workbook_rows": pa.Table.from_pylist(rows, schema),
     }

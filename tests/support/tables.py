@@ -1,12 +1,15 @@
 """Writing small data folders from Python rows."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from deskwatch.schemas import TABLES
 
@@ -21,6 +24,18 @@ def as_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, SCHEMAS[name])
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame, sent through Arrow so that reading it needs no Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
+
+
+def table_frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows of one of the declared tables as a DataFrame."""
+    return spark.createDataFrame(as_table(name, rows), TABLES[name])
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder with the given rows. The other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
