@@ -9,11 +9,19 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.operators.skew import hash_lane, hot_keys, salted_join, with_group_values
+from deskwatch.operators.skew import (
+    broadcast_if_small,
+    hash_lane,
+    hot_keys,
+    salted_join,
+    with_group_values,
+)
 from deskwatch.scratch import materialize, scratch_dir
 from deskwatch.sinks.reports import write_report_table
 
-_STEPS_PER_PASS = 8
+# Extrapolating over six steps is exact for cycles of two, three and six nodes.
+_STEPS_PER_PASS = 6
+_ROUTE_BYTES = 64
 
 
 def _edges(df: DataFrame, src: Column | str, dst: Column | str) -> DataFrame:
@@ -89,39 +97,56 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return spark.read.parquet(layers).select(F.col("src").alias("node"), "hops", "nearest_source")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+def _routes(edges: DataFrame, damping: float) -> DataFrame:
+    """The damped share that each edge passes on, and a row by which each node keeps what it has."""
+    outgoing = {"outgoing": (F.sum, F.col("weight"))}
+    passes = with_group_values(edges, ["src"], hash_lane("dst"), outgoing).select(
+        "src", "dst", (F.col("weight") / F.col("outgoing") * damping).alias("passed")
+    )
+    keeps = _edges(_both_ways(edges), "src", "src").distinct().withColumn("kept", F.lit(1.0))
+    return passes.unionByName(keeps, allowMissingColumns=True).fillna(0.0)
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.004) -> DataFrame:
     """``node`` and ``score``: PageRank along edges with a ``weight``; the scores add up to 1.
 
-    Every node starts with one unit, and each step passes the damped ``fresh`` part along the
-    edges. Nodes without an exit spread their score evenly, which only rescales the result, so
-    that is left to the final division. Once no node has more than ``tolerance`` left to pass on,
-    every score is within that fraction of its true value.
+    Every node starts with one unit. Each step passes the ``fresh`` part along the edges, damped,
+    and adds what arrives to the ``total``. Nodes without an exit spread their score evenly, which
+    only rescales the result and is left to the final division. Once no node has more than
+    ``tolerance`` left to pass on, every score is within about twice that fraction of the truth.
+
+    Score trapped among accounts that follow each other dies away slowly but predictably, so each
+    pass is extrapolated as in Haveliwala et al., "Computing PageRank using Power Extrapolation".
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("PageRank needs 0 <= damping < 1 and a positive tolerance")
-    outgoing = {"outgoing": (F.sum, F.col("weight"))}
-    passes = with_group_values(edges, ["src"], hash_lane("dst"), outgoing).select(
-        "src", "dst", (F.col("weight") / F.col("outgoing") * damping).alias("passed")
-    )
-    nodes = _both_ways(edges).select("src").distinct()
-    # A row from each node to itself carries its total along, so a step is one join and one sum.
-    keeps = nodes.withColumns({"dst": F.col("src"), "kept": F.lit(1.0)})
-    routes = materialize(passes.unionByName(keeps, allowMissingColumns=True).fillna(0.0))
-    hubs = hot_keys(routes, "src")
+    stored_routes = materialize(_routes(edges, damping))
+    hubs = hot_keys(stored_routes, "src")
+    routes = broadcast_if_small(stored_routes, F.lit(_ROUTE_BYTES))
+    arriving, decay = F.col("passed") * F.col("fresh"), damping**_STEPS_PER_PASS
+
+    def kept(name: str) -> Column:
+        return F.col("kept") * F.col(name)
+
+    def extrapolated(name: str) -> Column:
+        return (F.col(name) - decay * F.col(f"earlier_{name}")) / (1 - decay)
 
-    arriving = F.col("passed") * F.col("fresh")
+    nodes = stored_routes.where(F.col("kept") > 0).select("src")
     state = nodes.withColumns({"fresh": F.lit(1.0), "total": F.lit(1.0)})
     while True:
+        state = state.withColumns({f"earlier_{name}": F.col(name) for name in ("fresh", "total")})
         for _ in range(_STEPS_PER_PASS):
             state = (
                 salted_join(routes, state, "src", hot=hubs)
                 .groupBy(F.col("dst").alias("src"))
                 .agg(
                     F.sum(arriving).alias("fresh"),
-                    F.sum(arriving + F.col("kept") * F.col("total")).alias("total"),
+                    F.sum(arriving + kept("total")).alias("total"),
+                    *(F.sum(kept(name)).alias(name) for name in ("earlier_fresh", "earlier_total")),
                 )
             )
         state = materialize(state)
-        left, mass = state.agg(F.max("fresh"), F.sum("total")).first()
+        total = extrapolated("total")
+        left, mass = state.agg(F.max(F.abs(extrapolated("fresh"))), F.sum(total)).first()
         if left is None or left <= tolerance:
-            return state.select(F.col("src").alias("node"), (F.col("total") / mass).alias("score"))
+            return state.select(F.col("src").alias("node"), (total / mass).alias("score"))

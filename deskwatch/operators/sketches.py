@@ -3,11 +3,13 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskwatch.functions.amounts import sum_counts
 from deskwatch.functions.clock import month_number
 from deskwatch.operators.ledger import comment_family, has_comment, with_trading_day
+from deskwatch.scratch import materialize
 
 # Distinct-count sketches of 2**14 entries have a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -66,7 +68,7 @@ def frequent_comments(ledger: DataFrame, min_share: float) -> DataFrame:
     """
     leading = math.ceil(1 / (_COUNT_ERROR * min_share))
     sketch = F.expr(f"approx_top_k(signature, {leading}, {_COUNTERS_PER_LEADER * leading})")
-    return (
+    groups = materialize(
         ledger.where(has_comment())
         .select(
             F.lower("comment").alias("signature"),
@@ -74,12 +76,13 @@ def frequent_comments(ledger: DataFrame, min_share: float) -> DataFrame:
         )
         .groupBy("merge_group")
         .agg(F.count("*").alias("comments"), sketch.alias("leading"))
-        .withColumn("comments", F.sum("comments").over(Window.partitionBy()))
-        .select("comments", F.inline("leading"))
-        .groupBy(F.col("item").alias("signature"), "comments")
+    )
+    (comments,) = groups.agg(sum_counts("comments")).first()
+    return (
+        groups.select(F.inline("leading"))
+        .groupBy(F.col("item").alias("signature"))
         .agg(F.sum("count").alias("trade_count"))
-        .where(F.col("trade_count") >= F.col("comments") * min_share * (1 - 2 * _COUNT_ERROR))
-        .drop("comments")
+        .where(F.col("trade_count") >= comments * min_share * (1 - 2 * _COUNT_ERROR))
     )
 
 

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 # An aggregate that can be applied again to its own results: ``F.sum``, ``F.min`` or ``F.max``.
 Combine = Callable[[Column | str], Column]
 
-_MAX_HOT_KEYS = 100
+# A key is hot if it holds one row in this many, which also bounds the number of hot keys.
+_HOT_ONE_IN = 500
+# Below this many rows a key is not worth splitting, whatever its share.
+MIN_HOT_ROWS = 1000
 _SALTS = 256
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -42,14 +45,19 @@ def with_group_values(
 
 
 def hot_keys(facts: DataFrame, key: str) -> list:
-    """The values of ``key`` that hold about 1% of the rows or more, so a hundred at most."""
-    frequent = F.expr(f"approx_top_k(`{key}`, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})")
+    """The values of ``key``, null included, that hold a large share of the rows. Always few."""
+    frequent = F.expr(f"approx_top_k(`{key}`, {_HOT_ONE_IN}, {8 * _HOT_ONE_IN})")
     rows, candidates = facts.agg(F.count("*"), frequent).first()
-    return [value for value, held in candidates if held * _MAX_HOT_KEYS >= rows]
+    return [value for value, held in candidates if held >= max(rows / _HOT_ONE_IN, MIN_HOT_ROWS)]
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: list | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: list | None = None,
+    and_on: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``facts`` go to many tasks.
 
@@ -58,19 +66,20 @@ def salted_join(
     also separates identical rows, and a retried task salts its rows as it did before.
     """
     hot = hot_keys(facts, key) if hot is None else hot
+    on = [key, *and_on]
     if not hot:
-        return facts.join(lookup, key, how)
+        return facts.join(lookup, on, how)
     is_hot = F.col(key).isin(hot) | F.col(key).isNull()
     salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
     copied = lookup.where(F.col(key).isNotNull()).withColumn("_salt", copies)
-    return facts.withColumn("_salt", salt).join(copied, [key, "_salt"], how).drop("_salt")
+    return facts.withColumn("_salt", salt).join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(df: DataFrame, row_bytes: Column) -> DataFrame:
     """Mark a stored table for broadcast if its rows add up to little, else for a shuffled join.
 
-    This is for tables whose size in memory Spark would misjudge from their compressed files.
+    Spark's own choice goes by the compressed files, which can be far smaller than the rows.
     """
     size = df.agg(F.sum(row_bytes)).first()[0] or 0
     return df.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")

@@ -21,7 +21,7 @@ from deskwatch.settings import (
     SNAPSHOT_SUBJECT,
     FastTradeBands,
 )
-from deskwatch.sinks.reports import write_report_table
+from deskwatch.sinks.reports import write_report_tables
 from deskwatch.sources.files import pick_files, read_files
 from deskwatch.sources.snapshots import parse_xlsx_snapshots, snapshot_statuses
 from deskwatch.sources.tables import read_table, scan_monthly_ledger, table_path
@@ -71,12 +71,13 @@ def daily_leaderboard_report(
         desks = messages.select("mailbox", F.lit(report_date).alias("received_date")).distinct()
         deliveries = mail.attach_workbooks(chosen, snapshot_statuses(workbooks))
         missing = mail.account_for_days(desks, deliveries).where(F.col("status") != "ok")
-        write_report_table(missing.drop("row_count"), f"{output}/missing_snapshots/{partition}")
-
         rows = mail.attach_workbooks(chosen, workbooks).where("has_data")
         snapshot = leaderboards.exclude_servers(rows, excluded_servers)
-        boards = leaderboards.morning_boards(snapshot, fast)
-        return write_report_table(boards, f"{output}/daily_leaderboards/{partition}")
+        tables = {
+            f"daily_leaderboards/{partition}": leaderboards.morning_boards(snapshot, fast),
+            f"missing_snapshots/{partition}": missing.drop("row_count"),
+        }
+        return write_report_tables(output, tables)[f"daily_leaderboards/{partition}"]
 
 
 def latest_attachments(

@@ -25,6 +25,7 @@ from deskwatch.operators.robot_behaviour import adoption_effect, lot_doubling_ru
 from deskwatch.plans.inputs import read_flows
 from deskwatch.plans.trading_days import DayRange
 from deskwatch.scratch import materialize, output_folder
+from deskwatch.session import run_together
 from deskwatch.settings import REPORT_END, REPORT_START, TRACKED_ROBOT, TRADING_ACCOUNT
 from deskwatch.sinks.reports import (
     partition_values,
@@ -52,7 +53,7 @@ def _deliver_trades(trades: DataFrame, path: str) -> DataFrame:
     return listed.withColumnRenamed("profit", "profit_usd")
 
 
-def _export_boards(trades: DataFrame, output: str, n: int) -> DataFrame:
+def _export_boards(trades: DataFrame, output: str, n: int = robots.BOARD_SIZE) -> DataFrame:
     both = materialize(robots.robot_boards(robots.summarize_accounts(trades), n))
     for name in ("lots", "profit"):
         board = both.where(F.col("board") == name).coalesce(1).sortWithinPartitions("board_rank")
@@ -77,10 +78,14 @@ def ea_activity_report(
     output = output_folder(spark, output_dir)
     matching = _robot_trades(spark, data_dir, pattern, start, end)
     trades = _deliver_trades(matching, f"{output}/robot_trades")
-    of_cohort = cohort_cash_flows(read_flows(spark, data_dir, account_type), trades, start, end)
-    flows = write_report_table(of_cohort, f"{output}/robot_cash_flows")
-    _export_boards(trades, output, robots.BOARD_SIZE)
-    return write_report_table(robots.activity_totals(trades, flows), f"{output}/robot_totals")
+
+    def cash_and_totals() -> DataFrame:
+        of_cohort = cohort_cash_flows(read_flows(spark, data_dir, account_type), trades, start, end)
+        flows = write_report_table(of_cohort, f"{output}/robot_cash_flows")
+        return write_report_table(robots.activity_totals(trades, flows), f"{output}/robot_totals")
+
+    totals, _ = run_together(spark, cash_and_totals, lambda: _export_boards(trades, output))
+    return totals
 
 
 def ea_login_activity_report(

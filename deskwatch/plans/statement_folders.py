@@ -1,7 +1,7 @@
 """Screening a folder of exported account statements for scalping.
 
-A file that cannot be read never stops a run. It is left where it is and listed, with the reason,
-in the ``rejected_files`` table. A rerun replaces every table that the job writes.
+A file that cannot be read never stops a run. It is left where it is and reported with the reason.
+A rerun replaces every table that the job writes.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from deskwatch.operators.scalping import (
 from deskwatch.operators.statement_trades import big_win_evidence, is_end_marker, prepare_trades
 from deskwatch.scratch import output_folder, staged
 from deskwatch.settings import ScalpingRules
-from deskwatch.sinks.reports import write_report_table
+from deskwatch.sinks.reports import write_report_table, write_report_tables
 from deskwatch.sources.files import (
     has_suffix,
     list_files,
@@ -31,7 +31,6 @@ from deskwatch.sources.files import (
     rejected_files,
 )
 from deskwatch.sources.statements import (
-    LAYOUTS,
     MT4,
     MT5,
     Layout,
@@ -48,6 +47,11 @@ class Screening:
     statuses: DataFrame
     trades: DataFrame
 
+    @property
+    def quarantine(self) -> DataFrame:
+        """The rejected files with their reasons and bytes, as an archive to screen again."""
+        return self.statuses.where(F.col("status") != "ok").drop("layout")
+
 
 @contextmanager
 def screen_files(files: DataFrame, listed: DataFrame, rules: ScalpingRules) -> Iterator[Screening]:
@@ -62,9 +66,9 @@ def screen_files(files: DataFrame, listed: DataFrame, rules: ScalpingRules) -> I
         yield Screening(file_statuses(stored, listed), trades)
 
 
-def _write_report(report: DataFrame, layout: Layout, output: str) -> DataFrame:
-    ordered = order_scalping_report(platform_report(report, layout.platform))
-    return write_report_table(ordered, f"{output}/{layout.platform}_report")
+def _report_table(report: DataFrame, layout: Layout) -> dict[str, DataFrame]:
+    platform = layout.platform
+    return {f"{platform}_report": order_scalping_report(platform_report(report, platform))}
 
 
 def _report_on_platform(
@@ -76,12 +80,12 @@ def _report_on_platform(
     labels: ReasonLabels | None,
 ) -> DataFrame:
     files, wanted = read_files(spark, folder), has_suffix(layout.suffixes)
-    prefix = f"{output}/{layout.platform}"
     with screen_files(files.where(wanted), list_files(files, folder).where(wanted), rules) as found:
-        write_report_table(rejected_files(found.statuses), f"{prefix}_rejected_files")
-        write_report_table(big_win_evidence(found.trades), f"{prefix}_big_wins")
-        report = _write_report(scalping_report(found.trades, rules, labels), layout, output)
-    return report.drop("report_rank")
+        tables = _report_table(scalping_report(found.trades, rules, labels), layout) | {
+            f"{layout.platform}_big_wins": big_win_evidence(found.trades),
+            f"{layout.platform}_rejected_files": rejected_files(found.statuses),
+        }
+        return write_report_tables(output, tables)[f"{layout.platform}_report"].drop("report_rank")
 
 
 def scalping_report_mt4(
@@ -126,8 +130,8 @@ def statement_folder_screening(
 ) -> DataFrame:
     """Screen a folder of mixed statements, and account for every file in it.
 
-    Writes ``mt4_report``, ``mt5_report``, ``rejected_files`` and the returned ``file_status``,
-    which counts the trades, symbols and flagged symbols of each accepted file.
+    Writes ``mt4_report``, ``mt5_report``, copies of the rejected files as ``quarantine.parquet``,
+    and the returned ``file_status``, with the trades and flagged symbols of each accepted file.
     """
     output = output_folder(spark, output_dir)
     files = read_files(spark, folder)
@@ -140,13 +144,14 @@ def statement_folder_screening(
         screen_files(files, list_files(files, folder), rules) as found,
         staged(scalping_report(found.trades, rules)) as report,
     ):
-        write_report_table(rejected_files(found.statuses), f"{output}/rejected_files")
-        for layout in LAYOUTS:
-            _write_report(report, layout, output)
         findings = report.groupBy(F.col("statement_id").alias("file_name")).agg(
             *(count.alias(name) for name, count in counts.items())
         )
-        statuses = found.statuses.join(findings, "file_name", "left").withColumns(
-            {name: F.when(F.col("status") == "ok", count_or_zero(name)) for name in counts}
+        statuses = (
+            found.statuses.drop("content")
+            .join(findings, "file_name", "left")
+            .withColumns({n: F.when(F.col("status") == "ok", count_or_zero(n)) for n in counts})
         )
-        return write_report_table(statuses, f"{output}/file_status")
+        tables = {"file_status": statuses, "quarantine.parquet": found.quarantine}
+        tables |= _report_table(report, MT4) | _report_table(report, MT5)
+        return write_report_tables(output, tables)["file_status"]

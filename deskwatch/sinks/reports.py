@@ -1,12 +1,14 @@
 """Report tables and CSV exports. Every writer can be rerun without leaving duplicates."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskwatch import filesystem
+from deskwatch.session import run_together
 
 _CSV_OPTIONS = {
     "header": True,
@@ -43,6 +45,13 @@ def write_report_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_report_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``write_report_table`` for several named tables of one folder, side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(write_report_table, df, f"{folder}/{name}") for name, df in tables.items())
+    return dict(zip(tables, run_together(spark, *writes)))
+
+
 def write_partitions(df: DataFrame, path: str, column: str) -> DataFrame:
     """Replace the partitions that ``df`` has rows for, leave the others, and return the table.
 

@@ -107,7 +107,7 @@ def parse_statement_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     body = F.when(F.col("status") == "ok", F.slice("lines", header_row + 2, F.size("lines")))
-    about_file = ["file_name", "platform", "status", "missing_columns"]
+    about_file = ["file_name", "platform", "status", "missing_columns", "content"]
     fields = (F.get("cells", F.col("places")[name]).alias(name) for name in STATEMENT_FIELDS)
     return (
         files.withColumn("platform", _platform())
@@ -117,6 +117,7 @@ def parse_statement_files(files: DataFrame) -> DataFrame:
         .withColumn("places", _per_layout(_field_places))
         .withColumn("missing_columns", _per_layout(lambda layout: missing_titles(layout.titles)))
         .withColumn("status", status)
+        .withColumn("content", F.when(F.col("status") != "ok", F.col("content")))
         .select(*about_file, "length", "places", F.posexplode_outer(body).alias("row_idx", "line"))
         .transform(spread_large_files)
         .withColumn("cells", cells)
@@ -134,7 +135,7 @@ def statement_rows(parsed: DataFrame) -> DataFrame:
 def file_statuses(parsed: DataFrame, listed: DataFrame) -> DataFrame:
     """One row per file: ``ok``, ``unknown_suffix``, ``no_header`` or ``missing_columns``.
 
-    A ``listed`` file that was not parsed is one without any bytes.
+    A rejected file keeps its ``content``. A ``listed`` file that was not parsed has no bytes.
     """
     first_rows = parsed.where(F.col("row_idx").isNull() | (F.col("row_idx") == 0))
     return (
@@ -145,6 +146,7 @@ def file_statuses(parsed: DataFrame, listed: DataFrame) -> DataFrame:
             F.col("platform").alias("layout"),
             F.coalesce("status", _status_without_header()).alias("status"),
             "missing_columns",
+            F.when(F.isnull("status"), b"").otherwise(F.col("content")).alias("content"),
         )
     )
 

@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from deskwatch.functions.clock import trading_day
 from deskwatch.operators.cash import cash_flows
 from deskwatch.operators.ledger import is_robot_trade, trade_totals, with_trading_day
+from deskwatch.operators.skew import salted_join
+from deskwatch.scratch import staged
 from deskwatch.settings import DAY_START_HOUR, TRACKED_ROBOT, TRADING_ACCOUNT
+from deskwatch.sinks.reports import read_stored
+from deskwatch.sinks.upsert import upsert
 from deskwatch.streaming.runtime import (
     LiveTable,
     Pace,
+    append_batch,
     append_stream,
     as_broker_time,
     as_event_time,
     read_arrivals,
+    with_batch_id,
 )
 
-# A busy account's trades of one day are thinned out in this many parts before they meet.
-_TRADE_LANES = 16
+_MATCH_COLUMNS = ("flow", "flow_id", "trading_day", "login", "usd_amount", "completion_time")
 
 
 def _robot_trades(spark: SparkSession, ledger_dir: str, pattern: str, pace: Pace) -> DataFrame:
@@ -59,6 +64,23 @@ def ea_trading_day_stream(
     return append_stream(days, f"{output_dir}/robot_days", pace)
 
 
+def _first_sightings(events: DataFrame) -> DataFrame:
+    return events.groupBy(*events.drop("batch_id").columns).agg(F.min("batch_id").alias("batch_id"))
+
+
+def _matches_completed_by(seen: DataFrame, batch_id: int) -> DataFrame:
+    """The flows on robot days of which the later half, flow or robot use, came in this batch."""
+    flows = seen.where(F.col("flow").isNotNull())
+    robot_days = seen.where(F.col("flow").isNull()).select(
+        "login", "trading_day", F.col("batch_id").alias("robot_batch_id")
+    )
+    return (
+        salted_join(flows, robot_days, "login", and_on=["trading_day"])
+        .where(F.greatest("batch_id", "robot_batch_id") == batch_id)
+        .select(*_MATCH_COLUMNS)
+    )
+
+
 def ea_cash_flow_stream(
     spark: SparkSession,
     ledger_dir: str,
@@ -71,25 +93,30 @@ def ea_cash_flow_stream(
 ) -> LiveTable:
     """Match deposits and withdrawals with same-day use of the robot, in ``robot_day_cash_flows``.
 
-    Either side may come first, however late, so there is no watermark. The state holds the cash
-    movements and the days on which an account used the robot, but not the trades.
+    Either side may come first, however late, so a stream-to-stream join could never drop state.
+    What has been seen is kept in a table by trading day instead, and a batch reads only its days.
     """
-    key = ["trading_day", "login"]
-    robot_days = (
-        with_trading_day(_robot_trades(spark, ledger_dir, pattern, pace))
-        .select(*key, F.pmod(F.hash("ticket"), F.lit(_TRADE_LANES)).alias("lane"))
-        .dropDuplicates()
-        .drop("lane")
-        .dropDuplicates()
-    )
+    path, seen_path = f"{output_dir}/robot_day_cash_flows", f"{output_dir}/robot_day_events"
+    trades = with_trading_day(_robot_trades(spark, ledger_dir, pattern, pace))
     deposits = read_arrivals(spark, deposits_dir, "deposits", pace)
     withdrawals = read_arrivals(spark, withdrawals_dir, "withdrawals", pace)
-    matches = (
+    events = (
         cash_flows(deposits, withdrawals, account_type)
         .dropna(subset=["login"])
-        .dropDuplicates(["flow", "flow_id"])
         .withColumn("trading_day", trading_day("completion_time"))
-        .join(robot_days, key)
-        .select("flow", "flow_id", *key, "usd_amount", "completion_time")
+        .select(*_MATCH_COLUMNS)
+        .unionByName(trades.select("trading_day", "login"), allowMissingColumns=True)
     )
-    return append_stream(matches, f"{output_dir}/robot_day_cash_flows", pace)
+
+    def remember(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return _first_sightings(stored.unionByName(arrived))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        with staged(_first_sightings(with_batch_id(batch, batch_id))) as arrived:
+            days = upsert(arrived, seen_path, "trading_day", remember)
+        seen = read_stored(batch.sparkSession, seen_path, arrived.schema)
+        matches = _matches_completed_by(seen.where(F.col("trading_day").isin(days)), batch_id)
+        append_batch(matches, path, batch_id)
+
+    query = pace.start(events.writeStream.foreachBatch(match), path)
+    return LiveTable(query, lambda: read_stored(spark, path, events.schema))

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from deskwatch.functions.clock import epoch_seconds, from_epoch_seconds
 from deskwatch.schemas import TABLES
@@ -75,16 +74,25 @@ def append_stream(rows: DataFrame, path: str, pace: Pace) -> LiveTable:
     return LiveTable(query, lambda: read_stored(rows.sparkSession, path, rows.schema))
 
 
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Stamp rows with the number of the micro-batch that handles them."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append a micro-batch as a partition of its own, which a replay simply writes again."""
-    write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
+    write_partitions(with_batch_id(rows, batch_id), path, "batch_id")
 
 
 def append_unseen(rows: DataFrame, path: str, batch_id: int, key: str) -> None:
-    """Like ``append_batch``, but leave out the keys that earlier batches have appended."""
-    schema = StructType([rows.schema[key], StructField("batch_id", LongType())])
-    earlier = read_stored(rows.sparkSession, path, schema).where(F.col("batch_id") < batch_id)
-    append_batch(rows.join(earlier, key, "left_anti"), path, batch_id)
+    """Like ``append_batch``, but leave out the keys that earlier batches have appended.
+
+    Only the batch's own range of keys is looked up, which skips old files when keys keep rising.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    stored = read_stored(rows.sparkSession, path, with_batch_id(rows, batch_id).schema)
+    earlier = stored.where((F.col("batch_id") < batch_id) & F.col(key).between(low, high))
+    append_batch(rows.join(earlier.select(key), key, "left_anti"), path, batch_id)
 
 
 def accumulate(changes: DataFrame, path: str, column: str, batch_id: int, add: Merge) -> None:
@@ -93,12 +101,10 @@ def accumulate(changes: DataFrame, path: str, column: str, batch_id: int, add: M
     The table itself is the state, so old keys cost no memory and no row is ever too late. Each
     partition records the last batch added to it, and ignores a replay of that batch.
     """
-    batch = F.lit(batch_id).cast("long")
 
     def add_once(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         done = partition_values(stored.where(F.col("batch_id") >= batch_id), column)
-        due = arrived.where(~F.col(column).isin(done))
-        return add(stored, due).withColumn("batch_id", batch)
+        return with_batch_id(add(stored, arrived.where(~F.col(column).isin(done))), batch_id)
 
-    with staged(changes.withColumn("batch_id", batch)) as updates:
+    with staged(with_batch_id(changes, batch_id)) as updates:
         upsert(updates, path, column, add_once)

@@ -1,10 +1,10 @@
 """A drop folder in which every new statement is screened for scalping."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskwatch.operators.scalping import scalping_report
 from deskwatch.plans.statement_folders import screen_files
+from deskwatch.session import run_together
 from deskwatch.settings import ScalpingRules
 from deskwatch.sinks.reports import read_stored
 from deskwatch.sources.files import (
@@ -13,7 +13,6 @@ from deskwatch.sources.files import (
     list_files,
     packing_small_files,
     read_files,
-    rejected_files,
 )
 from deskwatch.streaming.runtime import LiveTable, Pace, append_batch, append_unseen
 
@@ -32,10 +31,10 @@ def statement_intake_stream(
 ) -> LiveTable:
     """Screen each statement that lands in a folder, once.
 
-    Flagged symbols go to ``statement_findings``, and files that cannot be read to
-    ``rejected_statements``. Files must appear whole, by a move or under a hidden name first.
+    Flagged symbols go to ``statement_findings``, and copies of unreadable files, with the reason,
+    to ``intake_quarantine.parquet``. Files must appear whole, as they do when moved in.
     """
-    path = f"{output_dir}/statement_findings"
+    path, quarantine = f"{output_dir}/statement_findings", f"{output_dir}/intake_quarantine.parquet"
     files = as_files(pace.reader(spark).load(folder, "binaryFile", BINARY_FILE_SCHEMA))
 
     def screen(batch: DataFrame, batch_id: int) -> None:
@@ -43,10 +42,12 @@ def statement_intake_stream(
         present = read_files(batch.sparkSession, folder)
         empty = list_files(present, folder).join(present, "file_name", "left_anti")
         with screen_files(batch, empty, rules) as found:
-            rejected = rejected_files(found.statuses)
-            append_unseen(rejected, f"{output_dir}/rejected_statements", batch_id, "file_name")
-            flagged = scalping_report(found.trades, rules).where(F.col("is_scalping"))
-            append_batch(flagged.withColumnRenamed("platform", "layout"), path, batch_id)
+            report = scalping_report(found.trades, rules).withColumnRenamed("platform", "layout")
+            run_together(
+                batch.sparkSession,
+                lambda: append_batch(report.where("is_scalping"), path, batch_id),
+                lambda: append_unseen(found.quarantine, quarantine, batch_id, "file_name"),
+            )
 
     with packing_small_files(spark):
         query = pace.start(files.writeStream.foreachBatch(screen), path)

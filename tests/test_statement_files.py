@@ -120,7 +120,8 @@ def test_screening_accounts_for_every_file(spark, files, folder, empty_dir, tmp_
     views = statement_views(files)
     statuses = statement_folder_screening(spark, folder, str(tmp_path))
     assert assert_matches_sql(statuses, FILE_STATUS_SQL, empty_dir, **views) == len(files)
-    assert len(stored(tmp_path / "rejected_files")) == statuses.where("status <> 'ok'").count()
+    rejected = [(row[0], *row[2:4], files[row[0]]) for row in tuples(statuses) if row[2] != "ok"]
+    assert_same_rows(stored(tmp_path / "quarantine.parquet"), rejected)
     for table, sql in (("mt4_report", MT4_REPORT_SQL), ("mt5_report", MT5_REPORT_SQL)):
         wanted = run_sql(sql, empty_dir, **views)
         assert_same_rows([row[:-1] for row in stored(tmp_path / table)], tuples(wanted))

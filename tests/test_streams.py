@@ -121,8 +121,8 @@ def test_statement_intake(spark, awkward_dir, tmp_path):
     views = statement_views(files)
     assert assert_matches_sql(findings, sql.STATEMENT_FINDINGS_SQL, awkward_dir, **views) > 0
     statuses = tuples(views["statement_statuses"])
-    rejected = [(name, status, missing) for name, _, status, missing in statuses if status != "ok"]
-    assert_same_rows(stored(output / "rejected_statements"), rejected)
+    rejected = [(name, *reason, files[name]) for name, _, *reason in statuses if reason[0] != "ok"]
+    assert_same_rows(stored(output / "intake_quarantine.parquet"), rejected)
 
 
 def test_a_day_is_published_exactly_an_hour_after_its_end_and_then_left_alone(spark, tmp_path):
