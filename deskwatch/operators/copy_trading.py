@@ -67,58 +67,77 @@ def _as(role: str, df: DataFrame, *columns: Column | str) -> DataFrame:
     return df.select(F.col("login").alias(role), entries, *columns)
 
 
-def _quiet_matches(quiet: DataFrame) -> DataFrame:
+def _matches_needed_by_pair(rules: CopyRules) -> Column:
+    return _matches_needed(F.greatest("follower_entries", "leader_entries"), rules)
+
+
+def _could_link(rules: CopyRules) -> Column:
+    """Whether two logins differ and are close enough in size for a link to be possible."""
+    most = F.least("follower_entries", F.col("leader_entries") * (rules.lag_seconds + 1))
+    return (F.col("follower") != F.col("leader")) & (most >= _matches_needed_by_pair(rules))
+
+
+def _quiet_matches(quiet: DataFrame, rules: CopyRules) -> DataFrame:
     return (
         _as("follower", quiet.where("entered"), *_SLOT)
         .join(_as("leader", quiet, *_SLOT), _SLOT)
-        .where(F.col("follower") != F.col("leader"))
+        .where(_could_link(rules))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("followed"))
     )
 
 
-def _slot_pairs(slots: DataFrame, slot_count: str, rules: CopyRules) -> DataFrame:
-    """Hash each login's slots into buckets and sign every two that share one.
+def _level(matches_needed: Column, rules: CopyRules) -> Column:
+    """The highest level that has at least two buckets fewer than the matches needed."""
+    return F.length(F.bin(F.floor((matches_needed - 2) / (rules.min_followed - 2)))) - 1
 
-    Level ``k`` has ``(min_followed - 2) * 2**k`` buckets. A login signs at each level at which it
-    could still be linked. Buckets grow in number with its entries, so each holds a few dozen slots.
-    """
-    fewest_buckets = rules.min_followed - 2
 
-    def level_for(matches: Column) -> Column:
-        return F.length(F.bin(F.floor((matches - 2) / fewest_buckets))) - 1
+def _buckets(rules: CopyRules) -> Column:
+    return (F.pow(2, "level") * (rules.min_followed - 2)).cast("long")
 
+
+def _slot_pairs(slots: DataFrame, slot_count: str, rules: CopyRules) -> DataFrame:
+    """Hash each login's slots into buckets, and sign every two that share one.
+
+    The number of buckets doubles from level to level. A login signs at each level at which it
+    could still be linked. Its lowest level rises with its entries, so a bucket stays small.
+    """
     least, most = _matches_needed(F.col("entries"), rules), F.col(slot_count) + 1
-    bucket = F.pmod("hash", (F.pow(2, "level") * fewest_buckets).cast("long"))
     return (
         slots.where(most >= least)
-        .withColumns({"hash": F.xxhash64(*_SLOT), "own_level": level_for(least)})
-        .withColumn("level", F.explode(F.sequence("own_level", level_for(most))))
-        .groupBy("login", "entries", "own_level", "level", bucket.alias("bucket"))
+        .withColumn("hash", F.xxhash64(*_SLOT))
+        .withColumn("level", F.explode(F.sequence(_level(least, rules), _level(most, rules))))
+        .groupBy("login", "entries", "level", F.pmod("hash", _buckets(rules)).alias("bucket"))
         .agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
         .select("*", F.posexplode("hashes").alias("place", "second_hash"))
         .withColumn("first_hash", F.explode(F.slice("hashes", 1, F.col("place"))))
-        .withColumn("signature", F.xxhash64("level", "first_hash", "second_hash"))
+        .withColumn("signature", F.xxhash64("first_hash", "second_hash"))
     )
 
 
 def _crowd_candidates(crowded: DataFrame, rules: CopyRules) -> DataFrame:
     """Pairs that may have all but one of the matches they need in crowded slots.
 
-    With more such matches than buckets, two of them share a bucket, and both accounts produce the
-    same signature. Being in one crowd together produces none.
+    With more such matches than buckets, some of them share a bucket, and both accounts produce
+    the same signatures. Being in one crowd together produces none.
     """
     counts = {"present_in": (F.sum, F.lit(1)), "entered_in": (F.sum, F.col("entered").cast("int"))}
     counted = with_group_values(crowded, ["login"], F.floor(F.col("second") / DAY), counts)
-    at_own_level = F.col("level") == F.col("own_level")
     following = _slot_pairs(counted.where("entered"), "entered_in", rules)
     leading = _slot_pairs(counted, "present_in", rules)
-    # The larger account sets how many matches a pair needs, and with that the level that counts.
+
+    # Matches share the fewest signatures when they are spread evenly over the buckets.
+    needed, buckets = _matches_needed_by_pair(rules), _buckets(rules)
+    enough = F.col("count") * 2 * buckets >= (needed - 1) * (needed - 1 - buckets)
+    # Spark's size estimate ignores how signing multiplies rows, so a broadcast is ruled out.
     return (
-        _as("follower", following, "signature", at_own_level.alias("follower_sets"))
-        .join(_as("leader", leading, "signature", at_own_level.alias("leader_sets")), "signature")
-        .where(F.col("follower_sets") | F.col("leader_sets"))
-        .where(F.col("follower") != F.col("leader"))
+        _as("follower", following, "level", "signature")
+        .hint("merge")
+        .join(_as("leader", leading, "level", "signature"), ["level", "signature"])
+        .where(_could_link(rules) & (F.col("level") == _level(needed, rules)))
+        .groupBy(*_PAIR, "level")
+        .count()
+        .where(enough)
         .select(*_PAIR)
     )
 
@@ -151,10 +170,9 @@ def find_copy_links(
     """
     presence = materialize(_shared_presence(materialize(_entries(ledger)), rules, crowd_limit))
     crowded = presence.where("crowded")
-    matches = _quiet_matches(presence.where(~F.col("crowded")))
+    matches = _quiet_matches(presence.where(~F.col("crowded")), rules)
     if not crowded.isEmpty():
         matches = _add_crowded_matches(matches, crowded, rules)
-    needed = _matches_needed(F.greatest("follower_entries", "leader_entries"), rules)
-    return matches.where(F.col("followed") >= needed).select(
+    return matches.where(F.col("followed") >= _matches_needed_by_pair(rules)).select(
         "follower", "leader", "followed", "follower_entries", "leader_entries"
     )

@@ -18,8 +18,9 @@ _MINUTES_PER_DAY = DAY // MINUTE
 # are negated, so that the worst price is a minimum for buys and sells alike.
 _TICK = Decimal(1).scaleb(-PRICE.scale)
 _TICKS_PER_UNIT = 10**PRICE.scale
-# Three longs and their null bits.
+# Sizes in memory, for deciding on a broadcast.
 _BYTES_PER_SLOT = 25
+_BYTES_PER_BAR = 64
 
 
 def _pack(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -170,9 +171,11 @@ def find_off_market(trades: DataFrame, bars: DataFrame) -> DataFrame:
     minute = from_epoch_seconds(F.floor(epoch_seconds(F.col("open_time")) / MINUTE) * MINUTE)
     gap = F.when(price < low, price - low).otherwise(price - high)
     favours_client = ((cmd == LEDGER_BUY) & (gap < 0)) | ((cmd == LEDGER_SELL) & (gap > 0))
+    ranges = materialize(bars.dropna().distinct())
+    ranges = broadcast_if_small(ranges, F.octet_length("symbol") + _BYTES_PER_BAR)
     return (
         trades.withColumn("bar_time", minute)
-        .join(bars.dropna().distinct(), ["symbol", "bar_time"])
+        .join(ranges, ["symbol", "bar_time"])
         .where((price < low) | (price > high))
         .select(
             "ticket",

@@ -2,14 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskwatch import filesystem
 from deskwatch.operators.cash import cash_flows
 from deskwatch.operators.ledger import current_trades
+from deskwatch.schemas import TABLES
 from deskwatch.settings import TRADING_ACCOUNT
-from deskwatch.sources.tables import read_table, read_tables
+from deskwatch.sinks.reports import read_stored
+from deskwatch.sources.tables import read_table, read_tables, table_path
 
 
 def read_current_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of each ticket in the ledger."""
+    """The latest version of each ticket in the ledger.
+
+    Where ``ledger_correction_merge`` keeps its table in the data folder, that is read instead,
+    which spares every job a shuffle of the whole ledger.
+    """
+    merged = table_path(data_dir, "current_trades")
+    if filesystem.exists(spark, merged):
+        return read_stored(spark, merged, TABLES["trade_ledger"])
     return current_trades(read_table(spark, data_dir, "trade_ledger"))
 
 

@@ -1,15 +1,14 @@
-"""A Spark session with the settings that suit these jobs. The jobs also run on any other."""
+"""Creating a Spark session, and running queries on it with other settings or side by side."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even when that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down wide plans.
@@ -20,24 +19,25 @@ _DEFAULTS = {
 def build_session(
     app_name: str = "deskwatch", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Create or reuse a session. ``settings`` and submitted options override the defaults."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
-    for key, value in _DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Create or reuse a session with settings that suit these jobs. They also run on any other."""
+    options = {**_DEFAULTS, **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give the queries started in the block these settings, and leave the session as it was."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -13,12 +13,14 @@ from operator import or_
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from deskwatch.functions.text import null_if_empty
 from deskwatch.schemas import require_columns
 from deskwatch.session import session_settings
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_ARCHIVE_SCHEMA = "file_name string, content binary"
 
 # The lines of a file above this size are parsed by many tasks, in blocks of the given length.
 LARGE_FILE_BYTES = 4 * 1024 * 1024
@@ -37,13 +39,17 @@ def _is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def as_files(binary_files: DataFrame) -> DataFrame:
-    """Reshape a batch or stream from Spark's ``binaryFile`` source.
-
-    Name and length come from the listing, so a filter on them skips files without opening them.
-    """
+def _from_folder(scan: DataFrame) -> DataFrame:
+    # Name and length come from the listing, so a filter on them skips files without opening them.
     length = F.col("_metadata.file_size").alias("length")
-    return binary_files.select(_decoded_name(F.col("_metadata.file_name")), length, "content")
+    return scan.select(_decoded_name(F.col("_metadata.file_name")), length, "content")
+
+
+def _from_archive(archive: DataFrame) -> DataFrame:
+    name = "file_path" if "file_path" in archive.columns else "file_name"
+    return require_columns(archive, [name, "content"]).select(
+        F.col(name).alias("file_name"), F.length("content").alias("length"), "content"
+    )
 
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
@@ -51,13 +57,16 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
 
     An archive has ``content`` and either ``file_name`` or ``file_path``.
     """
-    if not _is_archive(location):
-        return as_files(spark.read.format("binaryFile").load(location))
-    archive = spark.read.parquet(location)
-    name = "file_path" if "file_path" in archive.columns else "file_name"
-    return require_columns(archive, [name, "content"]).select(
-        F.col(name).alias("file_name"), F.length("content").alias("length"), "content"
-    )
+    if _is_archive(location):
+        return _from_archive(spark.read.parquet(location))
+    return _from_folder(spark.read.load(location, "binaryFile"))
+
+
+def stream_files(reader: DataStreamReader, location: str) -> DataFrame:
+    """The files that arrive in a folder, or in the new parts of an archive, as a stream."""
+    if _is_archive(location):
+        return _from_archive(reader.load(location, "parquet", _ARCHIVE_SCHEMA))
+    return _from_folder(reader.load(location, "binaryFile", _FOLDER_SCHEMA))
 
 
 def list_files(files: DataFrame, location: str) -> DataFrame:

@@ -25,7 +25,8 @@ def group_pnl_stream(
     """Keep a group's profit report current without rereading history, in ``live_group_pnl``.
 
     The state is one row of totals per login. A batch upserts whole totals, not increments, so its
-    replay changes nothing. The group's accounts come from ``data_dir`` and start out with zeros.
+    replay changes nothing. The group's accounts come from ``data_dir`` and start out with zeros;
+    after accounts have been moved between groups, start afresh in a new folder.
     """
     path = f"{output_dir}/live_group_pnl"
     arrivals = read_arrivals(spark, trades_dir, "platform_trades", pace)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from deskwatch.functions.clock import epoch_seconds, from_epoch_seconds
 from deskwatch.schemas import TABLES
 from deskwatch.scratch import staged
-from deskwatch.sinks.reports import partition_values, read_stored, write_partitions
+from deskwatch.sinks.reports import partition_values, read_stored, write_report_table
 from deskwatch.sinks.upsert import Merge, upsert
 
 
@@ -81,7 +81,7 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append a micro-batch as a partition of its own, which a replay simply writes again."""
-    write_partitions(with_batch_id(rows, batch_id), path, "batch_id")
+    write_report_table(rows, f"{path}/batch_id={batch_id}")
 
 
 def append_unseen(rows: DataFrame, path: str, batch_id: int, key: str) -> None:

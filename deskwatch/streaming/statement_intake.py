@@ -7,13 +7,7 @@ from deskwatch.plans.statement_folders import screen_files
 from deskwatch.session import run_together
 from deskwatch.settings import ScalpingRules
 from deskwatch.sinks.reports import read_stored
-from deskwatch.sources.files import (
-    BINARY_FILE_SCHEMA,
-    as_files,
-    list_files,
-    packing_small_files,
-    read_files,
-)
+from deskwatch.sources.files import list_files, packing_small_files, read_files, stream_files
 from deskwatch.streaming.runtime import LiveTable, Pace, append_batch, append_unseen
 
 _FINDINGS = """
@@ -35,7 +29,7 @@ def statement_intake_stream(
     to ``intake_quarantine.parquet``. Files must appear whole, as they do when moved in.
     """
     path, quarantine = f"{output_dir}/statement_findings", f"{output_dir}/intake_quarantine.parquet"
-    files = as_files(pace.reader(spark).load(folder, "binaryFile", BINARY_FILE_SCHEMA))
+    files = stream_files(pace.reader(spark), folder)
 
     def screen(batch: DataFrame, batch_id: int) -> None:
         # A stream never delivers zero-byte files, so each batch looks for new ones itself.

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from tests.support.tables import SCHEMAS
 
+Result = DataFrame | pa.Table
+
 
 def run_sql(sql: str, data_dir: str, **views: pa.Table) -> pa.Table:
     """Run DuckDB SQL on a data folder, with ``views`` added to its tables or replacing them."""
@@ -22,10 +24,13 @@ def run_sql(sql: str, data_dir: str, **views: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def tuples(result: DataFrame | pa.Table) -> list[tuple]:
+def _as_table(result: Result) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def tuples(result: Result) -> list[tuple]:
     """A result's rows as tuples."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_table(result).columns)))
 
 
 def _sort_key(row: tuple) -> list:
@@ -46,9 +51,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, **views: pa.Table) -> int:
+def assert_matches_sql(result: Result, sql: str, data_dir: str, **views: pa.Table) -> int:
     """Names, types and rows must equal the SQL's. Returns the number of rows."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir, **views)
+    actual, expected = _as_table(result), run_sql(sql, data_dir, **views)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(tuples(actual), tuples(expected))
     return actual.num_rows

@@ -7,7 +7,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from deskwatch.plans import groups, leaderboards, ledger_upkeep, robots, statement_archive
+from deskwatch.plans import (
+    groups,
+    leaderboards,
+    ledger_upkeep,
+    robots,
+    statement_archive,
+    surveillance,
+)
 from deskwatch.plans.leaderboards_sql import FAST_BOARDS_SQL
 from deskwatch.plans.ledger_upkeep_sql import CURRENT_TRADES_SQL
 from deskwatch.plans.robots_sql import (
@@ -20,6 +27,7 @@ from deskwatch.plans.robots_sql import (
     TRADES_BY_COMMENT_SQL,
 )
 from deskwatch.plans.statement_archive_sql import TRADE_HISTORY_SQL
+from deskwatch.plans.surveillance_sql import LEDGER_SCAN_SQL
 from deskwatch.plans.trading_days import DayRange
 from deskwatch.sinks import upsert as upserts
 from deskwatch.sinks.reports import write_csv_report, write_report_table
@@ -174,6 +182,12 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, awkward_di
     assert not any((tmp_path / "_pending").iterdir())
 
 
+def test_jobs_use_the_merged_ledger_where_the_data_folder_has_one(spark, awkward_dir, tmp_path):
+    ledger_upkeep.ledger_correction_merge(spark, awkward_dir, str(tmp_path), cutoffs=())
+    scan = surveillance.ledger_scalping_scan(spark, str(tmp_path))
+    assert assert_matches_sql(scan, LEDGER_SCAN_SQL, awkward_dir) > 0
+
+
 def test_a_merge_that_dies_while_replacing_partitions_loses_nothing(spark, tmp_path, monkeypatch):
     def merge(*rows: dict) -> dict:
         delivery = table_frame(spark, "trade_ledger", list(rows))

@@ -125,6 +125,14 @@ def test_statement_intake(spark, awkward_dir, tmp_path):
     assert_same_rows(stored(output / "intake_quarantine.parquet"), rejected)
 
 
+def test_statement_intake_from_an_archive(spark, awkward_dir, tmp_path):
+    archive = tmp_path / "statements.parquet"
+    deliver(archive, "statement_files", load(awkward_dir, "statement_files"))
+    findings = statement_intake_stream(spark, str(archive), f"{tmp_path}/out").finish()
+    views = statement_views(load_files(awkward_dir, "statement_files"))
+    assert assert_matches_sql(findings, sql.STATEMENT_FINDINGS_SQL, awkward_dir, **views) > 0
+
+
 def test_a_day_is_published_exactly_an_hour_after_its_end_and_then_left_alone(spark, tmp_path):
     def run_with(*rows: dict) -> list:
         deliver(tmp_path / "in", "trade_ledger", list(rows))
