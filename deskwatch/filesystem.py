@@ -5,7 +5,7 @@ They go through Hadoop, so they work wherever Spark can read and write, with the
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,6 +27,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """``df.inputFiles()``, but fetched in one call to the JVM instead of one call per file."""
+    urls = df.sparkSession._jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles()).mkString("\n")
+    return urls.split("\n") if urls else []
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     filesystem, location = _locate(spark, path)

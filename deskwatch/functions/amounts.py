@@ -67,6 +67,8 @@ def share_reaches(part: Column, whole: Column, threshold: Column | Decimal) -> C
 
     A positive part of a zero whole is an infinite share and passes; any other part of it fails.
     """
+    # A sum of sums has all 38 digits, and Spark would then cut the limit's last places to compare.
+    part, whole = part.cast(MONEY_TOTAL), whole.cast(MONEY_TOTAL)
     limit = whole * threshold
     return F.when(whole > 0, part >= limit).when(whole < 0, part <= limit).otherwise(part > 0)
 
@@ -77,13 +79,13 @@ def signed_text(amount: Column) -> Column:
 
 
 def percent_text(part: Column, whole: Column) -> Column:
-    """``part / whole`` as a percentage with one decimal, halves to even, such as ``-50.0%``.
+    """``part / whole`` as text such as ``-50.0%``, halves to even; null when ``whole`` is 0.
 
-    The quotient and remainder are exact, so a value just beside a half is never mistaken for one.
+    The remainder is exact, so a value just beside a half is never mistaken for one.
     """
     dividend, divisor = F.abs(part) * 1000, F.abs(whole)
-    remainder = dividend % divisor
-    tenths = ((dividend - remainder) / divisor).cast("decimal(32,0)")
-    goes_up = (remainder * 2 > divisor) | ((remainder * 2 == divisor) & (tenths % 2 == 1))
+    above_even = F.try_mod(dividend, divisor * 2)
+    even_tenths = F.try_divide(dividend - above_even, divisor).cast("decimal(32,0)")
+    steps_up = (above_even * 2 > divisor).cast("int") + (above_even * 2 >= divisor * 3).cast("int")
     sign = F.when((part < 0) != (whole < 0), Decimal("-0.1")).otherwise(Decimal("0.1"))
-    return F.concat(((tenths + goes_up.cast("int")) * sign).cast("string"), F.lit("%"))
+    return F.concat(((even_tenths + steps_up) * sign).cast("string"), F.lit("%"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import share_of_rows, sum_money
 from deskwatch.functions.clock import Moment, wall_clock
-from deskwatch.models.habits import log_hold, log_lots, signed_log
+from deskwatch.models.features import log_hold, log_lots, signed_log
 from deskwatch.models.logistic import holdout_role, learn_chance
 from deskwatch.operators.ledger import is_fast_trade, is_robot_trade
 from deskwatch.operators.ledger_scalping import flag_account_trades

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import sum_lots, sum_money
 from deskwatch.functions.clock import trading_day
-from deskwatch.models.habits import signed_log
+from deskwatch.models.features import signed_log
 from deskwatch.operators.cash import CASH_TOTALS, cash_flow_totals
 from deskwatch.operators.ledger import is_fast_trade, with_trading_day
 from deskwatch.scratch import materialize

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import is_true
 from deskwatch.functions.clock import Moment, wall_clock
-from deskwatch.models.habits import log_hold, log_lots
+from deskwatch.models.features import log_hold, log_lots
 from deskwatch.models.logistic import holdout_role, learn_chance
 from deskwatch.operators.ledger import has_comment, is_robot_trade
 from deskwatch.operators.skew import salted_join

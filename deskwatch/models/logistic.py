@@ -2,38 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskwatch.models.features import as_vectors, standardizers
 from deskwatch.scratch import cached
 
-_CONSTANT_BELOW = 1e-9
 # Sums are added in whatever order tasks finish; a scale this coarse hides that noise.
 _SCORE_STEPS = 1e8
 
 
-def standardizers(df: DataFrame, features: Sequence[str]) -> dict[str, Column]:
-    """Expressions that scale the features to mean 0 and variance 1 as seen in ``df``.
-
-    A missing value becomes the mean. Features that are constant or always missing are left out.
-    """
-    moments = df.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)).first()
-    return {
-        name: F.coalesce((F.col(name) - mean) / spread, F.lit(0.0))
-        for name, (mean, spread) in zip(features, moments)
-        if spread is not None and spread > _CONSTANT_BELOW
-    }
-
-
-def as_vectors(df: DataFrame, scaled: dict[str, Column], *kept: Column | str) -> DataFrame:
-    """The ``kept`` columns and one ``features`` vector of the scaled values."""
-    values = df.select(*kept, *(value.alias(f"_{name}") for name, value in scaled.items()))
-    inputs = [f"_{name}" for name in scaled]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(values).drop(*inputs)
-
-
 def learn_chance(train: DataFrame, label: str, features: Sequence[str], penalty: float) -> Column:
     """Fit on ``train`` and return the chance, 0 to 1, that a row's boolean label is true.
 

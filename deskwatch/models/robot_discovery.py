@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import is_true, sum_money
-from deskwatch.models.habits import log_hold, log_lots
+from deskwatch.models.features import log_hold, log_lots
 from deskwatch.operators.graphs import connected_components
 from deskwatch.operators.skew import hash_lane, with_group_values
 from deskwatch.scratch import materialize

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import share_of_rows
-from deskwatch.models.habits import log_hold, log_lots
-from deskwatch.models.logistic import as_vectors, standardizers
+from deskwatch.models.features import as_vectors, log_hold, log_lots, standardizers
 from deskwatch.operators.ledger import is_robot_trade
 from deskwatch.scratch import materialize
 from deskwatch.settings import ScalpingRules

@@ -4,9 +4,10 @@ Each pass ends in a stored table, so lineage stays short and a lost executor cos
 None of the loops has a cap: each runs until its answer is complete.
 """
 
+from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from deskwatch.operators.skew import (
@@ -71,30 +72,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.select(members, F.col("dst").alias("component")).distinct()
 
 
+def _stepper(routes: DataFrame) -> Callable[[DataFrame], GroupedData]:
+    """A function that sends node states along stored routes and groups them on arrival."""
+    hubs, hinted = hot_keys(routes, "src"), broadcast_if_small(routes, F.lit(_ROUTE_BYTES))
+    arrival = F.col("dst").alias("src")
+    return lambda state: salted_join(hinted, state, "src", hot=hubs).groupBy(arrival)
+
+
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and ``nearest_source`` for the sources and all nodes they reach.
 
-    Edges count in both directions, and the lowest source wins a tie. The search goes out one hop
-    per pass; a neighbour of the frontier is new unless it is in one of the last two layers.
+    Edges count in both directions, and the lowest source wins a tie. Each pass goes out several
+    hops from the frontier. What it meets is new unless one of the last two passes found it.
     """
     spark = edges.sparkSession
-    layers = scratch_dir(spark, "layers")
-    links = materialize(_both_ways(edges).distinct())
-    hubs = hot_keys(links, "src")
-    reached = sources.toDF("src").distinct().withColumn("nearest_source", F.col("src"))
-    previous = reached.limit(0)
-    for hops in count():
-        frontier = write_report_table(reached, f"{layers}/hops={hops}")
-        if frontier.isEmpty():
-            break
-        reached = (
-            salted_join(links, frontier, "src", hot=hubs)
-            .groupBy(F.col("dst").alias("src"))
-            .agg(F.min("nearest_source").alias("nearest_source"))
-            .join(frontier.unionByName(previous).select("src"), "src", "left_anti")
-        )
-        previous = frontier
-    return spark.read.parquet(layers).select(F.col("src").alias("node"), "hops", "nearest_source")
+    layers, hops = scratch_dir(spark, "layers"), F.col("hops")
+    # A route from each node to itself lets it keep its distance from step to step.
+    stay_or_go = _edges(_both_ways(edges), "src", F.explode(F.array("src", "dst")))
+    step = _stepper(materialize(stay_or_go.distinct()))
+    moved = (F.col("src") != F.col("dst")).cast("int")
+    nearest = F.min(F.struct((hops + moved).alias("hops"), "nearest_source")).alias("nearest")
+
+    found = sources.toDF("src").distinct().selectExpr("src", "0 AS hops", "src AS nearest_source")
+    previous = found.limit(0)
+    for number in count():
+        layer = write_report_table(found, f"{layers}/pass={number}")
+        found = layer.where(hops == number * _STEPS_PER_PASS)
+        if found.isEmpty():
+            return spark.read.parquet(layers).drop("pass").withColumnRenamed("src", "node")
+        for _ in range(_STEPS_PER_PASS):
+            found = step(found).agg(nearest).select("src", "nearest.*")
+        found = found.join(layer.unionByName(previous).select("src"), "src", "left_anti")
+        previous = layer
 
 
 def _routes(edges: DataFrame, damping: float) -> DataFrame:
@@ -120,9 +129,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.004)
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("PageRank needs 0 <= damping < 1 and a positive tolerance")
-    stored_routes = materialize(_routes(edges, damping))
-    hubs = hot_keys(stored_routes, "src")
-    routes = broadcast_if_small(stored_routes, F.lit(_ROUTE_BYTES))
+    routes = materialize(_routes(edges, damping))
+    step = _stepper(routes)
     arriving, decay = F.col("passed") * F.col("fresh"), damping**_STEPS_PER_PASS
 
     def kept(name: str) -> Column:
@@ -131,19 +139,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.004)
     def extrapolated(name: str) -> Column:
         return (F.col(name) - decay * F.col(f"earlier_{name}")) / (1 - decay)
 
-    nodes = stored_routes.where(F.col("kept") > 0).select("src")
+    nodes = routes.where(F.col("kept") > 0).select("src")
     state = nodes.withColumns({"fresh": F.lit(1.0), "total": F.lit(1.0)})
     while True:
         state = state.withColumns({f"earlier_{name}": F.col(name) for name in ("fresh", "total")})
         for _ in range(_STEPS_PER_PASS):
-            state = (
-                salted_join(routes, state, "src", hot=hubs)
-                .groupBy(F.col("dst").alias("src"))
-                .agg(
-                    F.sum(arriving).alias("fresh"),
-                    F.sum(arriving + kept("total")).alias("total"),
-                    *(F.sum(kept(name)).alias(name) for name in ("earlier_fresh", "earlier_total")),
-                )
+            state = step(state).agg(
+                F.sum(arriving).alias("fresh"),
+                F.sum(arriving + kept("total")).alias("total"),
+                *(F.sum(kept(name)).alias(name) for name in ("earlier_fresh", "earlier_total")),
             )
         state = materialize(state)
         total = extrapolated("total")

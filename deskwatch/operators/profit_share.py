@@ -45,18 +45,16 @@ def profit_share_breakdown(measures: DataFrame) -> DataFrame:
 
 def label_profit_shares(measures: DataFrame) -> DataFrame:
     """Per symbol, slice labels such as ``Buy 150.0% (+30.00)`` and the chart's caption."""
-    has_data = _pie_size() != 0
     symbol = F.coalesce("symbol", F.lit(""))
     amounts = {side: signed_text(F.col(profit)) for side, profit in _SIDE_PROFIT.items()}
 
     def label(side: str) -> Column:
-        percent = percent_text(*_share_terms(side))
-        text = F.format_string(f"{side.title()} %s (%s)", percent, amounts[side])
-        return F.when(has_data, text).alias(f"{side}_label")
+        percent, amount = percent_text(*_share_terms(side)), F.format_string(" (%s)", amounts[side])
+        return F.concat(F.lit(f"{side.title()} "), percent, amount).alias(f"{side}_label")
 
     total = signed_text(F.col("total_profit"))
     caption = F.when(
-        has_data,
+        _pie_size() != 0,
         F.format_string("%s | Total: %s | Buy: %s | Sell: %s", symbol, total, *amounts.values()),
     ).otherwise(F.concat(symbol, F.lit("\nno profit data")))
     return measures.select(

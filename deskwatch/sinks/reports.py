@@ -4,10 +4,10 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskwatch import filesystem
+from deskwatch.scratch import staged
 from deskwatch.session import run_together
 
 _CSV_OPTIONS = {
@@ -68,14 +68,14 @@ def refresh_partitions(
     """Like ``write_partitions``, but also empty the covered partitions that now have no rows.
 
     ``covers`` tells from a partition's value, as text, whether this run is responsible for it.
-    ``df`` may be evaluated twice, so it should be stored or cheap.
     """
     covered = {value for value in stored_partitions(df.sparkSession, path, column) if covers(value)}
-    if covered:
-        present = partition_values(df.withColumn(column, F.col(column).cast("string")), column)
-        for value in covered.difference(present):
-            write_report_table(df.drop(column).limit(0), f"{path}/{column}={value}")
-    return write_partitions(df, path, column)
+    if not covered:
+        return write_partitions(df, path, column)
+    with staged(df) as rows:
+        for value in covered.difference(map(str, partition_values(rows, column))):
+            write_report_table(rows.drop(column).limit(0), f"{path}/{column}={value}")
+        return write_partitions(rows, path, column)
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:

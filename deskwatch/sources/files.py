@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from deskwatch.filesystem import input_files
 from deskwatch.functions.text import null_if_empty
 from deskwatch.schemas import require_columns
 from deskwatch.session import session_settings
@@ -76,7 +77,7 @@ def list_files(files: DataFrame, location: str) -> DataFrame:
     """
     if _is_archive(location):
         return files.select("file_name")
-    listing = pa.table({"url": pa.array(files.inputFiles(), pa.string())})
+    listing = pa.table({"url": pa.array(input_files(files), pa.string())})
     return files.sparkSession.createDataFrame(listing).select(_decoded_name(F.col("url")))
 
 

@@ -27,9 +27,11 @@ class Pace:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that keeps to the batch size."""
+        # By default Spark skips files dated a week before the newest, as a moved file may well be.
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch is None:
-            return spark.readStream
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+            return reader
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
 
     def start(self, writer: DataStreamWriter, table_path: str) -> StreamingQuery:
         """Start the query that feeds a table, with its checkpoint beside that table."""

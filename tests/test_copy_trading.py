@@ -95,6 +95,14 @@ def test_nearest_sources_prefer_the_lowest_on_a_tie(spark):
     assert_same_rows(tuples(nearest_sources(edges, sources)), expected)
 
 
+def test_nearest_sources_along_a_long_chain_with_a_hub(spark):
+    chain, hub = [(node, node + 1) for node in range(40)], range(1000, 2500)
+    edges = frame(spark, "src long, dst long", [*chain, *((12, spoke) for spoke in hub)])
+    reached = nearest_sources(edges, frame(spark, "login long", [(0,), (40,)]))
+    on_chain = [(node, min(node, 40 - node), 0 if node <= 20 else 40) for node in range(41)]
+    assert_same_rows(tuples(reached), [*on_chain, *((spoke, 13, 0) for spoke in hub)])
+
+
 def solved_page_rank(edges: list[tuple]) -> dict[int, float]:
     nodes = sorted({node for edge in edges for node in edge[:2]})
     weights = np.zeros((len(nodes), len(nodes)))

@@ -127,3 +127,9 @@ def test_shares_are_compared_exactly(spark, pairs):
     reaches = share_reaches(F.col("part"), F.col("whole"), Decimal("0.1"))
     expected = [Fraction(p, w) >= Fraction(1, 10) if w else p > 0 for p, w in pairs]
     assert evaluate(spark, reaches, AMOUNTS, *as_amounts(pairs)) == expected
+
+
+def test_shares_of_sums_of_sums_are_compared_exactly(spark):
+    widest = "part decimal(38,2), whole decimal(38,2)"
+    reaches = share_reaches(F.col("part"), F.col("whole"), Decimal("0.1"))
+    assert evaluate(spark, reaches, widest, *as_amounts([(62, 624), (62, 620)])) == [False, True]

@@ -1,5 +1,7 @@
 """Each stream is fed in several batches, stopped and resumed, and must end at the batch answer."""
 
+import os
+import time
 from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
@@ -165,6 +167,16 @@ def test_a_late_row_is_not_judged_on_its_own(spark, tmp_path):
     ]
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, empty_dir, tmp_path):
+    inbox = tmp_path / "in"
+    for ticket, days_old in enumerate((0, 400)):
+        deliver(inbox, "trade_ledger", [trade(ticket, "2025-09-01 10:00:00", profit="500")])
+        dated = time.time() - days_old * 86_400
+        os.utime(inbox / f"delivery-{ticket + 1}.parquet", (dated, dated))
+        alerts = big_win_alert_stream(spark, str(inbox), empty_dir, f"{tmp_path}/out").finish()
+    assert alerts.count() == 2
+
+
 def test_a_watching_stream_takes_files_one_by_one(spark, empty_dir, tmp_path):
     inbox = tmp_path / "in"
     for ticket in (1, 2):
