@@ -171,11 +171,10 @@ def find_off_market(trades: DataFrame, bars: DataFrame) -> DataFrame:
     minute = from_epoch_seconds(F.floor(epoch_seconds(F.col("open_time")) / MINUTE) * MINUTE)
     gap = F.when(price < low, price - low).otherwise(price - high)
     favours_client = ((cmd == LEDGER_BUY) & (gap < 0)) | ((cmd == LEDGER_SELL) & (gap > 0))
-    ranges = materialize(bars.dropna().distinct())
-    ranges = broadcast_if_small(ranges, F.octet_length("symbol") + _BYTES_PER_BAR)
+    sized = broadcast_if_small(bars, F.octet_length("symbol") + _BYTES_PER_BAR)
     return (
         trades.withColumn("bar_time", minute)
-        .join(ranges, ["symbol", "bar_time"])
+        .join(sized.dropna().distinct(), ["symbol", "bar_time"])
         .where((price < low) | (price > high))
         .select(
             "ticket",

@@ -1,6 +1,16 @@
 """What the jobs in ``ledger_upkeep`` return with their defaults, in DuckDB SQL."""
 
-from deskwatch.plans.inputs_sql import CURRENT_TRADES, lots, money
+from deskwatch.plans.inputs_sql import CURRENT_TRADES, IS_ROBOT, lots, money
+
+EXTRACT_TOTALS_SQL = f"""
+SELECT strftime(close_time, '%Y%m')::INT AS close_month, business_group, count(*) AS row_count,
+       count(*) FILTER ({IS_ROBOT}) AS robot_rows,
+       count(*) FILTER (comment IS NULL) AS null_comments,
+       count(*) FILTER (comment = '') AS empty_comments,
+       {lots("lots")} AS total_lots, {money("profit_usd")} AS total_profit,
+       min(close_time) AS first_close, max(close_time) AS last_close
+FROM trade_ledger WHERE close_time IS NOT NULL GROUP BY ALL
+"""
 
 MONTH_TOTALS_SQL = f"""
 SELECT strftime(close_time, '%Y%m')::INT AS close_month, count(*) AS row_count,

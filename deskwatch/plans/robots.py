@@ -215,6 +215,7 @@ def late_trade_restatement(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    days: DayRange = DayRange(),
     pattern: str = TRACKED_ROBOT,
     wait_hours: int = 1,
 ) -> DataFrame:
@@ -224,7 +225,7 @@ def late_trade_restatement(
     their end. Then only the days whose stored totals lack late rows are rewritten.
     """
     path = f"{output_folder(spark, output_dir)}/robot_day_totals"
-    trades = _robot_trades(spark, data_dir, pattern)
+    trades = days.scan_ledger(spark, data_dir).where(is_robot_trade(pattern))
     both = materialize(robots.published_and_final_totals(trades, wait_hours))
     restated = both.where(F.col("trade_count") > F.col("published_trades"))
 
@@ -233,7 +234,7 @@ def late_trade_restatement(
         "trading_day", "login", "published_lots", "published_profit", "published_trades"
     )
     already = frozenset(stored_partitions(spark, path, "trading_day"))
-    stored = DayRange().replace(published.toDF(*columns), path, keep=already)
+    stored = days.replace(published.toDF(*columns), path, keep=already)
 
     outdated = partition_values(restated.join(stored, columns, "left_anti"), "trading_day")
     if outdated:

@@ -27,7 +27,7 @@ from deskwatch.sinks.reports import (
     write_partitions,
     write_report_table,
 )
-from deskwatch.sinks.upsert import bucket_of, upsert
+from deskwatch.sinks.upsert import ticket_bucket, upsert
 from deskwatch.sources.tables import read_table
 
 
@@ -129,7 +129,7 @@ def merge_statements(rows: DataFrame, output: str) -> DataFrame:
     """
 
     def bucketed(trades: DataFrame) -> DataFrame:
-        return trades.withColumn("bucket", bucket_of("login"))
+        return trades.withColumn("bucket", ticket_bucket())
 
     def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
         return bucketed(trade_sightings(stored.unionByName(updates)))

@@ -7,7 +7,7 @@ from deskwatch.operators.groups import account_pnl, enabled_accounts, zero_fill_
 from deskwatch.scratch import staged
 from deskwatch.settings import GROUP_PATTERN, RECENT_END, RECENT_START
 from deskwatch.sinks.reports import read_stored
-from deskwatch.sinks.upsert import bucket_of, finish_interrupted_upsert, upsert
+from deskwatch.sinks.upsert import finish_interrupted_upsert, login_bucket, upsert
 from deskwatch.sources.tables import read_table
 from deskwatch.streaming.runtime import LiveTable, Pace, read_arrivals
 
@@ -40,7 +40,7 @@ def group_pnl_stream(
         return stored.join(of_group, "login", "left_anti").unionByName(of_group)
 
     def store(changed: DataFrame) -> None:
-        with staged(changed.withColumn("bucket", bucket_of("login"))) as updates:
+        with staged(changed.withColumn("bucket", login_bucket())) as updates:
             upsert(updates, path, "bucket", replace_members)
 
     def read_report() -> DataFrame:

@@ -1,7 +1,5 @@
 """Streams that apply the scalping rules to ledger rows as they are recorded."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from deskwatch.operators.skew import salted_join
 from deskwatch.scratch import staged
 from deskwatch.settings import ScalpingRules
 from deskwatch.sinks.reports import read_stored
-from deskwatch.sinks.upsert import bucket_of
+from deskwatch.sinks.upsert import login_bucket
 from deskwatch.sources.tables import read_table
 from deskwatch.streaming.runtime import LiveTable, Pace, accumulate, append_unseen, read_arrivals
 
@@ -66,7 +64,7 @@ def verdict_steps(trades: DataFrame, rules: ScalpingRules) -> DataFrame:
             {
                 "is_scalping": F.lit(None).cast("boolean"),
                 "first_flagged_at": F.lit(None).cast("timestamp_ntz"),
-                "bucket": bucket_of("login"),
+                "bucket": login_bucket(),
             }
         )
     )
@@ -116,8 +114,12 @@ def scalping_state_stream(
         *_VERDICT_KEY, "open_time", "close_time", "profit_usd", "recorded_at"
     )
 
+    def advance(stored: DataFrame, steps: DataFrame) -> DataFrame:
+        active = steps.select("login").distinct()
+        advanced = advance_verdicts(stored.join(active, "login", "left_semi"), steps, rules)
+        return advanced.unionByName(stored.join(active, "login", "left_anti").drop("batch_id"))
+
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        advance = partial(advance_verdicts, rules=rules)
         accumulate(verdict_steps(batch, rules), path, "bucket", batch_id, advance)
 
     query = pace.start(trades.writeStream.foreachBatch(add_batch), path)

@@ -9,8 +9,6 @@ from deskwatch.session import build_session
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.tables import write_tables
 
-pytest.register_assert_rewrite("tests.support.compare")
-
 
 @pytest.fixture(scope="session")
 def spark():

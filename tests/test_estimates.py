@@ -5,8 +5,7 @@ from bisect import bisect_left, bisect_right
 import duckdb
 import pytest
 
-from deskwatch.plans import estimates
-from deskwatch.plans.inputs_sql import CLOSE_DAY, IS_FAST, IS_ROBOT
+from deskwatch.plans import estimates, estimates_sql
 from tests.support.compare import run_sql, tuples
 from tests.support.tables import write_tables
 
@@ -39,19 +38,7 @@ def close_enough(estimate: int, truth: int, scale: int) -> bool:
 
 
 def test_active_accounts(spark, data_dir):
-    exact = run_sql(
-        f"""
-        WITH active AS (
-            SELECT DISTINCT login, {CLOSE_DAY} AS day,
-                   unnest(['all', if({IS_ROBOT}, 'robot', NULL), if({IS_FAST}, 'fast', NULL)])
-                       AS part
-            FROM trade_ledger WHERE login IS NOT NULL
-        )
-        SELECT part, today, count(*) FILTER (day = today), count(DISTINCT login)
-        FROM (SELECT DISTINCT part, day AS today FROM active) JOIN active USING (part)
-        WHERE day BETWEEN today - 6 AND today GROUP BY ALL""",
-        data_dir,
-    )
+    exact = run_sql(estimates_sql.ACTIVE_ACCOUNTS_SQL, data_dir)
     found = {row[:2]: row[2:] for row in tuples(estimates.approx_active_accounts(spark, data_dir))}
     assert len(found) == exact.num_rows
     for row in tuples(exact):
@@ -59,11 +46,7 @@ def test_active_accounts(spark, data_dir):
 
 
 def test_hold_quantiles(spark, data_dir):
-    exact = run_sql(
-        """SELECT symbol, strftime(close_time, '%Y%m')::INT, list_sort(list(ticket_time))
-        FROM trade_ledger WHERE close_time IS NOT NULL AND ticket_time >= 0 GROUP BY ALL""",
-        data_dir,
-    )
+    exact = run_sql(estimates_sql.SORTED_HOLDS_SQL, data_dir)
     found = {row[:2]: row[2:] for row in tuples(estimates.approx_hold_quantiles(spark, data_dir))}
     assert len(found) == exact.num_rows
     for symbol, month, holds in tuples(exact):
@@ -76,8 +59,7 @@ def test_hold_quantiles(spark, data_dir):
 
 
 def test_frequent_comments(spark, data_dir):
-    sql = "SELECT lower(comment), count(*) FROM trade_ledger WHERE comment <> '' GROUP BY ALL"
-    exact = dict(tuples(run_sql(sql, data_dir)))
+    exact = dict(tuples(run_sql(estimates_sql.COMMENT_COUNTS_SQL, data_dir)))
     total = sum(exact.values())
     found = dict(tuples(estimates.approx_frequent_comments(spark, data_dir)))
     assert found.keys() >= {comment for comment, count in exact.items() if count >= 0.005 * total}
@@ -86,9 +68,8 @@ def test_frequent_comments(spark, data_dir):
 
 
 def test_robot_overlap(spark, data_dir):
-    sql = r"""SELECT lower(regexp_extract(comment, '^\p{L}+')) AS family, list(login)
-        FROM trade_ledger WHERE login IS NOT NULL AND family <> '' GROUP BY ALL"""
-    users = {family: set(logins) for family, logins in tuples(run_sql(sql, data_dir))}
+    exact = run_sql(estimates_sql.FAMILY_LOGINS_SQL, data_dir)
+    users = {family: set(logins) for family, logins in tuples(exact)}
     found = tuples(estimates.approx_robot_overlap(spark, data_dir))
     assert sorted(row[:2] for row in found) == sorted((a, b) for a in users for b in users if a < b)
     for a, b, in_either, in_both in found:

@@ -8,8 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from deskwatch.plans import learning
-from deskwatch.plans.inputs_sql import CURRENT_TRADES, IS_ROBOT
+from deskwatch.plans import learning, learning_sql
 from deskwatch.settings import HOLDOUT_START
 from tests.support.compare import assert_matches_sql, tuples
 from tests.support.tables import load, trade, write_tables
@@ -28,12 +27,7 @@ def scores_by(result, key: str) -> dict:
 
 def test_abuse_classifier(spark, sample_dir, tmp_path):
     result = learning.abusive_account_classifier(spark, sample_dir)
-    roles = """
-        SELECT login, CASE WHEN abusive IS NULL THEN 'unlabelled'
-                           WHEN reviewed_at < '2025-10-10' THEN 'train' ELSE 'test' END AS role,
-               abusive
-        FROM accounts FULL JOIN account_reviews USING (login)"""
-    assert_matches_sql(result.drop("score"), roles, sample_dir)
+    assert_matches_sql(result.drop("score"), learning_sql.ACCOUNT_ROLES_SQL, sample_dir)
     scored = result.toPandas()
     assert scored.score.between(0, 1).all() and held_out_auc(scored, "abusive") >= 0.8
 
@@ -49,14 +43,7 @@ def test_abuse_classifier(spark, sample_dir, tmp_path):
 
 def test_hidden_robot_trades(spark, sample_dir, tmp_path):
     result = learning.hidden_robot_trades(spark, sample_dir)
-    roles = f"""
-        WITH {CURRENT_TRADES}
-        SELECT ticket, login,
-               CASE WHEN coalesce(comment, '') = '' THEN 'unlabelled'
-                    WHEN close_time < '2025-10-10' THEN 'train' ELSE 'test' END AS role,
-               CASE WHEN comment <> '' THEN {IS_ROBOT} END AS is_robot
-        FROM current_trades WHERE close_time IS NOT NULL"""
-    assert_matches_sql(result.drop("score"), roles, sample_dir)
+    assert_matches_sql(result.drop("score"), learning_sql.TRADE_ROLES_SQL, sample_dir)
     scored = result.toPandas()
     assert scored.score.between(0, 1).all() and held_out_auc(scored, "is_robot") >= 0.85
 
@@ -70,15 +57,7 @@ def test_hidden_robot_trades(spark, sample_dir, tmp_path):
 
 def test_trading_styles(spark, sample_dir):
     result = learning.trading_style_clusters(spark, sample_dir)
-    features = f"""
-        WITH {CURRENT_TRADES}
-        SELECT login, count(*) FILTER (ticket_time < 120) / count(*) AS short_share,
-               count(*) FILTER (profit_usd > 0) / count(*) AS win_rate,
-               count(*) FILTER ({IS_ROBOT}) / count(*) AS robot_share,
-               avg(ln(1 + ticket_time)) AS log_hold, avg(ln(std_lots)) AS log_lots
-        FROM current_trades WHERE login IS NOT NULL AND ticket_time >= 0 AND std_lots > 0
-        GROUP BY login HAVING count(*) >= 5"""
-    assert_matches_sql(result.drop("cluster"), features, sample_dir)
+    assert_matches_sql(result.drop("cluster"), learning_sql.STYLE_FEATURES_SQL, sample_dir)
 
     accounts = result.toPandas()
     points = accounts.drop(columns=["login", "cluster"])

@@ -87,6 +87,11 @@ def test_retracement_neither_shuffles_nor_multiplies_trades(spark, awkward_dir,
     assert not re.search(r"\bExchange|Generate|NestedLoop", tree)
 
 
+def test_off_market_trades_meet_the_bars_without_a_second_shuffle(spark, sample_dir, final_plan):
+    tree, _ = final_plan(surveillance.off_market_trades(spark, sample_dir))
+    assert "BroadcastHashJoin" in tree and "SortMergeJoin" not in tree
+
+
 def test_only_workbooks_need_python_and_only_once(spark, awkward_dir, final_plan):
     statements, _ = final_plan(read_statements(spark, f"{awkward_dir}/statement_files.parquet"))
     workbooks, _ = final_plan(read_snapshots_xlsx(spark, f"{awkward_dir}/attachment_files.parquet"))
