@@ -1,5 +1,9 @@
 """Flaws in the ledger that distort the reports."""
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,21 +26,20 @@ CHECKS = (
 _LANE_BITS = 20
 
 
-def _failed(**checks: Column) -> Column:
-    names = F.concat_ws(",", *(F.when(fails, name) for name, fails in checks.items()))
-    return F.array_remove(F.split(names, ","), "")
+def _names_of_failed(checks: Mapping[str, Column]) -> Column:
+    return F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
 
 
-def _failed_on_its_own() -> Column:
+def _checks_of_one_row() -> dict[str, Column]:
     opened, closed = F.col("open_time"), F.col("close_time")
-    return _failed(
-        missing_login=F.isnull("login"),
-        unknown_login=F.col("_unknown"),
-        missing_time=opened.isNull() | closed.isNull(),
-        reversed_times=closed < opened,
-        wrong_ticket_time=F.col("ticket_time") != seconds_between(opened, closed),
-        missing_amount=F.isnull("lots") | F.isnull("std_lots") | F.isnull("profit_usd"),
-    )
+    return {
+        "missing_login": F.isnull("login"),
+        "unknown_login": F.col("_unknown"),
+        "missing_time": opened.isNull() | closed.isNull(),
+        "reversed_times": closed < opened,
+        "wrong_ticket_time": F.col("ticket_time") != seconds_between(opened, closed),
+        "missing_amount": F.isnull("lots") | F.isnull("std_lots") | F.isnull("profit_usd"),
+    }
 
 
 def flawed_rows(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -57,25 +60,19 @@ def flawed_rows(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     for key, lookup in (("login", unknown), ("ticket", reissued)):
         marked = salted_join(marked, materialize(lookup), key, "left", hot_keys(ledger, key))
 
+    checks, row_id = _checks_of_one_row(), F.col("_id")
+    suspects = marked.where(reduce(or_, checks.values(), F.col("_latest").isNotNull()))
     # Copies can be told apart only by an id, and that id is stable only once it is stored.
-    suspects = materialize(
-        marked.withColumn("failed_checks", _failed_on_its_own())
-        .where((F.size("failed_checks") > 0) | F.col("_latest").isNotNull())
-        .withColumn("_id", F.monotonically_increasing_id())
-    )
-    row_id = F.col("_id")
     versions = with_group_values(
-        suspects,
+        materialize(suspects.withColumn("_id", F.monotonically_increasing_id())),
         ["ticket", "recorded_at"],
         lane=F.shiftright(row_id, _LANE_BITS),
         values={"_original": (F.min, row_id)},
     )
-    failed_among_versions = _failed(
-        repeated_row=row_id != F.col("_original"),
-        superseded=F.col("recorded_at") < F.col("_latest"),
-    )
-    failed = F.concat("failed_checks", failed_among_versions).alias("failed_checks")
-    return versions.select(*ledger.columns, failed).where(F.size("failed_checks") > 0)
+    checks["repeated_row"] = row_id != F.col("_original")
+    checks["superseded"] = F.col("recorded_at") < F.col("_latest")
+    failing = versions.where(reduce(or_, checks.values()))
+    return failing.select(*ledger.columns, _names_of_failed(checks).alias("failed_checks"))
 
 
 def count_failures(flawed: DataFrame, total_rows: int) -> DataFrame:

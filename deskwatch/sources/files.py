@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from deskwatch.filesystem import input_files
 from deskwatch.functions.text import null_if_empty
 from deskwatch.schemas import require_columns
-from deskwatch.session import session_settings
+from deskwatch.session import SMALL_FILE_SETTINGS, session_settings
 
 _FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _ARCHIVE_SCHEMA = "file_name string, content binary"
@@ -82,8 +82,8 @@ def list_files(files: DataFrame, location: str) -> DataFrame:
 
 
 def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, let a task read up to a thousand files instead of Spark's usual 32."""
-    return session_settings(spark, {"spark.sql.files.openCostInBytes": "128k"})
+    """Apply ``SMALL_FILE_SETTINGS`` within the block, on a session that may not have them."""
+    return session_settings(spark, SMALL_FILE_SETTINGS)
 
 
 def has_suffix(suffixes: Sequence[str]) -> Column:

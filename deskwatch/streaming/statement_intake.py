@@ -7,7 +7,7 @@ from deskwatch.plans.statement_folders import screen_files
 from deskwatch.session import run_together
 from deskwatch.settings import ScalpingRules
 from deskwatch.sinks.reports import read_stored
-from deskwatch.sources.files import list_files, packing_small_files, read_files, stream_files
+from deskwatch.sources.files import list_files, read_files, stream_files
 from deskwatch.streaming.runtime import LiveTable, Pace, append_batch, append_unseen
 
 _FINDINGS = """
@@ -26,7 +26,8 @@ def statement_intake_stream(
     """Screen each statement that lands in a folder, once.
 
     Flagged symbols go to ``statement_findings``, and copies of unreadable files, with the reason,
-    to ``intake_quarantine.parquet``. Files must appear whole, as they do when moved in.
+    to ``intake_quarantine.parquet``. Files must appear whole, as they do when moved in. For a busy
+    folder the session should have ``SMALL_FILE_SETTINGS``, as one from ``build_session`` does.
     """
     path, quarantine = f"{output_dir}/statement_findings", f"{output_dir}/intake_quarantine.parquet"
     files = stream_files(pace.reader(spark), folder)
@@ -43,6 +44,5 @@ def statement_intake_stream(
                 lambda: append_unseen(found.quarantine, quarantine, batch_id, "file_name"),
             )
 
-    with packing_small_files(spark):
-        query = pace.start(files.writeStream.foreachBatch(screen), path)
+    query = pace.start(files.writeStream.foreachBatch(screen), path)
     return LiveTable(query, lambda: read_stored(spark, path, _FINDINGS))

@@ -7,7 +7,7 @@ from deskwatch.session import run_together, session_settings
 
 def test_settings_are_put_back_even_after_an_error(spark):
     before = spark.conf.getAll
-    changes = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.openCostInBytes": "1k"}
+    changes = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "1m"}
     with pytest.raises(KeyError), session_settings(spark, changes):
         assert changes.items() <= spark.conf.getAll.items()
         raise KeyError
