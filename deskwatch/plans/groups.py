@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.functions.clock import Moment
 from deskwatch.operators import groups
-from deskwatch.operators.ledger import current_trades
+from deskwatch.plans.inputs import read_current_trades
 from deskwatch.scratch import output_folder
 from deskwatch.settings import GROUP_PATTERN, RECENT_END, RECENT_START
 from deskwatch.sinks.reports import write_report_table
-from deskwatch.sources.tables import read_table, read_tables
+from deskwatch.sources.tables import read_tables
 
 
 def _accounts_and_trades(
@@ -73,5 +73,4 @@ def group_weekly_pnl(spark: SparkSession, data_dir: str, pattern: str = GROUP_PA
 
 def business_group_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild from the ledger when each account belonged to which business group."""
-    ledger = read_table(spark, data_dir, "trade_ledger")
-    return groups.business_group_periods(current_trades(ledger))
+    return groups.business_group_periods(read_current_trades(spark, data_dir))

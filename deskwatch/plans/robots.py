@@ -15,14 +15,9 @@ from deskwatch.operators.cash import (
     cohort_cash_flows,
     completed_flows,
 )
-from deskwatch.operators.ledger import (
-    current_trades,
-    is_robot_trade,
-    project_ledger,
-    trading_day_rollup,
-)
+from deskwatch.operators.ledger import is_robot_trade, project_ledger, trading_day_rollup
 from deskwatch.operators.robot_behaviour import adoption_effect, lot_doubling_runs, weekly_retention
-from deskwatch.plans.inputs import read_flows
+from deskwatch.plans.inputs import read_current_trades, read_flows
 from deskwatch.plans.trading_days import DayRange
 from deskwatch.scratch import materialize, output_folder
 from deskwatch.session import run_together
@@ -34,7 +29,7 @@ from deskwatch.sinks.reports import (
     write_partitions,
     write_report_table,
 )
-from deskwatch.sources.tables import read_table, read_tables, scan_monthly_ledger
+from deskwatch.sources.tables import read_table, scan_monthly_ledger
 
 
 def _robot_trades(
@@ -263,15 +258,13 @@ def ea_adoption_effect(
 
     Each ticket and each deposit counts once.
     """
-    ledger, deposits = read_tables(spark, data_dir, "trade_ledger", "deposits")
-    paid_in = completed_flows(deposits, "deposit").distinct()
-    return adoption_effect(current_trades(ledger), paid_in, pattern, days)
+    paid_in = completed_flows(read_table(spark, data_dir, "deposits"), "deposit").distinct()
+    return adoption_effect(read_current_trades(spark, data_dir), paid_in, pattern, days)
 
 
 def ea_lot_doubling_runs(
     spark: SparkSession, data_dir: str, pattern: str = TRACKED_ROBOT, min_trades: int = 3
 ) -> DataFrame:
     """Find martingale runs, in which the robot keeps doubling its size. Each ticket counts once."""
-    ledger = read_table(spark, data_dir, "trade_ledger")
-    trades = current_trades(ledger.withColumn("by_robot", is_robot_trade(pattern)))
-    return lot_doubling_runs(trades.where("by_robot"), min_trades)
+    trades = read_current_trades(spark, data_dir).where(is_robot_trade(pattern))
+    return lot_doubling_runs(trades, min_trades)

@@ -166,6 +166,12 @@ def test_monthly_store_is_reloaded_and_read_by_month(spark, awkward_dir, tmp_pat
     assert robots.ea_trades_by_comment(spark, str(tmp_path), end="2025-09-30").count() > 0
 
 
+def test_loading_refuses_to_write_over_its_input(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    with pytest.raises(ValueError, match="cannot be written over"):
+        ledger_upkeep.monthly_ledger_load(spark, data_dir, f"{data_dir}/")
+
+
 def test_loading_names_the_missing_columns(spark, tmp_path):
     partial = as_table("trade_ledger", []).drop_columns(["lots", "comment"])
     pq.write_table(partial, tmp_path / "trade_ledger.parquet")
