@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.llm.documents import KEY_ROW_BYTES, document_key, unused_name
-from deskwatch.llm.window_fingerprints import SHAPES, Shape, fitting_width, window_fingerprints
+from deskwatch.llm.window_fingerprints import Shape, shapes_within, window_fingerprints
 from deskwatch.operators.skew import broadcast_if_small, hash_lane, with_group_values
 from deskwatch.scratch import materialize
 
@@ -63,18 +63,25 @@ def _shingles(words: str, size: int) -> Column:
     return F.explode(F.array_distinct(F.transform(starts, shingle)))
 
 
-def _item_windows(items: DataFrame, shapes: list[Shape]) -> DataFrame:
-    """The fingerprint at every ``offset`` of each item, since a document may cut it anywhere."""
-    strides = F.create_map(*(F.lit(number) for shape in shapes for number in shape))
-    skips = F.explode(F.sequence(F.lit(0), strides[F.col("own_width")] - 1))
-    shifted = items.withColumn("skip", skips).withColumn(
-        "words", F.slice("words", F.col("skip") + 1, F.col("item_words"))
+def _item_windows(items: DataFrame) -> tuple[DataFrame, list[Shape]]:
+    """Each item's fingerprints in the widest shape that fits it, and the shapes that are used.
+
+    An item has one at every ``offset``, since a document's windows may cut it anywhere.
+    """
+    length = F.col("item_words")
+    shapes = shapes_within(items.agg(F.max(length)).first()[0] or 1)
+    own_width = F.greatest(F.lit(1), *(F.when(length >= s.reach, s.width) for s in shapes))
+    own_stride = F.greatest(F.lit(1), *(F.when(length >= s.reach, s.stride) for s in shapes))
+    shifted = items.withColumn("skip", F.explode(F.sequence(F.lit(0), own_stride - 1))).withColumn(
+        "words", F.slice("words", F.col("skip") + 1, length)
     )
-    return (
+    windows = materialize(
         window_fingerprints(shifted, shapes)
-        .where(F.col("width") == F.col("own_width"))
+        .where(F.col("width") == own_width)
         .selectExpr("item", "item_words", "width", "skip + start AS offset", "fingerprint")
     )
+    widths = {width for (width,) in windows.select("width").distinct().collect()}
+    return windows, [shape for shape in shapes if shape.width in widths] or shapes
 
 
 def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
@@ -83,9 +90,7 @@ def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
     Two fingerprints within the radius differ in at most ``radius // 4`` bits of one of their four
     blocks, so the index lists each block of an item's window with all such changes.
     """
-    widths = {width for (width,) in items.select("own_width").distinct().collect()}
-    shapes = [shape for shape in SHAPES if shape.width in widths] or [SHAPES[0]]
-    item_windows = materialize(_item_windows(items, shapes))
+    item_windows, shapes = _item_windows(items)
     flips = [n for n in range(2**_BLOCK_BITS) if n.bit_count() <= search.radius // _BLOCKS]
     parts = max(1, ceil(item_windows.count() * _BLOCKS * len(flips) / search.max_index_rows))
     texts = docs.select(document_key().alias("key"), _word_hashes())
@@ -143,8 +148,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
         .where(F.col("item_words") > 0)
         .distinct()
     )
-    own_width = fitting_width(F.col("item_words"))
-    items = named.drop("item_id").distinct().withColumn("own_width", own_width)
+    items = named.drop("item_id").distinct()
     row_bytes = F.lit(KEY_ROW_BYTES)
     weights = broadcast_if_small(_shingle_weights(items, search.shingle_words), row_bytes)
     closest = F.min(F.struct((-F.col("similarity")).alias("lack"), "distance", "first_word"))

@@ -1,118 +1,112 @@
 """SimHash fingerprints of sliding windows of words, in column expressions only.
 
-Each word votes with the 64 bits of its hash. The votes are counted in eight longs of eight
-one-byte counters each, so one addition serves eight bits. They are added up once per stride, and
-a window then sums at most four strides.
+A window is tiled by up to fifteen shingles, and a fingerprint bit is set if it is set in most of
+their hashes. Wider windows have longer shingles, so every window costs the same few operations.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import add
+from collections.abc import Iterator, Sequence
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_VOTERS = 15
+_MAJORITY = 8
+
 
 class Shape(NamedTuple):
-    """Windows of ``width`` words that start every ``stride`` words."""
+    """Windows of an odd number of ``shingles``, starting at every ``step``-th shingle."""
 
-    width: int
-    stride: int
+    shingle_words: int
+    shingles: int
+    step: int
 
     @property
-    def reach(self) -> int:
-        """The shortest passage that holds a whole window wherever it starts."""
-        return self.width + self.stride - 1
-
-
-# Each stride divides the next, and the widest window still fits the one-byte counters.
-SHAPES = (
-    *(Shape(width, 1) for width in (1, 2, 3, 4)),
-    Shape(6, 3),
-    *(Shape(strides * stride, stride) for stride in (3, 6, 12, 24) for strides in (3, 4)),
-)
-_MOST_STRIDES = 4
-_LANES = range(8)
-_EVERY_BYTE = 0x0101010101010101
+    def width(self) -> int:
+        return self.shingles * self.shingle_words
 
+    @property
+    def stride(self) -> int:
+        return self.step * self.shingle_words
 
-def fitting_width(words: Column) -> Column:
-    """The widest window of which a passage of so many words is sure to hold one."""
-    return F.greatest(*(F.when(words >= shape.reach, shape.width) for shape in SHAPES))
-
-
-def _word_votes(word_hash: Column, lane: int) -> Column:
-    return F.shiftright(word_hash, lane).bitwiseAND(_EVERY_BYTE)
-
+    @property
+    def reach(self) -> int:
+        """The fewest words that hold a whole window wherever they start."""
+        return self.width + self.stride - 1
 
-def _counted_votes(counters: Column, lane: int) -> Column:
-    return counters[f"lane{lane}"]
 
+def _all_shapes() -> Iterator[Shape]:
+    yield from (Shape(1, 1, 1), Shape(1, 3, 1), Shape(1, 5, 2), Shape(1, 7, 3))
+    for doublings in count():
+        yield from (Shape(2**doublings, 11, 4), Shape(2**doublings, 15, 6))
 
-def _counters(count: Callable[[int], Column]) -> Column:
-    return F.struct(*(count(lane).alias(f"lane{lane}") for lane in _LANES))
 
+def shapes_within(words: int) -> list[Shape]:
+    """The shapes, narrowest first, of which a passage of so many words is sure to hold a window."""
+    return list(takewhile(lambda shape: shape.reach <= words, _all_shapes()))
 
-def _indexes(count: Column, step: int = 1) -> Column:
-    """0, ``step`` and so on, below ``count``; null if there are none."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step)))
 
+def _starts(values: Column, length: Column, step: Column) -> Column:
+    """Every ``step``-th index at which ``length`` values remain; null if there is none."""
+    last = F.size(values) - length
+    return F.when(last >= 0, F.sequence(F.lit(0), last, step))
 
-def _add_up(values: Column, size: int, votes: Callable[[Column, int], Column]) -> Column:
-    """The counters of each full run of ``size`` neighbouring values."""
-    names = [f"part{place}" for place in range(size)]
-    runs = F.transform(
-        _indexes(F.size(values) - size + 1, size),
-        lambda at: F.struct(*(values[at + place].alias(name) for place, name in enumerate(names))),
-    )
-    return F.transform(
-        runs, lambda run: _counters(lambda lane: reduce(add, (votes(run[n], lane) for n in names)))
-    )
 
+def _paired(hashes: Column) -> Column:
+    """The hashes of shingles that are twice as long."""
+    starts = _starts(hashes, F.lit(2), F.lit(2))
+    return F.transform(starts, lambda at: F.xxhash64(hashes[at], hashes[at + 1]))
 
-def _majority(parts: Sequence[Column], bias: Column) -> Column:
-    """``bias`` lifts exactly the counters above half the width to 64, whose bit is the answer."""
 
-    def bits(lane: int) -> Column:
-        lifted = reduce(add, (_counted_votes(part, lane) for part in parts), bias)
-        return F.shiftleft(F.shiftright(lifted, 6).bitwiseAND(_EVERY_BYTE), lane)
+def _with_majority(windows: DataFrame) -> DataFrame:
+    """Add ``fingerprint``, the bitwise majority of the array ``votes``.
 
-    return reduce(lambda left, right: left.bitwiseOR(right), map(bits, _LANES))
+    Carry-save adders count all 64 bits at once: each turns three longs of one weight into their
+    sum and a carry of twice that weight. Absent voters come in pairs that cancel out.
+    """
+    wires = {f"wire{n}": F.coalesce(F.get("votes", n), F.lit(-(n % 2))) for n in range(_VOTERS)}
+    counted, names, fresh = windows.withColumns(wires), list(wires), count(_VOTERS)
+    for _ in range(_MAJORITY.bit_length() - 1):
+        carries = []
+        while len(names) >= 3:
+            a, b, c, *names = names
+            total, carry = f"wire{next(fresh)}", f"wire{next(fresh)}"
+            counted = counted.selectExpr(
+                "*", f"{a} ^ {b} ^ {c} AS {total}", f"({a} & {b}) | ({c} & ({a} ^ {b})) AS {carry}"
+            )
+            names.append(total)
+            carries.append(carry)
+        names = carries
+    return counted.withColumnRenamed(names[0], "fingerprint")
 
 
 def window_fingerprints(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """Add ``width``, ``start`` and ``fingerprint``: one row per window of the array ``words``.
 
-    ``words`` holds one hash per word, and ``shapes`` are some of ``SHAPES``.
+    ``words`` holds one hash per word, and ``start`` counts them from 0.
     """
-    strides = sorted({shape.stride for shape in shapes})
-    counted, finer, finer_stride, votes = rows, "words", 1, _word_votes
-    for stride in strides:
-        sums = _add_up(F.col(finer), stride // finer_stride, votes)
-        finer, finer_stride, votes = f"votes{stride}", stride, _counted_votes
-        counted = counted.withColumn(finer, sums)
-
-    def layout(shape: Shape) -> Column:
-        bias = (63 - shape.width // 2) * _EVERY_BYTE
-        values = {**shape._asdict(), "parts": shape.width // shape.stride, "bias": bias}
-        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
-
-    own_votes = F.coalesce(*(F.when(F.col("stride") == n, F.col(f"votes{n}")) for n in strides))
-    no_votes = _counters(lambda _: F.lit(0).cast("long"))
-    parts = {
-        f"part{n}": F.when(F.col("parts") > n, F.expr(f"votes[first + {n}]")).otherwise(no_votes)
-        for n in range(_MOST_STRIDES)
-    }
-    return (
-        counted.select("*", F.inline(F.array(*map(layout, shapes))))
-        .withColumn("votes", own_votes)
-        .withColumn("first", F.explode(_indexes(F.size("votes") - F.col("parts") + 1)))
-        .withColumns(parts)
-        .select(
-            *rows.columns,
-            "width",
-            (F.col("first") * F.col("stride")).alias("start"),
-            _majority([F.col(name) for name in parts], F.col("bias")).alias("fingerprint"),
-        )
+    longest = max(shape.shingle_words for shape in shapes)
+    tilings, tiled = {1: "words"}, rows
+    while (length := 2 * max(tilings)) <= longest:
+        tilings[length] = f"shingles{length}"
+        tiled = tiled.withColumn(tilings[length], _paired(F.col(tilings[length // 2])))
+    layouts = [
+        F.struct(*(F.lit(value).alias(name) for name, value in shape._asdict().items()))
+        for shape in shapes
+    ]
+    own_tiling = F.coalesce(
+        *(F.when(F.col("shingle_words") == length, F.col(name)) for length, name in tilings.items())
+    )
+    windows = (
+        tiled.select("*", F.inline(F.array(*layouts)))
+        .withColumn("tiling", own_tiling)
+        .withColumn("first", F.explode(_starts(F.col("tiling"), F.col("shingles"), F.col("step"))))
+        .withColumn("votes", F.slice("tiling", F.col("first") + 1, F.col("shingles")))
+    )
+    return _with_majority(windows).selectExpr(
+        *rows.columns,
+        "shingles * shingle_words AS width",
+        "first * shingle_words AS start",
+        "fingerprint",
     )
