@@ -3,6 +3,8 @@
 They go through Hadoop, so they work wherever Spark can read and write, with the same credentials.
 """
 
+import os
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,27 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and root that Spark would give it, such as ``hdfs://host/...``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def file_sizes(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The name and size of every file directly inside a folder, without holding them all."""
+    scheme, _, mounted = qualified(spark, folder).partition(":")
+    if scheme == "file":
+        # Hadoop would list a mounted folder all at once.
+        with os.scandir(mounted) as entries:
+            yield from ((one.name, one.stat().st_size) for one in entries if one.is_file())
+        return
+    filesystem, location = _locate(spark, folder)
+    statuses = filesystem.listStatusIterator(location)
+    while statuses.hasNext():
+        if (status := statuses.next()).isFile():
+            yield status.getPath().getName(), status.getLen()
+
+
 def input_files(df: DataFrame) -> list[str]:
     """``df.inputFiles()``, but fetched in one call to the JVM instead of one call per file."""
     urls = df.sparkSession._jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles()).mkString("\n")
