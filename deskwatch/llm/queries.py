@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 
 from deskwatch.llm.decontamination import find_benchmark_leaks
 from deskwatch.llm.documents import in_fold
+from deskwatch.llm.embedding_dedup import embedding_components
+from deskwatch.llm.language_id import fit_language_model, identify_languages
 from deskwatch.llm.mixing import cycling_weights, plan_mix
 from deskwatch.llm.quality import fit_quality_rules, score_quality
 from deskwatch.llm.rule_ensemble import RuleEnsemble
 from deskwatch.llm.sharding import assign_shards
 from deskwatch.llm.simhash_dedup import simhash_components
+from deskwatch.llm.toxicity import (
+    calibrate_thresholds,
+    fit_toxicity_model,
+    flag_toxic,
+    score_toxicity,
+)
+from deskwatch.scratch import materialize
 from deskwatch.sources.tables import table_path
 
 SCORE_THRESHOLD = 0.3
@@ -35,6 +44,14 @@ def _verdict(hold_out: tuple[int, int]) -> list[Column | str]:
     return ["doc_id", in_fold(*hold_out).alias("held_out"), "score", predicted.alias("predicted")]
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language, its share of the words, and how often the language changes."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_HOLD_OUT)
+    labelled = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    switches = F.greatest(F.size("spans") - 1, F.lit(0)).alias("switches")
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", switches)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, repeats counted."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -49,12 +66,31 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_benchmark_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic.
+
+    ``predicted`` applies one threshold to all, and ``flagged`` the ``threshold`` of its language.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLD_OUT))
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels))
+    scores = materialize(scored.select("doc_id", "lang", "score"))
+    thresholds = calibrate_thresholds(scores, labels, SCORE_THRESHOLD)
+    flagged = flag_toxic(scores, thresholds, SCORE_THRESHOLD)
+    return flagged.select(*_verdict(TOXICITY_HOLD_OUT), "threshold", "flagged")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, in hex, and the smallest id among its near duplicates."""
     found = simhash_components(read_corpus_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates within its label, and the one of them to keep."""
+    return embedding_components(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> RuleEnsemble:
     """Quality rules learned from those of ``docs`` that have a label and are not held out."""
     labels = read_corpus_table(spark, data_dir, "labels")
