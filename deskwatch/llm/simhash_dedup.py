@@ -98,17 +98,19 @@ def near_fingerprints(fingerprints: DataFrame, distance: int, bucket_limit: int
     """
     if not 0 <= distance <= MAX_DISTANCE or bucket_limit < 2**distance:
         raise ValueError(f"need a distance up to {MAX_DISTANCE}, and buckets of 2**distance")
-    members, masks, links = fingerprints.select("fingerprint", F.expr("0L AS mask")), [0], []
-    while masks:
-        hashed = _split_buckets(members, masks, distance)
+    hashed = _split_buckets(fingerprints.select("fingerprint", F.expr("0L AS mask")), [0], distance)
+    settled = []
+    while True:
         crowded = materialize(hashed.groupBy(_BUCKET).count().where(F.col("count") > bucket_limit))
         masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
-        if masks:
-            crowded = broadcast_if_small(crowded, F.lit(KEY_ROW_BYTES))
-            members = hashed.join(crowded, _BUCKET, "left_semi")
-            hashed = hashed.join(crowded, _BUCKET, "left_anti")
-        links.append(hashed.select("fingerprint", *_BUCKET))
-    return _links_within_buckets(reduce(DataFrame.unionByName, links), distance)
+        if not masks:
+            links = (_links_within_buckets(members, distance) for members in [*settled, hashed])
+            return reduce(DataFrame.unionByName, links)
+        crowded = broadcast_if_small(crowded, F.lit(KEY_ROW_BYTES))
+        settled.append(hashed.join(crowded, _BUCKET, "left_anti"))
+        finer = _split_buckets(hashed.join(crowded, _BUCKET, "left_semi"), masks, distance)
+        # Different masks can grow into the same one, whose members must not be counted twice.
+        hashed = materialize(finer.distinct())
 
 
 def _components(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
