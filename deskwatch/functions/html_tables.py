@@ -4,8 +4,7 @@ Nested tables and ``rowspan`` are not supported. The patterns use possessive loo
 without recursion, so a long document cannot overflow the stack.
 """
 
-import json
-from html.entities import name2codepoint
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +17,8 @@ _TABLE = rf"(?i)<table\b{_ATTRIBUTES}>((?:[^<]++|<(?!/table\b))*+)</table"
 _ROW = rf"(?i)<tr\b{_ATTRIBUTES}>((?:[^<]++|<(?!/?tr\b))*+)"
 _CELL = rf"(?i)<t[dh]\b({_ATTRIBUTES})>((?:[^<]++|<(?!/?t[dh]\b))*+)"
 _INNER_TAG = rf"</?[a-zA-Z]{_ATTRIBUTES}>"
-_COLSPAN = r"""(?i)(?<![\w-])colspan\s*=\s*["']?\s*(\d+)"""
-# The HTML standard's own limit for colspan.
-_MAX_COLSPAN = 1000
+_COLSPAN = r"""(?i)colspan(?<![\w-]colspan)\s*=\s*["']?\s*"""
+_MAX_WIDE_PLACES = 1_000_000
 
 _SPACE = r"[\s\p{Z}\x85]"
 _OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
@@ -28,7 +26,9 @@ _NUMERIC = r"\A[\d+\-.,]+\z"
 _NEEDS_CLEANING = rf"[<&,]|\A{_SPACE}|{_SPACE}\z"
 
 _ENTITY = r"\A&(#?\w+);"
-_NAMED_ENTITIES = json.dumps({**name2codepoint, "apos": ord("'")}, separators=(",", ":"))
+# Spark searches a map from its start, so the long-standing and common names come first.
+_ENTITY_NAMES = dict.fromkeys([*name2codepoint, *(name[:-1] for name in html5 if name[-1] == ";")])
+_NAMED_ENTITIES = "\x1e".join(f"{name}\x1f{html5[f'{name};']}" for name in _ENTITY_NAMES)
 
 
 def _let(value: Column, use) -> Column:
@@ -42,17 +42,19 @@ def _character(code_point: Column) -> Column:
 
 
 def _code_point(entity: Column) -> Column:
-    named = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,int>")
-    hexadecimal = F.conv(F.substring(entity, 3, 7), 16, 10)
-    return (
-        F.when(entity.rlike(r"\A#[xX]\p{XDigit}{1,7}\z"), hexadecimal.cast("int"))
-        .when(entity.startswith("#"), F.substr(entity, F.lit(2)).try_cast("int"))
-        .otherwise(F.try_element_at(named, entity))
-    )
+    hexadecimal = F.conv(F.substring(entity, 3, 7), 16, 10).cast("int")
+    decimal = F.substr(entity, F.lit(2)).try_cast("int")
+    return F.when(entity.rlike(r"\A#[xX]\p{XDigit}{1,7}\z"), hexadecimal).otherwise(decimal)
+
+
+def _meaning(entity: Column) -> Column:
+    named = F.str_to_map(F.lit(_NAMED_ENTITIES), F.lit("\x1e"), F.lit("\x1f"))
+    numbered = _let(_code_point(entity), _character)
+    return F.when(entity.startswith("#"), numbered).otherwise(F.try_element_at(named, entity))
 
 
 def _decode_leading_entity(piece: Column) -> Column:
-    character = _let(_let(F.regexp_extract(piece, _ENTITY, 1), _code_point), _character)
+    character = _let(F.regexp_extract(piece, _ENTITY, 1), _meaning)
     return F.coalesce(F.concat(character, F.regexp_replace(piece, _ENTITY, "")), piece)
 
 
@@ -72,9 +74,19 @@ def _cell_text(markup: Column) -> Column:
 
 
 def _places(attributes: Column) -> Column:
-    colspan = F.concat(F.lit("0"), F.regexp_extract(attributes, _COLSPAN, 1)).try_cast("int")
-    bounded = F.greatest(F.least(colspan, F.lit(_MAX_COLSPAN)), F.lit(1))
-    return F.when(attributes == "", 1).otherwise(bounded)
+    digits = F.regexp_extract(attributes, rf"{_COLSPAN}(\d+)", 1)
+    colspan = F.greatest(F.concat(F.lit("0"), digits).try_cast("int"), F.lit(1))
+    return F.when(attributes == "", 1).otherwise(colspan)
+
+
+def has_absurd_spans(html: Column) -> Column:
+    """Whether a document's very wide cells claim over a million places, as only damage can explain.
+
+    Such a document must not go to ``row_cells``, where a few bytes of it could use up all memory.
+    """
+    wide = F.regexp_extract_all(html, F.lit(rf"{_COLSPAN}(\d{{4,}})"), 1)
+    places = F.aggregate(wide, F.lit(0.0), lambda total, span: total + span.cast("double"))
+    return places > _MAX_WIDE_PLACES
 
 
 def first_table_rows(html: Column) -> Column:

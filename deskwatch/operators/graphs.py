@@ -17,7 +17,7 @@ from deskwatch.operators.skew import (
     salted_join,
     with_group_values,
 )
-from deskwatch.scratch import materialize, scratch_dir
+from deskwatch.scratch import materialize, scratch_dir, successive_tables
 from deskwatch.sinks.reports import write_report_table
 
 # Extrapolating over six steps is exact for cycles of two, three and six nodes.
@@ -65,9 +65,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond" (2014), in which the number of passes grows with the logarithm of a chain's length.
     """
     proper = edges.where(F.col("src") != F.col("dst"))
-    stars = materialize(_edges(proper, F.greatest("src", "dst"), F.least("src", "dst")).distinct())
+    store = successive_tables()
+    stars = store(_edges(proper, F.greatest("src", "dst"), F.least("src", "dst")).distinct())
     while not _forms_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = store(_small_star(_large_star(stars)))
     members = F.explode(F.array("src", "dst")).alias("node")
     return stars.select(members, F.col("dst").alias("component")).distinct()
 
@@ -130,7 +131,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.004)
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("PageRank needs 0 <= damping < 1 and a positive tolerance")
     routes = materialize(_routes(edges, damping))
-    step = _stepper(routes)
+    step, store = _stepper(routes), successive_tables()
     arriving, decay = F.col("passed") * F.col("fresh"), damping**_STEPS_PER_PASS
 
     def kept(name: str) -> Column:
@@ -149,7 +150,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.004)
                 F.sum(arriving + kept("total")).alias("total"),
                 *(F.sum(kept(name)).alias(name) for name in ("earlier_fresh", "earlier_total")),
             )
-        state = materialize(state)
+        state = store(state)
         total = extrapolated("total")
         left, mass = state.agg(F.max(F.abs(extrapolated("fresh"))), F.sum(total)).first()
         if left is None or left <= tolerance:

@@ -65,19 +65,19 @@ def latest_attachment(messages: DataFrame, suffixes: Sequence[str]) -> DataFrame
     )
 
 
-def choose_workbooks(messages: DataFrame) -> DataFrame:
-    """``newest_messages`` with the name and path of their first workbook, null if there is none."""
-    return _with_first_attachment(newest_messages(messages), ".xlsx")
+def choose_snapshots(messages: DataFrame, suffix: str = ".xlsx") -> DataFrame:
+    """``newest_messages`` with the name and path of their first such file, null if there is none."""
+    return _with_first_attachment(newest_messages(messages), suffix)
 
 
-def attach_workbooks(chosen: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """Join chosen mails to what was read from their workbooks, and settle each mail's ``status``.
+def attach_snapshots(chosen: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Join chosen mails to what was read from their files, and settle each mail's ``status``.
 
-    ``workbooks`` has ``file_name`` and ``status``, per file or per row. A mail without a workbook
+    ``parsed`` has ``file_name`` and ``status``, per file or per row. A mail without a snapshot
     is ``no_attachment``, and one whose file was not kept is ``unreadable``.
     """
     kept = F.col("file_path").isNotNull()
-    by_path = workbooks.withColumnRenamed("file_name", "file_path")
+    by_path = parsed.withColumnRenamed("file_name", "file_path")
     status = F.when(F.col("file_name").isNull(), "no_attachment").otherwise(
         F.coalesce("status", F.lit("unreadable"))
     )

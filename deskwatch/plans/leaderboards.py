@@ -10,8 +10,9 @@ from deskwatch.functions.clock import Moment, day_start
 from deskwatch.operators import leaderboards, mail
 from deskwatch.operators.ledger import is_fast_trade
 from deskwatch.operators.snapshot_changes import daily_changes
+from deskwatch.plans.mailed_snapshots import attachment_location, load_snapshots
 from deskwatch.plans.trading_days import DayRange
-from deskwatch.scratch import output_folder, staged
+from deskwatch.scratch import output_folder
 from deskwatch.settings import (
     EXCLUDED_SERVERS,
     REPORT_DATE,
@@ -22,15 +23,11 @@ from deskwatch.settings import (
     FastTradeBands,
 )
 from deskwatch.sinks.reports import write_report_tables
-from deskwatch.sources.files import pick_files, read_files
+from deskwatch.sources.files import read_files
 from deskwatch.sources.snapshots import parse_xlsx_snapshots, snapshot_statuses
 from deskwatch.sources.tables import read_table, scan_monthly_ledger, table_path
 
 
-def _attachments(spark: SparkSession, data_dir: str, attachment_dir: str | None) -> DataFrame:
-    return read_files(spark, attachment_dir or table_path(data_dir, "attachment_files"))
-
-
 def fast_trade_totals(
     spark: SparkSession,
     data_dir: str,
@@ -53,29 +50,27 @@ def daily_leaderboard_report(
     attachment_dir: str | None = None,
     excluded_servers: Sequence[str] = EXCLUDED_SERVERS,
     bands: FastTradeBands = FastTradeBands(),
+    attachment_type: str = ".xlsx",
 ) -> DataFrame:
     """Publish the morning report: two boards from the mailed snapshots and two of fast trades.
 
-    Only the chosen workbooks are opened, from ``attachment_dir`` or else the attachment archive.
-    Writes this date's part of ``daily_leaderboards`` and of ``missing_snapshots``, which lists the
-    mailboxes that had no usable workbook.
+    Only the chosen attachments, ``.xlsx`` or ``.csv``, are opened, from ``attachment_dir`` or else
+    the attachment archive. Writes this date's part of ``daily_leaderboards`` and of
+    ``missing_snapshots``, which lists the mailboxes that had no usable one.
     """
     output, partition = output_folder(spark, output_dir), f"report_date={report_date}"
     messages = read_table(spark, data_dir, "mail_messages")
     end = day_start(report_date)
     fast = fast_trade_totals(spark, data_dir, end - timedelta(days=1), end, bands)
 
-    chosen = mail.choose_workbooks(mail.filter_messages(messages, subject, sender, report_date))
-    files = pick_files(_attachments(spark, data_dir, attachment_dir), chosen.select("file_path"))
-    with staged(parse_xlsx_snapshots(files)) as workbooks:
-        desks = messages.select("mailbox", F.lit(report_date).alias("received_date")).distinct()
-        deliveries = mail.attach_workbooks(chosen, snapshot_statuses(workbooks))
-        missing = mail.account_for_days(desks, deliveries).where(F.col("status") != "ok")
-        rows = mail.attach_workbooks(chosen, workbooks).where("has_data")
-        snapshot = leaderboards.exclude_servers(rows, excluded_servers)
+    matching = mail.filter_messages(messages, subject, sender, report_date)
+    desks = messages.select("mailbox", F.lit(report_date).alias("received_date")).distinct()
+    location = attachment_location(data_dir, attachment_dir)
+    with load_snapshots(matching, location, attachment_type) as mailed:
+        snapshot = leaderboards.exclude_servers(mailed.rows(), excluded_servers)
         tables = {
             f"daily_leaderboards/{partition}": leaderboards.morning_boards(snapshot, fast),
-            f"missing_snapshots/{partition}": missing.drop("row_count"),
+            f"missing_snapshots/{partition}": mailed.missing(desks),
         }
         return write_report_tables(output, tables)[f"daily_leaderboards/{partition}"]
 
@@ -106,9 +101,9 @@ def snapshot_delivery_audit(
     statuses are shuffled.
     """
     messages = read_table(spark, data_dir, "mail_messages")
-    chosen = mail.choose_workbooks(mail.filter_messages(messages, subject, sender))
-    workbooks = parse_xlsx_snapshots(_attachments(spark, data_dir, attachment_dir))
-    deliveries = mail.attach_workbooks(chosen, snapshot_statuses(workbooks))
+    chosen = mail.choose_snapshots(mail.filter_messages(messages, subject, sender))
+    workbooks = read_files(spark, attachment_location(data_dir, attachment_dir), [".xlsx"])
+    deliveries = mail.attach_snapshots(chosen, snapshot_statuses(parse_xlsx_snapshots(workbooks)))
     return mail.account_for_days(mail.mailbox_calendar(messages), deliveries)
 
 

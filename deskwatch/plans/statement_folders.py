@@ -5,7 +5,7 @@ A rerun replaces every table that the job writes.
 """
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +23,7 @@ from deskwatch.operators.statement_trades import big_win_evidence, is_end_marker
 from deskwatch.scratch import output_folder, staged
 from deskwatch.settings import ScalpingRules
 from deskwatch.sinks.reports import write_report_table, write_report_tables
-from deskwatch.sources.files import (
-    has_suffix,
-    list_files,
-    packing_small_files,
-    read_files,
-    rejected_files,
-)
+from deskwatch.sources.files import read_files, rejected_files
 from deskwatch.sources.statements import (
     MT4,
     MT5,
@@ -54,16 +48,13 @@ class Screening:
 
 
 @contextmanager
-def screen_files(files: DataFrame, listed: DataFrame, rules: ScalpingRules) -> Iterator[Screening]:
-    """Parse statement files once, however many results are drawn from them in the block."""
+def screen_files(files: DataFrame, rules: ScalpingRules) -> Iterator[Screening]:
+    """Parse statements and prepare their trades once, however many results the block draws."""
     # The full cells are only searched for the end marker, so other rows need not store them.
     marker_cells = F.when(is_end_marker(), F.col("cells"))
     parsed = parse_statement_files(files).withColumn("cells", marker_cells)
-    with ExitStack() as stack:
-        with packing_small_files(files.sparkSession):
-            stored = stack.enter_context(staged(parsed))
-        trades = prepare_trades(statement_rows(stored), rules)
-        yield Screening(file_statuses(stored, listed), trades)
+    with staged(parsed) as stored, staged(prepare_trades(statement_rows(stored), rules)) as trades:
+        yield Screening(file_statuses(stored), trades)
 
 
 def _report_table(report: DataFrame, layout: Layout) -> dict[str, DataFrame]:
@@ -79,8 +70,7 @@ def _report_on_platform(
     rules: ScalpingRules,
     labels: ReasonLabels | None,
 ) -> DataFrame:
-    files, wanted = read_files(spark, folder), has_suffix(layout.suffixes)
-    with screen_files(files.where(wanted), list_files(files, folder).where(wanted), rules) as found:
+    with screen_files(read_files(spark, folder, layout.suffixes), rules) as found:
         tables = _report_table(scalping_report(found.trades, rules, labels), layout) | {
             f"{layout.platform}_big_wins": big_win_evidence(found.trades),
             f"{layout.platform}_rejected_files": rejected_files(found.statuses),
@@ -134,14 +124,13 @@ def statement_folder_screening(
     and the returned ``file_status``, with the trades and flagged symbols of each accepted file.
     """
     output = output_folder(spark, output_dir)
-    files = read_files(spark, folder)
     counts = {
         "trades": F.sum("total_trades"),
         "symbols": F.count("*"),
         "flagged_symbols": F.count_if("is_scalping"),
     }
     with (
-        screen_files(files, list_files(files, folder), rules) as found,
+        screen_files(read_files(spark, folder), rules) as found,
         staged(scalping_report(found.trades, rules)) as report,
     ):
         findings = report.groupBy(F.col("statement_id").alias("file_name")).agg(

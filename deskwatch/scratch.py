@@ -5,7 +5,7 @@ the optimizer true sizes and column pruning, none of which a cache does.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,16 +53,38 @@ def materialize(df: DataFrame) -> DataFrame:
     return _write_and_read(df, scratch_dir(df.sparkSession, "table"))
 
 
+def successive_tables() -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for loops: once a table is stored, the one before it is removed."""
+    folders: list[OwnedFolder] = []
+
+    def store(df: DataFrame) -> DataFrame:
+        folders.append(_new_folder(df.sparkSession, "pass"))
+        folders[-1].remove_at_exit()
+        table = _write_and_read(df, folders[-1].path)
+        if len(folders) > 1:
+            folders.pop(0).remove()
+        return table
+
+    return store
+
+
 @contextmanager
-def staged(df: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table is removed when the ``with`` block ends."""
-    folder = _new_folder(df.sparkSession, "table")
+def temporary_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like ``scratch_dir``, but the folder is removed when the ``with`` block ends."""
+    folder = _new_folder(spark, label)
     try:
-        yield _write_and_read(df, folder.path)
+        yield folder.path
     finally:
         folder.remove()
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is removed when the ``with`` block ends."""
+    with temporary_dir(df.sparkSession, "table") as folder:
+        yield _write_and_read(df, folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in memory for a block that reads it many times. Lost parts are recomputed."""

@@ -7,15 +7,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# For folders of many small files: a task reads up to a thousand of them instead of 32, and a
-# stream looks up a batch's files in a few dozen tasks instead of one per file.
-SMALL_FILE_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "128k",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-}
-
 _DEFAULTS = {
-    **SMALL_FILE_SETTINGS,
     "spark.ui.enabled": "false",
     # Split a skewed join partition even when that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -1,113 +1,69 @@
 """Whole files as rows of ``file_name``, ``length`` and ``content``.
 
 Files come from a folder, or from an archive: a Parquet table of names and bytes, which is how
-millions of small files are best kept. As everywhere in Spark, files in a folder whose names start
-with ``_`` or ``.`` are unfinished uploads and are not seen.
+millions of small files are best kept. Every file gives a row, whatever its name or size; the
+content of one that cannot be opened is null.
 """
 
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
 from functools import reduce
 from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from deskwatch.filesystem import input_files
 from deskwatch.functions.text import null_if_empty
 from deskwatch.schemas import require_columns
-from deskwatch.session import SMALL_FILE_SETTINGS, session_settings
+from deskwatch.sources.folders import list_folder, open_files
 
-_FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_ARCHIVE_SCHEMA = "file_name string, content binary"
-
-# The lines of a file above this size are parsed by many tasks, in blocks of the given length.
-LARGE_FILE_BYTES = 4 * 1024 * 1024
+ARCHIVE_SCHEMA = "file_name string, content binary"
 LINES_PER_BLOCK = 2000
 
-# Up to this many wanted names are pushed into the scan; more are matched by a join.
-MAX_PUSHED_NAMES = 2000
-
-
-def _decoded_name(url: Column) -> Column:
-    name = F.substring_index(url, "/", -1)
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
-
-def _is_archive(location: str) -> bool:
+def is_archive(location: str) -> bool:
+    """Whether a location names an archive and not a folder of files."""
     return location.rstrip("/").endswith(".parquet")
 
 
-def _from_folder(scan: DataFrame) -> DataFrame:
-    # Name and length come from the listing, so a filter on them skips files without opening them.
-    length = F.col("_metadata.file_size").alias("length")
-    return scan.select(_decoded_name(F.col("_metadata.file_name")), length, "content")
-
-
-def _from_archive(archive: DataFrame) -> DataFrame:
+def archived_files(archive: DataFrame) -> DataFrame:
+    """The files of an archive, which has ``content`` and either ``file_name`` or ``file_path``."""
     name = "file_path" if "file_path" in archive.columns else "file_name"
     return require_columns(archive, [name, "content"]).select(
         F.col(name).alias("file_name"), F.length("content").alias("length"), "content"
     )
 
 
-def read_files(spark: SparkSession, location: str) -> DataFrame:
-    """Read a folder of files, or an archive if ``location`` ends in ``.parquet``.
-
-    An archive has ``content`` and either ``file_name`` or ``file_path``.
-    """
-    if _is_archive(location):
-        return _from_archive(spark.read.parquet(location))
-    return _from_folder(spark.read.load(location, "binaryFile"))
+def has_suffix(suffixes: Sequence[str]) -> Column:
+    """Whether ``file_name`` ends with one of the suffixes; case matters."""
+    return reduce(or_, (F.col("file_name").endswith(suffix) for suffix in suffixes))
 
 
-def stream_files(reader: DataStreamReader, location: str) -> DataFrame:
-    """The files that arrive in a folder, or in the new parts of an archive, as a stream."""
-    if _is_archive(location):
-        return _from_archive(reader.load(location, "parquet", _ARCHIVE_SCHEMA))
-    return _from_folder(reader.load(location, "binaryFile", _FOLDER_SCHEMA))
+def read_files(spark: SparkSession, location: str, suffixes: Sequence[str] = ("",)) -> DataFrame:
+    """The files of a folder or archive: all of them, or those with one of the ``suffixes``."""
+    if is_archive(location):
+        return archived_files(spark.read.parquet(location)).where(has_suffix(suffixes))
+    return open_files(list_folder(spark, location).where(has_suffix(suffixes)), location)
 
 
-def list_files(files: DataFrame, location: str) -> DataFrame:
-    """The name of every file that ``read_files`` found at ``location``.
+def read_named_files(names: DataFrame, location: str) -> DataFrame:
+    """The files named in a stored table of one column, however many they are.
 
-    This includes a folder's zero-byte files, which Spark lists but never returns from a scan.
+    A folder is not even listed. Of an archive, only the range of the wanted names is scanned.
     """
-    if _is_archive(location):
-        return files.select("file_name")
-    listing = pa.table({"url": pa.array(input_files(files), pa.string())})
-    return files.sparkSession.createDataFrame(listing).select(_decoded_name(F.col("url")))
-
-
-def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Apply ``SMALL_FILE_SETTINGS`` within the block, on a session that may not have them."""
-    return session_settings(spark, SMALL_FILE_SETTINGS)
-
-
-def has_suffix(suffixes: Sequence[str]) -> Column:
-    """Whether ``file_name`` ends with one of the suffixes; case matters."""
-    return reduce(or_, (F.col("file_name").endswith(suffix) for suffix in suffixes))
-
-
-def pick_files(files: DataFrame, names: DataFrame) -> DataFrame:
-    """Keep the files named in a one-column DataFrame, if possible without opening the others."""
     wanted = names.toDF("file_name").dropna().distinct()
-    few = wanted.limit(MAX_PUSHED_NAMES + 1).collect()
-    if len(few) > MAX_PUSHED_NAMES:
-        return files.join(wanted, "file_name", "left_semi")
-    return files.where(F.col("file_name").isin([row.file_name for row in few]))
+    if not is_archive(location):
+        return open_files(wanted, location)
+    first, last = wanted.agg(F.min("file_name"), F.max("file_name")).first()
+    files = read_files(names.sparkSession, location).where(F.col("file_name").between(first, last))
+    return files.join(wanted, "file_name", "left_semi")
 
 
-def spread_large_files(lines: DataFrame) -> DataFrame:
-    """Shuffle the raw lines of large files in blocks; those of ordinary files stay where they are.
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Deal out the raw lines of files in blocks.
 
     One task has to read a file and cut it into lines, but the costly part is parsing them.
     """
-    is_large = F.col("length") > LARGE_FILE_BYTES
-    block = F.floor(F.col("row_idx") / LINES_PER_BLOCK)
-    return lines.where(~is_large).unionByName(lines.where(is_large).repartition("file_name", block))
+    return lines.repartition("file_name", F.floor(F.col("row_idx") / LINES_PER_BLOCK))
 
 
 def header_place(title: str) -> Column:

@@ -4,6 +4,7 @@ Spark's own file scan skips empty files and names that start with ``_`` or ``.``
 name with a colon. Files that people export and mail have all of these.
 """
 
+import errno
 import sys
 from collections.abc import Iterator
 from itertools import batched
@@ -32,9 +33,12 @@ _OPEN_COST = 128 << 10
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``length`` of every file directly inside a folder, stored page by page."""
-    listing = scratch_dir(spark, "listing")
+def list_folder(spark: SparkSession, folder: str, store_in: str | None = None) -> DataFrame:
+    """``file_name`` and ``length`` of every file directly inside a folder.
+
+    The list is written page by page to the empty folder ``store_in``, or else to a scratch folder.
+    """
+    listing = store_in or scratch_dir(spark, "listing")
     for page in batched(file_sizes(spark, folder), _NAMES_PER_PAGE):
         columns = pa.table(dict(zip(("file_name", "length"), zip(*page))))
         spark.createDataFrame(columns).coalesce(1).write.parquet(listing, "append")
@@ -52,12 +56,14 @@ def task_filesystem(folder: str) -> tuple[fs.FileSystem, str]:
 def _content(store: fs.FileSystem, folder: str, name: str) -> bytes | None:
     """Other errors, such as a store that is down, fail the task, so that Spark tries it again."""
     path = f"{folder}/{name}"
-    if "/" in name or "\0" in name or not store.get_file_info(path).is_file:
-        return None
     try:
+        if "/" in name or "\0" in name or not store.get_file_info(path).is_file:
+            return None
         with store.open_input_file(path) as source:
             return source.read()
-    except (FileNotFoundError, PermissionError):
+    except OSError as error:
+        if error.errno not in (errno.ENOENT, errno.EACCES, errno.EPERM, errno.ENAMETOOLONG):
+            raise
         return None
 
 

@@ -11,12 +11,10 @@ from deskwatch.sinks.reports import write_report_table
 from deskwatch.sources.files import (
     has_suffix,
     header_place,
-    list_files,
     missing_titles,
-    packing_small_files,
     read_files,
     rejected_files,
-    spread_large_files,
+    spread_lines,
 )
 from deskwatch.sources.workbooks import first_sheet_rows
 
@@ -39,7 +37,7 @@ def _lines_below_header(files: DataFrame, lines: Column, header: Column) -> Data
         .otherwise("ok")
     )
     body = F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines")))
-    about_file = ["file_name", "length", "status", "missing_columns", "places"]
+    about_file = ["file_name", "status", "missing_columns", "places"]
     return (
         files.withColumn("lines", lines)
         .withColumn("header", F.when(F.size("lines") == 0, F.array()).otherwise(header))
@@ -75,7 +73,7 @@ def parse_csv_snapshots(files: DataFrame) -> DataFrame:
     records = F.when(F.col("length") > 0, csv_records(decode_text(F.col("content"))))
     header = csv_fields(F.get("lines", 0))
     lines = _lines_below_header(files.where(has_suffix([".csv"])), records, header)
-    return _typed(spread_large_files(lines), csv_fields(F.col("line")))
+    return _typed(spread_lines(lines), csv_fields(F.col("line")))
 
 
 def parse_xlsx_snapshots(files: DataFrame) -> DataFrame:
@@ -85,6 +83,14 @@ def parse_xlsx_snapshots(files: DataFrame) -> DataFrame:
     return _typed(lines, F.col("line"))
 
 
+def parse_snapshots(files: DataFrame, suffix: str) -> DataFrame:
+    """Check and type the files of one kind, ``.csv`` or ``.xlsx``."""
+    parsers = {".csv": parse_csv_snapshots, ".xlsx": parse_xlsx_snapshots}
+    if suffix not in parsers:
+        raise ValueError(f"snapshots are .csv or .xlsx files, not {suffix}")
+    return parsers[suffix](files)
+
+
 def snapshot_rows(parsed: DataFrame) -> DataFrame:
     """The rows that have at least one of the five values; the file's name is ``snapshot_id``.
 
@@ -104,14 +110,10 @@ def snapshot_statuses(parsed: DataFrame) -> DataFrame:
 def _read_snapshots(
     spark: SparkSession, location: str, suffix: str, rejected_path: str | None
 ) -> DataFrame:
-    files = read_files(spark, location)
-    parsed = parse_csv_snapshots(files) if suffix == ".csv" else parse_xlsx_snapshots(files)
+    parsed = parse_snapshots(read_files(spark, location, [suffix]), suffix)
     if rejected_path is not None:
-        with packing_small_files(spark):
-            parsed = materialize(parsed)
-        listed = list_files(files, location).where(has_suffix([suffix]))
-        statuses = listed.join(snapshot_statuses(parsed), "file_name", "left")
-        write_report_table(rejected_files(statuses.fillna({"status": "unreadable"})), rejected_path)
+        parsed = materialize(parsed)
+        write_report_table(rejected_files(snapshot_statuses(parsed)), rejected_path)
     return snapshot_rows(parsed)
 
 

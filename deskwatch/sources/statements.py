@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskwatch.functions.csv_text import csv_fields, csv_records
-from deskwatch.functions.html_tables import first_table_rows, row_cells
+from deskwatch.functions.html_tables import first_table_rows, has_absurd_spans, row_cells
 from deskwatch.functions.text import decode_text
 from deskwatch.schemas import STATEMENT_FIELDS
 from deskwatch.scratch import materialize
@@ -15,12 +15,10 @@ from deskwatch.sinks.reports import write_report_table
 from deskwatch.sources.files import (
     has_suffix,
     header_place,
-    list_files,
     missing_titles,
-    packing_small_files,
     read_files,
     rejected_files,
-    spread_large_files,
+    spread_lines,
 )
 
 
@@ -86,23 +84,21 @@ def _field_places(layout: Layout) -> Column:
     return F.struct(*(places[name].alias(name) for name in STATEMENT_FIELDS))
 
 
-def _status_without_header() -> Column:
-    return F.when(F.col("platform").isNull(), "unknown_suffix").otherwise("no_header")
-
-
 def parse_statement_files(files: DataFrame) -> DataFrame:
     """Choose each file's layout by its suffix, check its header and split it into rows.
 
     Every file yields at least one row, with its ``status`` and ``missing_columns``, so one read
     serves both ``statement_rows`` and ``file_statuses``. Without rows, ``row_idx`` is null.
     """
-    is_csv, text, line = has_suffix([".csv"]), decode_text(F.col("content")), F.col("line")
-    lines = F.when(is_csv, csv_records(text)).when(F.isnotnull("platform"), first_table_rows(text))
+    is_csv, text, line = has_suffix([".csv"]), F.col("text"), F.col("line")
+    lines = F.when(is_csv, csv_records(text)).when(~has_absurd_spans(text), first_table_rows(text))
     cells = F.when(is_csv, csv_fields(line)).otherwise(row_cells(line))
 
     header_row = _per_layout(lambda layout: layout.header_row)
     status = (
-        F.when(F.isnull("header"), _status_without_header())
+        F.when(F.isnull("platform"), "unknown_suffix")
+        .when(F.isnull("lines"), "unreadable")
+        .when(F.isnull("header"), "no_header")
         .when(F.isnotnull("missing_columns"), "missing_columns")
         .otherwise("ok")
     )
@@ -111,6 +107,7 @@ def parse_statement_files(files: DataFrame) -> DataFrame:
     fields = (F.get("cells", F.col("places")[name]).alias(name) for name in STATEMENT_FIELDS)
     return (
         files.withColumn("platform", _platform())
+        .withColumn("text", F.when(F.isnotnull("platform"), decode_text(F.col("content"))))
         .withColumn("lines", lines)
         .withColumn("line", F.get("lines", header_row))
         .withColumn("header", cells)
@@ -118,8 +115,8 @@ def parse_statement_files(files: DataFrame) -> DataFrame:
         .withColumn("missing_columns", _per_layout(lambda layout: missing_titles(layout.titles)))
         .withColumn("status", status)
         .withColumn("content", F.when(F.col("status") != "ok", F.col("content")))
-        .select(*about_file, "length", "places", F.posexplode_outer(body).alias("row_idx", "line"))
-        .transform(spread_large_files)
+        .select(*about_file, "places", F.posexplode_outer(body).alias("row_idx", "line"))
+        .transform(spread_lines)
         .withColumn("cells", cells)
         .select(*about_file, "row_idx", "cells", *fields)
     )
@@ -132,23 +129,15 @@ def statement_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def file_statuses(parsed: DataFrame, listed: DataFrame) -> DataFrame:
-    """One row per file: ``ok``, ``unknown_suffix``, ``no_header`` or ``missing_columns``.
+def file_statuses(parsed: DataFrame) -> DataFrame:
+    """One row per file, in which a rejected file keeps its ``content``.
 
-    A rejected file keeps its ``content``. A ``listed`` file that was not parsed has no bytes.
+    The status is ``ok``, ``unknown_suffix``, ``no_header``, ``missing_columns`` or, for a file that
+    could not be opened or laid out at all, ``unreadable``.
     """
     first_rows = parsed.where(F.col("row_idx").isNull() | (F.col("row_idx") == 0))
-    return (
-        first_rows.join(listed, "file_name", "full")
-        .withColumn("platform", _platform())
-        .select(
-            "file_name",
-            F.col("platform").alias("layout"),
-            F.coalesce("status", _status_without_header()).alias("status"),
-            "missing_columns",
-            F.when(F.isnull("status"), b"").otherwise(F.col("content")).alias("content"),
-        )
-    )
+    layout = F.col("platform").alias("layout")
+    return first_rows.select("file_name", layout, "status", "missing_columns", "content")
 
 
 def read_statement_rows(
@@ -159,13 +148,10 @@ def read_statement_rows(
     A file that cannot be read gives no rows. If ``rejected_path`` is set, such files are listed
     there with the reason and the names of their missing columns.
     """
-    files, wanted = read_files(spark, location), has_suffix(suffixes)
-    parsed = parse_statement_files(files.where(wanted))
+    parsed = parse_statement_files(read_files(spark, location, suffixes))
     if rejected_path is not None:
-        with packing_small_files(spark):
-            parsed = materialize(parsed)
-        statuses = file_statuses(parsed, list_files(files, location).where(wanted))
-        write_report_table(rejected_files(statuses), rejected_path)
+        parsed = materialize(parsed)
+        write_report_table(rejected_files(file_statuses(parsed)), rejected_path)
     return statement_rows(parsed)
 
 

@@ -1,16 +1,32 @@
 """The group profit report, kept current from arriving server trades."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskwatch.functions.clock import Moment
 from deskwatch.operators.groups import account_pnl, enabled_accounts, zero_fill_accounts
-from deskwatch.scratch import staged
+from deskwatch.operators.skew import broadcast_if_small
 from deskwatch.settings import GROUP_PATTERN, RECENT_END, RECENT_START
-from deskwatch.sinks.reports import read_stored
-from deskwatch.sinks.upsert import finish_interrupted_upsert, login_bucket, upsert
+from deskwatch.sinks.versions import VersionedTable
 from deskwatch.sources.tables import read_table
 from deskwatch.streaming.runtime import LiveTable, Pace, read_arrivals
 
+_BYTES_PER_MEMBER = 48
+_REPORT = """
+    login bigint, trades bigint, total_lot decimal(28,4), total_profit decimal(28,2),
+    total_swaps decimal(28,2), net_profit decimal(28,2), recent_week_net_profit decimal(28,2)
+"""
+
+
+def _table(output_dir: str) -> VersionedTable:
+    return VersionedTable(f"{output_dir}/live_group_pnl", ["login"], StructType.fromDDL(_REPORT))
+
+
+def read_live_group_pnl(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The report that ``group_pnl_stream`` keeps, as it stands now."""
+    return _table(output_dir).read(spark)
+
 
 def group_pnl_stream(
     spark: SparkSession,
@@ -21,33 +37,22 @@ def group_pnl_stream(
     recent_start: Moment = RECENT_START,
     recent_end: Moment = RECENT_END,
     pace: Pace = Pace(),
+    case_sensitive: bool = False,
 ) -> LiveTable:
     """Keep a group's profit report current without rereading history, in ``live_group_pnl``.
 
-    The state is one row of totals per login. A batch upserts whole totals, not increments, so its
-    replay changes nothing. The group's accounts come from ``data_dir`` and start out with zeros;
-    after accounts have been moved between groups, start afresh in a new folder.
+    The state is one row of totals per member. A batch writes the whole new totals of the members
+    that traded, and nothing else. The group's accounts come from ``data_dir`` and start out with
+    zeros; after accounts have been moved between groups, start afresh in a new folder.
     """
-    path = f"{output_dir}/live_group_pnl"
-    arrivals = read_arrivals(spark, trades_dir, "platform_trades", pace)
-    totals = account_pnl(arrivals, recent_start, recent_end)
-
-    def members(session: SparkSession) -> DataFrame:
-        return enabled_accounts(read_table(session, data_dir, "accounts"), pattern).select("login")
-
-    def replace_members(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        of_group = changed.join(members(changed.sparkSession), "login", "left_semi")
-        return stored.join(of_group, "login", "left_anti").unionByName(of_group)
-
-    def store(changed: DataFrame) -> None:
-        with staged(changed.withColumn("bucket", login_bucket())) as updates:
-            upsert(updates, path, "bucket", replace_members)
-
-    def read_report() -> DataFrame:
-        return read_stored(spark, path, totals.schema)
-
-    finish_interrupted_upsert(spark, path, "bucket")
-    newcomers = members(spark).join(read_report(), "login", "left_anti")
-    store(zero_fill_accounts(read_report().limit(0), newcomers))
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
-    return LiveTable(pace.start(writer, path), read_report)
+    table = _table(output_dir)
+    accounts = read_table(spark, data_dir, "accounts")
+    members = enabled_accounts(accounts, pattern, case_sensitive).select("login")
+    table.add_missing(zero_fill_accounts(table.read(spark).limit(0), members))
+
+    of_group = read_arrivals(spark, trades_dir, "platform_trades", pace).join(
+        broadcast_if_small(members, F.lit(_BYTES_PER_MEMBER)), "login", "left_semi"
+    )
+    writer = account_pnl(of_group, recent_start, recent_end).writeStream.outputMode("update")
+    query = pace.start(writer.foreachBatch(table.write), table.path)
+    return LiveTable(query, lambda: table.read(spark))

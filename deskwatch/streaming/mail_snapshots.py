@@ -8,7 +8,7 @@ from deskwatch.scratch import staged
 from deskwatch.settings import SNAPSHOT_SENDER, SNAPSHOT_SUBJECT
 from deskwatch.sinks.reports import read_stored
 from deskwatch.sinks.upsert import upsert
-from deskwatch.sources.files import pick_files, read_files
+from deskwatch.sources.files import read_named_files
 from deskwatch.sources.snapshots import parse_xlsx_snapshots
 from deskwatch.streaming.runtime import LiveTable, Pace, read_arrivals
 
@@ -62,10 +62,10 @@ def mail_snapshot_stream(
     arrivals = read_arrivals(spark, mail_dir, "mail_messages", pace)
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        chosen = mail.choose_workbooks(batch).drop("matching_mails")
-        files = pick_files(read_files(batch.sparkSession, attachments), chosen.select("file_path"))
-        with staged(mail.attach_workbooks(chosen, parse_xlsx_snapshots(files))) as loaded:
-            upsert(loaded, path, "received_date", _keep_newest)
+        with staged(mail.choose_snapshots(batch).drop("matching_mails")) as chosen:
+            files = read_named_files(chosen.select("file_path"), attachments)
+            with staged(mail.attach_snapshots(chosen, parse_xlsx_snapshots(files))) as loaded:
+                upsert(loaded, path, "received_date", _keep_newest)
 
     writer = mail.filter_messages(arrivals, subject, sender).writeStream.foreachBatch(load)
     return LiveTable(pace.start(writer, path), lambda: read_mail_snapshots(spark, output_dir))

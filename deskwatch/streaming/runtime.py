@@ -1,8 +1,10 @@
 """What the streaming jobs share: reading arrivals, triggers, event time and exactly-once writes."""
 
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -12,6 +14,7 @@ from deskwatch.schemas import TABLES
 from deskwatch.scratch import staged
 from deskwatch.sinks.reports import partition_values, read_stored, write_report_table
 from deskwatch.sinks.upsert import Merge, upsert
+from deskwatch.sinks.versions import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -40,17 +43,37 @@ class Pace:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=self.interval).start()
 
+    def repeat(
+        self, spark: SparkSession, feed: Callable[[], None], query: StreamingQuery
+    ) -> Future | None:
+        """While a watching query runs, call ``feed`` once per interval. If it fails, both stop."""
+        if self.interval is None:
+            return None
+        (pause,) = spark.range(1).select(F.expr(f"INTERVAL '{self.interval}'")).first()
+
+        def keep_feeding() -> None:
+            try:
+                while not query.awaitTermination(max(pause.total_seconds(), 0.01)):
+                    feed()
+            finally:
+                query.stop()
+
+        return ThreadPoolExecutor(1).submit(inheritable_thread_target(spark)(keep_feeding))
+
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A running query, and a way to ``read`` what it has stored so far."""
+    """A running query, a way to ``read`` what it has stored so far, and what feeds it, if any."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    feeder: Future | None = None
 
     def finish(self) -> DataFrame:
         """Wait until the query stops, and return the table."""
         self.query.awaitTermination()
+        if self.feeder is not None:
+            self.feeder.result()
         return self.read()
 
 
@@ -81,20 +104,20 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Append a micro-batch as a partition of its own, which a replay simply writes again."""
-    write_report_table(rows, f"{path}/batch_id={batch_id}")
+    return write_report_table(rows, f"{path}/batch_id={batch_id}")
 
 
 def append_unseen(rows: DataFrame, path: str, batch_id: int, key: str) -> None:
     """Like ``append_batch``, but leave out the keys that earlier batches have appended.
 
-    Only the batch's own range of keys is looked up, which skips old files when keys keep rising.
+    The keys are also kept in a compacted table beside it, so the lookup does not slow down with
+    the number of batches. ``rows`` is read more than once, so it should be stored or cheap.
     """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    stored = read_stored(rows.sparkSession, path, with_batch_id(rows, batch_id).schema)
-    earlier = stored.where((F.col("batch_id") < batch_id) & F.col(key).between(low, high))
-    append_batch(rows.join(earlier.select(key), key, "left_anti"), path, batch_id)
+    seen = VersionedTable(f"{path}_keys", [key], rows.select(key).schema)
+    unseen = rows.join(seen.look_up(rows, batch_id), key, "left_anti")
+    seen.write(append_batch(unseen, path, batch_id), batch_id)
 
 
 def accumulate(changes: DataFrame, path: str, column: str, batch_id: int, add: Merge) -> None:

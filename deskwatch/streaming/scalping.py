@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskwatch.operators.ledger_scalping import flag_account_trades, ledger_big_wins
 from deskwatch.operators.ordered import running_totals
@@ -11,9 +12,9 @@ from deskwatch.operators.skew import salted_join
 from deskwatch.scratch import staged
 from deskwatch.settings import ScalpingRules
 from deskwatch.sinks.reports import read_stored
-from deskwatch.sinks.upsert import login_bucket
+from deskwatch.sinks.versions import VersionedTable
 from deskwatch.sources.tables import read_table
-from deskwatch.streaming.runtime import LiveTable, Pace, accumulate, append_unseen, read_arrivals
+from deskwatch.streaming.runtime import LiveTable, Pace, append_unseen, read_arrivals
 
 _ALERTS = """
     ticket bigint, login bigint, account_group string, symbol string, close_time timestamp_ntz,
@@ -64,7 +65,6 @@ def verdict_steps(trades: DataFrame, rules: ScalpingRules) -> DataFrame:
             {
                 "is_scalping": F.lit(None).cast("boolean"),
                 "first_flagged_at": F.lit(None).cast("timestamp_ntz"),
-                "bucket": login_bucket(),
             }
         )
     )
@@ -78,17 +78,19 @@ def advance_verdicts(stored: DataFrame, steps: DataFrame, rules: ScalpingRules)
     """
     at, flagged_at = F.col("recorded_at"), F.col("first_flagged_at")
     timeline = stored.unionByName(steps).withColumn("is_stored", F.isnotnull("is_scalping"))
+    carried = ["is_stored", "first_flagged_at"]
     replay = running_totals(
-        timeline, _VERDICT_KEY, "recorded_at", F.to_date(at), RULE_MEASURES, ["is_stored"]
+        timeline, _VERDICT_KEY, "recorded_at", F.to_date(at), RULE_MEASURES, carried
     )
     flagged = shows_scalping(rules, "running_")
     first_in_replay = F.when(
         F.bool_or("is_stored"), F.min(F.when(flagged & F.col("running_is_stored"), at))
     ).otherwise(F.min(F.when(flagged, at)))
-    # A flag raised at the very last moment is judged again, as more rows of it may have come.
-    settled = F.min(F.when(flagged_at < at, flagged_at))
+    # A flag raised at the very last moment is judged again only if more rows of that moment come.
+    reopened = F.bool_or(~F.col("is_stored") & at.eqNullSafe(F.col("running_first_flagged_at")))
+    settled = F.when(~reopened, F.min(flagged_at))
     return (
-        replay.groupBy(*_VERDICT_KEY, "bucket")
+        replay.groupBy(*_VERDICT_KEY)
         .agg(
             F.max(at).alias("recorded_at"),
             *(F.sum(m).cast(steps.schema[m].dataType).alias(m) for m in RULE_MEASURES),
@@ -98,6 +100,15 @@ def advance_verdicts(stored: DataFrame, steps: DataFrame, rules: ScalpingRules)
     )
 
 
+def _state(output_dir: str, schema: StructType) -> VersionedTable:
+    return VersionedTable(f"{output_dir}/scalping_state", _VERDICT_KEY, schema)
+
+
+def read_scalping_state(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The verdicts that ``scalping_state_stream`` keeps, as they stand now."""
+    return _state(output_dir, StructType.fromDDL(_VERDICTS)).read(spark)
+
+
 def scalping_state_stream(
     spark: SparkSession,
     ledger_dir: str,
@@ -108,19 +119,16 @@ def scalping_state_stream(
     """Keep a running verdict per account and symbol, in ``scalping_state``.
 
     ``first_flagged_at`` is when the rows so far first showed scalping. It stays if they clear.
+    A batch writes only the verdicts that it has rows for.
     """
-    path = f"{output_dir}/scalping_state"
     trades = read_arrivals(spark, ledger_dir, "trade_ledger", pace).select(
         *_VERDICT_KEY, "open_time", "close_time", "profit_usd", "recorded_at"
     )
 
-    def advance(stored: DataFrame, steps: DataFrame) -> DataFrame:
-        active = steps.select("login").distinct()
-        advanced = advance_verdicts(stored.join(active, "login", "left_semi"), steps, rules)
-        return advanced.unionByName(stored.join(active, "login", "left_anti").drop("batch_id"))
-
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        accumulate(verdict_steps(batch, rules), path, "bucket", batch_id, advance)
+        with staged(verdict_steps(batch, rules)) as steps:
+            state.write(advance_verdicts(state.look_up(steps, batch_id), steps, rules), batch_id)
 
-    query = pace.start(trades.writeStream.foreachBatch(add_batch), path)
-    return LiveTable(query, lambda: read_stored(spark, path, _VERDICTS))
+    state = _state(output_dir, verdict_steps(trades, rules).schema)
+    query = pace.start(trades.writeStream.foreachBatch(add_batch), state.path)
+    return LiveTable(query, lambda: read_scalping_state(spark, output_dir))

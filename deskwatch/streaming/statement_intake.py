@@ -1,14 +1,18 @@
 """A drop folder in which every new statement is screened for scalping."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.operators.scalping import scalping_report
 from deskwatch.plans.statement_folders import screen_files
+from deskwatch.scratch import temporary_dir
 from deskwatch.session import run_together
 from deskwatch.settings import ScalpingRules
 from deskwatch.sinks.reports import read_stored
-from deskwatch.sources.files import list_files, read_files, stream_files
-from deskwatch.streaming.runtime import LiveTable, Pace, append_batch, append_unseen
+from deskwatch.sources.files import ARCHIVE_SCHEMA, archived_files, is_archive
+from deskwatch.sources.folders import LISTING_SCHEMA, list_folder, open_files
+from deskwatch.streaming.runtime import LiveTable, Pace, append_batch
 
 _FINDINGS = """
     statement_id string, symbol string, layout string, total_trades bigint, short_trades_2m bigint,
@@ -16,6 +20,15 @@ _FINDINGS = """
 """
 
 
+def _note_arrivals(spark: SparkSession, folder: str, arrivals: str, per_part: int | None) -> None:
+    """Append the names that are new in the folder to the table that the stream follows."""
+    known = read_stored(spark, arrivals, LISTING_SCHEMA)
+    with temporary_dir(spark, "listing") as pages:
+        new = list_folder(spark, folder, pages).join(known, "file_name", "left_anti")
+        mode = "ignore" if new.isEmpty() else "append"
+        new.write.option("maxRecordsPerFile", per_part or 0).parquet(arrivals, mode)
+
+
 def statement_intake_stream(
     spark: SparkSession,
     folder: str,
@@ -23,26 +36,35 @@ def statement_intake_stream(
     rules: ScalpingRules = ScalpingRules(),
     pace: Pace = Pace(),
 ) -> LiveTable:
-    """Screen each statement that lands in a folder, once.
+    """Screen each statement that lands in a folder, or in new parts of an archive, once.
 
     Flagged symbols go to ``statement_findings``, and copies of unreadable files, with the reason,
-    to ``intake_quarantine.parquet``. Files must appear whole, as they do when moved in. For a busy
-    folder the session should have ``SMALL_FILE_SETTINGS``, as one from ``build_session`` does.
+    to ``intake_quarantine.parquet``. Files must appear whole, as they do when moved in.
+
+    New names are noted in ``intake_arrivals``, and a batch opens only its own files. Each look
+    for new names lists the folder, so screened files are best moved away now and then.
     """
     path, quarantine = f"{output_dir}/statement_findings", f"{output_dir}/intake_quarantine.parquet"
-    files = stream_files(pace.reader(spark), folder)
+    read_findings = partial(read_stored, spark, path, _FINDINGS)
 
     def screen(batch: DataFrame, batch_id: int) -> None:
-        # A stream never delivers zero-byte files, so each batch looks for new ones itself.
-        present = read_files(batch.sparkSession, folder)
-        empty = list_files(present, folder).join(present, "file_name", "left_anti")
-        with screen_files(batch, empty, rules) as found:
+        files = archived_files(batch) if is_archive(folder) else open_files(batch, folder)
+        with screen_files(files, rules) as found:
             report = scalping_report(found.trades, rules).withColumnRenamed("platform", "layout")
             run_together(
                 batch.sparkSession,
                 lambda: append_batch(report.where("is_scalping"), path, batch_id),
-                lambda: append_unseen(found.quarantine, quarantine, batch_id, "file_name"),
+                lambda: append_batch(found.quarantine, quarantine, batch_id),
             )
 
-    query = pace.start(files.writeStream.foreachBatch(screen), path)
-    return LiveTable(query, lambda: read_stored(spark, path, _FINDINGS))
+    if is_archive(folder):
+        parts = pace.reader(spark).schema(ARCHIVE_SCHEMA).parquet(folder)
+        return LiveTable(pace.start(parts.writeStream.foreachBatch(screen), path), read_findings)
+
+    arrivals = f"{output_dir}/intake_arrivals"
+    look = partial(_note_arrivals, spark, folder, arrivals, pace.files_per_batch)
+    look()
+    part_by_part = Pace(files_per_batch=pace.files_per_batch and 1)
+    names = part_by_part.reader(spark).schema(LISTING_SCHEMA).parquet(arrivals)
+    query = pace.start(names.writeStream.foreachBatch(screen), path)
+    return LiveTable(query, read_findings, pace.repeat(spark, look, query))

@@ -37,6 +37,7 @@ def test_html_cells(spark):
         "<td>&nbsp;　a&nbsp;b\n</td><td>&nbsp;</td>": ["a\xa0b", None],
         "<td>&amp;lt; &lt;b&gt; &eacute;&#233;&#xE9;&#128512;&apos;</td>": ["&lt; <b> ééé😀'"],
         "<td>B&L &bogus; &#xD800; &#99999999999;</td>": ["B&L &bogus; &#xD800; &#99999999999;"],
+        "<td>Closed P&sol;L&colon; &num;&AMP;&fjlig;&comma;</td>": ["Closed P/L: #&fj,"],
         "<td>-1,234.50</td><td>1,234 USD</td><td>,</td>": ["-1234.50", "1,234 USD", None],
         "": [],
     }

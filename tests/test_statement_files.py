@@ -14,8 +14,7 @@ from deskwatch.plans.statement_folders_sql import FILE_STATUS_SQL, MT4_REPORT_SQ
 from deskwatch.schemas import STATEMENT_FIELDS
 from deskwatch.session import session_settings
 from deskwatch.settings import ScalpingRules
-from deskwatch.sources import files as file_source
-from deskwatch.sources import statements
+from deskwatch.sources import folders, statements
 from tests.support import exports
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, stored, tuples
 from tests.support.plain_readers import read_statement, statement_views
@@ -61,8 +60,7 @@ def test_an_archive_reads_like_a_folder(spark, awkward_dir, tmp_path):
     assert_same_rows(tuples(from_archive), tuples(statements.read_statements(spark, folder)))
 
 
-def test_a_large_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(file_source, "LARGE_FILE_BYTES", 100_000)
+def test_a_large_file_is_parsed_by_several_tasks(spark, tmp_path):
     trades = [scalp(ticket, str(ticket)) for ticket in range(20_000)]
     contents = {"large.htm": exports.mt4_html(trades), "small.htm": exports.mt4_html(trades[:3])}
     rows = statements.read_mt4_statements(spark, write_files(tmp_path, contents))
@@ -90,10 +88,25 @@ def test_corrupt_files_do_not_stop_a_run(spark, tmp_path):
         "odd_utf16.htm": ("ok", 1),
         "cut_off.htm": ("no_header", None),
         "noise.csv": ("missing_columns", None),
-        "huge_span.htm": ("ok", 0),
+        "huge_span.htm": ("unreadable", None),
     }
 
 
+def test_every_name_is_accounted_for_over_several_listing_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_NAMES_PER_PAGE", 3)
+    names = ["_a.htm", ".b.htm", "c 10:30.htm", "d[1]{2}*%20+.htm", "期迹.htm", "e.gz.htm"]
+    contents = dict.fromkeys(names, exports.mt4_html([scalp(1, "5")])) | {"empty.htm": b""}
+    result = statement_folder_screening(spark, write_files(tmp_path / "in 100%", contents))
+    expected = dict.fromkeys(names, ("ok", 1)) | {"empty.htm": ("no_header", None)}
+    assert {row.file_name: (row.status, row.trades) for row in result.collect()} == expected
+
+
+def test_a_wide_cell_fills_all_its_places(spark, tmp_path):
+    contents = {"wide.htm": exports.mt4_html(["<tr><td colspan=1500>x</td><td>y</td></tr>"])}
+    (row,) = statements.read_mt4_statements(spark, write_files(tmp_path, contents)).collect()
+    assert (row.profit, row.cell_count) == ("x", 1501)
+
+
 def test_mt4_report_and_its_tables(spark, files, folder, empty_dir, tmp_path):
     mt4_files = {name: content for name, content in files.items() if name.endswith(".htm")}
     views = statement_views(mt4_files)

@@ -10,6 +10,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from deskwatch.sinks import versions
 from deskwatch.streaming import final_tables_sql as sql
 from deskwatch.streaming.fast_trades import fast_burst_stream, fast_trading_day_stream
 from deskwatch.streaming.groups import group_pnl_stream
@@ -18,9 +19,10 @@ from deskwatch.streaming.robots import ea_cash_flow_stream, ea_trading_day_strea
 from deskwatch.streaming.runtime import LiveTable, Pace
 from deskwatch.streaming.scalping import big_win_alert_stream, scalping_state_stream
 from deskwatch.streaming.statement_intake import statement_intake_stream
-from tests.support.compare import assert_matches_sql, assert_same_rows, stored, tuples
+from tests.support import exports
+from tests.support.compare import assert_matches_sql, assert_same_rows, data_files, stored, tuples
 from tests.support.plain_readers import statement_views, workbook_views
-from tests.support.tables import as_table, load, load_files, trade, write_files
+from tests.support.tables import as_table, frame, load, load_files, trade, write_files, write_tables
 
 
 def cut(rows: list[dict], order: str | None = None) -> list[list[dict]]:
@@ -167,6 +169,71 @@ def test_a_late_row_is_not_judged_on_its_own(spark, tmp_path):
     ]
 
 
+def test_a_late_row_erases_no_flag(spark, tmp_path):
+    scalp = trade(1, "2025-09-02 10:00:00")
+    feeds = {"trade_ledger": [[scalp], [trade(2, "2025-09-01 10:00:00", hold=900, profit="99")]]}
+    assert tuples(replay(spark, tmp_path, scalping_state_stream, feeds)) == [
+        (1, "AAA", 2, 1, False, scalp["recorded_at"])
+    ]
+
+
+def test_a_small_batch_writes_only_the_verdicts_that_it_changes(spark, tmp_path):
+    table = tmp_path / "out/scalping_state"
+    everyone = [trade(n, "2025-09-01 10:00:00", login=n) for n in range(3000)]
+    replay(spark, tmp_path, scalping_state_stream, {"trade_ledger": [everyone]})
+    before = data_files(table)
+    state = replay(spark, tmp_path, scalping_state_stream, {"trade_ledger": [everyone[::15]]})
+    assert before < data_files(table) and len(stored(table)) == 3200
+    assert dict(tuples(state.groupBy("total_trades").count())) == {1: 2800, 2: 200}
+
+
+def test_trades_outside_the_group_write_nothing(spark, tmp_path):
+    accounts = [{"login": n, "enable": 1, "account_group": "HD"} for n in range(50)]
+    data_dir = write_tables(tmp_path / "data", accounts=accounts)
+
+    def rows_stored_after(logins: range) -> int:
+        feeds = {"platform_trades": [[{"ticket": n, "login": n, "cmd": 0} for n in logins]]}
+        assert replay(spark, tmp_path, group_pnl_stream, feeds, data_dir).count() == 50
+        return len(stored(tmp_path / "out/live_group_pnl"))
+
+    assert rows_stored_after(range(47, 60)) == 53
+    assert rows_stored_after(range(100, 300)) == 53
+
+
+def test_versions_stay_exact_through_compactions_and_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_DIGIT_BITS", 1)
+    schema = "login long, batch long"
+    table = versions.VersionedTable(str(tmp_path), ["login"], frame(spark, schema, []).schema)
+    everyone, expected = frame(spark, schema, [(n, 0) for n in range(20)]), {}
+    for batch in range(7):
+        changes = dict.fromkeys((batch % 3, 10 + batch), batch)
+        for _ in range(1 + batch % 2):
+            table.write(frame(spark, schema, changes.items()), batch)
+        assert dict(tuples(table.look_up(everyone, batch))) == expected
+        expected |= changes
+    assert_same_rows(tuples(table.read(spark)), expected.items())
+    assert len(list(tmp_path.glob("level=*/digit=*"))) == 3
+
+
+def test_a_watched_drop_folder_takes_files_of_any_name(spark, tmp_path):
+    win = {"ticket": "1", "symbol": "AAA", "type": "buy", "profit": "500"}
+    statement, names = exports.mt4_html([win]), {"_a.htm", ".b.htm", "c 10:30.htm"}
+    folder, output = write_files(tmp_path / "drop", {"empty.htm": b""}), tmp_path / "out"
+    write_files(tmp_path / "upload", dict.fromkeys(names, statement))
+    intake = statement_intake_stream(spark, folder, str(output), pace=Pace("1 second", 2))
+    try:
+        for name in names:
+            (tmp_path / "upload" / name).rename(tmp_path / "drop" / name)
+        deadline = time.monotonic() + 60
+        while spark.read.parquet(f"{output}/intake_arrivals").count() < 4:
+            assert time.monotonic() < deadline
+        intake.query.processAllAvailable()
+    finally:
+        intake.query.stop()
+    assert sorted(row.statement_id for row in intake.finish().collect()) == sorted(names)
+    assert stored(output / "intake_quarantine.parquet") == [("empty.htm", "no_header", None, b"")]
+
+
 def test_a_file_with_an_old_date_is_not_skipped(spark, empty_dir, tmp_path):
     inbox = tmp_path / "in"
     for ticket, days_old in enumerate((0, 400)):
