@@ -3,22 +3,27 @@
 A *slot* is one second of one symbol and side. An account is *present* in the slots from each of its
 entries until the allowed lag has passed, and it follows whoever is present in a slot it enters.
 
-Pairing everyone in a slot is quadratic when news makes thousands trade at once. So only quiet
-slots, which hold a bounded number of accounts, are paired directly. A link that has fewer than two
-matches there must have nearly all of them in crowded slots, and is found by the pigeonhole filter
-in ``_crowd_candidates``. Crowded matches are then counted for candidates alone. The result is exact
-for any ``crowd_limit``.
+Links are found by an exact set-similarity join:
+
+1. Accounts are compared within a size band, or *level*. A pair at level ``n`` needs so many matches
+   that, with its slots hashed into ``2**n`` short lists, one list must hold ``min_followed``.
+2. Lists are ordered rarest slot first, so the first of those matches cannot be among a list's last,
+   most crowded slots. Only the earlier ones are signed. A second in which everybody trades the
+   news therefore pairs nobody, and a crowded slot that is signed is signed with a second one.
+3. Lists with a common signature are compared inside the join, which lets out only the pairs that
+   do share ``min_followed`` slots. Their matches are then counted in full.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.functions.clock import DAY, epoch_seconds
-from deskwatch.operators.skew import hot_keys, salted_join, with_group_values
-from deskwatch.scratch import materialize
+from deskwatch.functions.clock import epoch_seconds
+from deskwatch.operators.skew import hot_keys, salted_join
+from deskwatch.scratch import materialize, staged
 from deskwatch.settings import CopyRules
 
-CROWD_LIMIT = 128
+# Above this many accounts, signing a slot once with each later one is cheaper than comparing them.
+CROWD_LIMIT = 512
 
 _SLOT = ["symbol", "cmd", "second"]
 _PAIR = ["follower", "leader", "follower_entries", "leader_entries"]
@@ -29,8 +34,8 @@ def _entries(ledger: DataFrame) -> DataFrame:
     return ledger.select("login", "symbol", "cmd", second).dropna().distinct()
 
 
-def _shared_presence(entries: DataFrame, rules: CopyRules, crowd_limit: int) -> DataFrame:
-    """Who is present in each slot that somebody enters in company, and whether it is crowded.
+def _shared_presence(entries: DataFrame, rules: CopyRules) -> DataFrame:
+    """Who is present in each slot that somebody enters in company, and how large that ``crowd`` is.
 
     Each row also has its login's number of ``entries``. Logins with too few to link are left out.
     """
@@ -42,12 +47,12 @@ def _shared_presence(entries: DataFrame, rules: CopyRules, crowd_limit: int) ->
         .groupBy("symbol", "cmd", (second + lag).alias("second"))
         .agg(entered, F.count("*").alias("crowd"))
         .where(F.col("entered") & (F.col("crowd") > 1))
-        .select(*_SLOT, (F.col("crowd") > crowd_limit).alias("crowded"), each_lag.alias("lag"))
+        .select(*_SLOT, "crowd", each_lag.alias("lag"))
         .withColumn("second", second - lag)
     )
     presence = (
-        entries.join(leading_into_shared_slots, _SLOT)
-        .groupBy("login", "symbol", "cmd", (second + lag).alias("second"), "crowded")
+        salted_join(entries, leading_into_shared_slots, "second", and_on=["symbol", "cmd"])
+        .groupBy("login", F.xxhash64("symbol", "cmd", second + lag).alias("slot"), "crowd")
         .agg(entered)
     )
     totals = (
@@ -62,103 +67,78 @@ def _matches_needed(entries: Column, rules: CopyRules) -> Column:
     return F.greatest(F.ceil(entries / rules.one_in), F.lit(rules.min_followed))
 
 
-def _as(role: str, df: DataFrame, *columns: Column | str) -> DataFrame:
-    entries = F.col("entries").alias(f"{role}_entries")
-    return df.select(F.col("login").alias(role), entries, *columns)
-
-
 def _matches_needed_by_pair(rules: CopyRules) -> Column:
     return _matches_needed(F.greatest("follower_entries", "leader_entries"), rules)
 
 
-def _could_link(rules: CopyRules) -> Column:
-    """Whether two logins differ and are close enough in size for a link to be possible."""
-    most = F.least("follower_entries", F.col("leader_entries") * (rules.lag_seconds + 1))
-    return (F.col("follower") != F.col("leader")) & (most >= _matches_needed_by_pair(rules))
-
-
-def _quiet_matches(quiet: DataFrame, rules: CopyRules) -> DataFrame:
-    return (
-        _as("follower", quiet.where("entered"), *_SLOT)
-        .join(_as("leader", quiet, *_SLOT), _SLOT)
-        .where(_could_link(rules))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("followed"))
-    )
-
-
-def _level(matches_needed: Column, rules: CopyRules) -> Column:
-    """The highest level that has at least two buckets fewer than the matches needed."""
-    return F.length(F.bin(F.floor((matches_needed - 2) / (rules.min_followed - 2)))) - 1
+def _level(matches: Column, rules: CopyRules) -> Column:
+    """The highest level at which so many matches must put ``min_followed`` into one list."""
+    return F.length(F.bin(F.floor((matches - 1) / (rules.min_followed - 1)))) - 1
 
 
-def _buckets(rules: CopyRules) -> Column:
-    return (F.pow(2, "level") * (rules.min_followed - 2)).cast("long")
+def _lists_at_level() -> Column:
+    return F.expr("shiftleft(1L, level)")
 
 
-def _slot_pairs(slots: DataFrame, slot_count: str, rules: CopyRules) -> DataFrame:
-    """Hash each login's slots into buckets, and sign every two that share one.
+def slot_lists(ledger: DataFrame, rules: CopyRules, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
+    """A stored row per login, level and list, with the slots it has as follower and as leader.
 
-    The number of buckets doubles from level to level. A login signs at each level at which it
-    could still be linked. Its lowest level rises with its entries, so a bucket stays small.
+    A login is listed at each level at which it could be linked. Its lowest level rises with its
+    entries, so a list stays short however much the login trades.
     """
-    least, most = _matches_needed(F.col("entries"), rules), F.col(slot_count) + 1
+    least = _matches_needed(F.col("entries"), rules)
+    most = F.col("entries") * (rules.lag_seconds + 1)
+
+    def role(slots: Column) -> Column:
+        quiet = F.size(F.filter(slots, lambda slot: slot["crowd"] <= crowd_limit))
+        return F.struct(slots["slot"].alias("slots"), quiet.alias("quiet"))
+
+    with staged(_entries(ledger)) as entries:
+        return materialize(
+            _shared_presence(entries, rules)
+            .withColumn("level", F.explode(F.sequence(_level(least, rules), _level(most, rules))))
+            .groupBy("login", "entries", "level", F.pmod("slot", _lists_at_level()).alias("list"))
+            .agg(F.sort_array(F.collect_list(F.struct("crowd", "slot", "entered"))).alias("all"))
+            .withColumn("follower", role(F.filter("all", lambda slot: slot["entered"])))
+            .withColumn("leader", role(F.col("all")))
+            .drop("all")
+        )
+
+
+def _signatures(lists: DataFrame, role: str, rules: CopyRules) -> DataFrame:
+    """Each way in which a list's matches could begin, and the slots that could then follow."""
+    slots, first, second = F.col(f"{role}.slots"), F.col("first"), F.col("second")
+    last_start = F.size(slots) - rules.min_followed
+    alone = first < F.col(f"{role}.quiet")
+    seconds = F.when(alone, F.array(first)).otherwise(F.sequence(first + 1, last_start + 1))
     return (
-        slots.where(most >= least)
-        .withColumn("hash", F.xxhash64(*_SLOT))
-        .withColumn("level", F.explode(F.sequence(_level(least, rules), _level(most, rules))))
-        .groupBy("login", "entries", "level", F.pmod("hash", _buckets(rules)).alias("bucket"))
-        .agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
-        .select("*", F.posexplode("hashes").alias("place", "second_hash"))
-        .withColumn("first_hash", F.explode(F.slice("hashes", 1, F.col("place"))))
-        .withColumn("signature", F.xxhash64("first_hash", "second_hash"))
+        lists.where(last_start >= 0)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last_start)))
+        .withColumn("second", F.explode(seconds))
+        .select(
+            F.xxhash64("level", slots[first], slots[second]).alias("signature"),
+            F.col("login").alias(role),
+            F.col("entries").alias(f"{role}_entries"),
+            "level",
+            F.when(alone, 1).otherwise(2).alias("signed"),
+            F.slice(slots, second + 2, F.size(slots)).alias(f"{role}_rest"),
+        )
     )
 
 
-def _crowd_candidates(crowded: DataFrame, rules: CopyRules) -> DataFrame:
-    """Pairs that may have all but one of the matches they need in crowded slots.
-
-    With more such matches than buckets, some of them share a bucket, and both accounts produce
-    the same signatures. Being in one crowd together produces none.
-    """
-    counts = {"present_in": (F.sum, F.lit(1)), "entered_in": (F.sum, F.col("entered").cast("int"))}
-    counted = with_group_values(crowded, ["login"], F.floor(F.col("second") / DAY), counts)
-    following = _slot_pairs(counted.where("entered"), "entered_in", rules)
-    leading = _slot_pairs(counted, "present_in", rules)
-
-    # Matches share the fewest signatures when they are spread evenly over the buckets.
-    needed, buckets = _matches_needed_by_pair(rules), _buckets(rules)
-    enough = F.col("count") * 2 * buckets >= (needed - 1) * (needed - 1 - buckets)
+def candidate_pairs(lists: DataFrame, rules: CopyRules) -> DataFrame:
+    """The pairs of logins that have ``min_followed`` matches in one list at their level."""
     # Spark's size estimate ignores how signing multiplies rows, so a broadcast is ruled out.
+    leading = _signatures(lists, "leader", rules).drop("level", "signed").hint("merge")
+    at_own_level = F.col("level") == _level(_matches_needed_by_pair(rules), rules)
+    matches = F.col("signed") + F.size(F.array_intersect("leader_rest", "follower_rest"))
     return (
-        _as("follower", following, "level", "signature")
-        .hint("merge")
-        .join(_as("leader", leading, "level", "signature"), ["level", "signature"])
-        .where(_could_link(rules) & (F.col("level") == _level(needed, rules)))
-        .groupBy(*_PAIR, "level")
-        .count()
-        .where(enough)
-        .select(*_PAIR)
-    )
-
-
-def _add_crowded_matches(matches: DataFrame, crowded: DataFrame, rules: CopyRules) -> DataFrame:
-    candidates = (
-        matches.where(F.col("followed") >= 2)
-        .select(*_PAIR)
-        .unionByName(_crowd_candidates(crowded, rules))
+        salted_join(_signatures(lists, "follower", rules), leading, "signature")
+        .where((F.col("follower") != F.col("leader")) & at_own_level)
+        .where(matches >= rules.min_followed)
+        .select(*_PAIR, "level")
         .distinct()
     )
-    entered = crowded.where("entered").select(F.col("login").alias("follower"), *_SLOT)
-    present = crowded.select(F.col("login").alias("leader"), *_SLOT)
-    return (
-        salted_join(entered, candidates, "follower")
-        .join(present, ["leader", *_SLOT], "left_semi")
-        .select(*_PAIR, F.lit(1).alias("followed"))
-        .unionByName(matches)
-        .groupBy(*_PAIR)
-        .agg(F.sum("followed").alias("followed"))
-    )
 
 
 def find_copy_links(
@@ -166,13 +146,18 @@ def find_copy_links(
 ) -> DataFrame:
     """One row per follower and leader that meet ``rules``, with the number of entries followed.
 
-    Simultaneous entries count in both directions, so a pair can appear both ways.
+    Simultaneous entries count in both directions, so a pair can appear both ways. The result is
+    the same for any ``crowd_limit``.
     """
-    presence = materialize(_shared_presence(materialize(_entries(ledger)), rules, crowd_limit))
-    crowded = presence.where("crowded")
-    matches = _quiet_matches(presence.where(~F.col("crowded")), rules)
-    if not crowded.isEmpty():
-        matches = _add_crowded_matches(matches, crowded, rules)
-    return matches.where(F.col("followed") >= _matches_needed_by_pair(rules)).select(
-        "follower", "leader", "followed", "follower_entries", "leader_entries"
+    lists = slot_lists(ledger, rules, crowd_limit)
+    every_list = F.explode(F.sequence(F.lit(0), _lists_at_level() - 1))
+    compared = candidate_pairs(lists, rules).withColumn("list", every_list)
+    for role in ("follower", "leader"):
+        own = lists.selectExpr(f"login AS {role}", "level", "list", f"{role}.slots AS {role}_slots")
+        compared = compared.join(own, [role, "level", "list"])
+    return (
+        compared.groupBy(*_PAIR)
+        .agg(F.sum(F.size(F.array_intersect("leader_slots", "follower_slots"))).alias("followed"))
+        .where(F.col("followed") >= _matches_needed_by_pair(rules))
+        .select("follower", "leader", "followed", "follower_entries", "leader_entries")
     )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deskwatch.operators.copy_trading import find_copy_links
+from deskwatch.operators.copy_trading import candidate_pairs, find_copy_links, slot_lists
 from deskwatch.operators.graphs import connected_components, nearest_sources, page_rank
 from deskwatch.plans.copy_trading import signal_leader_rank
 from deskwatch.plans.copy_trading_sql import COPY_LINKS_SQL
@@ -79,6 +79,26 @@ def test_a_huge_crowd_is_not_paired_up(spark):
     assert sorted(tuples(find_copy_links(ledger))) == [(0, 1, 5, 5, 5), (1, 0, 5, 5, 5)]
 
 
+def test_candidates_keep_in_step_with_the_accounts_on_fixed_days(spark):
+    """All logins trade four news seconds and twelve others, which one in ten takes from another."""
+
+    def candidates(logins: int) -> int:
+        login, turn = F.col("id"), F.col("turn")
+        source = F.when(login % 10 == 1, login - 1).otherwise(login)
+        own_second = 100 + F.pmod(F.xxhash64(source, turn), F.lit(20_000))
+        second = F.when(turn < 4, turn * 10).otherwise(own_second)
+        ledger = (
+            spark.range(logins)
+            .withColumn("turn", F.explode(F.lit(list(range(16)))))
+            .withColumn("open_time", F.timestamp_seconds(second).cast("timestamp_ntz"))
+            .withColumns({"login": login, "symbol": F.lit("AAA"), "cmd": F.lit(1)})
+        )
+        rules = CopyRules(min_followed=8)
+        return candidate_pairs(slot_lists(ledger, rules), rules).count()
+
+    assert 400 <= candidates(2000) <= 420 and 1600 <= candidates(8000) <= 1680
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = Random(1).sample(range(-150, 150), 300)
     hub = [(999, spoke) for spoke in range(1000, 1200)]
