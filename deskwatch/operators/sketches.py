@@ -1,14 +1,15 @@
 """Estimates for dashboards, from mergeable sketches: one scan, and only sketches are shuffled."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import sum_counts
 from deskwatch.functions.clock import month_number
 from deskwatch.operators.ledger import comment_family, has_comment, with_trading_day
+from deskwatch.operators.ranking import top_n
 from deskwatch.scratch import materialize
 
 # Distinct-count sketches of 2**14 entries have a standard error of about 0.8%.
@@ -21,7 +22,7 @@ _PERCENTILES = (10, 50, 90, 99)
 _COUNT_ERROR = 0.05
 _COUNTERS_PER_LEADER = 6
 _MERGE_GROUPS = 64
-_TILES = 8
+_FAMILIES_PER_TILE = 500
 
 
 def active_account_estimates(
@@ -86,34 +87,59 @@ def frequent_comments(ledger: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def family_overlap(ledger: DataFrame) -> DataFrame:
-    """For every two comment families, the estimated number of logins in either and in both.
-
-    The result lists every pair by definition, but only one sketch per family takes part. The
-    pairs are laid out as a grid of tiles that are joined by key, so nothing has to be broadcast.
-    """
-    sketches = (
+def _lowest_hashes(ledger: DataFrame, sketch_size: int) -> DataFrame:
+    """Each family's sketch as rows: its lowest login hashes, and what ``part`` of all they span."""
+    uses = (
         ledger.where(F.col("login").isNotNull() & has_comment())
-        .groupBy(comment_family().alias("family"))
-        .agg(F.theta_sketch_agg("login", _SKETCH_BITS).alias("logins"))
-        .where(F.col("family").isNotNull())
+        .select(comment_family().alias("family"), F.xxhash64("login").alias("hash"))
+        .dropna()
+        .distinct()
     )
+    beyond = F.col("place") > sketch_size
+    limit = F.max(F.when(beyond, F.col("hash") / 2.0**64 + 0.5)).over(Window.partitionBy("family"))
+    lowest = top_n(uses, [F.asc("hash")], sketch_size + 1, by=["family"], rank="place")
+    return lowest.withColumn("part", F.coalesce(limit, F.lit(1.0))).where(~beyond).drop("place")
+
+
+def _family_pairs(rows: DataFrame, tiles: int, on: Sequence[str] = ()) -> DataFrame:
+    """Rows of two different families side by side, spread over a grid of tiles by family."""
 
     def along(side: str, other: str) -> DataFrame:
-        return sketches.select(
-            F.col("family").alias(f"family_{side}"),
-            F.col("logins").alias(f"logins_{side}"),
-            F.pmod(F.hash("family"), F.lit(_TILES)).alias(f"tile_{side}"),
-            F.explode(F.lit(list(range(_TILES)))).alias(f"tile_{other}"),
+        return rows.select(
+            *(F.col(name).alias(name if name in on else f"{name}_{side}") for name in rows.columns),
+            F.pmod(F.hash("family"), F.lit(tiles)).alias(f"tile_{side}"),
+            F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias(f"tile_{other}"),
         )
 
-    in_either = F.theta_sketch_estimate(F.theta_union("logins_a", "logins_b", _SKETCH_BITS))
-    in_both = F.theta_sketch_estimate(F.theta_intersection("logins_a", "logins_b"))
+    paired = along("a", "b").join(along("b", "a").hint("merge"), [*on, "tile_a", "tile_b"])
+    return paired.where(F.col("family_a") < F.col("family_b"))
+
+
+def family_overlap(ledger: DataFrame, sketch_size: int = 2**_SKETCH_BITS) -> DataFrame:
+    """For every two comment families, the estimated number of logins in either and in both.
+
+    A family is sketched by its lowest login hashes. Sketches meet through a join on the hash, so
+    only families that share a login are ever compared. The result lists every pair by definition,
+    and the others are filled in from the two families' counts.
+    """
+    hashes = materialize(_lowest_hashes(ledger, sketch_size))
+    accounts = (F.count("*") / F.max("part")).alias("accounts")
+    families = materialize(hashes.groupBy("family").agg(accounts))
+    most_per_login = hashes.groupBy("hash").count().agg(F.max("count")).first()[0] or 0
+    shared = (
+        _family_pairs(hashes, 1 + most_per_login // _FAMILIES_PER_TILE, ["hash"])
+        .groupBy("family_a", "family_b")
+        .agg((F.count("*") / F.min(F.least("part_a", "part_b"))).alias("shared"))
+    )
+    in_both = F.least(F.coalesce("shared", F.lit(0.0)), "accounts_a", "accounts_b")
+    in_either = F.col("accounts_a") + F.col("accounts_b") - in_both
     return (
-        along("a", "b")
-        .join(along("b", "a").hint("merge"), ["tile_a", "tile_b"])
-        .where(F.col("family_a") < F.col("family_b"))
-        .select("family_a", "family_b", in_either.alias("union_accounts"), in_both.alias("in_both"))
-        .withColumn("shared_accounts", F.least("in_both", "union_accounts"))
-        .drop("in_both")
+        _family_pairs(families, 1 + families.count() // _FAMILIES_PER_TILE)
+        .join(shared, ["family_a", "family_b"], "left")
+        .select(
+            "family_a",
+            "family_b",
+            F.rint(in_either).cast("long").alias("union_accounts"),
+            F.rint(in_both).cast("long").alias("shared_accounts"),
+        )
     )

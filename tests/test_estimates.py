@@ -1,10 +1,14 @@
 """The sketches must stay within their error bounds, also on data too large for them to be exact."""
 
 from bisect import bisect_left, bisect_right
+from functools import reduce
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from deskwatch.operators.sketches import family_overlap
 from deskwatch.plans import estimates, estimates_sql
 from tests.support.compare import run_sql, tuples
 from tests.support.tables import write_tables
@@ -76,3 +80,26 @@ def test_robot_overlap(spark, data_dir):
         union = len(users[a] | users[b])
         assert close_enough(in_either, union, union) and 0 <= in_both <= in_either
         assert close_enough(in_both, len(users[a] & users[b]), union)
+
+
+def test_overlap_of_thousands_of_families_lists_those_that_share_nobody(spark):
+    """Family n has the logins n and n + 1, so only neighbours share one."""
+    name = F.translate(F.lpad("id", 4, "0"), "0123456789", "abcdefghij").alias("comment")
+    ledger = spark.range(2000).select(name, F.explode(F.expr("array(id, id + 1)")).alias("login"))
+    found = family_overlap(ledger).groupBy("union_accounts", "shared_accounts").count()
+    assert sorted(tuples(found)) == [(3, 1, 1999), (4, 0, 2000 * 1999 // 2 - 1999)]
+
+
+def test_overlap_of_families_that_are_larger_than_their_sketches(spark):
+    users = {"a": range(100_000), "b": range(60_000, 130_000), "c": range(99_000, 101_000)}
+    ledger = reduce(
+        DataFrame.union,
+        (
+            spark.range(logins.start, logins.stop).select(F.lit(name), "id")
+            for name, logins in users.items()
+        ),
+    )
+    for a, b, in_either, in_both in tuples(family_overlap(ledger.toDF("comment", "login"))):
+        union = len({*users[a], *users[b]})
+        assert close_enough(in_either, union, union)
+        assert close_enough(in_both, len(users[a]) + len(users[b]) - union, union)

@@ -56,7 +56,6 @@ def test_current_trades_are_thinned_and_pruned_before_the_shuffle(spark, awkward
         risk.symbol_hourly_exposure,
         estimates.approx_active_accounts,
         estimates.approx_frequent_comments,
-        estimates.approx_robot_overlap,
     ],
     ids=lambda job: job.__name__,
 )
@@ -82,6 +81,11 @@ def test_joins_are_by_key_and_stay_in_the_jvm(spark, awkward_dir, final_plan, jo
     assert not re.search("Cartesian|NestedLoop|Python", tree)
 
 
+def test_robot_pairs_are_made_from_the_stored_sketches_alone(spark, awkward_dir, final_plan):
+    tree, details = final_plan(estimates.approx_robot_overlap(spark, awkward_dir))
+    assert "comment" not in details and not re.search("Cartesian|NestedLoop|Python", tree)
+
+
 def test_retracement_neither_shuffles_nor_multiplies_trades(spark, awkward_dir, final_plan):
     tree, _ = final_plan(risk.trade_retracement(spark, awkward_dir))
     assert not re.search(r"\bExchange|Generate|NestedLoop", tree)
