@@ -16,10 +16,12 @@ from typing import get_args, get_origin
 from deskwatch.plans import (
     copy_trading,
     estimates,
+    followup,
     groups,
     leaderboards,
     learning,
     ledger_upkeep,
+    range_sync,
     risk,
     robots,
     statement_archive,
@@ -41,8 +43,10 @@ _JOB_MODULES = (
     robots,
     snapshots,
     leaderboards,
+    followup,
     groups,
     ledger_upkeep,
+    range_sync,
     surveillance,
     risk,
     copy_trading,

@@ -4,7 +4,7 @@ Times carry no zone. Spark's ``date_trunc``, ``timestamp_diff`` and Python ``dat
 pass through the session's zone and go wrong around daylight saving changes, so they are avoided.
 """
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def day_start(day: date) -> datetime:
     return datetime.combine(day, time(DAY_START_HOUR))
 
 
+def trading_day_of(moment: Moment) -> date:
+    """``trading_day`` for a Python value."""
+    return (as_datetime(moment) - timedelta(hours=DAY_START_HOUR)).date()
+
+
 def wall_clock(moment: Moment) -> Column:
     """A time literal without a zone, which Parquet and JDBC scans can use as a pushed filter."""
     return F.lit(as_datetime(moment).isoformat()).cast("timestamp_ntz")
@@ -80,6 +85,12 @@ def month_of(moment: Moment) -> int:
     return moment.year * 100 + moment.month
 
 
+def month_range(month: int) -> tuple[datetime, datetime]:
+    """The first and the last moment of a month given as yyyyMM."""
+    first = datetime(*divmod(month, 100), 1)
+    return first, (first + timedelta(days=31)).replace(day=1) - timedelta(microseconds=1)
+
+
 def in_time_range(column: str, start: Moment | None, end: Moment | None = None) -> Column:
     """Whether there is a time and it lies from ``start`` to ``end``. Either end may be open."""
     within = F.col(column).isNotNull()

@@ -12,12 +12,14 @@ from deskwatch.functions.clock import trading_day
 from deskwatch.models.features import signed_log
 from deskwatch.operators.cash import CASH_TOTALS, cash_flow_totals
 from deskwatch.operators.ledger import is_fast_trade, with_trading_day
+from deskwatch.operators.ordered import running_totals
 from deskwatch.scratch import materialize
 
 SIGNALS = ("trades", "fast_trades", "total_lots", "total_profit", *CASH_TOTALS)
 
 # The days of all accounts weigh as much as this many of an account's own.
 _PRIOR_DAYS = 5
+_RANGES_PER_POINT = 256
 
 
 def account_days(trades: DataFrame, flows: DataFrame) -> DataFrame:
@@ -67,3 +69,20 @@ def score_account_days(days: DataFrame) -> DataFrame:
         largest["name"].alias("main_signal"),
         largest["signed"].alias("main_deviation"),
     )
+
+
+def rank_account_days(scored: DataFrame, unusual_from: float) -> DataFrame:
+    """Add ``anomaly_rank`` within each trading day, ties by login, and the flag ``is_unusual``.
+
+    A day is ranked in narrow ranges of scores, each of which starts where the higher ones end.
+    """
+    counted = materialize(scored).withColumns(
+        {"order": F.struct((-F.col("score")).alias("lack"), "login"), "days": F.lit(1).cast("long")}
+    )
+    score_range = F.floor(-F.col("score") * _RANGES_PER_POINT)
+    return running_totals(counted, ["trading_day"], "order", score_range, ["days"]).select(
+        "trading_day",
+        F.col("running_days").alias("anomaly_rank"),
+        *scored.drop("trading_day").columns,
+        (F.col("score") >= unusual_from).alias("is_unusual"),
+    )

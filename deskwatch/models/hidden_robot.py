@@ -3,17 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.functions.amounts import is_true
 from deskwatch.functions.clock import Moment, wall_clock
 from deskwatch.models.features import log_hold, log_lots
 from deskwatch.models.logistic import holdout_role, learn_chance
-from deskwatch.operators.ledger import has_comment, is_robot_trade
-from deskwatch.operators.skew import salted_join
+from deskwatch.operators.ledger import has_comment
+from deskwatch.operators.skew import hot_keys, salted_join
 from deskwatch.scratch import materialize
 
 _PENALTY = 0.001
-# The most traded symbols get a weight of their own; the others share the base rate.
-_NAMED_SYMBOLS = 10
+# A symbol's robot share starts from this many imagined trades at the overall share.
+_PRIOR_TRADES = 20
 
 
 def _trade_features() -> dict[str, Column]:
@@ -33,16 +32,15 @@ def _trade_features() -> dict[str, Column]:
     return measures | squares | unusual
 
 
-def _symbol_features(train: DataFrame) -> dict[str, Column]:
-    counts = train.dropna(subset=["symbol"]).groupBy("symbol").count()
-    busiest = counts.orderBy(F.desc("count"), "symbol").limit(_NAMED_SYMBOLS).collect()
-    return {
-        f"symbol_{place}": is_true(F.col("symbol") == row.symbol).cast("double")
-        for place, row in enumerate(busiest)
-    }
+def _symbol_leanings(train: DataFrame) -> DataFrame:
+    """For every symbol, how far the log-odds of the robot lie above those of all examples."""
+    hits, rows = F.count_if("is_robot"), F.count("*")
+    (overall,) = train.agg((hits + 1) / (rows + 2)).first()
+    odds = (hits + _PRIOR_TRADES * overall) / (rows - hits + _PRIOR_TRADES * (1 - overall))
+    return train.groupBy("symbol").agg(F.log(odds * (1 - overall) / overall).alias("leaning"))
 
 
-def score_trades(trades: DataFrame, pattern: str, holdout_start: Moment) -> DataFrame:
+def score_trades(trades: DataFrame, by_robot: Column, holdout_start: Moment) -> DataFrame:
     """The chance that the robot placed each closed trade.
 
     Commented trades closed before ``holdout_start`` are the examples. The model sees a trade's
@@ -50,7 +48,7 @@ def score_trades(trades: DataFrame, pattern: str, holdout_start: Moment) -> Data
     """
     closed = materialize(
         trades.dropna(subset=["close_time"])
-        .withColumn("is_robot", F.when(has_comment(), is_robot_trade(pattern)))
+        .withColumn("is_robot", F.when(has_comment(), by_robot))
         .select(
             "ticket",
             "login",
@@ -67,9 +65,11 @@ def score_trades(trades: DataFrame, pattern: str, holdout_start: Moment) -> Data
         F.stddev("log_hold").alias("hold_spread"),
         F.stddev("log_lots").alias("lots_spread"),
     )
-    described = materialize(salted_join(closed, habits, "login", "left"))
     is_example = F.col("role") == "train"
-    features = _trade_features() | _symbol_features(described.where(is_example))
+    leaning = salted_join(closed, _symbol_leanings(closed.where(is_example)), "symbol", "left")
+    busy = hot_keys(closed, "login")
+    described = materialize(salted_join(leaning, habits, "login", "left", busy))
+    features = _trade_features() | {"symbol_leaning": F.coalesce("leaning", F.lit(0.0))}
     cases = described.withColumns(features)
     chance = learn_chance(cases.where(is_example), "is_robot", list(features), _PENALTY)
     return cases.select("ticket", "login", "role", "is_robot", chance.alias("score"))

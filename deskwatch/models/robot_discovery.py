@@ -16,10 +16,11 @@ from deskwatch.scratch import materialize
 
 # Tags such as [sl] and [tp] are added by the server when an order closes, not by its author.
 _SERVER_TAG = r"\[[^\]]*\]"
-# A name is the first word, and it ends where Latin letters meet those of another script.
-_NAME = r"\p{IsLatin}+|[\p{L}&&[^\p{IsLatin}]]+"
+# A word also ends where Latin letters meet those of another script. N stands for a number.
+_WORD = r"[\p{IsLatin}&&[^N]]+|[\p{L}&&[^\p{IsLatin}]]+"
 # Shorter names differ by one letter too easily to be taken for typing slips.
 _MIN_FUZZY_NAME = 6
+_MAX_ADDITION_BYTES = 3
 
 # Hold times, on a log scale, differ if their means or spreads are further apart than these
 # margins plus three standard errors.
@@ -34,13 +35,16 @@ _MIN_ROBOT_REGULARITY = 1.3
 
 
 def comment_template() -> Column:
-    """A comment in lower case, without server tags and with every number replaced by ``N``."""
+    """A comment in lower case, without server tags and with every number replaced by ``N``.
+
+    A comment without letters keeps its numbers, which are then all that names its robot.
+    """
     untagged = F.regexp_replace(F.lower(F.coalesce("comment", F.lit(""))), _SERVER_TAG, "")
-    return F.rtrim(F.regexp_replace(untagged, r"\d+(?:\.\d+)?", "N"))
+    masked = F.regexp_replace(untagged, r"\d+(?:\.\d+)?", "N")
+    return F.rtrim(F.when(untagged.rlike(r"\p{L}"), masked).otherwise(untagged))
 
 
 def _describe_templates(trades: DataFrame) -> DataFrame:
-    name = F.regexp_extract("template", _NAME, 0)
     return (
         trades.groupBy(comment_template().alias("template"))
         .agg(
@@ -54,14 +58,34 @@ def _describe_templates(trades: DataFrame) -> DataFrame:
                 F.greatest(F.stddev_pop(log_hold()), F.lit(_MIN_SPREAD)).alias("spread"),
             ).alias("hold"),
         )
-        .withColumns({"name": name, "node": F.monotonically_increasing_id()})
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _with_names(templates: DataFrame) -> DataFrame:
+    """Add ``name``: the most telling word, wherever it stands, or the template if it has none.
+
+    A word that makes up a whole comment somewhere is known to be a name. Among equals the longest
+    in bytes is taken, which passes over additions such as "EA", "my" or "pro".
+    """
+    words = F.regexp_extract_all("template", F.lit(_WORD), 0)
+    real_words = F.size(F.filter(words, lambda word: F.octet_length(word) > 1))
+    uses = templates.select("node", real_words.alias("words"), F.explode(words).alias("word"))
+    size = F.octet_length("word")
+    alone = {"stands_alone": (F.max, (F.col("words") == 1) & (size > _MAX_ADDITION_BYTES))}
+    names = (
+        with_group_values(uses, ["word"], hash_lane("node"), alone)
+        .groupBy("node")
+        .agg(F.max(F.struct("stands_alone", size, "word"))["word"].alias("name"))
     )
+    return templates.join(names, "node", "left").withColumn("name", F.coalesce("name", "template"))
 
 
 def _name_variants() -> Column:
     """Hashes of the name, and of the name without each one of its letters."""
     name, length = F.col("name"), F.length("name")
-    left_out = F.sequence(F.when(length >= _MIN_FUZZY_NAME, 1).otherwise(length + 1), length + 1)
+    may_slip = (length >= _MIN_FUZZY_NAME) & name.rlike(r"\p{L}")
+    left_out = F.sequence(F.when(may_slip, 1).otherwise(length + 1), length + 1)
     variants = F.transform(left_out, lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1)))
     return F.array_distinct(variants)
 
@@ -85,7 +109,8 @@ def _links(templates: DataFrame) -> DataFrame:
     """Link each template to the busiest one that shares a name variant, never to all of them."""
     busiest = {"anchor": (F.max, F.struct("trades", "template", "node", "hold"))}
     return (
-        templates.withColumn("variant", F.explode(_name_variants()))
+        materialize(_with_names(templates))
+        .withColumn("variant", F.explode(_name_variants()))
         .transform(with_group_values, ["variant"], hash_lane("node"), busiest)
         .where(~_holds_differ(F.col("hold"), F.col("anchor.hold")))
         .select(F.col("node").alias("src"), F.col("anchor.node").alias("dst"))
@@ -93,14 +118,14 @@ def _links(templates: DataFrame) -> DataFrame:
 
 
 def discover_families(trades: DataFrame) -> DataFrame:
-    """One row per comment template that has a name, with the ``family`` it was put in.
+    """One row per comment template that is not empty, with the ``family`` it was put in.
 
     A family is called after its busiest template. ``hold_regularity`` compares the spread of its
     hold times with that of unsigned trades: about 1 for people, and well above 1 for programs.
     """
     described = materialize(_describe_templates(trades))
     unsigned = described.where(F.col("template") == "").select("hold.spread").first()
-    templates = described.where(F.col("name") != "")
+    templates = described.where(F.col("template") != "")
     hold = F.col("hold")
     grouped = templates.join(connected_components(_links(templates)), "node", "left")
     families = with_group_values(

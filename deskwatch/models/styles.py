@@ -1,12 +1,11 @@
 """Trading styles, found by k-means, as a guide for assigning accounts to groups."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import share_of_rows
 from deskwatch.models.features import as_vectors, log_hold, log_lots, standardizers
-from deskwatch.operators.ledger import is_robot_trade
 from deskwatch.scratch import materialize
 from deskwatch.settings import ScalpingRules
 
@@ -14,7 +13,7 @@ from deskwatch.settings import ScalpingRules
 _SEEDS = (1, 2, 3)
 
 
-def style_features(trades: DataFrame, pattern: str, min_trades: int) -> DataFrame:
+def style_features(trades: DataFrame, by_robot: Column, min_trades: int) -> DataFrame:
     """Five measures of each login that has enough trades with a known size and hold time."""
     hold = F.col("ticket_time")
     return (
@@ -24,7 +23,7 @@ def style_features(trades: DataFrame, pattern: str, min_trades: int) -> DataFram
             F.count("*").alias("trades"),
             share_of_rows(hold < ScalpingRules.short_seconds).alias("short_share"),
             share_of_rows(F.col("profit_usd") > 0).alias("win_rate"),
-            share_of_rows(is_robot_trade(pattern)).alias("robot_share"),
+            share_of_rows(by_robot).alias("robot_share"),
             F.avg(log_hold()).alias("log_hold"),
             F.avg(log_lots()).alias("log_lots"),
         )

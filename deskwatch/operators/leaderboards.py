@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskwatch.functions.clock import HOUR, seconds
 from deskwatch.operators.ledger import is_fast_trade, with_trading_day
 from deskwatch.operators.ranking import rank_boards
-from deskwatch.settings import EXCLUDED_SERVERS, FastTradeBands
+from deskwatch.settings import DAY_START_HOUR, EXCLUDED_SERVERS, FastTradeBands
 
 SNAPSHOT_BOARD_SIZE = 20
 FAST_BOARD_SIZE = 10
@@ -56,17 +57,32 @@ def daily_fast_boards(
     return fast_boards(daily_fast_summary(ledger, bands), n, ["trading_day"])
 
 
-def morning_boards(snapshot: DataFrame, fast_summary: DataFrame) -> DataFrame:
+def morning_fast_summary(ledger: DataFrame, bands: FastTradeBands = FastTradeBands()) -> DataFrame:
+    """``fast_trade_summary`` for every ``report_date``, over the 24 hours up to that day's start.
+
+    Both ends are included, so a trade closed just as a day starts counts on two mornings.
+    """
+    day = F.col("trading_day")
+    at_start = F.col("close_time") == day.cast("timestamp_ntz") + seconds(DAY_START_HOUR * HOUR)
+    mornings = F.when(at_start, F.array(day, day + 1)).otherwise(F.array(day + 1))
+    fast = with_trading_day(ledger.where(is_fast_trade(bands)))
+    return fast_trade_summary(fast.withColumn("report_date", F.explode(mornings)), ["report_date"])
+
+
+def morning_boards(
+    snapshot: DataFrame, fast_summary: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """The four boards of the morning report as one table. Fast traders have no ``sid``."""
 
     def titled(source: str, boards: DataFrame, **renamed: str) -> DataFrame:
         title = F.concat(F.lit(f"{source}_"), "board")
         return boards.withColumn("board", title).withColumnsRenamed(renamed)
 
-    upper = titled("snapshot", snapshot_boards(snapshot), volume_lots="lots", net_profit="profit")
+    by_snapshot = snapshot_boards(snapshot, by=by)
+    upper = titled("snapshot", by_snapshot, volume_lots="lots", net_profit="profit")
     lower = titled(
         "fast",
-        fast_boards(fast_summary),
+        fast_boards(fast_summary, by=by),
         business_group="account_group",
         total_lots="lots",
         total_profit_usd="profit",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import is_true, share_of_rows, sum_money
 from deskwatch.functions.clock import DAY, MINUTE, epoch_seconds, from_epoch_seconds
-from deskwatch.operators.skew import broadcast_if_small
+from deskwatch.operators.skew import Lookup
 from deskwatch.schemas import PRICE
 from deskwatch.scratch import materialize
 from deskwatch.settings import LEDGER_BUY, LEDGER_SELL
@@ -57,7 +57,7 @@ def _pack(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _index_bars(bars: DataFrame) -> list[DataFrame]:
+def _index_bars(bars: DataFrame) -> tuple[Lookup, Lookup]:
     """The bars packed by minute for each symbol and day, and by day for each symbol."""
     minute = F.floor(epoch_seconds(F.col("bar_time")) / MINUTE)
     minutes = bars.groupBy(
@@ -76,19 +76,18 @@ def _index_bars(bars: DataFrame) -> list[DataFrame]:
         F.array_min("minus_high").alias("minus_high"),
     )
     row_bytes = (F.col("last_slot") - F.col("first_slot") + 5) * _BYTES_PER_SLOT
-    return [broadcast_if_small(index, row_bytes) for index in (by_minute, _pack(days, ["symbol"]))]
+    by_day = Lookup(_pack(days, ["symbol"]), ["symbol"], row_bytes)
+    return Lookup(by_minute, ["symbol", "day"], row_bytes), by_day
 
 
-def _take_in(
-    spans: DataFrame, index: DataFrame, on: Sequence[str], first: Column, last: Column
-) -> DataFrame:
+def _take_in(spans: DataFrame, index: Lookup, first: Column, last: Column) -> DataFrame:
     """Extend each span's ``bar_count`` and ``_worst`` price by the slots ``first`` to ``last``."""
     start, stop = F.col("_start"), F.col("_stop")
     prices = F.when(F.col("_is_buy"), F.col("low")).otherwise(F.col("minus_high"))
     bars = F.get("bars_before", stop) - F.get("bars_before", start)
     worst = F.array_min(F.slice(prices, start + 1, stop - start))
     return (
-        spans.join(index, list(on), "left")
+        index.join(spans, "left")
         .withColumns(
             {
                 "_start": (F.greatest(first, "first_slot") - F.col("first_slot")).cast("int"),
@@ -114,6 +113,7 @@ def with_retracement(trades: DataFrame, bars: DataFrame, buy_cmd: int = LEDGER_B
 
     However long a trade is, its bars are the end of one day, some whole days and the start of
     another. That takes three lookups in an index of the bars, and no trade row is ever multiplied.
+    If the index is too large to broadcast, only overnight trades are shuffled more than once.
     """
     by_minute, by_day = _index_bars(bars)
     first, last, first_day, last_day = map(F.col, ("_first", "_last", "_first_day", "_last_day"))
@@ -134,11 +134,20 @@ def with_retracement(trades: DataFrame, bars: DataFrame, buy_cmd: int = LEDGER_B
             "_last_day": F.floor(last / _MINUTES_PER_DAY),
         }
     )
-    on_day = ["symbol", "day"]
-    spans = _take_in(spans.withColumn("day", first_day), by_minute, on_day, first, last)
-    spans = _take_in(spans, by_day, ["symbol"], first_day + 1, last_day - 1)
-    second_midnight = (first_day + 1) * _MINUTES_PER_DAY
-    spans = _take_in(spans.withColumn("day", last_day), by_minute, on_day, second_midnight, last)
+
+    def first_part(some: DataFrame) -> DataFrame:
+        return _take_in(some.withColumn("day", first_day), by_minute, first, last)
+
+    def all_parts(some: DataFrame) -> DataFrame:
+        most = _take_in(first_part(some), by_day, first_day + 1, last_day - 1)
+        second_midnight = (first_day + 1) * _MINUTES_PER_DAY
+        return _take_in(most.withColumn("day", last_day), by_minute, second_midnight, last)
+
+    overnight = last_day > first_day
+    if by_minute.is_broadcast:
+        spans = all_parts(spans)
+    else:
+        spans = first_part(spans.where(~overnight)).unionByName(all_parts(spans.where(overnight)))
 
     price = F.col("open_price")
     against = F.when(F.col("_is_buy"), price).otherwise(-price) - F.col("_worst") * _TICK
@@ -165,16 +174,45 @@ def lot_size_stats(trades: DataFrame) -> DataFrame:
     )
 
 
+def _with_bar(rows: DataFrame, bars: DataFrame, second: Column, how: str) -> DataFrame:
+    """Add ``low`` and ``high`` of the bar in which a second since 1970 lies, if it has both."""
+    row_bytes = F.octet_length("symbol") + _BYTES_PER_BAR
+    timed = rows.withColumn("bar_time", from_epoch_seconds(F.floor(second / MINUTE) * MINUTE))
+    return Lookup(bars.dropna(), ["symbol", "bar_time"], row_bytes).join(timed, how, distinct=True)
+
+
+def measure_markouts(trades: DataFrame, bars: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Per login and horizon, how far the market had gone its trades' way, in basis points.
+
+    The market is the middle of the bar that many seconds after the opening. Trades without such a
+    bar count among ``trades`` but not among ``priced_trades``.
+    """
+    price, cmd, priced = F.col("open_price"), F.col("cmd"), F.count("low")
+    twice_the_move = (F.col("low") + F.col("high") - 2 * price).cast("double")
+    markout = F.when(cmd == LEDGER_BUY, 5000).otherwise(-5000) * twice_the_move / price
+    marked_at = epoch_seconds(F.col("open_time")) + F.col("horizon_seconds")
+    return (
+        trades.dropna(subset=["login", "open_time"])
+        .where(cmd.isin(LEDGER_BUY, LEDGER_SELL) & (price > 0))
+        .withColumn("horizon_seconds", F.explode(F.lit(sorted(set(horizons)))))
+        .transform(_with_bar, bars, marked_at, "left")
+        .groupBy("login", "horizon_seconds")
+        .agg(
+            F.count("*").alias("trades"),
+            priced.alias("priced_trades"),
+            F.avg(markout).alias("avg_markout_bps"),
+            F.try_divide(F.count_if(markout > 0), priced).alias("favourable_share"),
+        )
+    )
+
+
 def find_off_market(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """Trades opened strictly outside their minute's price range, and whether the client gained."""
     price, low, high, cmd = map(F.col, ("open_price", "low", "high", "cmd"))
-    minute = from_epoch_seconds(F.floor(epoch_seconds(F.col("open_time")) / MINUTE) * MINUTE)
     gap = F.when(price < low, price - low).otherwise(price - high)
     favours_client = ((cmd == LEDGER_BUY) & (gap < 0)) | ((cmd == LEDGER_SELL) & (gap > 0))
-    sized = broadcast_if_small(bars, F.octet_length("symbol") + _BYTES_PER_BAR)
     return (
-        trades.withColumn("bar_time", minute)
-        .join(sized.dropna().distinct(), ["symbol", "bar_time"])
+        _with_bar(trades, bars, epoch_seconds(F.col("open_time")), "inner")
         .where((price < low) | (price > high))
         .select(
             "ticket",

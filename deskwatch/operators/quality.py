@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.clock import seconds_between
-from deskwatch.operators.skew import hot_keys, salted_join, with_group_values
+from deskwatch.operators.skew import hot_among, salted_join, with_group_values
 from deskwatch.scratch import materialize
 
 CHECKS = (
@@ -42,23 +42,22 @@ def _checks_of_one_row() -> dict[str, Column]:
     }
 
 
-def flawed_rows(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+def flawed_rows(ledger: DataFrame, accounts: DataFrame, logins: DataFrame, rows: int) -> DataFrame:
     """The ledger rows that fail any of ``CHECKS``, with the list of ``failed_checks``.
 
     Unknown logins and tickets that occur more than once are found from those columns alone. Both
     are rare and are stored, so Spark sees their size and normally need not shuffle the full rows.
+    ``logins`` has the ``count`` of each login's rows, and ``rows`` is their total.
     """
-    logins = ledger.select("login").distinct()
-    unknown = logins.join(accounts, "login", "left_anti").withColumn("_unknown", F.lit(True))
-    reissued = (
+    unknown = logins.join(accounts, "login", "left_anti").selectExpr("login", "true AS _unknown")
+    reissued = materialize(
         ledger.groupBy("ticket")
-        .agg(F.max("recorded_at").alias("_latest"), F.count("*").alias("rows"))
-        .where(F.col("rows") > 1)
-        .drop("rows")
+        .agg(F.max("recorded_at").alias("_latest"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
     )
-    marked = ledger
-    for key, lookup in (("login", unknown), ("ticket", reissued)):
-        marked = salted_join(marked, materialize(lookup), key, "left", hot_keys(ledger, key))
+    busy_logins, busy_tickets = hot_among(logins, "login", rows), hot_among(reissued, "ticket", rows)
+    marked = salted_join(ledger, materialize(unknown), "login", "left", busy_logins)
+    marked = salted_join(marked, reissued.drop("count"), "ticket", "left", busy_tickets)
 
     checks, row_id = _checks_of_one_row(), F.col("_id")
     suspects = marked.where(reduce(or_, checks.values(), F.col("_latest").isNotNull()))

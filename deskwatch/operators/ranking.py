@@ -12,15 +12,21 @@ def best_first(measures: Sequence[Column | str], ties: Sequence[str]) -> list[Co
 
 
 def top_n(
-    df: DataFrame, order: Sequence[Column], n: int, by: Sequence[str], rank: str = "board_rank"
+    df: DataFrame,
+    order: Sequence[Column],
+    n: int | None,
+    by: Sequence[str],
+    rank: str = "board_rank",
 ) -> DataFrame:
     """The first ``n`` rows of each ``by`` group, ranked from 1 without gaps or shared places.
 
-    Every task keeps only its own best rows before the shuffle, however large a group is.
+    Every task keeps only its own best rows before the shuffle, however large a group is. With
+    ``None`` for ``n`` all rows are ranked, which suits only groups of bounded size.
     """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     others = (name for name in df.columns if name not in by)
-    return df.select(*by, place.alias(rank), *others).where(F.col(rank) <= n)
+    ranked = df.select(*by, place.alias(rank), *others)
+    return ranked if n is None else ranked.where(F.col(rank) <= n)
 
 
 def rank_boards(

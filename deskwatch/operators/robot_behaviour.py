@@ -1,11 +1,11 @@
 """How accounts take up a robot, how long they keep it, and how it sizes its trades."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import money_or_zero, sum_counts, sum_lots, sum_money
 from deskwatch.functions.clock import DAY, seconds, week_start
-from deskwatch.operators.ledger import is_robot_trade, with_trading_day
+from deskwatch.operators.ledger import with_trading_day
 from deskwatch.operators.ordered import find_runs
 from deskwatch.operators.skew import with_group_values
 from deskwatch.scratch import materialize
@@ -30,7 +30,9 @@ def weekly_retention(trades: DataFrame) -> DataFrame:
     )
 
 
-def adoption_effect(trades: DataFrame, deposits: DataFrame, pattern: str, days: int) -> DataFrame:
+def adoption_effect(
+    trades: DataFrame, deposits: DataFrame, by_robot: Column, days: int
+) -> DataFrame:
     """Each user's trading and deposits in the ``days`` before its first robot trade and from it on.
 
     Activity is first summed per second, which bounds the rows of an account's day.
@@ -41,7 +43,7 @@ def adoption_effect(trades: DataFrame, deposits: DataFrame, pattern: str, days:
         F.lit(1).alias("trades"),
         F.col("std_lots").alias("lots"),
         F.col("profit_usd").alias("profit"),
-        is_robot_trade(pattern).alias("by_robot"),
+        by_robot.alias("by_robot"),
     )
     payments = deposits.select(
         "login", F.col("completion_time").alias("at"), F.col("usd_amount").alias("deposit")

@@ -187,7 +187,7 @@ def platform_report(report: DataFrame, platform: str) -> DataFrame:
     return rows if platform == "mt4" else rows.drop(*SIDE_SHARE_COLUMNS)
 
 
-def pick_top_symbols(report: DataFrame, n: int, by_abs_profit: bool = True) -> DataFrame:
+def pick_top_symbols(report: DataFrame, n: int | None, by_abs_profit: bool = True) -> DataFrame:
     """Each statement's ``n`` symbols with the largest profit or loss, or the most suspicious."""
     by_size = best_first([F.abs("total_profit")], ["symbol"])
     order = by_size if by_abs_profit else _most_suspicious_first()

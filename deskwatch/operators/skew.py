@@ -51,6 +51,12 @@ def hot_keys(facts: DataFrame, key: str) -> list:
     return [value for value, held in candidates if held >= max(rows / _HOT_ONE_IN, MIN_HOT_ROWS)]
 
 
+def hot_among(counts: DataFrame, key: str, rows: int) -> list:
+    """``hot_keys`` of a table of so many ``rows``, if the ``count`` of each key is at hand."""
+    hot = counts.where(F.col("count") >= max(rows / _HOT_ONE_IN, MIN_HOT_ROWS))
+    return [value for (value,) in hot.select(key).collect()]
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -76,10 +82,29 @@ def salted_join(
     return facts.withColumn("_salt", salt).join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _fits_broadcast(df: DataFrame, row_bytes: Column) -> bool:
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(df: DataFrame, row_bytes: Column) -> DataFrame:
     """Mark a stored table for broadcast if its rows add up to little, else for a shuffled join.
 
     Spark's own choice goes by the compressed files, which can be far smaller than the rows.
     """
-    size = df.agg(F.sum(row_bytes)).first()[0] or 0
-    return df.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+    return df.hint("broadcast" if _fits_broadcast(df, row_bytes) else "merge")
+
+
+class Lookup:
+    """A table that facts are joined to by ``keys``: broadcast if small, else with salted hot keys."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], row_bytes: Column) -> None:
+        self._table, self._keys = table, list(keys)
+        self.is_broadcast = _fits_broadcast(table, row_bytes)
+
+    def join(self, facts: DataFrame, how: str, distinct: bool = False) -> DataFrame:
+        """An inner, left, semi or anti join, if asked with the table's ``distinct`` rows only."""
+        table = self._table.distinct() if distinct else self._table
+        if self.is_broadcast:
+            return facts.join(F.broadcast(table), self._keys, how)
+        facts, table = (df.withColumn("_keys", F.xxhash64(*self._keys)) for df in (facts, table))
+        return salted_join(facts, table.hint("merge"), "_keys", how, None, self._keys).drop("_keys")

@@ -1,27 +1,27 @@
 """The signals of all reports, side by side for each account."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import count_or_zero, money_or_zero, sum_money
 from deskwatch.operators.cash import attach_cash_totals
 from deskwatch.operators.groups import is_order, lifetime_pnl
-from deskwatch.operators.ledger import is_fast_trade, is_robot_trade
+from deskwatch.operators.ledger import is_fast_trade
 from deskwatch.operators.ledger_scalping import flag_account_trades
 from deskwatch.operators.scalping import rule_measures, shows_scalping
-from deskwatch.settings import TRACKED_ROBOT, FastTradeBands, ScalpingRules
+from deskwatch.settings import FastTradeBands, ScalpingRules
 
 
 def ledger_signals(
     trades: DataFrame,
-    pattern: str = TRACKED_ROBOT,
+    by_robot: Column,
     rules: ScalpingRules = ScalpingRules(),
     bands: FastTradeBands = FastTradeBands(),
 ) -> DataFrame:
     """Per login, from one pass: symbols that show scalping, robot trades and fast trades."""
     is_fast = is_fast_trade(bands)
     sums = {
-        "robot_trades": F.count_if(is_robot_trade(pattern)),
+        "robot_trades": F.count_if(by_robot),
         "fast_trades": F.count_if(is_fast),
         "fast_profit": sum_money("profit_usd", is_fast),
     }

@@ -1,6 +1,6 @@
 """Jobs on account groups, as the basis for moving accounts between them.
 
-``pattern`` is a LIKE pattern for the account group, in which case is ignored.
+``pattern`` is a LIKE pattern for the account group, which ignores case unless ``case_sensitive``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +15,10 @@ from deskwatch.sources.tables import read_tables
 
 
 def _accounts_and_trades(
-    spark: SparkSession, data_dir: str, pattern: str | None
+    spark: SparkSession, data_dir: str, pattern: str | None, case_sensitive: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     accounts, trades = read_tables(spark, data_dir, "accounts", "platform_trades")
-    return groups.enabled_accounts(accounts, pattern), trades
+    return groups.enabled_accounts(accounts, pattern, case_sensitive), trades
 
 
 def group_pnl_report(
@@ -28,29 +28,32 @@ def group_pnl_report(
     pattern: str = GROUP_PATTERN,
     recent_start: Moment = RECENT_START,
     recent_end: Moment = RECENT_END,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Report lifetime and recent profit of every enabled account in a group, traded or not.
 
     Writes ``group_pnl``, sorted by login.
     """
-    accounts, trades = _accounts_and_trades(spark, data_dir, pattern)
+    accounts, trades = _accounts_and_trades(spark, data_dir, pattern, case_sensitive)
     pnl = groups.account_pnl(trades, recent_start, recent_end)
     report = groups.zero_fill_accounts(pnl, accounts).drop("account_group", "trades")
     path = f"{output_folder(spark, output_dir)}/group_pnl"
     return write_report_table(report.orderBy("login"), path)
 
 
-def group_trades(spark: SparkSession, data_dir: str, pattern: str = GROUP_PATTERN) -> DataFrame:
+def group_trades(
+    spark: SparkSession, data_dir: str, pattern: str = GROUP_PATTERN, case_sensitive: bool = False
+) -> DataFrame:
     """List the orders behind a group's profit report, for checking a figure in it."""
-    accounts, trades = _accounts_and_trades(spark, data_dir, pattern)
+    accounts, trades = _accounts_and_trades(spark, data_dir, pattern, case_sensitive)
     return groups.orders_of(trades, accounts)
 
 
 def inactive_accounts(
-    spark: SparkSession, data_dir: str, pattern: str = GROUP_PATTERN
+    spark: SparkSession, data_dir: str, pattern: str = GROUP_PATTERN, case_sensitive: bool = False
 ) -> DataFrame:
     """List the enabled accounts of a group that have never traded, with their balance entries."""
-    return groups.without_trades(*_accounts_and_trades(spark, data_dir, pattern))
+    return groups.without_trades(*_accounts_and_trades(spark, data_dir, pattern, case_sensitive))
 
 
 def group_pnl_rollup(
@@ -65,9 +68,11 @@ def group_pnl_rollup(
     return groups.roll_up_groups(groups.zero_fill_accounts(pnl, accounts))
 
 
-def group_weekly_pnl(spark: SparkSession, data_dir: str, pattern: str = GROUP_PATTERN) -> DataFrame:
+def group_weekly_pnl(
+    spark: SparkSession, data_dir: str, pattern: str = GROUP_PATTERN, case_sensitive: bool = False
+) -> DataFrame:
     """Report the weekly and running profit of a group's accounts."""
-    accounts, trades = _accounts_and_trades(spark, data_dir, pattern)
+    accounts, trades = _accounts_and_trades(spark, data_dir, pattern, case_sensitive)
     return groups.weekly_pnl(trades, accounts)
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.functions.clock import Moment
 from deskwatch.models.abuse import score_accounts
-from deskwatch.models.anomalies import account_days, score_account_days
+from deskwatch.models.anomalies import account_days, rank_account_days, score_account_days
 from deskwatch.models.hidden_robot import score_trades
 from deskwatch.models.robot_discovery import discover_families
 from deskwatch.models.styles import cluster_styles, style_features
-from deskwatch.operators.ranking import best_first, top_n
+from deskwatch.operators.ledger import is_robot_trade
 from deskwatch.plans.inputs import read_current_trades, read_distinct_flows
 from deskwatch.settings import HOLDOUT_START, TRACKED_ROBOT
 from deskwatch.sources.tables import read_tables
@@ -27,9 +27,11 @@ def hidden_robot_trades(
     data_dir: str,
     pattern: str = TRACKED_ROBOT,
     holdout_start: Moment = HOLDOUT_START,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Learn a robot's way of trading, to recognise its trades when the comment is blank."""
-    return score_trades(read_current_trades(spark, data_dir), pattern, holdout_start)
+    by_robot = is_robot_trade(pattern, case_sensitive)
+    return score_trades(read_current_trades(spark, data_dir), by_robot, holdout_start)
 
 
 def trading_style_clusters(
@@ -38,9 +40,11 @@ def trading_style_clusters(
     styles: int = 5,
     min_trades: int = 5,
     pattern: str = TRACKED_ROBOT,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Sort accounts into trading styles, as a guide for assigning them to groups."""
-    features = style_features(read_current_trades(spark, data_dir), pattern, min_trades)
+    by_robot = is_robot_trade(pattern, case_sensitive)
+    features = style_features(read_current_trades(spark, data_dir), by_robot, min_trades)
     return cluster_styles(features, styles)
 
 
@@ -49,8 +53,12 @@ def robot_family_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_families(read_current_trades(spark, data_dir))
 
 
-def account_day_anomalies(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
-    """Rank each trading day's ``n`` accounts whose trading or cash was most out of character."""
+def account_day_anomalies(
+    spark: SparkSession, data_dir: str, unusual_from: float = 5.0
+) -> DataFrame:
+    """Rank all accounts on each trading day by how far their trading or cash was out of character.
+
+    Every account day is listed. Those that score ``unusual_from`` or more are flagged.
+    """
     days = account_days(read_current_trades(spark, data_dir), read_distinct_flows(spark, data_dir))
-    order = best_first(["score"], ["login"])
-    return top_n(score_account_days(days), order, n, by=["trading_day"], rank="anomaly_rank")
+    return rank_account_days(score_account_days(days), unusual_from)

@@ -20,11 +20,15 @@ def trade_retracement(spark: SparkSession, data_dir: str, buy_cmd: int = LEDGER_
 
 
 def lot_size_retracement_report(
-    spark: SparkSession, data_dir: str, pattern: str = TRACKED_ROBOT, buy_cmd: int = LEDGER_BUY
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = TRACKED_ROBOT,
+    buy_cmd: int = LEDGER_BUY,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Report profit, win rate and mean retracement for each lot size that a robot uses."""
     ledger, bars = read_tables(spark, data_dir, "trade_ledger", "minute_bars")
-    return lot_size_stats(with_retracement(ledger.where(is_robot_trade(pattern)), bars, buy_cmd))
+    return lot_size_stats(with_retracement(ledger.where(is_robot_trade(pattern, case_sensitive)), bars, buy_cmd))
 
 
 def account_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs that track a trading robot (expert advisor, "EA") and its users.
 
-``pattern`` is a LIKE pattern for the robot's order comment. Unless a job says otherwise, ledger
-and cash rows count as often as they were delivered.
+``pattern`` is a LIKE pattern for the robot's order comment, which ignores case unless
+``case_sensitive`` is set. Unless a job says otherwise, ledger and cash rows count as often as they
+were delivered.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from deskwatch.operators.cash import (
 from deskwatch.operators.ledger import is_robot_trade, project_ledger, trading_day_rollup
 from deskwatch.operators.robot_behaviour import adoption_effect, lot_doubling_runs, weekly_retention
 from deskwatch.plans.inputs import read_current_trades, read_flows
-from deskwatch.plans.trading_days import DayRange
+from deskwatch.plans.trading_days import DayRange, outside_days
 from deskwatch.scratch import materialize, output_folder
 from deskwatch.session import run_together
 from deskwatch.settings import REPORT_END, REPORT_START, TRACKED_ROBOT, TRADING_ACCOUNT
@@ -36,10 +37,11 @@ def _robot_trades(
     spark: SparkSession,
     data_dir: str,
     pattern: str,
+    case_sensitive: bool,
     start: Moment | None = None,
     end: Moment | None = None,
 ) -> DataFrame:
-    return scan_monthly_ledger(spark, data_dir, start, end).where(is_robot_trade(pattern))
+    return scan_monthly_ledger(spark, data_dir, start, end).where(is_robot_trade(pattern, case_sensitive))
 
 
 def _deliver_trades(trades: DataFrame, path: str) -> DataFrame:
@@ -64,6 +66,7 @@ def ea_activity_report(
     start: Moment = REPORT_START,
     end: Moment | None = REPORT_END,
     account_type: int = TRADING_ACCOUNT,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Track one robot over a period: what its users traded, earned, deposited and withdrew.
 
@@ -71,7 +74,7 @@ def ea_activity_report(
     ``robot_totals``, and the CSV leaderboards ``top_lots`` and ``top_profit``.
     """
     output = output_folder(spark, output_dir)
-    matching = _robot_trades(spark, data_dir, pattern, start, end)
+    matching = _robot_trades(spark, data_dir, pattern, case_sensitive, start, end)
     trades = _deliver_trades(matching, f"{output}/robot_trades")
 
     def cash_and_totals() -> DataFrame:
@@ -113,9 +116,10 @@ def ea_trades_by_comment(
     pattern: str = TRACKED_ROBOT,
     start: Moment = REPORT_START,
     end: Moment | None = None,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """List a robot's trades closed from ``start`` on, across as many months as that takes."""
-    return project_ledger(_robot_trades(spark, data_dir, pattern, start, end))
+    return project_ledger(_robot_trades(spark, data_dir, pattern, case_sensitive, start, end))
 
 
 def ea_trades_by_login(
@@ -138,9 +142,10 @@ def ea_leaderboards(
     start: Moment = REPORT_START,
     end: Moment | None = REPORT_END,
     n: int = robots.BOARD_SIZE,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Rank a robot's users by lots and by profit. Writes ``top_lots`` and ``top_profit`` as CSV."""
-    trades = _robot_trades(spark, data_dir, pattern, start, end)
+    trades = _robot_trades(spark, data_dir, pattern, case_sensitive, start, end)
     return _export_boards(trades, output_folder(spark, output_dir), n)
 
 
@@ -151,9 +156,10 @@ def ea_cohort_cash_flows(
     start: Moment = REPORT_START,
     end: Moment | None = REPORT_END,
     account_type: int = TRADING_ACCOUNT,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """List a period's deposits and withdrawals by the accounts that used the robot in it."""
-    trades = _robot_trades(spark, data_dir, pattern, start, end)
+    trades = _robot_trades(spark, data_dir, pattern, case_sensitive, start, end)
     return cohort_cash_flows(read_flows(spark, data_dir, account_type), trades, start, end)
 
 
@@ -170,18 +176,18 @@ def login_cash_flows(
 
 
 def ea_account_summary(
-    spark: SparkSession, data_dir: str, pattern: str = TRACKED_ROBOT
+    spark: SparkSession, data_dir: str, pattern: str = TRACKED_ROBOT, case_sensitive: bool = False
 ) -> DataFrame:
     """Sum up every account that ever used the robot: results, business group and cash moved."""
-    summary = robots.summarize_accounts(_robot_trades(spark, data_dir, pattern))
+    summary = robots.summarize_accounts(_robot_trades(spark, data_dir, pattern, case_sensitive))
     return attach_cash_totals(summary, read_flows(spark, data_dir), "login")
 
 
 def ea_trading_day_rollup(
-    spark: SparkSession, data_dir: str, pattern: str = TRACKED_ROBOT
+    spark: SparkSession, data_dir: str, pattern: str = TRACKED_ROBOT, case_sensitive: bool = False
 ) -> DataFrame:
     """Total the robot's lots, profit and trades per account for every trading day."""
-    trades = _robot_trades(spark, data_dir, pattern).where(F.col("login").isNotNull())
+    trades = _robot_trades(spark, data_dir, pattern, case_sensitive).where(F.col("login").isNotNull())
     return trading_day_rollup(trades, ["login"])
 
 
@@ -193,6 +199,7 @@ def ea_scheduled_daily_runs(
     resume: bool = False,
     pattern: str = TRACKED_ROBOT,
     account_type: int = TRADING_ACCOUNT,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Run the robot report for each trading day and keep the results in ``robot_daily_runs``.
 
@@ -201,9 +208,13 @@ def ea_scheduled_daily_runs(
     """
     path = f"{output_folder(spark, output_dir)}/robot_daily_runs"
     done = stored_partitions(spark, path, "trading_day")[:-1] if resume else []
-    trades = days.scan_ledger(spark, data_dir).where(is_robot_trade(pattern))
+    trades = days.scan_ledger(spark, data_dir).where(is_robot_trade(pattern, case_sensitive))
     flows = read_flows(spark, data_dir, account_type).where(days.contains("completion_time"))
-    return days.replace(robots.daily_activity(trades, flows), path, keep=frozenset(done))
+    activity = robots.daily_activity(
+        trades.where(outside_days("close_time", done)),
+        flows.where(outside_days("completion_time", done)),
+    )
+    return days.replace(activity, path, keep=frozenset(done))
 
 
 def late_trade_restatement(
@@ -213,6 +224,7 @@ def late_trade_restatement(
     days: DayRange = DayRange(),
     pattern: str = TRACKED_ROBOT,
     wait_hours: int = 1,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Repair the published daily robot totals for rows that came late, and list what changed.
 
@@ -220,7 +232,7 @@ def late_trade_restatement(
     their end. Then only the days whose stored totals lack late rows are rewritten.
     """
     path = f"{output_folder(spark, output_dir)}/robot_day_totals"
-    trades = days.scan_ledger(spark, data_dir).where(is_robot_trade(pattern))
+    trades = days.scan_ledger(spark, data_dir).where(is_robot_trade(pattern, case_sensitive))
     both = materialize(robots.published_and_final_totals(trades, wait_hours))
     restated = both.where(F.col("trade_count") > F.col("published_trades"))
 
@@ -245,26 +257,35 @@ def robot_family_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ea_weekly_retention(
-    spark: SparkSession, data_dir: str, pattern: str = TRACKED_ROBOT
+    spark: SparkSession, data_dir: str, pattern: str = TRACKED_ROBOT, case_sensitive: bool = False
 ) -> DataFrame:
     """Show how long accounts keep using the robot, by the week in which they started."""
-    return weekly_retention(_robot_trades(spark, data_dir, pattern))
+    return weekly_retention(_robot_trades(spark, data_dir, pattern, case_sensitive))
 
 
 def ea_adoption_effect(
-    spark: SparkSession, data_dir: str, pattern: str = TRACKED_ROBOT, days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = TRACKED_ROBOT,
+    days: int = 7,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Compare each user's trading and deposits before and after it first used the robot.
 
     Each ticket and each deposit counts once.
     """
     paid_in = completed_flows(read_table(spark, data_dir, "deposits"), "deposit").distinct()
-    return adoption_effect(read_current_trades(spark, data_dir), paid_in, pattern, days)
+    by_robot = is_robot_trade(pattern, case_sensitive)
+    return adoption_effect(read_current_trades(spark, data_dir), paid_in, by_robot, days)
 
 
 def ea_lot_doubling_runs(
-    spark: SparkSession, data_dir: str, pattern: str = TRACKED_ROBOT, min_trades: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = TRACKED_ROBOT,
+    min_trades: int = 3,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Find martingale runs, in which the robot keeps doubling its size. Each ticket counts once."""
-    trades = read_current_trades(spark, data_dir).where(is_robot_trade(pattern))
+    trades = read_current_trades(spark, data_dir).where(is_robot_trade(pattern, case_sensitive))
     return lot_doubling_runs(trades, min_trades)

@@ -83,9 +83,12 @@ def scalping_verdicts(
 
 
 def top_symbols(
-    spark: SparkSession, data_dir: str, n: int = 12, by_abs_profit: bool = True
+    spark: SparkSession, data_dir: str, n: int | None = 12, by_abs_profit: bool = True
 ) -> DataFrame:
-    """Pick each statement's symbols with the largest profit or loss, for its charts."""
+    """Pick each statement's symbols with the largest profit or loss, for its charts.
+
+    With ``None`` for ``n``, all its symbols are ranked.
+    """
     report = scalping_report(_trades(spark, data_dir, ScalpingRules()))
     return pick_top_symbols(report, n, by_abs_profit).select(
         "statement_id", "symbol_rank", "symbol", "total_trades", "total_profit"

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskwatch.operators.backtest import backtest_rules
 from deskwatch.operators.cash import (
     completed_flows,
     match_withdrawals_to_wins,
@@ -11,13 +12,14 @@ from deskwatch.operators.cash import (
 )
 from deskwatch.operators.groups import enabled_accounts
 from deskwatch.operators.hold_times import profile_hold_times
+from deskwatch.operators.ledger import is_robot_trade
 from deskwatch.operators.ledger_scalping import (
     ledger_big_wins,
     rolling_verdicts,
     scan_accounts,
     sweep_thresholds,
 )
-from deskwatch.operators.market import find_off_market
+from deskwatch.operators.market import find_off_market, measure_markouts
 from deskwatch.operators.watchlist import build_watchlist, ledger_signals
 from deskwatch.plans.inputs import read_current_trades, read_distinct_flows
 from deskwatch.scratch import output_folder
@@ -52,6 +54,16 @@ def scalping_threshold_sweep(
     return sweep_thresholds(trades, short_seconds, count_percents, profit_percents)
 
 
+def scalping_rule_backtest(
+    spark: SparkSession, data_dir: str, rules: ScalpingRules = ScalpingRules()
+) -> DataFrame:
+    """Count each rule's false alarms and missed abusers among the compliance decisions.
+
+    An account is judged on what the ledger held at its decision; later rows change nothing.
+    """
+    return backtest_rules(*read_tables(spark, data_dir, "trade_ledger", "account_reviews"), rules)
+
+
 def hold_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per symbol how profit and win rate depend on hold time."""
     return profile_hold_times(read_current_trades(spark, data_dir))
@@ -64,13 +76,15 @@ def account_watchlist(
     pattern: str = TRACKED_ROBOT,
     rules: ScalpingRules = ScalpingRules(),
     bands: FastTradeBands = FastTradeBands(),
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Put scalping, robot use, fast trades, profit and cash on one line per enabled account.
 
     Replaces the table ``watchlist``.
     """
     accounts, platform_trades = read_tables(spark, data_dir, "accounts", "platform_trades")
-    signals = ledger_signals(read_current_trades(spark, data_dir), pattern, rules, bands)
+    by_robot = is_robot_trade(pattern, case_sensitive)
+    signals = ledger_signals(read_current_trades(spark, data_dir), by_robot, rules, bands)
     flows = read_distinct_flows(spark, data_dir)
     watchlist = build_watchlist(enabled_accounts(accounts), signals, platform_trades, flows)
     return write_report_table(watchlist, f"{output_folder(spark, output_dir)}/watchlist")
@@ -98,3 +112,14 @@ def off_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find trades opened outside that minute's price range, the mark of stale-quote scalping."""
     bars = read_table(spark, data_dir, "minute_bars")
     return find_off_market(read_current_trades(spark, data_dir), bars)
+
+
+def account_markouts(
+    spark: SparkSession, data_dir: str, horizons: Sequence[int] = (60, 120, 180)
+) -> DataFrame:
+    """Measure how prices moved some seconds after each account's entries, however long it held.
+
+    An account that is steadily right about the next minutes trades ahead of the market.
+    """
+    bars = read_table(spark, data_dir, "minute_bars")
+    return measure_markouts(read_current_trades(spark, data_dir), bars, horizons)

@@ -4,6 +4,7 @@ from deskwatch.plans.inputs_sql import (
     CLOSE_DAY,
     CURRENT_TRADES,
     FLOWS,
+    HOLD,
     IS_FAST,
     IS_ROBOT,
     cash_totals,
@@ -121,3 +122,45 @@ FROM current_trades t JOIN (SELECT DISTINCT * FROM minute_bars) b
   ON b.symbol = t.symbol AND bar_time = date_trunc('minute', open_time)
 WHERE low IS NOT NULL AND high IS NOT NULL AND (open_price < low OR open_price > high)
 """
+
+MARKOUTS_SQL = f"""
+WITH {CURRENT_TRADES},
+marked AS (
+    SELECT login, horizon_seconds,
+           if(cmd = 1, 1, -1) * 5000 * (low + high - 2 * open_price) / open_price AS markout
+    FROM (SELECT *, unnest([60, 120, 180]) AS horizon_seconds FROM current_trades
+          WHERE login IS NOT NULL AND open_time IS NOT NULL AND cmd IN (0, 1) AND open_price > 0) t
+    LEFT JOIN (SELECT DISTINCT * FROM minute_bars) b ON b.symbol = t.symbol
+         AND bar_time = date_trunc('minute', open_time + to_seconds(horizon_seconds))
+)
+SELECT login, horizon_seconds, count(*) AS trades, count(markout) AS priced_trades,
+       avg(markout) AS avg_markout_bps, avg((markout > 0)::INT) AS favourable_share
+FROM marked GROUP BY ALL
+"""
+
+RULE_BACKTEST_SQL = f"""
+WITH known AS (
+    SELECT t.*, {HOLD} AS hold FROM trade_ledger t
+    JOIN account_reviews r ON r.login = t.login AND t.recorded_at <= r.reviewed_at
+    WHERE NOT EXISTS (FROM trade_ledger later WHERE later.ticket = t.ticket
+                      AND later.recorded_at > t.recorded_at AND later.recorded_at <= r.reviewed_at)
+    QUALIFY row_number() OVER (PARTITION BY ticket, recorded_at) = 1
+),
+flags AS (
+    SELECT login, bool_or({share_rule()}) AS rule_a, bool_or(big_wins > 0) AS rule_b
+    FROM (SELECT login, symbol, {rule_measures()} FROM known GROUP BY ALL) GROUP BY login
+),
+outcomes AS (
+    SELECT abusive, unnest(['rule_a', 'rule_b', 'is_scalping']) AS rule_name,
+           unnest([rule_a, rule_b, rule_a OR rule_b]) IS TRUE AS flagged
+    FROM account_reviews LEFT JOIN flags USING (login) WHERE abusive IS NOT NULL
+)
+SELECT rule_name, count(*) FILTER (flagged AND abusive) AS true_positives,
+       count(*) FILTER (flagged AND NOT abusive) AS false_positives,
+       count(*) FILTER (NOT flagged AND abusive) AS false_negatives,
+       count(*) FILTER (NOT flagged AND NOT abusive) AS true_negatives,
+       true_positives / nullif(true_positives + false_positives, 0) AS flag_precision,
+       true_positives / nullif(true_positives + false_negatives, 0) AS flag_recall
+FROM (VALUES ('rule_a'), ('rule_b'), ('is_scalping')) rules (rule_name)
+LEFT JOIN outcomes USING (rule_name) GROUP BY rule_name
+"""

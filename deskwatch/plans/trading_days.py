@@ -1,18 +1,31 @@
 """Runs that cover some trading days of a table that is partitioned by ``trading_day``."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskwatch.functions.clock import day_start, in_time_range
+from deskwatch.functions.clock import day_start, in_time_range, wall_clock
 from deskwatch.sinks.reports import refresh_partitions
 from deskwatch.sources.tables import scan_monthly_ledger
 
 _LAST_MOMENT = timedelta(days=1, microseconds=-1)
 
 
+def outside_days(column: str, days: Iterable[str]) -> Column:
+    """Whether a time lies in none of the trading days, as a filter that reaches the scan."""
+    dates, one_day = set(map(date.fromisoformat, days)), timedelta(days=1)
+    firsts = sorted(day for day in dates if day - one_day not in dates)
+    lasts = sorted(day for day in dates if day + one_day not in dates)
+    outside = F.lit(True)
+    for first, last in zip(firsts, lasts):
+        before, after = (wall_clock(day_start(day)) for day in (first, last + one_day))
+        outside &= (F.col(column) < before) | (F.col(column) >= after)
+    return outside
+
+
 @dataclass(frozen=True)
 class DayRange:
     """The trading days from ``first_day`` to ``last_day``, both included. Either may be open."""

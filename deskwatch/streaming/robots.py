@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskwatch.functions.clock import trading_day
@@ -27,9 +27,9 @@ from deskwatch.streaming.runtime import (
 _MATCH_COLUMNS = ("flow", "flow_id", "trading_day", "login", "usd_amount", "completion_time")
 
 
-def _robot_trades(spark: SparkSession, ledger_dir: str, pattern: str, pace: Pace) -> DataFrame:
+def _robot_trades(spark: SparkSession, ledger_dir: str, by_robot: Column, pace: Pace) -> DataFrame:
     ledger = read_arrivals(spark, ledger_dir, "trade_ledger", pace)
-    return ledger.dropna(subset=["login", "close_time"]).where(is_robot_trade(pattern))
+    return ledger.dropna(subset=["login", "close_time"]).where(by_robot)
 
 
 def trading_day_rollup_stream(
@@ -54,12 +54,13 @@ def ea_trading_day_stream(
     pattern: str = TRACKED_ROBOT,
     lateness: str = "1 hour",
     pace: Pace = Pace(),
+    case_sensitive: bool = False,
 ) -> LiveTable:
     """Publish each trading day's robot totals per account once, in ``robot_days``.
 
     Rows that come after their day was published are left to ``late_trade_restatement``.
     """
-    trades = _robot_trades(spark, ledger_dir, pattern, pace)
+    trades = _robot_trades(spark, ledger_dir, is_robot_trade(pattern, case_sensitive), pace)
     days = trading_day_rollup_stream(trades, ["login"], lateness=lateness)
     return append_stream(days, f"{output_dir}/robot_days", pace)
 
@@ -90,6 +91,7 @@ def ea_cash_flow_stream(
     pattern: str = TRACKED_ROBOT,
     account_type: int = TRADING_ACCOUNT,
     pace: Pace = Pace(),
+    case_sensitive: bool = False,
 ) -> LiveTable:
     """Match deposits and withdrawals with same-day use of the robot, in ``robot_day_cash_flows``.
 
@@ -97,7 +99,8 @@ def ea_cash_flow_stream(
     What has been seen is kept in a table by trading day instead, and a batch reads only its days.
     """
     path, seen_path = f"{output_dir}/robot_day_cash_flows", f"{output_dir}/robot_day_events"
-    trades = with_trading_day(_robot_trades(spark, ledger_dir, pattern, pace))
+    by_robot = is_robot_trade(pattern, case_sensitive)
+    trades = with_trading_day(_robot_trades(spark, ledger_dir, by_robot, pace))
     deposits = read_arrivals(spark, deposits_dir, "deposits", pace)
     withdrawals = read_arrivals(spark, withdrawals_dir, "withdrawals", pace)
     events = (

@@ -168,9 +168,9 @@ def read_snapshot(name: str, content: bytes) -> tuple[str, list[tuple]]:
     return "ok", [(name, *_typed(*row)) for row in texts if any(row)]
 
 
-def workbook_views(files: dict[str, bytes]) -> dict[str, pa.Table]:
+def workbook_views(files: dict[str, bytes], suffix: str = ".xlsx") -> dict[str, pa.Table]:
     """The views ``workbook_files`` and ``workbook_rows`` that some SQL statements expect."""
-    read = {name: read_snapshot(name, files[name]) for name in files if name.endswith(".xlsx")}
+    read = {name: read_snapshot(name, files[name]) for name in files if name.endswith(suffix)}
     schema = SCHEMAS["client_snapshot"].set(0, pa.field("file_path", pa.string()))
     rows = [dict(zip(schema.names, row)) for _, file_rows in read.values() for row in file_rows]
     statuses = [(name, status) for name, (status, _) in read.items()]

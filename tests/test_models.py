@@ -106,6 +106,47 @@ def test_robot_discovery_joins_variants_and_keeps_lookalikes_apart(spark, tmp_pa
     }
 
 
+def test_a_robot_is_named_by_its_telling_word_or_its_number(spark, tmp_path):
+    families = [
+        {"gridotter", "ea gridotter", "my gridotter", "gridotter professional"},
+        {"ea lumorix"},
+        {"ea"},
+        {"20240901"},
+        {"20240902"},
+    ]
+    comments = [comment for family in families for comment in family] * 5
+    rows = [trade(n, "2025-09-10 12:00", comment=text.upper()) for n, text in enumerate(comments)]
+    found = learning.robot_family_discovery(spark, write_tables(tmp_path, trade_ledger=rows))
+    grouped = found.toPandas().groupby("family").template.agg(set)
+    assert sorted(map(sorted, grouped)) == sorted(map(sorted, families))
+
+
+def test_a_robot_that_trades_only_a_rare_symbol_is_recognised(spark, tmp_path):
+    symbols = [f"S{rank}" for rank in range(1, 16) for _ in range(60 - rank)]
+    rows = [
+        trade(n, "2025-09-10 12:00", symbol=symbol, comment="期迹" if symbol == "S15" else "web")
+        for n, symbol in enumerate(symbols)
+    ]
+    blanked = [trade(-n, "2025-10-15 12:00", symbol=f"S{n}", comment="") for n in (14, 15)]
+    data_dir = write_tables(tmp_path, trade_ledger=rows + blanked)
+    scores = scores_by(learning.hidden_robot_trades(spark, data_dir), "ticket")
+    assert scores[-15] > 0.9 and scores[-14] < 0.1
+
+
+def test_all_account_days_are_ranked_and_no_anomaly_is_cut_off(spark, tmp_path):
+    days = [(login, day) for login in range(150) for day in range(1, 16)]
+    ledger = [
+        trade(n, f"2025-09-{day:02} 12:00", login=login)
+        | {"profit_usd": Decimal(10**6 if day == 7 and login < 100 else n % 7)}
+        for n, (login, day) in enumerate(days)
+    ]
+    found = learning.account_day_anomalies(spark, write_tables(tmp_path, trade_ledger=ledger))
+    rows = sorted(found.collect(), key=lambda row: (row.trading_day, -row.score, row.login))
+    assert [row.anomaly_rank for row in rows] == [*range(1, 151)] * 15
+    unusual = {(row.login, row.trading_day.day) for row in rows if row.is_unusual}
+    assert unusual == {(login, 7) for login in range(100)}
+
+
 def test_robot_discovery_finds_the_tracked_robot(spark, sample_dir):
     found = learning.robot_family_discovery(spark, sample_dir).collect()
     tracked = {(row.family, row.is_robot) for row in found if row.template.startswith("期迹")}
@@ -127,7 +168,7 @@ def test_anomalies_are_relative_to_the_account(spark, tmp_path):
     withdrawals = [cash_out | {"completion_time": days[7]}]
     data_dir = write_tables(tmp_path, trade_ledger=ledger, withdrawals=withdrawals)
 
-    first = learning.account_day_anomalies(spark, data_dir, n=1).collect()
+    first = learning.account_day_anomalies(spark, data_dir).where("anomaly_rank = 1").collect()
     by_day = {row.trading_day: row for row in first}
     assert len(first) == len(days) and by_day[date(2025, 9, 6)].login == 3
     assert by_day[date(2025, 9, 8)].main_signal == "total_withdraw"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deskwatch.operators import skew
 from deskwatch.operators.groups import business_group_periods
 from deskwatch.operators.ledger import is_robot_trade
+from deskwatch.operators.market import with_retracement
 from deskwatch.operators.ordered import find_runs, running_totals
 from deskwatch.operators.robot_behaviour import lot_doubling_runs
 from deskwatch.plans.groups_sql import GROUP_HISTORY_SQL
@@ -17,6 +18,8 @@ from deskwatch.plans.inputs import read_current_trades
 from deskwatch.plans.risk import trade_retracement
 from deskwatch.plans.risk_sql import RETRACEMENT_SQL
 from deskwatch.plans.robots_sql import DOUBLING_RUNS_SQL
+from deskwatch.plans.surveillance import account_markouts, off_market_trades
+from deskwatch.plans.surveillance_sql import MARKOUTS_SQL, OFF_MARKET_SQL
 from deskwatch.session import session_settings
 from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.support.tables import frame
@@ -104,11 +107,33 @@ def test_run_reports_do_not_depend_on_the_segments(spark, awkward_dir):
     assert_matches_sql(doubling, DOUBLING_RUNS_SQL, awkward_dir)
 
 
-def test_retracement_is_the_same_when_the_bars_are_too_large_to_broadcast(
-    spark, awkward_dir, monkeypatch, capsys
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (trade_retracement, RETRACEMENT_SQL),
+        (off_market_trades, OFF_MARKET_SQL),
+        (account_markouts, MARKOUTS_SQL),
+    ],
+    ids=["retracement", "off market", "markouts"],
+)
+def test_results_are_the_same_when_the_bars_are_too_large_to_broadcast(
+    spark, awkward_dir, monkeypatch, capsys, job, sql
 ):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    result = trade_retracement(spark, awkward_dir)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
+    result = job(spark, awkward_dir)
     result.explain()
     assert "Broadcast" not in capsys.readouterr().out
-    assert_matches_sql(result, RETRACEMENT_SQL, awkward_dir)
+    assert assert_matches_sql(result, sql, awkward_dir) > 0
+
+
+def test_a_hot_symbol_day_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    times = [f"timestamp_ntz'2025-09-01 10:00' AS {end}_time" for end in ("open", "close", "bar")]
+    rows = spark.range(8000, numPartitions=16).selectExpr("'AAA' AS symbol", "1 AS cmd", *times)
+    bars = rows.selectExpr("symbol", "bar_time", "1.0 AS low", "3.0 AS high").distinct()
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        measured = with_retracement(rows.withColumn("open_price", F.expr("2.5")), bars)
+        per_task = tuples(measured.groupBy(F.spark_partition_id(), "retracement").count())
+    assert {retracement for _, retracement, _ in per_task} == {1.5}
+    assert sum(count for *_, count in per_task) == 8000 >= 2 * max(count for *_, count in per_task)

@@ -5,6 +5,8 @@ from decimal import Decimal
 
 import pytest
 
+from deskwatch.plans.followup import leaderboard_scalping_followup
+from deskwatch.plans.followup_sql import FOLLOWUP_SQL
 from deskwatch.plans.leaderboards import daily_leaderboard_report, snapshot_delivery_audit
 from deskwatch.plans.leaderboards_sql import DELIVERY_AUDIT_SQL, MORNING_BOARDS_SQL
 from deskwatch.sources import files as file_source
@@ -59,12 +61,13 @@ def test_workbook_cell_kinds(spark, tmp_path):
     ]
 
 
-def test_many_wanted_files_are_picked_by_a_join(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(file_source, "MAX_PUSHED_NAMES", 1)
-    folder = write_files(tmp_path, dict.fromkeys(["a b", "c", "d", "e"], b"x"))
-    names = spark.createDataFrame([("a b",), ("c",), ("c",), ("e",), (None,)], "name string")
-    picked = file_source.pick_files(file_source.read_files(spark, folder), names)
-    assert sorted(row.file_name for row in picked.collect()) == ["a b", "c", "e"]
+def test_only_the_named_files_are_opened_and_none_outside_the_folder(spark, tmp_path):
+    write_files(tmp_path, {"outside": b"x"})
+    folder = write_files(tmp_path / "in", dict.fromkeys(["a b", "_c", "d", "e:f"], b"x"))
+    wanted = ["a b", "_c", "_c", "e:f", None, "absent", "../outside", "..", "n" * 300]
+    names = spark.createDataFrame([(name,) for name in wanted], "name string")
+    picked = tuples(file_source.read_named_files(names, folder).select("file_name", "content"))
+    assert sorted(name for name, content in picked if content is not None) == ["_c", "a b", "e:f"]
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
@@ -102,3 +105,26 @@ def test_morning_report_from_a_folder_replaces_only_its_date(spark, awkward_dir,
     )
     missing = {row[0] for row in stored(tmp_path / "missing_snapshots/report_date=2025-09-22")}
     assert missing and missing == {f"desk{n}" for n in range(12)} - {r[0] for r in tuples(usable)}
+
+
+def test_morning_report_from_csv_snapshots(spark, sample_dir):
+    views = workbook_views(load_files(sample_dir, "attachment_files"), ".csv")
+    report = daily_leaderboard_report(spark, sample_dir, attachment_type=".csv")
+    from_csv = MORNING_BOARDS_SQL.replace("%.xlsx", "%.csv")
+    assert assert_matches_sql(report, from_csv, sample_dir, **views) == 60
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
+def test_followup_and_its_tables(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    files = load_files(data_dir, "attachment_files")
+    folder, views = write_files(tmp_path / "in", files), workbook_views(files, ".csv")
+    followup = leaderboard_scalping_followup(spark, data_dir, str(tmp_path), attachment_dir=folder)
+    assert assert_matches_sql(followup, FOLLOWUP_SQL, data_dir, **views) or tables == "empty_dir"
+
+    cases = set(tuples(followup.select("statement_id", "flagged_symbols", "big_wins").dropna()))
+    verdicts = spark.read.parquet(f"{tmp_path}/followup_verdicts")
+    assert verdicts.where("is_scalping").count() == sum(case[1] for case in cases)
+    assert len(stored(tmp_path / "followup_big_wins")) == sum(case[2] for case in cases)
+    assert len(stored(tmp_path / "followup_profit_share")) == verdicts.count()
+    assert stored(tmp_path / "followup_missing_snapshots") or tables == "empty_dir"

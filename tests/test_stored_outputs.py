@@ -27,7 +27,6 @@ from deskwatch.plans.robots_sql import (
     TRADES_BY_COMMENT_SQL,
 )
 from deskwatch.plans.statement_archive_sql import TRADE_HISTORY_SQL
-from deskwatch.plans.surveillance_sql import LEDGER_SCAN_SQL
 from deskwatch.plans.trading_days import DayRange
 from deskwatch.sinks import upsert as upserts
 from deskwatch.sinks.reports import write_csv_report, write_report_table
@@ -188,10 +187,22 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, awkward_di
     assert not any((tmp_path / "_pending").iterdir())
 
 
-def test_jobs_use_the_merged_ledger_where_the_data_folder_has_one(spark, awkward_dir, tmp_path):
-    ledger_upkeep.ledger_correction_merge(spark, awkward_dir, str(tmp_path), cutoffs=())
-    scan = surveillance.ledger_scalping_scan(spark, str(tmp_path))
-    assert assert_matches_sql(scan, LEDGER_SCAN_SQL, awkward_dir) > 0
+def test_a_row_added_after_a_merge_is_seen(spark, tmp_path):
+    slow, win = trade(1, "2025-09-01 10:00", hold=900), trade(2, "2025-09-02 10:00", profit="900")
+    data_dir = write_tables(tmp_path, trade_ledger=[slow])
+    ledger_upkeep.ledger_correction_merge(spark, data_dir, data_dir, cutoffs=())
+    write_tables(tmp_path, trade_ledger=[slow, win])
+    (scan,) = surveillance.ledger_scalping_scan(spark, data_dir).collect()
+    assert (scan.total_trades, scan.is_scalping) == (2, True)
+
+
+def test_loading_one_month_quarantines_the_undated_rows(spark, tmp_path):
+    closes = ["2025-11-30 23:59:59", "2025-12-01", "2025-12-31 23:59:59", "2026-01-01"]
+    rows = [*map(trade, range(4), closes), trade(9, "2025-12-05", close_time=None)]
+    data_dir = write_tables(tmp_path / "data", trade_ledger=rows)
+    totals = ledger_upkeep.monthly_ledger_load(spark, data_dir, str(tmp_path), month=202512)
+    assert dict(tuples(totals.select("close_month", "row_count"))) == {202512: 2, None: 1}
+    assert [row[0] for row in stored(tmp_path / "undated_trades")] == [9]
 
 
 def test_a_merge_that_dies_while_replacing_partitions_loses_nothing(spark, tmp_path, monkeypatch):
