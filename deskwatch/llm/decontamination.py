@@ -19,6 +19,8 @@ from deskwatch.scratch import materialize
 
 _BLOCKS = 4
 _BLOCK_BITS = 16
+# Shorter ends of an item would be near too many windows by chance.
+_MIN_END_WORDS = 14
 
 
 @dataclass(frozen=True)
@@ -66,19 +68,28 @@ def _shingles(words: str, size: int) -> Column:
 def _item_windows(items: DataFrame) -> tuple[DataFrame, list[Shape]]:
     """Each item's fingerprints in the widest shape that fits it, and the shapes that are used.
 
-    An item has one at every ``offset``, since a document's windows may cut it anywhere.
+    An item has one at every ``offset``, since a document's windows may cut it anywhere. The two
+    ends of a longer item are also indexed on their own, so that one edit cannot hide it.
     """
-    length = F.col("item_words")
-    shapes = shapes_within(items.agg(F.max(length)).first()[0] or 1)
-    own_width = F.greatest(F.lit(1), *(F.when(length >= s.reach, s.width) for s in shapes))
-    own_stride = F.greatest(F.lit(1), *(F.when(length >= s.reach, s.stride) for s in shapes))
-    shifted = items.withColumn("skip", F.explode(F.sequence(F.lit(0), own_stride - 1))).withColumn(
-        "words", F.slice("words", F.col("skip") + 1, length)
+    words, length = F.col("item_words"), F.col("length")
+    shapes = shapes_within(items.agg(F.max(words)).first()[0] or 1)
+
+    def widest(within: Column, measure: str) -> Column:
+        fitting = (F.when(within >= shape.reach, getattr(shape, measure)) for shape in shapes)
+        return F.greatest(F.lit(1), *fitting)
+
+    pieces = F.expr("stack(3, 0, item_words, 0, end, item_words - end, end) AS (begin, length)")
+    shifted = (
+        items.withColumn("end", widest(words / 2, "reach"))
+        .select("*", pieces)
+        .where((length == words) | (length >= _MIN_END_WORDS))
+        .withColumn("skip", F.explode(F.sequence(F.lit(0), widest(length, "stride") - 1)))
+        .withColumn("words", F.expr("slice(words, begin + skip + 1, length - skip)"))
     )
     windows = materialize(
         window_fingerprints(shifted, shapes)
-        .where(F.col("width") == own_width)
-        .selectExpr("item", "item_words", "width", "skip + start AS offset", "fingerprint")
+        .where(F.col("width") == widest(length, "width"))
+        .selectExpr("item", "item_words", "width", "begin + skip + start AS offset", "fingerprint")
     )
     widths = {width for (width,) in windows.select("width").distinct().collect()}
     return windows, [shape for shape in shapes if shape.width in widths] or shapes
@@ -172,8 +183,9 @@ def find_benchmark_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. There is one row per document and item, for the best
     passage, which starts at word ``first_word``, counted from 0. Case, spacing and punctuation
-    are ignored. An item that is quoted in full is always found, wherever it stands. One with
-    edits is found if a window stays within the radius and the similarity holds.
+    are ignored. An item that is quoted in full is always found, wherever it stands. An edited one
+    is found if its similarity holds and a window stays within the radius, which is certain for
+    one changed, added or missing word in 28 or more.
 
     Null and wordless texts and items match nothing. Null ids are reported as they are. Rows that
     repeat id and text count once, and of equally good passages the first is reported. Other

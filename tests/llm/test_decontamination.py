@@ -69,6 +69,21 @@ def test_quoted_items_of_any_length_are_found_at_any_offset(spark, search):
     assert_same_rows(tuples(leaks), expected)
 
 
+def test_one_edit_anywhere_does_not_hide_an_item(spark):
+    dice = Random(5)
+    items = [prose(dice, words, "sv").split() for words in (30, 40, 58)]
+    rows = [
+        (number, " ".join([prose(dice, dice.randrange(30)), *item[:at], *edit, *item[at + 1 :]]))
+        for number, item in enumerate(items)
+        for at in range(len(item))
+        for edit in ([], ["changed"], ["added", item[at]])
+    ]
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(rows)])
+    leaks = find_benchmark_leaks(docs, frame(spark, BENCHMARK, enumerate(map(" ".join, items))))
+    expected = [(n, number) for n, (number, _) in enumerate(rows)]
+    assert_same_rows(tuples(leaks.select("doc_id", "item_id")), expected)
+
+
 def test_every_window_within_the_radius_becomes_a_candidate(spark):
     """Each document is one window long, so it is found exactly if that window is near."""
     item = [f"W{n}" for n in range(20)]
@@ -107,8 +122,7 @@ def test_similarity_is_exact_and_shared_wording_weighs_less(spark):
         for text in passages.values()
     ]
     assert [similarity >= 0.8 for similarity in similarities] == [True, True, True, False, False]
-    # A window starts at word 64, so that every passage but the shuffled one becomes a candidate.
-    rows = [(n, f"{prose(dice, 64)} {text} kato") for n, text in enumerate(passages.values())]
+    rows = [(n, f"{prose(dice, 70)} {text} kato") for n, text in enumerate(passages.values())]
     leaks = find_benchmark_leaks(documents(spark, rows), frame(spark, BENCHMARK, enumerate(items)))
     expected = [(n, 0, similarity) for n, similarity in enumerate(similarities[:3])]
     assert_same_rows(tuples(leaks.select("doc_id", "item_id", "similarity")), expected)
