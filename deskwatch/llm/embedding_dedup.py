@@ -6,16 +6,17 @@ few. Close vectors share long prefixes, so they meet in some pass.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import acos, ceil, log, log2, pi
+from math import acos, ceil, cos, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskwatch.llm.documents import KEY_ROW_BYTES
 from deskwatch.llm.prefix_sums import prefix_sums
 from deskwatch.operators.graphs import connected_components
-from deskwatch.operators.skew import hash_lane, with_group_values
+from deskwatch.operators.skew import Lookup, hash_lane, with_group_values
 from deskwatch.scratch import materialize
 
 _HASH_BITS = 64
@@ -28,11 +29,12 @@ class PassPlan:
 
     # Each vector is compared with this many that follow it in a pass.
     window: int = 16
-    # There are enough passes to find a pair right at the threshold with about this chance.
+    # There are enough passes to find a pair right at the threshold with about this chance,
+    # unless it lies at the edge of a crowd that fills its windows.
     recall: float = 0.999
-    # A window cannot span a larger component, so its links are recounted exactly, tile against
-    # tile. That work grows with the square of its distinct vectors; without it, n_links counts
-    # only the links that the passes met. The components are the same either way.
+    # A window cannot span a larger component, so its links are recounted exactly. That is linear
+    # for a tight crowd, but each vector outside its core meets all the others, tile by tile.
+    # Without it, n_links counts only the links that the passes met; components stay the same.
     recount_crowds: bool = True
     tile_rows: int = 1024
     seed: int = 0
@@ -51,18 +53,21 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _rows_by_length(vectors: pa.ListArray) -> list[np.ndarray]:
+    lengths = vectors.value_lengths().to_numpy()
+    return [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
+
+
 def _hashes(passes: int, seed: int) -> Column:
     """For each pass, the sides of 64 random hyperplanes on which ``vector`` lies."""
 
     @F.arrow_udf("array<long>")
     def project(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
         hashes = np.empty((len(vectors), passes), np.int64)
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
+        for rows in _rows_by_length(vectors):
             units, random = _unit_rows(vectors.take(rows)), np.random.default_rng(seed)
             for number in range(passes):
-                sides = units @ random.standard_normal((length, _HASH_BITS)) > 0
+                sides = units @ random.standard_normal((units.shape[1], _HASH_BITS)) > 0
                 hashes[rows, number] = np.packbits(sides, axis=1).view(">i8")[:, 0]
         return pa.FixedSizeListArray.from_arrays(hashes.ravel(), passes).cast(pa.list_(pa.int64()))
 
@@ -103,8 +108,29 @@ def _verified_pairs(nodes: DataFrame, threshold: float, plan: PassPlan) -> DataF
     )
 
 
+def _component_members(nodes: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """The linked nodes with their ``component``, its number of ``members``, and a ``core`` flag.
+
+    The core lies within half the threshold's angle of the component's first vector, so by the
+    triangle inequality any two of its members link.
+    """
+
+    @F.arrow_udf("boolean")
+    def in_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        cosines = np.empty(len(vectors))
+        for rows in _rows_by_length(vectors):
+            cosines[rows] = (_unit_rows(vectors.take(rows)) * _unit_rows(centres.take(rows))).sum(1)
+        return pa.array(cosines > cos(acos(threshold) / 2) + 1e-12)
+
+    first = F.when(F.col("node") == F.col("component"), F.col("vector"))
+    about = {"members": (F.sum, F.lit(1)), "centre": (F.max, first)}
+    members = nodes.drop("space").join(connected_components(pairs), "node")
+    described = with_group_values(members, ["component"], hash_lane("node"), about)
+    return described.withColumn("core", in_core("vector", "centre")).drop("centre")
+
+
 def _recounted_links(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Parts of each member's exact number of ``links``. A task holds two tiles and emits no pair."""
+    """Parts of each member's exact ``links``. A task holds two tiles and emits no pair."""
 
     def sides(cell: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         tiles, others = cell["tile"].to_numpy(), cell["other"].to_numpy()
@@ -119,13 +145,23 @@ def _recounted_links(members: DataFrame, threshold: float, tile_rows: int) -> Da
             links[ours] = linked @ copies[theirs]
         return pa.table({"node": cell["node"], "links": links})
 
-    tiles = F.ceil(F.col("members") / tile_rows)
+    core, rim_tiles, core_tiles = map(F.col, ("core", "rim_tiles", "core_tiles"))
+    crowds = members.groupBy("component").agg(
+        F.ceil(F.count_if(~core) / tile_rows).alias("rim_tiles"),
+        F.ceil(F.count_if(core) / tile_rows).alias("core_tiles"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+    )
+    tiled = Lookup(crowds, ["component"], F.lit(KEY_ROW_BYTES)).join(members, "inner")
+    spot = F.pmod(F.xxhash64("node"), F.when(core, core_tiles).otherwise(rim_tiles))
+    to_meet = F.when(core, rim_tiles).otherwise(rim_tiles + core_tiles)
     return (
-        members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        tiled.where(rim_tiles > 0)
+        .withColumn("tile", F.when(core, rim_tiles + spot).otherwise(spot))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
         .groupBy("component", "low", "high")
         .applyInArrow(count, "node long, links long")
+        .unionByName(tiled.where(core).selectExpr("node", "core_copies - copies AS links"))
     )
 
 
@@ -166,24 +202,21 @@ def embedding_components(
     )
     nodes = vectors.where(F.col("vec_id") == F.col("node")).drop("vec_id")
     pairs = materialize(_verified_pairs(nodes, threshold, plan))
-    size = {"members": (F.sum, F.lit(1))}
-    linked = materialize(
-        with_group_values(connected_components(pairs), ["component"], hash_lane("node"), size)
-    )
+    linked = materialize(_component_members(nodes, pairs, threshold))
 
     ends = F.expr("stack(2, src, dst_copies, dst, src_copies) AS (node, links)")
     crowded = linked.where((F.col("members") > plan.window) & F.lit(plan.recount_crowds))
     links = (
         pairs.select(ends)
         .join(crowded, "node", "left_anti")
-        .unionByName(_recounted_links(crowded.join(nodes, "node"), threshold, plan.tile_rows))
+        .unionByName(_recounted_links(crowded, threshold, plan.tile_rows))
         .groupBy("node")
         .agg(F.sum("links").alias("links"))
     )
-    results = vectors.join(materialize(linked.join(links, "node", "left")), "node", "left")
+    counted = materialize(linked.select("node", "component").join(links, "node", "left"))
     return (
         embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
-        .join(results, "vec_id", "left")
+        .join(vectors.join(counted, "node", "left"), "vec_id", "left")
         .selectExpr(
             "vec_id",
             "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",

@@ -45,6 +45,26 @@ def test_the_passes_alone_find_the_components_and_no_false_link(spark, vectors):
     assert np.mean([got[1] / row[1] for got, row in zip(found, expected) if row[1]]) > 0.9
 
 
+def test_a_ragged_crowd_is_counted_exactly_and_loses_almost_no_link(spark):
+    """A vector at the edge with a single link may never meet it, as the crowd fills its windows."""
+    random = np.random.default_rng(2)
+    noise = random.uniform(0, 0.2, (400, 1)) * random.standard_normal((400, 32))
+    crowd = (random.standard_normal(32) + noise[np.argsort(noise.std(axis=1))]).astype(np.float32)
+    rows = [(n, vector, 0) for n, vector in enumerate(crowd.tolist())]
+    result = embedding_components(frame(spark, EMBEDDINGS, rows), plan=PassPlan(tile_rows=50))
+    found = sorted(tuples(result))
+    assert_same_rows(found, brute_force([(n, rows[n][1], group) for n, _, group, _ in found]))
+    assert sum(row[1] for row in found) >= 0.999 * sum(row[1] for row in brute_force(rows))
+
+
+def test_a_large_tight_crowd_is_fully_linked(spark):
+    random = np.random.default_rng(1)
+    crowd = random.standard_normal(8) + 0.005 * random.standard_normal((5000, 8))
+    rows = frame(spark, EMBEDDINGS, [(n, vector, 0) for n, vector in enumerate(crowd.tolist())])
+    found = embedding_components(rows, plan=PassPlan(window=4, tile_rows=1))
+    assert set(tuples(found.select("n_links", "component_id"))) == {(4999, 0)}
+
+
 def test_more_vectors_get_more_passes():
     passes = [PassPlan().passes(count, 0.98) for count in (0, 16, 10**4, 10**9)]
     assert passes[0] == passes[1] == 1 < passes[2] < passes[3] < 50
