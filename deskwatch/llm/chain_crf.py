@@ -1,4 +1,4 @@
-"""Forward-backward inference for a linear-chain conditional random field, on many chains at once."""
+"""Forward-backward inference for a linear-chain conditional random field, for many chains."""
 
 from itertools import pairwise
 

@@ -31,6 +31,7 @@ _PIECES = (1, 2, 3)
 _BATCHES = 200
 _PASSAGES_PER_BATCH = 200
 _PASSAGE_WORDS = 30
+_PASSAGE_CHARS = 400
 _RESULT = (
     "struct<lang_pred: string, score: double, "
     "spans: array<struct<start: long, end: long, lang: string, confidence: double>>>"
@@ -133,7 +134,9 @@ def _code_switched_batches(
     """Random passages as words, each word's label, and the lengths of the chains that they form."""
 
     def passage(text: str) -> str:
-        tokens, length = text.split(), random.integers(1, _PASSAGE_WORDS + 1)
+        at = random.integers(max(len(text) - _PASSAGE_CHARS, 0) + 1)
+        tokens = text[at : at + _PASSAGE_CHARS].split()
+        length = random.integers(1, _PASSAGE_WORDS + 1)
         first = random.integers(max(len(tokens) - length, 0) + 1)
         return " ".join(tokens[first : first + length])
 

@@ -42,7 +42,7 @@ class RuleEnsemble:
 def _candidate_rules(
     features: np.ndarray, labels: np.ndarray, weights: np.ndarray, random: np.random.Generator
 ) -> dict[Rule, np.ndarray]:
-    """The paths of boosted trees with the rows they cover; the shortest of those that split alike."""
+    """Paths of boosted trees and the rows they cover; of those that split alike, the shortest."""
     residuals, paths = labels - np.average(labels, weights=weights), set()
     for _ in range(_TREES):
         rows = random.permutation(len(labels))[: (len(labels) + 1) // 2]

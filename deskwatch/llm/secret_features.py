@@ -31,10 +31,12 @@ def _dictionary_letters(dictionary: Sequence[str]) -> Column:
     """How many of the value's characters lie within some dictionary word."""
     listed = ", ".join(f"'{word}'" for word in dictionary if word.isascii() and word.isalpha())
     lengths = ", ".join(map(str, _WORD_LETTERS))
-    words = f"transform(array({lengths}), n -> lower(substr(value, at, n)))"
+    words = f"transform(array({lengths}), n -> left(ahead, n))"
     longest = f"length(array_max(filter({words}, word -> word IN ({listed or 'NULL'}))))"
     covered = f"coalesce(sequence(at, at + {longest} - 1), array())"
-    places = F.expr(f"transform(sequence(1, greatest(length(value), 1)), at -> {covered})")
+    # Unlike a substring at each position, one pattern keeps a huge value's cost linear.
+    stretches = f"regexp_extract_all(lower(value), '(?s)(?=(.{{1,{_WORD_LETTERS[-1]}}})).')"
+    places = F.expr(f"transform({stretches}, (ahead, at) -> {covered})")
     return F.size(F.array_distinct(F.flatten(places)))
 
 

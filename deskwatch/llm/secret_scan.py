@@ -38,7 +38,7 @@ def find_candidates(docs: DataFrame, path_column: str) -> DataFrame:
     """``doc_id``, ``path``, ``start``, ``value``, ``before`` and ``after`` of each candidate."""
     gaps, values = F.col("gaps"), F.col("values")
     earlier = Window.partitionBy("key").orderBy("place")
-    passed = F.sum(F.col("gap") + F.length("value")).over(earlier)
+    start = F.sum(F.col("gap") + F.length("value")).over(earlier) - F.length("value")
     return (
         docs.where(F.col("text").rlike(_CANDIDATE))
         .select("doc_id", "text", F.col(path_column).alias("path"))
@@ -57,7 +57,7 @@ def find_candidates(docs: DataFrame, path_column: str) -> DataFrame:
             F.left(gaps[F.col("place") + 1], F.lit(CONTEXT_CHARS)).alias("after"),
         )
         .distinct()
-        .select("key.doc_id", "key.path", (passed - F.length("value")).alias("start"), *_FINDING[:3])
+        .select("key.doc_id", "key.path", start.alias("start"), "value", "before", "after")
     )
 
 

@@ -92,8 +92,8 @@ def grow_tree(
             return Tree(mean)
         deviations = targets[rows] - mean
         (gain, threshold), feature = max(
-            (_best_cut(features[rows, tried], deviations, weights[rows], shape.min_leaf_rows), tried)
-            for tried in random.permutation(features.shape[1])[: shape.features_per_split]
+            (_best_cut(features[rows, one], deviations, weights[rows], shape.min_leaf_rows), one)
+            for one in random.permutation(features.shape[1])[: shape.features_per_split]
         )
         if gain <= 0:
             return Tree(mean)

@@ -4,7 +4,6 @@ from collections import Counter
 from itertools import accumulate
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from deskwatch.llm.mixing import cycling_weights, mix_sources, plan_mix

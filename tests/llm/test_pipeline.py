@@ -46,7 +46,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert len({(row.shard, row.slot) for row in found}) == len(found)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, None)]], ids=["empty", "wordless"])
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, None)]], ids=["empty", "blank"])
 def test_a_corpus_without_words_gives_no_rows(spark, tmp_path, rows):
     folder = write_corpus(spark, tmp_path, documents(spark, rows), [], [])
     assert corpus_pipeline.run(spark, folder).collect() == []
@@ -75,5 +75,5 @@ def test_held_out_accuracy_although_held_out_labels_are_falsified(
     assert len(found) == len(load(sample_dir, "documents"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == fold) for row in found)
     known = {row["doc_id"]: row[truth] for row in load(sample_dir, table)}
-    hits = [row[answer] == known[row.doc_id] for row in found if row.held_out and row.doc_id in known]
-    assert sum(hits) / len(hits) >= accuracy
+    judged = [row for row in found if row.held_out and row.doc_id in known]
+    assert sum(row[answer] == known[row.doc_id] for row in judged) / len(judged) >= accuracy
