@@ -66,7 +66,7 @@ def latest_attachment(messages: DataFrame, suffixes: Sequence[str]) -> DataFrame
 
 
 def choose_snapshots(messages: DataFrame, suffix: str = ".xlsx") -> DataFrame:
-    """``newest_messages`` with the name and path of their first such file, null if there is none."""
+    """``newest_messages`` with the name and path of their first such file; null if none."""
     return _with_first_attachment(newest_messages(messages), suffix)
 
 

@@ -55,7 +55,8 @@ def flawed_rows(ledger: DataFrame, accounts: DataFrame, logins: DataFrame, rows:
         .agg(F.max("recorded_at").alias("_latest"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
-    busy_logins, busy_tickets = hot_among(logins, "login", rows), hot_among(reissued, "ticket", rows)
+    busy_logins = hot_among(logins, "login", rows)
+    busy_tickets = hot_among(reissued, "ticket", rows)
     marked = salted_join(ledger, materialize(unknown), "login", "left", busy_logins)
     marked = salted_join(marked, reissued.drop("count"), "ticket", "left", busy_tickets)
 

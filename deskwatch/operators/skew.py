@@ -95,7 +95,7 @@ def broadcast_if_small(df: DataFrame, row_bytes: Column) -> DataFrame:
 
 
 class Lookup:
-    """A table that facts are joined to by ``keys``: broadcast if small, else with salted hot keys."""
+    """A table to join facts to by ``keys``: broadcast if small, else with salted hot keys."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str], row_bytes: Column) -> None:
         self._table, self._keys = table, list(keys)

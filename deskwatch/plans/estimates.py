@@ -13,7 +13,8 @@ def approx_active_accounts(
     spark: SparkSession, data_dir: str, pattern: str = TRACKED_ROBOT, case_sensitive: bool = False
 ) -> DataFrame:
     """Estimate daily and trailing-week counts of active, robot-using and fast-trading accounts."""
-    segments = {"all": F.lit(True), "robot": is_robot_trade(pattern, case_sensitive), "fast": is_fast_trade()}
+    by_robot = is_robot_trade(pattern, case_sensitive)
+    segments = {"all": F.lit(True), "robot": by_robot, "fast": is_fast_trade()}
     return sketches.active_account_estimates(read_table(spark, data_dir, "trade_ledger"), segments)
 
 

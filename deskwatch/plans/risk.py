@@ -28,7 +28,8 @@ def lot_size_retracement_report(
 ) -> DataFrame:
     """Report profit, win rate and mean retracement for each lot size that a robot uses."""
     ledger, bars = read_tables(spark, data_dir, "trade_ledger", "minute_bars")
-    return lot_size_stats(with_retracement(ledger.where(is_robot_trade(pattern, case_sensitive)), bars, buy_cmd))
+    trades = ledger.where(is_robot_trade(pattern, case_sensitive))
+    return lot_size_stats(with_retracement(trades, bars, buy_cmd))
 
 
 def account_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def _robot_trades(
     start: Moment | None = None,
     end: Moment | None = None,
 ) -> DataFrame:
-    return scan_monthly_ledger(spark, data_dir, start, end).where(is_robot_trade(pattern, case_sensitive))
+    ledger = scan_monthly_ledger(spark, data_dir, start, end)
+    return ledger.where(is_robot_trade(pattern, case_sensitive))
 
 
 def _deliver_trades(trades: DataFrame, path: str) -> DataFrame:
@@ -187,8 +188,8 @@ def ea_trading_day_rollup(
     spark: SparkSession, data_dir: str, pattern: str = TRACKED_ROBOT, case_sensitive: bool = False
 ) -> DataFrame:
     """Total the robot's lots, profit and trades per account for every trading day."""
-    trades = _robot_trades(spark, data_dir, pattern, case_sensitive).where(F.col("login").isNotNull())
-    return trading_day_rollup(trades, ["login"])
+    trades = _robot_trades(spark, data_dir, pattern, case_sensitive)
+    return trading_day_rollup(trades.where(F.col("login").isNotNull()), ["login"])
 
 
 def ea_scheduled_daily_runs(
