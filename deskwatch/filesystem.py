@@ -5,6 +5,7 @@ They go through Hadoop, so they work wherever Spark can read and write, with the
 
 import os
 from collections.abc import Iterator
+from contextlib import suppress
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -41,7 +42,11 @@ def file_sizes(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
     if scheme == "file":
         # Hadoop would list a mounted folder all at once.
         with os.scandir(mounted) as entries:
-            yield from ((one.name, one.stat().st_size) for one in entries if one.is_file())
+            for entry in entries:
+                # A file may be moved away while the folder is being listed.
+                with suppress(FileNotFoundError):
+                    if entry.is_file():
+                        yield entry.name, entry.stat().st_size
         return
     filesystem, location = _locate(spark, folder)
     statuses = filesystem.listStatusIterator(location)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import is_true
+from deskwatch.functions.clock import HOUR, epoch_seconds
 
 Continues = Callable[[Column, Column], Column]
 
@@ -69,7 +70,8 @@ def totals_as_of(
     timeline = probes.withColumn("_probe", F.lit(True)).unionByName(
         events.select(key, time, *sums, *maxima), allowMissingColumns=True
     )
-    totals = running_totals(timeline, [key], time, F.to_date(time), sums, maxima)
+    hour = F.floor(epoch_seconds(F.col(time)) / HOUR)
+    totals = running_totals(timeline, [key], time, hour, sums, maxima)
     found = (F.col(f"running_{name}").alias(name) for name in (*sums, *maxima))
     return totals.where("_probe").select(*probes.columns, *found)
 
