@@ -60,9 +60,10 @@ def _pack(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _index_bars(bars: DataFrame) -> tuple[Lookup, Lookup]:
     """The bars packed by minute for each symbol and day, and by day for each symbol."""
     minute = F.floor(epoch_seconds(F.col("bar_time")) / MINUTE)
-    minutes = bars.groupBy(
-        "symbol", F.floor(minute / _MINUTES_PER_DAY).alias("day"), minute.alias("slot")
-    ).agg(
+    dated = bars.withColumns({"day": F.floor(minute / _MINUTES_PER_DAY), "slot": minute})
+    # One shuffle by day serves both the merging of repeated bars and the packing.
+    in_days = dated.repartition("symbol", "day")
+    minutes = in_days.groupBy("symbol", "day", "slot").agg(
         F.lit(1).alias("bars"),
         (F.min("low") * _TICKS_PER_UNIT).cast("long").alias("low"),
         (F.max("high") * -_TICKS_PER_UNIT).cast("long").alias("minus_high"),
