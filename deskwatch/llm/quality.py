@@ -23,6 +23,7 @@ STATISTICS = (
     "exclamations_per_word",
 )
 DEFAULT_SAMPLE = SampleBound(rows=10_000, text_bytes=256 << 20)
+_BLUR = 0.1
 
 
 def _pieces() -> Column:
@@ -85,7 +86,9 @@ def fit_quality_rules(
     drawn = labelled_sample(docs, known_labels(labels, "quality"), sample)
     rows = _with_statistics(drawn, "stats").select("position", "label", "weight", "stats.*")
     table = np.array(sorted(rows.collect()), dtype=float).reshape(-1, len(rows.columns))
-    return fit_rule_ensemble(table[:, 3:], table[:, 1], table[:, 2], penalty, seed)
+    # Blurred by about a tenth, the statistics no longer favour rules that only just fit the sample.
+    blurred = table[:, 3:] * np.random.default_rng(seed).lognormal(0, _BLUR, table[:, 3:].shape)
+    return fit_rule_ensemble(blurred, table[:, 1], table[:, 2], penalty, seed)
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, output: str = "score") -> DataFrame:
