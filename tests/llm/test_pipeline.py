@@ -39,9 +39,10 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     found = result.collect()
     taken = Counter(row.doc_id for row in found)
     words = Counter(row.source for row in found for _ in row.text.split())
-    assert set(taken) <= set(range(90)) and all(taken[n] >= 2 for n in range(0, 90, 10))
+    assert set(taken) <= set(range(90)) and all(taken[n] == 3 for n in range(0, 90, 10))
     assert words.total() == pytest.approx(len(" ".join(clean).split()), rel=0.05)
-    assert words["a"] / words["b"] == pytest.approx(5 / 2, rel=0.2)
+    # Source b cannot fill its two sevenths of the mix, so it stops at three times its size.
+    assert words["b"] == 3 * len(" ".join(clean[::10]).split())
     assert {row.shard for row in found} == set(range(24))
     assert len({(row.shard, row.slot) for row in found}) == len(found)
 
