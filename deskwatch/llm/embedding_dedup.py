@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by sorted projection passes, after Charikar (2002).
 
 Each pass sorts the vectors by a string of random-hyperplane bits and compares each with the next
-few. Close vectors share long prefixes, so they meet in some pass.
+few. Close vectors share long prefixes, so they meet in some pass. Only the bits are sorted; a
+vector is fetched where its bits are close enough to a neighbour's for the two to link.
 """
 
 from collections.abc import Iterator
@@ -10,17 +11,19 @@ from math import acos, ceil, cos, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.llm.documents import KEY_ROW_BYTES
-from deskwatch.llm.prefix_sums import prefix_sums
+from deskwatch.llm.sorted_windows import window_pairs
 from deskwatch.operators.graphs import connected_components
-from deskwatch.operators.skew import Lookup, hash_lane, with_group_values
+from deskwatch.operators.skew import Lookup, broadcast_if_small, hash_lane, with_group_values
 from deskwatch.scratch import materialize
 
 _HASH_BITS = 64
-_SORTED_BLOCK = 1024
+# The chance that a pair right at the threshold differs in too many of one pass's bits.
+_UNLUCKY_BITS = 1e-6
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,9 @@ class PassPlan:
     recount_crowds: bool = True
     tile_rows: int = 1024
     seed: int = 0
+    # The 64-bit hashes that a pass concatenates. More of them spare more vectors the exact check,
+    # which pays if vectors are long and unrelated ones are already fairly similar.
+    hashes: int = 2
 
     def passes(self, vectors: int, threshold: float) -> int:
         """A pair meets if it agrees on the bits that narrow ``vectors`` down to one window."""
@@ -45,6 +51,13 @@ class PassPlan:
         missed = 1 - (1 - acos(threshold) / pi) ** deciding_bits
         return ceil(log(1 - self.recall) / log(missed)) if missed else 1
 
+    def max_bits(self, threshold: float) -> int:
+        """In how many of a pass's bits two linked vectors may differ: a binomial quantile."""
+        parted, chances = acos(threshold) / pi, np.ones(1)
+        for _ in range(self.hashes * _HASH_BITS):
+            chances = np.convolve(chances, [1 - parted, parted])
+        return int(np.searchsorted(chances.cumsum(), 1 - _UNLUCKY_BITS))
+
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length, scaled to length 1 without overflow."""
@@ -58,53 +71,88 @@ def _rows_by_length(vectors: pa.ListArray) -> list[np.ndarray]:
     return [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
 
 
-def _hashes(passes: int, seed: int) -> Column:
-    """For each pass, the sides of 64 random hyperplanes on which ``vector`` lies."""
+def _hashes(count: int, seed: int) -> Column:
+    """So many hashes, each the sides of 64 random hyperplanes on which ``vector`` lies."""
 
     @F.arrow_udf("array<long>")
     def project(vectors: pa.Array) -> pa.Array:
-        hashes = np.empty((len(vectors), passes), np.int64)
+        hashes = np.empty((len(vectors), count), np.int64)
         for rows in _rows_by_length(vectors):
             units, random = _unit_rows(vectors.take(rows)), np.random.default_rng(seed)
-            for number in range(passes):
+            for number in range(count):
                 sides = units @ random.standard_normal((units.shape[1], _HASH_BITS)) > 0
                 hashes[rows, number] = np.packbits(sides, axis=1).view(">i8")[:, 0]
-        return pa.FixedSizeListArray.from_arrays(hashes.ravel(), passes).cast(pa.list_(pa.int64()))
+        return pa.FixedSizeListArray.from_arrays(hashes.ravel(), count).cast(pa.list_(pa.int64()))
 
     return project("vector")
 
 
-def _verified_pairs(nodes: DataFrame, threshold: float, plan: PassPlan) -> DataFrame:
-    """``src`` and ``dst``, with their ``copies``, for the distinct links that some pass meets."""
+def _exact_copies(vectors: DataFrame) -> DataFrame:
+    """``vec_id``, ``node`` (the least id) and ``copies`` of the vectors that occur more than once.
+
+    Vectors are told apart by a 128-bit digest, so that they need not be shuffled.
+    """
+    halves = {half: F.xxhash64(F.lit(half), "space", "vector") for half in ("high", "low")}
+    digests = vectors.withColumns(halves).select("vec_id", *halves)
+    groups = digests.groupBy(*halves).agg(F.min("vec_id").alias("node"), F.expr("count(*) copies"))
+    repeated = Lookup(materialize(groups.where("copies > 1")), list(halves), F.lit(KEY_ROW_BYTES))
+    copied = materialize(repeated.join(digests, "inner").drop(*halves))
+    return broadcast_if_small(copied, F.lit(KEY_ROW_BYTES))
+
+
+def _with_nodes(rows: DataFrame, copied: DataFrame) -> DataFrame:
+    """Add the ``node`` that stands for each ``vec_id``, and its number of ``copies``."""
+    alone = {"node": F.coalesce("node", "vec_id"), "copies": F.coalesce("copies", F.lit(1))}
+    return rows.join(copied, "vec_id", "left").withColumns(alone)
+
+
+def _candidates(
+    vectors: DataFrame, copied: DataFrame, threshold: float, plan: PassPlan
+) -> DataFrame:
+    """``src``, ``dst`` and ``block`` of the nodes that some pass finds close."""
+    largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+    passes = plan.passes(largest, threshold)
+    hashed = vectors.withColumn("hashes", _hashes(passes * plan.hashes, plan.seed)).drop("vector")
+    lanes = (
+        _with_nodes(hashed, copied)
+        .where(F.col("vec_id") == F.col("node"))
+        .withColumn("pass", F.explode(F.lit(list(range(passes)))))
+        .withColumn("lane", F.xxhash64("pass", "space"))
+        .withColumn("hashes", F.slice("hashes", F.col("pass") * plan.hashes + 1, plan.hashes))
+    )
+    return window_pairs(lanes, plan.window, plan.max_bits(threshold))
+
+
+def _nodes_of(candidates: DataFrame, vectors: DataFrame, copied: DataFrame) -> DataFrame:
+    """``node``, ``copies``, ``space`` and ``vector`` of the candidates' ends."""
+    ends = materialize(candidates.selectExpr("explode(array(src, dst)) AS vec_id").distinct())
+    wanted = vectors.join(broadcast_if_small(ends, F.lit(KEY_ROW_BYTES)), "vec_id", "left_semi")
+    return materialize(_with_nodes(wanted, copied).drop("vec_id"))
+
+
+def _verified_pairs(candidates: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """``src`` and ``dst``, with their ``copies``, of the candidates whose cosine holds.
+
+    A vector travels once to each block that needs it, however many partners it has there.
+    """
 
     def compare(block: pa.Table) -> pa.Table:
-        block = block.sort_by("rank")
-        units = _unit_rows(block["vector"].combine_chunks())
-        own, found = block["own"].to_numpy(), []
-        for gap in range(1, plan.window + 1):
-            cosines = np.einsum("ij,ij->i", units[:-gap], units[gap:])
-            firsts = np.flatnonzero((cosines >= threshold) & own[:-gap])
-            found.append([firsts, firsts + gap])
-        ends = np.concatenate(found, axis=1)
+        block = block.sort_by("node")
         ids, copies = block["node"].to_numpy(), block["copies"].to_numpy()
-        ends = np.take_along_axis(ends, ids[ends].argsort(axis=0), axis=0)
+        units, partners = _unit_rows(block["vector"].combine_chunks()), block["partners"]
+        wanted = pc.list_flatten(partners).to_numpy()
+        ends = np.array([pc.list_parent_indices(partners), np.searchsorted(ids, wanted)])
+        ends = ends[:, np.isin(wanted, ids)]
+        ends = ends[:, np.einsum("ij,ij->i", *units[ends]) >= threshold]
         return pa.table([*ids[ends], *copies[ends]], ["src", "dst", "src_copies", "dst_copies"])
 
-    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    hashes = F.posexplode_outer(_hashes(plan.passes(largest, threshold), plan.seed))
-    hashed = materialize(nodes.select("node", "space", hashes.alias("pass", "hash")))
-    ranked = prefix_sums(hashed, ["hash", "node"], {"rank": F.lit(1)}, within=["pass", "space"])
-    # The first rows of each block also go to the block before it, to complete its last windows.
-    block_rows = max(_SORTED_BLOCK, plan.window)
-    home = F.expr(f"rank div {block_rows}")
-    blocks = F.sequence(F.expr(f"greatest(rank - {plan.window}, 0) div {block_rows}"), home)
     return (
-        ranked.join(nodes.drop("space"), "node")
-        .withColumn("block", F.explode(blocks))
-        .withColumn("own", F.col("block") == home)
-        .groupBy("pass", "space", "block")
+        candidates.selectExpr("block", "stack(2, src, dst, dst, NULL) AS (node, partner)")
+        .groupBy("block", "node")
+        .agg(F.collect_list("partner").alias("partners"))
+        .join(nodes, "node")
+        .groupBy("block", "space")
         .applyInArrow(compare, "src long, dst long, src_copies long, dst_copies long")
-        .distinct()
     )
 
 
@@ -170,13 +218,15 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     space = F.struct("label", F.size(vector).alias("dimensions"))
-    return (
-        embeddings.dropna(subset=["vec_id", "label"])
-        .where(finite & F.exists(vector, lambda value: value != 0))
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(F.struct(space.alias("space"), vector.alias("vector"))).alias("least"))
-        .select("vec_id", "least.*")
+    named = embeddings.dropna(subset=["vec_id", "label"])
+    named = named.withColumn("vec_id", F.col("vec_id").cast("long"))
+    usable = named.where(finite & F.exists(vector, lambda value: value != 0)).select(
+        "vec_id", space.alias("space"), vector.alias("vector")
     )
+    if named.groupBy("vec_id").count().where(F.col("count") > 1).isEmpty():
+        return usable
+    least = F.min(F.struct("space", "vector")).alias("least")
+    return materialize(usable.groupBy("vec_id").agg(least).select("vec_id", "least.*"))
 
 
 def embedding_components(
@@ -195,13 +245,11 @@ def embedding_components(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the cosine threshold must be above 0 and at most 1")
-    among_copies = {"node": (F.min, F.col("vec_id")), "copies": (F.sum, F.lit(1))}
-    usable = _usable_vectors(embeddings).withColumn("content", F.struct("space", "vector"))
-    vectors = materialize(
-        with_group_values(usable, ["content"], hash_lane("vec_id"), among_copies).drop("content")
-    )
-    nodes = vectors.where(F.col("vec_id") == F.col("node")).drop("vec_id")
-    pairs = materialize(_verified_pairs(nodes, threshold, plan))
+    vectors = _usable_vectors(embeddings)
+    copied = _exact_copies(vectors)
+    candidates = _candidates(vectors, copied, threshold, plan)
+    nodes = _nodes_of(candidates, vectors, copied)
+    pairs = materialize(_verified_pairs(candidates, nodes, threshold))
     linked = materialize(_component_members(nodes, pairs, threshold))
 
     ends = F.expr("stack(2, src, dst_copies, dst, src_copies) AS (node, links)")
@@ -214,13 +262,14 @@ def embedding_components(
         .agg(F.sum("links").alias("links"))
     )
     counted = materialize(linked.select("node", "component").join(links, "node", "left"))
+    rows = _with_nodes(embeddings.select(F.col("vec_id").cast("long").alias("vec_id")), copied)
     return (
-        embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
-        .join(vectors.join(counted, "node", "left"), "vec_id", "left")
+        Lookup(counted, ["node"], F.lit(KEY_ROW_BYTES))
+        .join(rows, "left")
         .selectExpr(
             "vec_id",
-            "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
-            "coalesce(component, node, vec_id) AS component_id",
+            "coalesce(links, 0) + copies - 1 AS n_links",
+            "coalesce(component, node) AS component_id",
         )
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )
