@@ -32,7 +32,8 @@ class LeakSearch:
     shingle_words: int = 5
     # The least share of the item's shingles, by weight, that the passage must hold.
     min_similarity: float = 0.8
-    # A larger index is broadcast part by part, each in its own pass over the documents.
+    # The most rows that are broadcast, enough for some 20,000 items of a few sentences. A larger
+    # index goes out part by part, each in its own pass over the documents.
     max_index_rows: int = 2_000_000
 
 
@@ -42,19 +43,26 @@ def _word_hashes() -> Column:
     return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
 
 
-def _block_keys() -> Column:
-    """One row per block of ``fingerprint``: the window's width, the block's number and its bits."""
+def _with_blocks(windows: DataFrame, flips: list[int]) -> DataFrame:
+    """One row per ``block`` of each fingerprint and per mask of bits to flip in it.
+
+    That key holds the window's width, the block's number and its bits.
+    """
     keys = [
         F.shiftleft((F.col("width") * _BLOCKS + block).cast("long"), _BLOCK_BITS).bitwiseOR(
             F.shiftright("fingerprint", block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
         )
         for block in range(_BLOCKS)
     ]
-    return F.explode(F.array(*keys))
+    blocks = windows.withColumn("block", F.explode(F.array(*keys)))
+    if flips == [0]:
+        return blocks
+    flipped = blocks.withColumn("flip", F.explode(F.lit(flips)))
+    return flipped.withColumn("block", F.expr("block ^ flip")).drop("flip")
 
 
 def _shingles(words: str, size: int) -> Column:
-    """One row per distinct shingle. For an item of fewer words, shingles are as long as it is."""
+    """The distinct shingles. For an item of fewer words, shingles are as long as it is."""
     span = F.least(F.lit(size), "item_words")
     last = F.size(words) - span
 
@@ -62,7 +70,7 @@ def _shingles(words: str, size: int) -> Column:
         return F.xxhash64(*(F.when(span > n, F.get(words, at + n)) for n in range(size)))
 
     starts = F.when(last >= 0, F.sequence(F.lit(0), last))
-    return F.explode(F.array_distinct(F.transform(starts, shingle)))
+    return F.array_distinct(F.transform(starts, shingle))
 
 
 def _item_windows(items: DataFrame) -> tuple[DataFrame, list[Shape]]:
@@ -99,13 +107,20 @@ def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
     """The ``passage`` that an item would fill around each window that is near one of its own.
 
     Two fingerprints within the radius differ in at most ``radius // 4`` bits of one of their four
-    blocks, so the index lists each block of an item's window with all such changes.
+    blocks. If there is room, the index lists each block with all such changes. Otherwise each
+    block of a document is looked up with all of them, which finds the same windows.
+
+    Chance hits grow with the benchmark. A passage without any of its item's shingles has
+    similarity 0, so it is settled before the shuffle.
     """
     item_windows, shapes = _item_windows(items)
     flips = [n for n in range(2**_BLOCK_BITS) if n.bit_count() <= search.radius // _BLOCKS]
-    parts = max(1, ceil(item_windows.count() * _BLOCKS * len(flips) / search.max_index_rows))
+    index_rows = item_windows.count() * _BLOCKS
+    has_room = index_rows * len(flips) <= search.max_index_rows
+    index_flips, probe_flips = (flips, [0]) if has_room else ([0], flips)
+    parts = max(1, ceil(index_rows / search.max_index_rows))
     texts = docs.select(document_key().alias("key"), _word_hashes())
-    probes = window_fingerprints(texts, shapes).withColumn("block", _block_keys())
+    probes = _with_blocks(window_fingerprints(texts, shapes), probe_flips)
 
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
@@ -113,18 +128,20 @@ def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
     passage = F.slice(
         "words", F.greatest(first_word - margin, F.lit(0)) + 1, F.col("item_words") + 2 * margin
     )
+    wording = items.select("item", _shingles("words", search.shingle_words).alias("wording"))
+    wording = broadcast_if_small(materialize(wording), 8 * F.size("wording") + KEY_ROW_BYTES)
 
     def hits(part: int) -> DataFrame:
         index = (
             item_windows.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
-            .withColumn("block", _block_keys())
-            .withColumn("flip", F.explode(F.lit(flips)))
-            .withColumn("block", F.expr("block ^ flip"))
+            .transform(_with_blocks, index_flips)
             .selectExpr("block", "item", "item_words", "offset", "fingerprint AS item_fingerprint")
         )
         near = probes.join(F.broadcast(index), "block").where(distance <= search.radius)
         return materialize(
             near.withColumns({"first_word": first_word, "passage": passage, "distance": distance})
+            .join(wording, "item")
+            .where(F.arrays_overlap(_shingles("passage", search.shingle_words), "wording"))
             .groupBy("key", "item", "item_words", "first_word", "passage")
             .agg(F.min("distance").alias("distance"))
         )
@@ -141,7 +158,7 @@ def _shingle_weights(items: DataFrame, size: int) -> DataFrame:
 
     Weights are inverse item frequencies in whole thousandths, so that their sums are exact.
     """
-    shingles = items.select("item", _shingles("words", size).alias("shingle"))
+    shingles = items.select("item", F.explode(_shingles("words", size)).alias("shingle"))
     holders = {"holders": (F.sum, F.lit(1))}
     rarity = F.ceil(1000 * F.log1p(items.count() / F.col("holders")))
     counted = with_group_values(shingles, ["shingle"], hash_lane("item"), holders)
@@ -165,7 +182,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     closest = F.min(F.struct((-F.col("similarity")).alias("lack"), "distance", "first_word"))
     return (
         _candidates(docs, items, search)
-        .withColumn("shingle", _shingles("passage", search.shingle_words))
+        .withColumn("shingle", F.explode(_shingles("passage", search.shingle_words)))
         .join(weights, ["item", "shingle"])
         .groupBy("key", "item", "first_word", "distance")
         .agg((F.sum("weight") / F.max("item_weight")).alias("similarity"))

@@ -53,8 +53,9 @@ def test_windows_are_sized_to_the_items():
     assert all(words / 2 <= shapes_within(words)[-1].width <= words for words in range(1, 3000))
 
 
-@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(max_index_rows=15_000)], ids=str)
-def test_quoted_items_of_any_length_are_found_at_any_offset(spark, search):
+@pytest.mark.parametrize("max_index_rows", [LeakSearch.max_index_rows, 15_000, 1000])
+def test_quoted_items_of_any_length_are_found_at_any_offset(spark, max_index_rows):
+    search = LeakSearch(max_index_rows=max_index_rows)
     dice, lengths = Random(2), [1, 2, 4, 5, 6, 9, 13, 14, 20, 28, 29, 41, 59, 83, 400]
     items = [" ".join(f"w{dice.randrange(10**6)}" for _ in range(words)) for words in lengths]
     planted = [(item, offset) for item in range(len(items)) for offset in [*range(26), 95]]
@@ -84,7 +85,8 @@ def test_one_edit_anywhere_does_not_hide_an_item(spark):
     assert_same_rows(tuples(leaks.select("doc_id", "item_id")), expected)
 
 
-def test_every_window_within_the_radius_becomes_a_candidate(spark):
+@pytest.mark.parametrize("max_index_rows", [LeakSearch.max_index_rows, 16])
+def test_every_window_within_the_radius_becomes_a_candidate(spark, max_index_rows):
     """Each document is one window long, so it is found exactly if that window is near."""
     item = [f"W{n}" for n in range(20)]
     texts = [[*item[:14], f"EDIT{n}"] for n in range(300)]
@@ -98,7 +100,8 @@ def test_every_window_within_the_radius_becomes_a_candidate(spark):
     nearest = [min(distance(text, item[at : at + 15]) for at in range(6)) for text in texts]
     docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
     benchmark = frame(spark, BENCHMARK, [(0, " ".join(item))])
-    leaks = find_benchmark_leaks(docs, benchmark, LeakSearch(radius=6, min_similarity=0.5))
+    search = LeakSearch(radius=6, min_similarity=0.5, max_index_rows=max_index_rows)
+    leaks = find_benchmark_leaks(docs, benchmark, search)
     assert {6, 7} <= set(nearest)
     assert {row.doc_id for row in leaks.collect()} == {n for n in range(300) if nearest[n] <= 6}
 
