@@ -5,8 +5,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskwatch.operators.skew import hot_keys
+from deskwatch.scratch import materialize
+
 # What a key and a few numbers take in a broadcast table.
 KEY_ROW_BYTES = 128
+# Row ids that differ only in this many low bits share a lane: about 16,000 rows at most.
+_LANE_BITS = 14
 
 
 def document_key(*more: str) -> Column:
@@ -48,9 +53,27 @@ def attach(
 
     ``entries`` has one row per ``key``. ``columns`` is given that row as a struct, and the
     document's number, from 0, among the rows that share its key. Documents are shuffled once.
+
+    An id, or the lack of one, may be common to a large share of the rows. Those rows are stored in
+    lanes and numbered lane by lane, so that only the lanes' counts meet in one task.
     """
-    key_name, entry_name = unused_name(docs, "_key"), unused_name(docs, "_entry")
-    packed = entries.select(F.col("key").alias(key_name), F.struct("*").alias(entry_name))
-    repeat = F.row_number().over(Window.partitionBy(key_name).orderBy(key_name)) - 1
-    joined = docs.withColumn(key_name, key).join(packed, key_name)
-    return joined.withColumns(dict(columns(F.col(entry_name), repeat))).drop(key_name, entry_name)
+    names = (unused_name(docs, name) for name in ("_key", "_entry", "_lane", "_before"))
+    key_name, entry, lane, before = names
+    rows = docs.withColumn(key_name, key)
+    packed = entries.select(F.col("key").alias(key_name), F.struct("*").alias(entry))
+
+    def joined(some: DataFrame, lookup: DataFrame, on: list[str], first: Column) -> DataFrame:
+        repeat = first + F.row_number().over(Window.partitionBy(on).orderBy(on)) - 1
+        added = dict(columns(F.col(entry), repeat))
+        return some.join(lookup, on).withColumns(added).drop(*lookup.columns)
+
+    hot = hot_keys(docs, "doc_id")
+    if not hot:
+        return joined(rows, packed, [key_name], F.lit(0))
+    is_hot = F.coalesce(F.col("doc_id").isin(hot), F.col("doc_id").isNull())
+    row_id = F.monotonically_increasing_id()
+    stored = materialize(rows.where(is_hot).withColumn(lane, F.shiftright(row_id, _LANE_BITS)))
+    earlier = F.sum("count").over(Window.partitionBy(key_name).orderBy(lane)) - F.col("count")
+    lanes = stored.groupBy(key_name, lane).count().select(key_name, lane, earlier.alias(before))
+    in_lanes = joined(stored, lanes.join(packed, key_name), [key_name, lane], F.col(before))
+    return joined(rows.where(~is_hot), packed, [key_name], F.lit(0)).unionByName(in_lanes)

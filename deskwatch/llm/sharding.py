@@ -3,34 +3,55 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.llm.documents import attach, document_key, text_bytes
+from deskwatch.llm.documents import attach, document_key, text_bytes, unused_name
 from deskwatch.llm.prefix_sums import prefix_sums
 from deskwatch.operators.skew import hash_lane, with_group_values
 from deskwatch.scratch import materialize, staged
 
 # One row per shard is broadcast.
 MAX_SHARDS = 1_000_000
+# A position times the number of shards can overflow a long.
+_EXACT = "decimal(20,0)"
 
 
-def _place(entries: DataFrame, shards: int) -> DataFrame:
-    """Lay the entries end to end, and give each the shard in which its middle lies.
+def _place(entries: DataFrame) -> tuple[DataFrame, int]:
+    """The entries laid end to end, and the length of them all. Positions count half bytes.
 
-    A group of equal texts that is no larger than the largest document goes by the group's middle.
+    ``middle`` is where an entry's first row lies, and each repeat lies ``pitch`` further on. All
+    rows of a group of equal texts that is no larger than the largest document lie at its middle.
     """
-    extent = F.col("size") * F.col("rows")
+    size = F.col("size")
+    extent = size * F.col("rows")
     with staged(prefix_sums(entries, ["key"], {"start": extent, "rank": F.col("rows")})) as laid:
-        total, largest = laid.agg(F.sum(extent), F.max("size")).first()
-        start, end = F.col("start"), F.col("start") + extent
+        total, largest = laid.agg(F.sum(extent), F.max(size)).first()
+        start, group_start, group_end = map(F.col, ("start", "group_start", "group_end"))
         grouped = with_group_values(
             laid.withColumn("group", F.col("key.text_hash")),
             ["group"],
             hash_lane("key"),
-            {"group_start": (F.min, start), "group_end": (F.max, end)},
+            {"group_start": (F.min, start), "group_end": (F.max, start + extent)},
         )
-        stays_whole = F.col("group_end") - F.col("group_start") <= F.lit(largest)
-        both_ends = F.when(stays_whole, F.expr("group_start + group_end")).otherwise(start + end)
-        shard = F.least(F.floor(both_ends / 2 * shards / (total or 1)), F.lit(shards - 1))
-        return materialize(grouped.select("key", "size", "rank", shard.cast("int").alias("shard")))
+        stays_whole = group_end - group_start <= F.lit(largest)
+        middle = F.when(stays_whole, group_start + group_end).otherwise(2 * start + size)
+        pitch = F.when(stays_whole, 0).otherwise(2 * size)
+        figures = ("key", "size", "rows", "rank", middle.alias("middle"), pitch.alias("pitch"))
+        return materialize(grouped.select(*figures)), 2 * (total or 1)
+
+
+def _shard_at(position: Column, length: int, shards: int) -> Column:
+    shard = F.call_function("div", position.cast(_EXACT) * shards, F.lit(length).cast(_EXACT))
+    return F.least(shard, F.lit(shards - 1)).cast("int")
+
+
+def _first_ranks(placed: DataFrame, length: int, shards: int) -> DataFrame:
+    """Each shard and the rank of its first row, also where a cut falls among an entry's repeats."""
+    middle, pitch = F.col("middle"), F.col("pitch")
+    ends = (_shard_at(middle + repeat * pitch, length, shards) for repeat in (0, F.col("rows") - 1))
+    to_cut = F.col("shard").cast(_EXACT) * length - middle.cast(_EXACT) * shards
+    before_cut = F.call_function("div", to_cut - 1, pitch.cast(_EXACT) * shards) + 1
+    rank = F.col("rank") + F.when(to_cut > 0, before_cut).otherwise(0)
+    reached = placed.withColumn("shard", F.explode(F.sequence(*ends)))
+    return reached.groupBy("shard").agg(F.min(rank))
 
 
 def assign_shards(docs: DataFrame, shards: int, record_overhead: int = 8) -> DataFrame:
@@ -42,20 +63,26 @@ def assign_shards(docs: DataFrame, shards: int, record_overhead: int = 8) -> Dat
     Equal texts lie side by side, and a cut parts them only if that balance would otherwise suffer.
 
     A null text has no bytes, and a null id comes first among equal texts. Rows that repeat both id
-    and text count as one larger document, and take consecutive slots. Columns with the names
-    above are replaced. With few documents some shards stay empty; with none there are no rows.
+    and text count as so many documents. Columns with the names above are replaced. With few
+    documents some shards stay empty; with none there are no rows.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must lie between 1 and {MAX_SHARDS}")
     sized = docs.select(document_key().alias("key"), (text_bytes() + record_overhead).alias("size"))
-    placed = _place(sized.groupBy("key", "size").agg(F.count("*").alias("rows")), shards)
-    first_ranks = placed.groupBy("shard").agg(F.min("rank").alias("first_rank"))
+    placed, length = _place(sized.groupBy("key", "size").agg(F.count("*").alias("rows")))
 
     def columns(entry: Column, repeat: Column) -> dict[str, Column]:
-        slot = entry["rank"] - entry["first_rank"] + repeat
-        return {"size": entry["size"], "shard": entry["shard"], "slot": slot}
+        shard = _shard_at(entry["middle"] + repeat * entry["pitch"], length, shards)
+        return {"size": entry["size"], "shard": shard, "slot": entry["rank"] + repeat}
 
-    return attach(docs, document_key(), placed.join(F.broadcast(first_ranks), "shard"), columns)
+    number, first_rank = unused_name(docs, "number"), unused_name(docs, "first_rank")
+    first_ranks = _first_ranks(placed, length, shards).toDF(number, first_rank)
+    return (
+        attach(docs, document_key(), placed, columns)
+        .join(F.broadcast(first_ranks), F.col("shard") == F.col(number))
+        .withColumn("slot", F.col("slot") - F.col(first_rank))
+        .drop(number, first_rank)
+    )
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -20,6 +20,7 @@ SYLLABLES = {
 CLASHING = (
     "key _key _entry score stats _stats size rank copies repeat fingerprint words item shard"
     " slot label weight path value spans lang_pred threshold component_id node"
+    " _lane _before count number first_rank"
 ).split()
 
 

@@ -39,6 +39,22 @@ def test_shards_are_contiguous_and_balanced_despite_a_huge_group(spark):
     assert_same_rows(tuples(assign_shards(docs.repartition(3), 12)), [row[:-1] for row in rows])
 
 
+def test_a_row_that_fills_several_shards_with_its_repeats_is_cut_like_any_others(spark):
+    dice = Random(4)
+    singles = [(n, prose(dice, dice.randint(1, 12))) for n in range(1500)]
+    docs = documents(spark, singles + [(None, prose(dice, 7))] * 1200 + singles[:1] * 700)
+    rows = assign_shards(docs.repartition(5), 24).collect()
+    shards = by_shard(rows)
+    assert len(rows) == 3400 and list(shards) == list(range(24))
+    mean, largest = sum(row.size for row in rows) / 24, max(row.size for row in rows)
+    assert all(abs(sum(row.size for row in own) - mean) <= largest for own in shards.values())
+
+
+def test_a_repeat_whose_middle_lies_on_a_cut_opens_the_next_shard(spark):
+    placed = assign_shards(documents(spark, [(1, "ab")] * 6), 4).select("shard", "slot")
+    assert_same_rows(tuples(placed), [(0, 0), (1, 0), (1, 1), (2, 0), (3, 0), (3, 1)])
+
+
 def test_written_shards_hold_their_rows_in_order(spark, tmp_path):
     dice = Random(2)
     sharded = assign_shards(documents(spark, [(n, prose(dice, 9)) for n in range(200)]), 3)
