@@ -1,15 +1,18 @@
 """Finding benchmark items inside documents, in DataFrame functions only.
 
-Documents are cut into windows sized to the items, and their SimHash fingerprints are looked up as
-in Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing" (2012). Only the
-passages around the hits leave the scan, to be compared with their item shingle by shingle.
+Each item is indexed in so many of its shingles that a passage without any of them cannot be similar
+enough: the prefix filter of Chaudhuri et al. (2006). Only the words around the hits leave the scan,
+and every passage among them is compared with its item shingle by shingle.
+
+A search with a radius looks up SimHash fingerprints of whole windows instead, as in Norouzi et al.,
+"Fast Search in Hamming Space with Multi-Index Hashing" (2012).
 """
 
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.llm.documents import KEY_ROW_BYTES, document_key, unused_name
@@ -21,19 +24,22 @@ _BLOCKS = 4
 _BLOCK_BITS = 16
 # Shorter ends of an item would be near too many windows by chance.
 _MIN_END_WORDS = 14
+# The words of a document, from word number ``begin`` on, in which an item is looked for.
+_EXCERPT = ["key", "item", "item_words", "begin", "excerpt"]
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """How closely a passage must match an item, and how much of the index one pass may hold."""
 
-    # Every window whose fingerprint is within this many bits of an item's window is a candidate.
-    radius: int = 7
+    # If given, only passages with a window whose fingerprint is within this many bits of an item's
+    # window are compared. That finds all full quotations, but can miss edited ones.
+    radius: int | None = None
     shingle_words: int = 5
     # The least share of the item's shingles, by weight, that the passage must hold.
     min_similarity: float = 0.8
-    # The most rows that are broadcast, enough for some 20,000 items of a few sentences. A larger
-    # index goes out part by part, each in its own pass over the documents.
+    # The most rows that are broadcast. A larger index goes out part by part, each in its own pass
+    # over the documents.
     max_index_rows: int = 2_000_000
 
 
@@ -61,16 +67,39 @@ def _with_blocks(windows: DataFrame, flips: list[int]) -> DataFrame:
     return flipped.withColumn("block", F.expr("block ^ flip")).drop("flip")
 
 
+def _span(size: int) -> Column:
+    """The words in a shingle. For an item of fewer words, shingles are as long as it is."""
+    return F.least(F.lit(size), "item_words")
+
+
+def _shingle_starts(words: str, size: int) -> Column:
+    last = F.size(words) - _span(size)
+    return F.when(last >= 0, F.sequence(F.lit(0), last))
+
+
+def _shingle_at(words: str, at: Column, size: int) -> Column:
+    return F.xxhash64(*(F.when(_span(size) > n, F.get(words, at + n)) for n in range(size)))
+
+
 def _shingles(words: str, size: int) -> Column:
-    """The distinct shingles. For an item of fewer words, shingles are as long as it is."""
-    span = F.least(F.lit(size), "item_words")
-    last = F.size(words) - span
+    """The distinct shingles."""
+    starts = _shingle_starts(words, size)
+    return F.array_distinct(F.transform(starts, lambda at: _shingle_at(words, at, size)))
+
 
-    def shingle(at: Column) -> Column:
-        return F.xxhash64(*(F.when(span > n, F.get(words, at + n)) for n in range(size)))
+def _with_shingles(rows: DataFrame, words: str, size: int) -> DataFrame:
+    """Add ``start`` and ``shingle``: one row per shingle of the array ``words``."""
+    started = rows.withColumn("start", F.explode(_shingle_starts(words, size)))
+    return started.withColumn("shingle", _shingle_at(words, F.col("start"), size))
 
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last))
-    return F.array_distinct(F.transform(starts, shingle))
+
+def _margin() -> Column:
+    """A passage may outgrow its item by so many words at each end."""
+    return (F.col("item_words") / 8).cast("int")
+
+
+def _passage_words() -> Column:
+    return F.col("item_words") + 2 * _margin()
 
 
 def _item_windows(items: DataFrame) -> tuple[DataFrame, list[Shape]]:
@@ -103,8 +132,8 @@ def _item_windows(items: DataFrame) -> tuple[DataFrame, list[Shape]]:
     return windows, [shape for shape in shapes if shape.width in widths] or shapes
 
 
-def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """The ``passage`` that an item would fill around each window that is near one of its own.
+def _near_excerpts(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """The ``excerpt`` that an item would fill around each window that is near one of its own.
 
     Two fingerprints within the radius differ in at most ``radius // 4`` bits of one of their four
     blocks. If there is room, the index lists each block with all such changes. Otherwise each
@@ -119,15 +148,11 @@ def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
     has_room = index_rows * len(flips) <= search.max_index_rows
     index_flips, probe_flips = (flips, [0]) if has_room else ([0], flips)
     parts = max(1, ceil(index_rows / search.max_index_rows))
-    texts = docs.select(document_key().alias("key"), _word_hashes())
     probes = _with_blocks(window_fingerprints(texts, shapes), probe_flips)
 
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-    margin = (F.col("item_words") / 8).cast("int")
-    passage = F.slice(
-        "words", F.greatest(first_word - margin, F.lit(0)) + 1, F.col("item_words") + 2 * margin
-    )
+    begin = F.greatest(F.col("start") - F.col("offset") - _margin(), F.lit(0))
+    excerpt = F.slice("words", begin + 1, _passage_words())
     wording = items.select("item", _shingles("words", search.shingle_words).alias("wording"))
     wording = broadcast_if_small(materialize(wording), 8 * F.size("wording") + KEY_ROW_BYTES)
 
@@ -139,36 +164,99 @@ def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
         )
         near = probes.join(F.broadcast(index), "block").where(distance <= search.radius)
         return materialize(
-            near.withColumns({"first_word": first_word, "passage": passage, "distance": distance})
+            near.withColumns({"begin": begin, "excerpt": excerpt})
             .join(wording, "item")
-            .where(F.arrays_overlap(_shingles("passage", search.shingle_words), "wording"))
-            .groupBy("key", "item", "item_words", "first_word", "passage")
-            .agg(F.min("distance").alias("distance"))
+            .where(F.arrays_overlap(_shingles("excerpt", search.shingle_words), "wording"))
+            .select(_EXCERPT)
+            .distinct()
         )
 
-    return (
-        reduce(DataFrame.unionByName, map(hits, range(parts)))
-        .groupBy("key", "item", "item_words", "first_word", "passage")
-        .agg(F.min("distance").alias("distance"))
+    return reduce(DataFrame.unionByName, map(hits, range(parts)))
+
+
+def _anchored_excerpts(texts: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
+    """Excerpts that hold every passage which is similar enough to an item.
+
+    An item's anchors are its rarest shingles, so many that all the others together weigh too
+    little. Excerpts begin at multiples of the passage length, so that nearby hits share one.
+    """
+    rarest_first = Window.partitionBy("item").orderBy(F.desc("weight"), "shingle")
+    rest = F.col("item_weight") - F.sum("weight").over(rarest_first) + F.col("weight")
+    anchors = materialize(
+        weights.withColumn("share", rest / F.col("item_weight"))
+        .where(F.col("share") >= search.min_similarity)
+        .select("shingle", "item", "item_words")
     )
+    spans = anchors.groupBy(_span(search.shingle_words)).count().collect()
+    parts = max(1, ceil(sum(rows for _, rows in spans) / search.max_index_rows))
+    lengths = F.lit([span for span, _ in spans] or [search.shingle_words])
+    probes = (
+        texts.withColumn("item_words", F.explode(lengths))
+        .transform(_with_shingles, "words", search.shingle_words)
+        .drop("item_words")
+    )
+    start, length = F.col("start"), _passage_words()
+    begin = F.greatest(start - start % length - length, F.lit(0))
+    around = {"begin": begin, "excerpt": F.slice("words", begin + 1, 3 * length)}
+
+    def hits(part: int) -> DataFrame:
+        index = anchors.where(F.pmod(F.xxhash64("item", "shingle"), F.lit(parts)) == part)
+        found = probes.join(F.broadcast(index), "shingle")
+        return materialize(found.withColumns(around).select(_EXCERPT).distinct())
+
+    return reduce(DataFrame.unionByName, map(hits, range(parts)))
 
 
 def _shingle_weights(items: DataFrame, size: int) -> DataFrame:
     """``item``, ``shingle``, ``weight`` and ``item_weight``. Wording that items share weighs less.
 
     Weights are inverse item frequencies in whole thousandths, so that their sums are exact.
+    ``offset`` is where the shingle first stands among the ``item_words``.
     """
-    shingles = items.select("item", F.explode(_shingles("words", size)).alias("shingle"))
+    shingles = (
+        _with_shingles(items, "words", size)
+        .groupBy("item", "item_words", "shingle")
+        .agg(F.min("start").alias("offset"))
+    )
     holders = {"holders": (F.sum, F.lit(1))}
     rarity = F.ceil(1000 * F.log1p(items.count() / F.col("holders")))
     counted = with_group_values(shingles, ["shingle"], hash_lane("item"), holders)
-    weighed = counted.select("item", "shingle", rarity.alias("weight"))
+    weighed = counted.select(*shingles.columns, rarity.alias("weight"))
     item_weight = F.expr("sum(weight) OVER (PARTITION BY item)")
     return materialize(weighed.withColumn("item_weight", item_weight))
 
 
+def _best_passages(matches: DataFrame, search: LeakSearch) -> DataFrame:
+    """``similarity`` and ``first_word`` of each document's best passage, if it is similar enough.
+
+    As a passage slides along, a shingle counts from when it comes within reach, or its previous
+    occurrence drops out, until it drops out itself. A running sum thus scores all passages.
+    """
+    place, pair = F.col("place"), ["key", "item"]
+    previous = F.lag(place).over(Window.partitionBy(*pair, "offset").orderBy(place))
+    enters = F.greatest(place - _passage_words() + _span(search.shingle_words), previous + 1)
+    held = F.sum("change").over(Window.partitionBy(pair).orderBy("edge"))
+    best = F.min(F.struct((-F.col("held")).alias("lack"), "edge")).over(Window.partitionBy(pair))
+    in_line = F.count("*").over(Window.partitionBy(*pair, "first_word"))
+    opening = F.min(F.struct("offset", -F.col("in_line"), "first_word"))
+    return (
+        matches.withColumn("enters", enters)
+        .selectExpr("*", "stack(2, enters, weight, place + 1, -weight) AS (edge, change)")
+        .withColumn("held", held)
+        .withColumn("best", best)
+        .withColumn("similarity", -F.col("best.lack") / F.col("item_weight"))
+        .where((F.col("similarity") >= search.min_similarity) & (F.col("change") > 0))
+        .withColumn("into", place - F.col("best.edge"))
+        .where(F.col("into").between(0, _passage_words() - _span(search.shingle_words)))
+        .withColumn("first_word", F.greatest(place - F.col("offset"), F.lit(0)))
+        .withColumn("in_line", in_line)
+        .groupBy(pair)
+        .agg(F.max("similarity").alias("similarity"), opening["first_word"].alias("first_word"))
+    )
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    if search.radius < 0 or search.shingle_words < 1 or search.min_similarity <= 0:
+    if (search.radius or 0) < 0 or search.shingle_words < 1 or search.min_similarity <= 0:
         raise ValueError("need a radius of 0 or more, and a positive shingle size and similarity")
     named = materialize(
         benchmark.select("item_id", _word_hashes())
@@ -178,19 +266,20 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     )
     items = named.drop("item_id").distinct()
     row_bytes = F.lit(KEY_ROW_BYTES)
-    weights = broadcast_if_small(_shingle_weights(items, search.shingle_words), row_bytes)
-    closest = F.min(F.struct((-F.col("similarity")).alias("lack"), "distance", "first_word"))
-    return (
-        _candidates(docs, items, search)
-        .withColumn("shingle", F.explode(_shingles("passage", search.shingle_words)))
-        .join(weights, ["item", "shingle"])
-        .groupBy("key", "item", "first_word", "distance")
-        .agg((F.sum("weight") / F.max("item_weight")).alias("similarity"))
-        .where(F.col("similarity") >= search.min_similarity)
-        .groupBy("key", "item")
-        .agg(F.max("similarity").alias("similarity"), closest["first_word"].alias("first_word"))
-        .join(broadcast_if_small(named.drop("words"), row_bytes), "item")
+    weights = _shingle_weights(items, search.shingle_words)
+    texts = docs.select(document_key().alias("key"), _word_hashes())
+    if search.radius is None:
+        excerpts = _anchored_excerpts(texts, weights, search)
+    else:
+        excerpts = _near_excerpts(texts, items, search)
+    matches = (
+        _with_shingles(excerpts, "excerpt", search.shingle_words)
+        .selectExpr("key", "item", "shingle", "begin + start AS place")
+        .join(broadcast_if_small(weights, row_bytes), ["item", "shingle"])
+        .distinct()
     )
+    names = broadcast_if_small(named.drop("words"), row_bytes)
+    return _best_passages(matches, search).join(names, "item")
 
 
 def find_benchmark_leaks(
@@ -200,9 +289,8 @@ def find_benchmark_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. There is one row per document and item, for the best
     passage, which starts at word ``first_word``, counted from 0. Case, spacing and punctuation
-    are ignored. An item that is quoted in full is always found, wherever it stands. An edited one
-    is found if its similarity holds and a window stays within the radius, which is certain for
-    one changed, added or missing word in 28 or more.
+    are ignored. A passage may be a quarter longer than its item. Unless the search has a radius,
+    every passage that is similar enough is found, wherever it stands and however it was edited.
 
     Null and wordless texts and items match nothing. Null ids are reported as they are. Rows that
     repeat id and text count once, and of equally good passages the first is reported. Other

@@ -131,6 +131,53 @@ def test_similarity_is_exact_and_shared_wording_weighs_less(spark):
     assert_same_rows(tuples(leaks.select("doc_id", "item_id", "similarity")), expected)
 
 
+def edited(dice: Random, words: list[str], edits: int) -> list[str]:
+    words = list(words)
+    for _ in range(edits):
+        at = dice.randrange(len(words))
+        words[at : at + 1] = dice.choice([[], ["changed"], ["added", words[at]]])
+    return words
+
+
+def best_similarity(text: str, item: str, weights: dict[tuple, int]) -> float:
+    words, own, length = words_of(text), shingles_of(item), len(words_of(item))
+    shingles = list(zip(*(words[skip:] for skip in range(5))))
+    if own.isdisjoint(shingles):
+        return 0.0
+    passages = (shingles[at : at + length + length // 8 * 2 - 4] for at in range(len(shingles)))
+    held = max(sum(map(weights.get, own.intersection(passage))) for passage in passages)
+    return held / sum(map(weights.get, own))
+
+
+@pytest.mark.parametrize("max_index_rows", [LeakSearch.max_index_rows, 100])
+def test_edited_quotations_equal_brute_force(spark, max_index_rows):
+    """The items, and the damage done to their quotations, are made up for the test."""
+    dice = Random(6)
+    opening = prose(dice, 8, "sv")
+    items = [f"{opening} {prose(dice, n - 8, 'sv')}" for n in (12, 20, 59, 83, 120, 170, 240, 400)]
+    quotes = []
+    for words in map(str.split, items):
+        half = len(words) // 2
+        quotes += [edited(dice, words, edits) for edits in range(1, 13) for _ in range(4)]
+        quotes += [[*words[:half], *["aside"] * gap, *words[half:]] for gap in (half // 2, half)]
+        quotes += [words[half:] + words[:half], words[:half] * 3, words[2:], words[:-2]]
+    texts = [" ".join([prose(dice, dice.randrange(90)), *one, prose(dice, 9)]) for one in quotes]
+    holders = Counter(shingle for item in items for shingle in shingles_of(item))
+    weights = {one: ceil(1000 * log1p(len(items) / count)) for one, count in holders.items()}
+    expected = [
+        (n, number, similarity)
+        for n, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (similarity := best_similarity(text, item, weights)) >= 0.8
+    ]
+    assert 200 < len(expected) < len(texts)
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, BENCHMARK, enumerate(items))
+    leaks = find_benchmark_leaks(docs, benchmark, LeakSearch(max_index_rows=max_index_rows))
+    found = tuples(leaks.select("doc_id", "item_id", "similarity"))
+    assert len(found) == len(expected)
+    assert_same_rows(found, expected)
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = odd_rows(Random(4))
     ending = " ".join(rows[3][1].split()[-25:])
