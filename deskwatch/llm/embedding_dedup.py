@@ -3,6 +3,9 @@
 Each pass sorts the vectors by a string of random-hyperplane bits and compares each with the next
 few. Close vectors share long prefixes, so they meet in some pass. Only the bits are sorted; a
 vector is fetched where its bits are close enough to a neighbour's for the two to link.
+
+Where more vectors share a prefix than a window spans, as those of one topic do, close ones may not
+meet. These crowded vectors get further passes, which compare all that share a prefix.
 """
 
 from collections.abc import Iterator
@@ -24,6 +27,14 @@ from deskwatch.scratch import materialize
 _HASH_BITS = 64
 # The chance that a pair right at the threshold differs in too many of one pass's bits.
 _UNLUCKY_BITS = 1e-6
+# Evenly spread vectors that share a prefix then fill a quarter of a window, and seldom overflow it.
+_SPARE_BITS = 2
+# The prefix lengths that are tried for crowded vectors, and on how many hashes.
+_TRIAL_BITS = range(0, _HASH_BITS + 1, 8)
+_TRIAL_HASHES = 3
+# Crowded vectors travel in bundles of this many tiles, and so less often.
+_BUNDLE_TILES = 4
+_PAIRS = "src long, dst long, src_copies long, dst_copies long"
 
 
 @dataclass(frozen=True)
@@ -33,7 +44,7 @@ class PassPlan:
     # Each vector is compared with this many that follow it in a pass.
     window: int = 16
     # There are enough passes to find a pair right at the threshold with about this chance,
-    # unless it lies at the edge of a crowd that fills its windows.
+    # however crowded its surroundings are.
     recall: float = 0.999
     # A window cannot span a larger component, so its links are recounted exactly. That is linear
     # for a tight crowd, but each vector outside its core meets all the others, tile by tile.
@@ -45,11 +56,18 @@ class PassPlan:
     # which pays if vectors are long and unrelated ones are already fairly similar.
     hashes: int = 2
 
+    def deciding_bits(self, vectors: int) -> int:
+        """The length of a prefix that few enough of so many evenly spread vectors share."""
+        return ceil(log2(vectors / self.window)) + _SPARE_BITS if vectors > self.window else 0
+
+    def passes_to_share(self, bits: int, threshold: float) -> int:
+        """The passes in one of which a pair at the threshold will share a prefix of this length."""
+        missed = 1 - (1 - acos(threshold) / pi) ** bits
+        return ceil(log(1 - self.recall) / log(missed)) if missed else 1
+
     def passes(self, vectors: int, threshold: float) -> int:
         """A pair meets if it agrees on the bits that narrow ``vectors`` down to one window."""
-        deciding_bits = log2(max(vectors / self.window, 1))
-        missed = 1 - (1 - acos(threshold) / pi) ** deciding_bits
-        return ceil(log(1 - self.recall) / log(missed)) if missed else 1
+        return self.passes_to_share(self.deciding_bits(vectors), threshold)
 
     def max_bits(self, threshold: float) -> int:
         """In how many of a pass's bits two linked vectors may differ: a binomial quantile."""
@@ -106,10 +124,18 @@ def _with_nodes(rows: DataFrame, copied: DataFrame) -> DataFrame:
     return rows.join(copied, "vec_id", "left").withColumns(alone)
 
 
+def _prefix(hashed: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(hashed, _HASH_BITS - bits) if bits else F.lit(0).cast("long")
+
+
 def _candidates(
     vectors: DataFrame, copied: DataFrame, threshold: float, plan: PassPlan
-) -> DataFrame:
-    """``src``, ``dst`` and ``block`` of the nodes that some pass finds close."""
+) -> tuple[DataFrame, DataFrame]:
+    """``src``, ``dst`` and ``block`` of the nodes that some pass finds close, and the crowded ones.
+
+    A ``node`` is crowded if, in any pass, more nodes share its prefix than a window spans. Two that
+    share a prefix have therefore either met, or are both crowded.
+    """
     largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     passes = plan.passes(largest, threshold)
     hashed = vectors.withColumn("hashes", _hashes(passes * plan.hashes, plan.seed)).drop("vector")
@@ -120,12 +146,17 @@ def _candidates(
         .withColumn("lane", F.xxhash64("pass", "space"))
         .withColumn("hashes", F.slice("hashes", F.col("pass") * plan.hashes + 1, plan.hashes))
     )
-    return window_pairs(lanes, plan.window, plan.max_bits(threshold))
+    bucket = F.xxhash64("lane", _prefix(F.col("hashes")[0], plan.deciding_bits(largest)))
+    buckets = lanes.select("node", bucket.alias("bucket"))
+    overfull = buckets.groupBy("bucket").count().where(F.col("count") > plan.window + 1)
+    overfull = broadcast_if_small(materialize(overfull), F.lit(KEY_ROW_BYTES))
+    crowded = materialize(buckets.join(overfull, "bucket", "left_semi").select("node").distinct())
+    return window_pairs(lanes, plan.window, plan.max_bits(threshold)), crowded
 
 
-def _nodes_of(candidates: DataFrame, vectors: DataFrame, copied: DataFrame) -> DataFrame:
-    """``node``, ``copies``, ``space`` and ``vector`` of the candidates' ends."""
-    ends = materialize(candidates.selectExpr("explode(array(src, dst)) AS vec_id").distinct())
+def _nodes_of(ids: DataFrame, vectors: DataFrame, copied: DataFrame) -> DataFrame:
+    """``node``, ``copies``, ``space`` and ``vector`` of each ``node`` in ``ids``."""
+    ends = materialize(ids.selectExpr("node AS vec_id").distinct())
     wanted = vectors.join(broadcast_if_small(ends, F.lit(KEY_ROW_BYTES)), "vec_id", "left_semi")
     return materialize(_with_nodes(wanted, copied).drop("vec_id"))
 
@@ -152,15 +183,14 @@ def _verified_pairs(candidates: DataFrame, nodes: DataFrame, threshold: float) -
         .agg(F.collect_list("partner").alias("partners"))
         .join(nodes, "node")
         .groupBy("block", "space")
-        .applyInArrow(compare, "src long, dst long, src_copies long, dst_copies long")
+        .applyInArrow(compare, _PAIRS)
     )
 
 
-def _component_members(nodes: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """The linked nodes with their ``component``, its number of ``members``, and a ``core`` flag.
+def _in_core(threshold: float) -> Column:
+    """Whether ``vector`` is within half the threshold's angle of ``centre``.
 
-    The core lies within half the threshold's angle of the component's first vector, so by the
-    triangle inequality any two of its members link.
+    By the triangle inequality, any two such vectors link.
     """
 
     @F.arrow_udf("boolean")
@@ -170,11 +200,146 @@ def _component_members(nodes: DataFrame, pairs: DataFrame, threshold: float) ->
             cosines[rows] = (_unit_rows(vectors.take(rows)) * _unit_rows(centres.take(rows))).sum(1)
         return pa.array(cosines > cos(acos(threshold) / 2) + 1e-12)
 
+    return in_core("vector", "centre")
+
+
+def _in_cells(tiled: DataFrame) -> DataFrame:
+    """Deal each node to a ``tile``, and copy it for each ``other`` tile that this one must meet.
+
+    Its group has ``rim_tiles`` and ``core_tiles``. Two tiles meet in the cell ``low``, ``high``,
+    unless both are of the ``core``.
+    """
+    core, rim_tiles, core_tiles = map(F.col, ("core", "rim_tiles", "core_tiles"))
+    spot = F.pmod(F.xxhash64("node"), F.when(core, core_tiles).otherwise(rim_tiles))
+    to_meet = F.when(core, rim_tiles).otherwise(rim_tiles + core_tiles)
+    return (
+        tiled.where(rim_tiles > 0)
+        .withColumn("tile", F.when(core, rim_tiles + spot).otherwise(spot))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    )
+
+
+def _cheapest_prefix(crowded: DataFrame, threshold: float, plan: PassPlan) -> int:
+    """The prefix length at which the fewest vectors travel, going by the buckets' measured sizes.
+
+    A longer prefix makes smaller buckets but needs more passes. The recall is the same.
+    """
+    prefixes = F.array(*(_prefix(F.col("hash"), bits) for bits in _TRIAL_BITS))
+    bundles = F.ceil(F.col("count") / (_BUNDLE_TILES * plan.tile_rows))
+    trials = (
+        crowded.withColumn("hashes", _hashes(_TRIAL_HASHES, plan.seed + 1))
+        .select("space", F.posexplode("hashes").alias("trial", "hash"))
+        .select("space", "trial", F.posexplode(prefixes).alias("choice", "prefix"))
+        .groupBy("choice", "trial", "space", "prefix")
+        .count()
+        .groupBy("choice")
+        .agg(F.sum(F.col("count") * bundles))
+    )
+    sent = {_TRIAL_BITS[choice]: rows for choice, rows in sorted(trials.collect())}
+    return min(sent, key=lambda bits: sent[bits] * plan.passes_to_share(bits, threshold))
+
+
+def _spanning_links(linked: np.ndarray, window: int) -> np.ndarray:
+    """The ends of the links in a symmetric matrix, without those that the recount makes up for.
+
+    Rows with more than ``window`` links lie in a component that is recounted, so between two such
+    rows only the links of a spanning forest are needed.
+    """
+    busy = linked.sum(axis=1) > window
+    quiet = np.flatnonzero(~busy)
+    rows, partners = np.nonzero(linked[quiet])
+    found, unseen = [np.array([quiet[rows], partners])], busy.copy()
+    while unseen.any():
+        reached = [unseen.argmax()]
+        unseen[reached] = False
+        for row in reached:
+            fresh = np.flatnonzero(linked[row] & unseen)
+            unseen[fresh] = False
+            reached.extend(fresh)
+            found.append(np.array([np.full_like(fresh, row), fresh]))
+    return np.concatenate(found, axis=1)
+
+
+def _bucket_members(crowded: DataFrame, threshold: float, plan: PassPlan) -> DataFrame:
+    """Each node in its ``bucket`` of each pass, and whether it is in the ``core`` of the ``hub``.
+
+    The hub is drawn by hash, so it most likely lies in the bucket's largest crowd.
+    """
+    bits = _cheapest_prefix(crowded, threshold, plan)
+    hashes = _hashes(plan.passes_to_share(bits, threshold), plan.seed + 2)
+    bucket = F.struct("space", "pass", _prefix(F.col("hash"), bits).alias("prefix"))
+    members = (
+        crowded.withColumn("hashes", hashes)
+        .select("*", F.posexplode("hashes").alias("pass", "hash"))
+        .select(bucket.alias("bucket"), "node", "copies", "vector")
+    )
+    drawn = {"hub": (F.min, F.struct(F.xxhash64("node"), "node", "copies", "vector"))}
+    return materialize(
+        with_group_values(members, ["bucket"], hash_lane("node"), drawn)
+        .withColumn("centre", F.col("hub.vector"))
+        .withColumns({"core": _in_core(threshold), "hub": F.struct("hub.node", "hub.copies")})
+        .drop("centre")
+    )
+
+
+def _crowded_pairs(crowded: DataFrame, threshold: float, plan: PassPlan) -> DataFrame:
+    """Like ``_verified_pairs``, from comparing all nodes of a bucket, however many they are.
+
+    A core that is wider than the window will be recounted, so it is only tied to its hub.
+    """
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by([("tile", "ascending"), ("node", "ascending")])
+        ids, copies, tiles = (cell[name].to_numpy() for name in ("node", "copies", "tile"))
+        units, ours = _unit_rows(cell["vector"].combine_chunks()), np.sum(tiles == tiles[0])
+        theirs = 0 if tiles[0] == cell["other"][0].as_py() else ours
+        linked = np.zeros((len(cell), len(cell)), bool)
+        for first in range(0, ours, plan.tile_rows):
+            rows = slice(first, min(first + plan.tile_rows, ours))
+            linked[rows, theirs:] = units[rows] @ units[theirs:].T >= threshold
+        np.fill_diagonal(linked, False)
+        involved = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
+        linked = linked[involved][:, involved]
+        ends = involved[_spanning_links(linked | linked.T, plan.window)]
+        return pa.table([*ids[ends], *copies[ends]], ["src", "dst", "src_copies", "dst_copies"])
+
+    members, bundle_rows = _bucket_members(crowded, threshold, plan), _BUNDLE_TILES * plan.tile_rows
+    core_rows = F.when(F.count_if("core") > plan.window, F.count_if("core")).otherwise(0)
+    sizes = members.groupBy("bucket").agg(
+        F.ceil((F.count("*") - core_rows) / bundle_rows).alias("rim_tiles"),
+        F.ceil(core_rows / bundle_rows).alias("core_tiles"),
+    )
+    tiled = Lookup(materialize(sizes), ["bucket"], F.lit(KEY_ROW_BYTES)).join(members, "inner")
+    tiled = tiled.withColumn("core", F.expr("core AND core_tiles > 0"))
+    spokes = tiled.where("core AND node != hub.node").selectExpr(
+        "node AS src", "hub.node AS dst", "copies AS src_copies", "hub.copies AS dst_copies"
+    )
+    return (
+        _in_cells(tiled)
+        .drop("hub", "core", "rim_tiles", "core_tiles")
+        .groupBy("bucket", "low", "high")
+        .applyInArrow(compare, _PAIRS)
+        .unionByName(spokes)
+        .selectExpr(
+            "least(src, dst) AS src",
+            "greatest(src, dst) AS dst",
+            "if(src < dst, src_copies, dst_copies) AS src_copies",
+            "if(src < dst, dst_copies, src_copies) AS dst_copies",
+        )
+    )
+
+
+def _component_members(nodes: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """The linked nodes with their ``component``, its number of ``members``, and a ``core`` flag.
+
+    The core lies around the component's first vector.
+    """
     first = F.when(F.col("node") == F.col("component"), F.col("vector"))
     about = {"members": (F.sum, F.lit(1)), "centre": (F.max, first)}
     members = nodes.drop("space").join(connected_components(pairs), "node")
     described = with_group_values(members, ["component"], hash_lane("node"), about)
-    return described.withColumn("core", in_core("vector", "centre")).drop("centre")
+    return described.withColumn("core", _in_core(threshold)).drop("centre")
 
 
 def _recounted_links(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -193,20 +358,15 @@ def _recounted_links(members: DataFrame, threshold: float, tile_rows: int) -> Da
             links[ours] = linked @ copies[theirs]
         return pa.table({"node": cell["node"], "links": links})
 
-    core, rim_tiles, core_tiles = map(F.col, ("core", "rim_tiles", "core_tiles"))
+    core = F.col("core")
     crowds = members.groupBy("component").agg(
         F.ceil(F.count_if(~core) / tile_rows).alias("rim_tiles"),
         F.ceil(F.count_if(core) / tile_rows).alias("core_tiles"),
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
     )
     tiled = Lookup(crowds, ["component"], F.lit(KEY_ROW_BYTES)).join(members, "inner")
-    spot = F.pmod(F.xxhash64("node"), F.when(core, core_tiles).otherwise(rim_tiles))
-    to_meet = F.when(core, rim_tiles).otherwise(rim_tiles + core_tiles)
     return (
-        tiled.where(rim_tiles > 0)
-        .withColumn("tile", F.when(core, rim_tiles + spot).otherwise(spot))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        _in_cells(tiled)
         .groupBy("component", "low", "high")
         .applyInArrow(count, "node long, links long")
         .unionByName(tiled.where(core).selectExpr("node", "core_copies - copies AS links"))
@@ -247,9 +407,14 @@ def embedding_components(
         raise ValueError("the cosine threshold must be above 0 and at most 1")
     vectors = _usable_vectors(embeddings)
     copied = _exact_copies(vectors)
-    candidates = _candidates(vectors, copied, threshold, plan)
-    nodes = _nodes_of(candidates, vectors, copied)
-    pairs = materialize(_verified_pairs(candidates, nodes, threshold))
+    candidates, overflow = _candidates(vectors, copied, threshold, plan)
+    paired = candidates.selectExpr("explode(array(src, dst)) AS node")
+    nodes = _nodes_of(paired.unionByName(overflow), vectors, copied)
+    pairs = _verified_pairs(candidates, nodes, threshold)
+    if not overflow.isEmpty():
+        unsure = nodes.join(broadcast_if_small(overflow, F.lit(KEY_ROW_BYTES)), "node", "left_semi")
+        pairs = pairs.unionByName(_crowded_pairs(unsure, threshold, plan)).distinct()
+    pairs = materialize(pairs)
     linked = materialize(_component_members(nodes, pairs, threshold))
 
     ends = F.expr("stack(2, src, dst_copies, dst, src_copies) AS (node, links)")

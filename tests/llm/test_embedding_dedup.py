@@ -65,6 +65,29 @@ def test_a_large_tight_crowd_is_fully_linked(spark):
     assert set(tuples(found.select("n_links", "component_id"))) == {(4999, 0)}
 
 
+def one_topic(loners: int, pairs: int, typical: float) -> np.ndarray:
+    """Vectors at a ``typical`` cosine; the last ones are at cosine 0.9805 to the first ones."""
+    random = np.random.default_rng(3)
+    units = random.standard_normal((loners, 64)) * np.sqrt((1 - typical) / 63)
+    units[:, 0] = np.sqrt(typical)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    aside = random.standard_normal((pairs, 64))
+    aside -= units[:pairs] * (aside * units[:pairs]).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    partners = 0.9805 * units[:pairs] + np.sqrt(1 - 0.9805**2) * aside
+    return np.vstack([units, partners]).astype(np.float32)
+
+
+@pytest.mark.parametrize("bits", [None, 8])
+def test_links_are_found_where_a_label_shares_a_direction(spark, monkeypatch, bits):
+    """Only a far larger label would be given a prefix, so one case prescribes it."""
+    if bits:
+        monkeypatch.setattr("deskwatch.llm.embedding_dedup._TRIAL_BITS", [bits])
+    rows = [(n, vector, 0) for n, vector in enumerate(one_topic(3000, 400, 0.92).tolist())]
+    found = embedding_components(frame(spark, EMBEDDINGS, rows), plan=PassPlan(tile_rows=200))
+    assert_same_rows(tuples(found), brute_force(rows))
+
+
 def test_more_vectors_get_more_passes():
     passes = [PassPlan().passes(count, 0.98) for count in (0, 16, 10**4, 10**9)]
     assert passes[0] == passes[1] == 1 < passes[2] < passes[3] < 50
