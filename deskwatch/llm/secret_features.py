@@ -52,6 +52,7 @@ def candidate_features(dictionary: Sequence[str]) -> dict[str, Column]:
 
     # The two words before the value, on its own line.
     neighbours = F.regexp_extract("before", r"([\w.-]+[^\w\n]*){0,2}+\z", 0)
+    in_login = F.col("before").rlike(r":\z") & F.col("after").startswith("@")
     features = {
         "length": length,
         "class_transitions": share("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"),
@@ -65,7 +66,7 @@ def candidate_features(dictionary: Sequence[str]) -> dict[str, Column]:
         "issuer_prefix": value.rlike(_ISSUER_PREFIXES),
         "placeholder_value": mentions(value, _PLACEHOLDER_WORDS),
         "assigned": F.col("before").rlike(r"""[=:]\s*["']?\z"""),
-        "credential_before": mentions(neighbours, _CREDENTIAL_WORDS),
+        "credential_before": mentions(neighbours, _CREDENTIAL_WORDS) | in_login,
         "identifier_before": mentions(neighbours, _IDENTIFIER_WORDS),
         "placeholder_after": mentions(F.substring_index("after", "\n", 1), _PLACEHOLDER_WORDS),
         "harmless_path": mentions("path", _HARMLESS_PATHS),

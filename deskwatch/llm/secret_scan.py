@@ -17,11 +17,20 @@ from deskwatch.llm.trees import Tree, TreeShape, grow_tree
 
 CONTEXT_CHARS = 40
 _FINDING = ["value", "before", "after", "path"]
+_VALUE = r"""[^\s"',;]"""
+_NO_LOGIN = r"""(?![\w+.:-]++(?<=:)//[^\s:/]*+:[^\s/?"]+@)"""
+# What stands between a URL's user and its host, however short.
+_URL_PASSWORD = r"""(?<=:)(?<=://[^\s:/]{0,256}:)[^\s/?"]+(?=@)"""
 # Eight or more characters that are assigned to something, unless they begin a URL's host.
-_ASSIGNED = r"""(?<=[=:"' ])(?<=(?:= ?|: ?["']|= ?["']))(?!\w+://|=)[^\s"',;]{8,}"""
+_ASSIGNED = rf"""(?<=(?:= ?|: ?["']|= ?["']))(?!\w+://|=){_NO_LOGIN}{_VALUE}{{8,}}"""
+# The same after a colon and without quotes, unless they only name the value that follows them.
+_UNQUOTED = (
+    rf"(?<=:|:[ \t]|[ \t]{{2}})(?={_VALUE}{{8}})(?<=:[ \t]{{0,{CONTEXT_CHARS}}})(?!//|=)"
+    rf"""(?![^\s"',;=:]*+(?: ?=|:) ?["']?(?!=){_VALUE}{{8}})(?!\w+://){_VALUE}++"""
+)
 # Sixteen or more characters of a key's alphabet, unless they are a plain word.
 _LONG_TOKEN = r"(?<![\w+/\p{L}-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++={0,2}"
-_CANDIDATE = f"{_ASSIGNED}|{_LONG_TOKEN}"
+_CANDIDATE = rf"""(?<=[=:"' \t])(?:{_URL_PASSWORD}|{_ASSIGNED}|{_UNQUOTED})|{_LONG_TOKEN}"""
 _TREES = 32
 _SHAPE = TreeShape(depth=8, min_leaf_rows=2, features_per_split=6)
 
