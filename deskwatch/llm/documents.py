@@ -1,6 +1,7 @@
 """Naming documents, and attaching to them what was worked out on narrow copies of their rows."""
 
 from collections.abc import Callable, Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
 
 
+def ascii_lower(text: Column) -> Column:
+    """A text with A-Z in lower case, and every other character as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def uniform_draw(*inputs: Column | str) -> Column:
     """A number from 0 to just below 1 that looks random, but is the same on every run."""
     return F.shiftrightunsigned(F.xxhash64(*inputs), 11) / float(1 << 53)

@@ -1,7 +1,8 @@
 """The corpus operators applied to the tables of a data folder, with their production settings.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label).
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id,
+url).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from deskwatch.llm.decontamination import find_benchmark_leaks
 from deskwatch.llm.documents import in_fold
 from deskwatch.llm.embedding_dedup import embedding_components
+from deskwatch.llm.importance import fit_importance, rank_by_importance
 from deskwatch.llm.language_id import fit_language_model, identify_languages
+from deskwatch.llm.merkle import audit_copy, build_manifest
 from deskwatch.llm.mixing import cycling_weights, plan_mix
 from deskwatch.llm.quality import fit_quality_rules, score_quality
 from deskwatch.llm.rule_ensemble import RuleEnsemble
@@ -22,6 +25,7 @@ from deskwatch.llm.toxicity import (
     flag_toxic,
     score_toxicity,
 )
+from deskwatch.llm.url_filter import ALLOW, BLOCK, judge_urls
 from deskwatch.scratch import materialize
 from deskwatch.sources.tables import table_path
 
@@ -32,6 +36,14 @@ SHARDS = 24
 LANGUAGE_HOLD_OUT = (5, 0)
 QUALITY_HOLD_OUT = (5, 0)
 TOXICITY_HOLD_OUT = (4, 2)
+# The crawl's rules: a host with its subdomains, the start of a path, and the verdict.
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -121,3 +133,29 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str | None = None) -> DataFrame:
+    """Whether each page may be used, and the rule that says so.
+
+    ``blocklist`` is the path of a table of ``url``, which are blocked where no rule fits.
+    """
+    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(0, 1, 1, 1).select(F.inline(rows)).toDF("host", "path", "verdict")
+    listed = None if blocklist is None else spark.read.parquet(blocklist)
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules, listed).drop("url")
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document is like the benchmark, and its rank in a draw of a quarter."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_importance(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return rank_by_importance(docs, model).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def copy_audit(spark: SparkSession, data_dir: str, copy: DataFrame) -> DataFrame:
+    """Each document's place in the corpus's manifest, and whether ``copy`` has it unchanged."""
+    audited = audit_copy(build_manifest(read_corpus_table(spark, data_dir, "documents")), copy)
+    proof = F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")

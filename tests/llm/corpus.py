@@ -4,6 +4,8 @@ from collections import Counter
 from collections.abc import Iterable
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ SYLLABLES = {
 CLASHING = (
     "key _key _entry score stats _stats size rank copies repeat fingerprint words item shard"
     " slot label weight path value spans lang_pred threshold component_id node"
-    " _lane _before count number first_rank"
+    " _lane _before count number first_rank host rule verdict entry _found _block _words _row"
+    " _salt n_features _rank tree position digest block leaf proof"
 ).split()
 
 
@@ -39,6 +42,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, DOCUMENTS, rows)
 
 
+def corpus_views(data_dir: str, *names: str) -> dict[str, pa.Table]:
+    """Corpus tables of a data folder, for SQL to read."""
+    return {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in names}
+
+
 def odd_rows(dice: Random) -> list[tuple]:
     """Nulls in every column, wordless texts, a very long one and a repeated row."""
     repeated = (-5, prose(dice, 40), "ka", "web")
