@@ -3,9 +3,6 @@
 They go through Hadoop, so they work wherever Spark can read and write, with the same credentials.
 """
 
-import os
-from collections.abc import Iterator
-from contextlib import suppress
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,25 +33,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def file_sizes(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """The name and size of every file directly inside a folder, without holding them all."""
-    scheme, _, mounted = qualified(spark, folder).partition(":")
-    if scheme == "file":
-        # Hadoop would list a mounted folder all at once.
-        with os.scandir(mounted) as entries:
-            for entry in entries:
-                # A file may be moved away while the folder is being listed.
-                with suppress(FileNotFoundError):
-                    if entry.is_file():
-                        yield entry.name, entry.stat().st_size
-        return
-    filesystem, location = _locate(spark, folder)
-    statuses = filesystem.listStatusIterator(location)
-    while statuses.hasNext():
-        if (status := statuses.next()).isFile():
-            yield status.getPath().getName(), status.getLen()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     filesystem, location = _locate(spark, path)

@@ -1,4 +1,4 @@
-"""Records and fields of CSV text held in a column.
+"""The fields of a CSV record held in a column.
 
 Spark's CSV reader needs one header for a whole folder and gives rows no position. Statements and
 snapshots have a header of their own in every file, and the order of statement rows matters.
@@ -12,7 +12,6 @@ from deskwatch.functions.text import null_if_empty
 # A quote is special only at the start of a field. One that never closes runs to the end.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
 def _unquote(field: Column) -> Column:
@@ -21,14 +20,10 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
-def csv_records(text: Column) -> Column:
-    """The records of a CSV text in order. Empty lines are skipped; quoted line breaks are kept."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
-
-
 def csv_fields(record: Column) -> Column:
-    """The fields of one record with their quoting undone, null where empty."""
+    """The fields of one record, without quoting and final line breaks; null where empty."""
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     unquoted = F.transform(written, _unquote)
-    fields = F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    plain = F.split(F.rtrim(record, F.lit("\r\n")), ",")
+    fields = F.when(record.contains('"'), unquoted).otherwise(plain)
     return F.transform(fields, null_if_empty)

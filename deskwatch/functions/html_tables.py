@@ -1,7 +1,7 @@
-"""Rows and cells of a flat HTML table, as trading terminals export them.
+"""The cells in a row of a flat HTML table, as trading terminals export them.
 
 Nested tables and ``rowspan`` are not supported. The patterns use possessive loops, which Java runs
-without recursion, so a long document cannot overflow the stack.
+without recursion, so a long row cannot overflow the stack.
 """
 
 from html.entities import html5, name2codepoint
@@ -9,16 +9,15 @@ from html.entities import html5, name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskwatch.functions.cell_runs import WIDEST, cell_runs, let
 from deskwatch.functions.text import null_if_empty
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
-_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
-_TABLE = rf"(?i)<table\b{_ATTRIBUTES}>((?:[^<]++|<(?!/table\b))*+)</table"
+_COMMENT = r"(?s)<!(?=--).*?(?:-->|\z)"
 _ROW = rf"(?i)<tr\b{_ATTRIBUTES}>((?:[^<]++|<(?!/?tr\b))*+)"
 _CELL = rf"(?i)<t[dh]\b({_ATTRIBUTES})>((?:[^<]++|<(?!/?t[dh]\b))*+)"
 _INNER_TAG = rf"</?[a-zA-Z]{_ATTRIBUTES}>"
 _COLSPAN = r"""(?i)colspan(?<![\w-]colspan)\s*=\s*["']?\s*"""
-_MAX_WIDE_PLACES = 1_000_000
 
 _SPACE = r"[\s\p{Z}\x85]"
 _OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
@@ -31,11 +30,6 @@ _ENTITY_NAMES = dict.fromkeys([*name2codepoint, *(name[:-1] for name in html5 if
 _NAMED_ENTITIES = "\x1e".join(f"{name}\x1f{html5[f'{name};']}" for name in _ENTITY_NAMES)
 
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once; Spark shares nothing inside a lambda."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _character(code_point: Column) -> Column:
     valid = code_point.between(1, 0x10FFFF) & ~code_point.between(0xD800, 0xDFFF)
     return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32"))
@@ -49,12 +43,12 @@ def _code_point(entity: Column) -> Column:
 
 def _meaning(entity: Column) -> Column:
     named = F.str_to_map(F.lit(_NAMED_ENTITIES), F.lit("\x1e"), F.lit("\x1f"))
-    numbered = _let(_code_point(entity), _character)
+    numbered = let(_code_point(entity), _character)
     return F.when(entity.startswith("#"), numbered).otherwise(F.try_element_at(named, entity))
 
 
 def _decode_leading_entity(piece: Column) -> Column:
-    character = _let(F.regexp_extract(piece, _ENTITY, 1), _meaning)
+    character = let(F.regexp_extract(piece, _ENTITY, 1), _meaning)
     return F.coalesce(F.concat(character, F.regexp_replace(piece, _ENTITY, "")), piece)
 
 
@@ -68,42 +62,27 @@ def _drop_grouping_commas(text: Column) -> Column:
 
 
 def _cell_text(markup: Column) -> Column:
-    decoded = _let(F.regexp_replace(markup, _INNER_TAG, ""), _decode_entities)
-    cleaned = _let(F.regexp_replace(decoded, _OUTER_SPACE, ""), _drop_grouping_commas)
+    decoded = let(F.regexp_replace(markup, _INNER_TAG, ""), _decode_entities)
+    cleaned = let(F.regexp_replace(decoded, _OUTER_SPACE, ""), _drop_grouping_commas)
     return F.when(markup.rlike(_NEEDS_CLEANING), cleaned).otherwise(markup)
 
 
-def _places(attributes: Column) -> Column:
-    digits = F.regexp_extract(attributes, rf"{_COLSPAN}(\d+)", 1)
-    colspan = F.greatest(F.concat(F.lit("0"), digits).try_cast("int"), F.lit(1))
+def _span(attributes: Column) -> Column:
+    digits = F.concat(F.lit("0"), F.regexp_extract(attributes, rf"{_COLSPAN}(\d+)", 1))
+    colspan = F.greatest(F.coalesce(digits.try_cast("long"), F.lit(WIDEST)), F.lit(1))
     return F.when(attributes == "", 1).otherwise(colspan)
 
 
-def has_absurd_spans(html: Column) -> Column:
-    """Whether a document's very wide cells claim over a million places, as only damage can explain.
-
-    Such a document must not go to ``row_cells``, where a few bytes of it could use up all memory.
-    """
-    wide = F.regexp_extract_all(html, F.lit(rf"{_COLSPAN}(\d{{4,}})"), 1)
-    places = F.aggregate(wide, F.lit(0.0), lambda total, span: total + span.cast("double"))
-    return places > _MAX_WIDE_PLACES
-
-
-def first_table_rows(html: Column) -> Column:
-    """The markup of each row of a document's first table; empty if no table is complete."""
-    table = F.regexp_extract(F.regexp_replace(html, _COMMENT, ""), _TABLE, 1)
-    return F.regexp_extract_all(table, F.lit(_ROW), 1)
+def _runs(row: Column) -> Column:
+    attributes, markup = (F.regexp_extract_all(row, F.lit(_CELL), group) for group in (1, 2))
+    texts = F.transform(F.transform(markup, _cell_text), null_if_empty)
+    return cell_runs(texts, F.when(row.rlike(_COLSPAN), F.transform(attributes, _span)))
 
 
-def row_cells(row: Column) -> Column:
-    """The text in every place of one row, null where it is empty.
+def row_runs(record: Column) -> Column:
+    """The ``cell_runs`` of the row with which a stretch of markup begins.
 
-    A cell fills as many places as its ``colspan``. Its text loses inner tags and outer white
-    space, has its entities decoded and, if it is a number, loses its grouping commas.
+    A cell spans as many places as its ``colspan``. Its text loses inner tags and outer white space,
+    has its entities decoded and, if it is a number, loses its grouping commas. Empty text is null.
     """
-    attributes = F.regexp_extract_all(row, F.lit(_CELL), 1)
-    texts = F.transform(F.regexp_extract_all(row, F.lit(_CELL), 2), _cell_text)
-    spans = F.zip_with(
-        texts, attributes, lambda text, given: F.array_repeat(null_if_empty(text), _places(given))
-    )
-    return F.flatten(spans)
+    return let(F.regexp_extract(F.regexp_replace(record, _COMMENT, ""), _ROW, 1), _runs)

@@ -1,4 +1,4 @@
-"""Decoding, matching and lenient parsing of text. Bad input becomes null and never fails a job."""
+"""Escaping, matching and lenient parsing of text. Bad input becomes null and never fails a job."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,34 +7,11 @@ from pyspark.sql.types import DecimalType
 _PLAIN_NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)"
 _PRINTED_TIME = r"\A\d{4}([./-])\d{2}\1\d{2} \d{2}:\d{2}(?::\d{2})?\z"
 
-_UTF16LE_MARK = b"\xff\xfe"
-_UTF8_MARK = b"\xef\xbb\xbf"
-# Over bytes read as Latin-1: well-formed UTF-16LE, then one lone surrogate or a stray last byte.
-_UP_TO_BAD_UTF16_UNIT = r"(?s)\G((?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+)..?"
-_UTF16LE_REPLACEMENT = "\xfd\xff"
 
-
-def _decode_utf16(content: Column) -> Column:
-    # Spark's decode raises on malformed input, and unlike UTF-8 there is no lenient variant.
-    octets = F.decode(content, "ISO-8859-1")
-    repaired = F.regexp_replace(octets, _UP_TO_BAD_UTF16_UNIT, f"$1{_UTF16LE_REPLACEMENT}")
-    return F.decode(F.encode(repaired, "ISO-8859-1"), "UTF-16LE")
-
-
-def _decode_utf8(content: Column) -> Column:
-    return F.make_valid_utf8(content.cast("string"))
-
-
-def decode_text(content: Column) -> Column:
-    """A file's bytes as text: UTF-16LE after that byte order mark, otherwise UTF-8.
-
-    The mark is dropped and malformed bytes become the replacement character.
-    """
-    text = _decode_utf8(content)
-    for mark, decode in ((_UTF8_MARK, _decode_utf8), (_UTF16LE_MARK, _decode_utf16)):
-        marked = F.substring(content, 1, len(mark)) == F.lit(mark)
-        text = F.when(marked, decode(F.substr(content, F.lit(len(mark) + 1)))).otherwise(text)
-    return text
+def percent_escaped(octets: Column) -> Column:
+    """Any bytes as ASCII, in which those above 127 and ``%`` itself are written as ``%XX``."""
+    all_escaped = F.regexp_replace(F.hex(octets), "..", "%$0")
+    return F.url_decode(F.regexp_replace(all_escaped, "%(?=[89A-F]|25)", "%25"))
 
 
 def null_if_empty(text: Column) -> Column:

@@ -4,14 +4,18 @@ A statement lists its closed trades first, mixed with balance entries and pendin
 row and an end marker follow, and below them rows that only look like closed trades.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import is_true
+from deskwatch.functions.cell_runs import let
 from deskwatch.functions.clock import hold_seconds
 from deskwatch.functions.text import contains_ignoring_case, parse_plain_number, parse_printed_time
-from deskwatch.operators.skew import with_group_values
+from deskwatch.operators.skew import Lookup, with_group_values
 from deskwatch.schemas import LOTS, MONEY, STATEMENT_FIELDS, require_columns
+from deskwatch.scratch import materialize
 from deskwatch.settings import ScalpingRules
 
 # The texts that end the closed trades, and the one that marks a cent symbol. Case is ignored.
@@ -20,20 +24,43 @@ MT5_END_MARKER = "Orders"
 CENT_MARKER = "cent"
 
 _ROWS_PER_LANE = 50_000
+_BYTES_PER_STATEMENT = 64
+# The two row numbers from which a statement's section and its unit follow.
+_LANDMARKS = ("marker_idx", "first_cent_idx")
+
+# Gives a row's values by name, whether they are columns or the fields of a struct.
+Values = Callable[[str], Column]
 
 
-def is_end_marker() -> Column:
+def is_end_marker(row: Values = F.col) -> Column:
     """Whether a row has its platform's marker: in any cell for MT4, in a trade field for MT5."""
-    in_cells = contains_ignoring_case(F.array_join("cells", "\n"), MT4_END_MARKER)
-    in_fields = contains_ignoring_case(F.concat_ws("\n", *STATEMENT_FIELDS), MT5_END_MARKER)
-    platform = F.col("platform")
+    fields, platform = F.concat_ws("\n", *map(row, STATEMENT_FIELDS)), F.col("platform")
+    in_cells = contains_ignoring_case(F.array_join(row("cells"), "\n"), MT4_END_MARKER)
+    in_fields = contains_ignoring_case(fields, MT5_END_MARKER)
     return F.when(platform == "mt4", in_cells).when(platform == "mt5", in_fields)
 
 
-def is_market_trade(rules: ScalpingRules = ScalpingRules()) -> Column:
+def is_market_trade(rules: ScalpingRules = ScalpingRules(), row: Values = F.col) -> Column:
     """Whether a row is exactly a ``buy`` or ``sell`` and, unless waived, has a ticket."""
-    is_deal = F.col("type").isin("buy", "sell")
-    return is_deal if rules.keep_missing_tickets else is_deal & F.col("ticket").isNotNull()
+    is_deal = row("type").isin("buy", "sell")
+    return is_deal if rules.keep_missing_tickets else is_deal & row("ticket").isNotNull()
+
+
+def _landmarks(row_idx: Column, rules: ScalpingRules, row: Values = F.col) -> dict[str, Column]:
+    """A row's number as ``marker_idx`` if it is a marker, as ``first_cent_idx`` if a cent trade."""
+    is_cent = is_market_trade(rules, row) & contains_ignoring_case(row("symbol"), CENT_MARKER)
+    return dict(zip(_LANDMARKS, (F.when(is_end_marker(row), row_idx), F.when(is_cent, row_idx))))
+
+
+def _closed_trades(located: DataFrame, rules: ScalpingRules) -> DataFrame:
+    def in_section(name: str) -> Column:
+        return F.col(name) <= F.coalesce(F.col("marker_idx") - 2, name)
+
+    return (
+        located.where(is_market_trade(rules) & in_section("row_idx"))
+        .withColumn("is_cent_account", is_true(in_section("first_cent_idx")))
+        .drop("cells", *_LANDMARKS)
+    )
 
 
 def cut_statement_section(rows: DataFrame, rules: ScalpingRules = ScalpingRules()) -> DataFrame:
@@ -44,28 +71,50 @@ def cut_statement_section(rows: DataFrame, rules: ScalpingRules = ScalpingRules(
     which one aggregation finds.
     """
     row_idx = F.col("row_idx")
-    is_trade = is_market_trade(rules)
-    is_cent_trade = is_trade & contains_ignoring_case(F.col("symbol"), CENT_MARKER)
-    located = with_group_values(
-        rows,
-        ["statement_id"],
-        lane=F.floor(row_idx / _ROWS_PER_LANE),
-        values={
-            "marker_idx": (F.min, F.when(is_end_marker(), row_idx)),
-            "first_cent_idx": (F.min, F.when(is_cent_trade, row_idx)),
-        },
-    )
+    firsts = {name: (F.min, idx) for name, idx in _landmarks(row_idx, rules).items()}
+    located = with_group_values(rows, ["statement_id"], F.floor(row_idx / _ROWS_PER_LANE), firsts)
+    return _closed_trades(located, rules)
+
+
+def sift_blocks(
+    blocks: DataFrame, parse: Callable[[Column], Column], rules: ScalpingRules = ScalpingRules()
+) -> DataFrame:
+    """The buys and sells in blocks of ``records``, each with its block's landmarks. No shuffle.
+
+    ``parse`` makes a record a struct of ``cells`` and the trade fields. A block without trades
+    gives one row without ``row_idx``. Of a block that ``is_head``, only the first row stays so.
+    """
 
-    def in_section(idx: Column) -> Column:
-        return idx <= F.coalesce(F.col("marker_idx") - 2, idx)
+    def summary(record: Column, place: Column) -> Column:
+        row_idx = (F.col("first_row") + place).cast("int")
 
+        def of_row(row: Column) -> Column:
+            fields = (row[name].alias(name) for name in STATEMENT_FIELDS)
+            trade = F.struct(row_idx.alias("row_idx"), *fields)
+            found = _landmarks(row_idx, rules, row.getField)
+            found["trade"] = F.when(is_market_trade(rules, row.getField), trade)
+            return F.struct(*(value.alias(name) for name, value in found.items()))
+
+        return let(parse(record), of_row)
+
+    rows, kept = F.col("rows"), blocks.drop("records", "first_row", "is_head").columns
+    is_head = F.col("is_head") & ~is_true(F.col("place") > 0)
     return (
-        located.where(is_trade & in_section(row_idx))
-        .withColumn("is_cent_account", is_true(in_section(F.col("first_cent_idx"))))
-        .drop("cells", "marker_idx", "first_cent_idx")
+        blocks.withColumn("rows", F.transform("records", summary))
+        .withColumns({name: F.array_min(rows[name]) for name in _LANDMARKS})
+        .select("*", F.posexplode_outer(F.array_compact(rows["trade"])).alias("place", "trade"))
+        .select(*kept, *_LANDMARKS, is_head.alias("is_head"), "trade.*")
     )
 
 
+def share_landmarks(sifted: DataFrame) -> DataFrame:
+    """Give the stored ``sift_blocks`` rows of a statement the first landmarks of all its blocks."""
+    firsts = sifted.groupBy("statement_id").agg(*(F.min(name).alias(name) for name in _LANDMARKS))
+    row_bytes = F.octet_length("statement_id") + _BYTES_PER_STATEMENT
+    lookup = Lookup(materialize(firsts), ["statement_id"], row_bytes)
+    return lookup.join(sifted.drop(*_LANDMARKS), "inner")
+
+
 def parse_trade_times(rows: DataFrame) -> DataFrame:
     """Type the open and close times; unreadable text becomes null."""
     return rows.withColumns({c: parse_printed_time(F.col(c)) for c in ("open_time", "close_time")})
@@ -100,12 +149,9 @@ def flag_big_wins(trades: DataFrame, rules: ScalpingRules = ScalpingRules()) ->
     return trades.withColumn("is_1m_big_win", is_true(is_big_win))
 
 
-def prepare_trades(rows: DataFrame, rules: ScalpingRules = ScalpingRules()) -> DataFrame:
-    """Statement rows as closed trades with typed values, scalping flags and ``profit_volume``."""
-    require_columns(rows, ["statement_id", "row_idx", "platform", "cells", *STATEMENT_FIELDS])
+def _typed_and_flagged(closed: DataFrame, rules: ScalpingRules) -> DataFrame:
     return (
-        rows.transform(cut_statement_section, rules)
-        .transform(parse_trade_times)
+        closed.transform(parse_trade_times)
         .transform(parse_trade_numbers)
         .transform(flag_short_trades, rules)
         .transform(flag_big_wins, rules)
@@ -113,6 +159,17 @@ def prepare_trades(rows: DataFrame, rules: ScalpingRules = ScalpingRules()) -> D
     )
 
 
+def prepare_trades(rows: DataFrame, rules: ScalpingRules = ScalpingRules()) -> DataFrame:
+    """Statement rows as closed trades with typed values, scalping flags and ``profit_volume``."""
+    require_columns(rows, ["statement_id", "row_idx", "platform", "cells", *STATEMENT_FIELDS])
+    return _typed_and_flagged(cut_statement_section(rows, rules), rules)
+
+
+def prepare_sifted(sifted: DataFrame, rules: ScalpingRules = ScalpingRules()) -> DataFrame:
+    """``prepare_trades``, without a shuffle, for rows that have their statement's landmarks."""
+    return _typed_and_flagged(_closed_trades(sifted, rules), rules)
+
+
 def big_win_evidence(trades: DataFrame) -> DataFrame:
     """The trades behind the big-win rule, with what compliance needs to check them."""
     origin = [c for c in ("statement_id", "row_idx", "platform", "login") if c in trades.columns]

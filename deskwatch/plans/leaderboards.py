@@ -23,8 +23,8 @@ from deskwatch.settings import (
     FastTradeBands,
 )
 from deskwatch.sinks.reports import write_report_tables
-from deskwatch.sources.files import read_files
-from deskwatch.sources.snapshots import parse_xlsx_snapshots, snapshot_statuses
+from deskwatch.sources.files import find_files
+from deskwatch.sources.snapshots import parse_snapshots, snapshot_statuses
 from deskwatch.sources.tables import read_table, scan_monthly_ledger
 
 
@@ -102,8 +102,9 @@ def snapshot_delivery_audit(
     """
     messages = read_table(spark, data_dir, "mail_messages")
     chosen = mail.choose_snapshots(mail.filter_messages(messages, subject, sender))
-    workbooks = read_files(spark, attachment_location(data_dir, attachment_dir), [".xlsx"])
-    deliveries = mail.attach_snapshots(chosen, snapshot_statuses(parse_xlsx_snapshots(workbooks)))
+    workbooks = find_files(spark, attachment_location(data_dir, attachment_dir), [".xlsx"])
+    statuses = snapshot_statuses(parse_snapshots(workbooks, ".xlsx"))
+    deliveries = mail.attach_snapshots(chosen, statuses)
     return mail.account_for_days(mail.mailbox_calendar(messages), deliveries)
 
 

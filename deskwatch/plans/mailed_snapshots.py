@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.operators import mail
 from deskwatch.scratch import staged
-from deskwatch.sources.files import read_named_files
+from deskwatch.sources.files import named_files
 from deskwatch.sources.snapshots import parse_snapshots, snapshot_statuses
 from deskwatch.sources.tables import table_path
 
@@ -41,6 +41,6 @@ def attachment_location(data_dir: str, attachment_dir: str | None) -> str:
 def load_snapshots(messages: DataFrame, location: str, suffix: str) -> Iterator[MailedSnapshots]:
     """Choose among matching mails, and open and parse only the chosen files, once."""
     with staged(mail.choose_snapshots(messages, suffix)) as chosen:
-        files = read_named_files(chosen.select("file_path"), location)
+        files = named_files(chosen.select("file_path"), location)
         with staged(parse_snapshots(files, suffix)) as parsed:
             yield MailedSnapshots(chosen, parsed)

@@ -4,10 +4,6 @@ A file that cannot be read never stops a run. It is left where it is and reporte
 A rerun replaces every table that the job writes.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,46 +11,20 @@ from deskwatch.functions.amounts import count_or_zero
 from deskwatch.operators.profit_share import profit_share_breakdown
 from deskwatch.operators.scalping import (
     ReasonLabels,
+    measure_symbols,
     order_scalping_report,
     platform_report,
     scalping_report,
+    scalping_verdict,
 )
-from deskwatch.operators.statement_trades import big_win_evidence, is_end_marker, prepare_trades
+from deskwatch.operators.statement_trades import big_win_evidence
+from deskwatch.plans.screening import screen_files
 from deskwatch.scratch import output_folder, staged
-from deskwatch.settings import ScalpingRules
+from deskwatch.settings import FileReading, ScalpingRules
 from deskwatch.sinks.reports import write_report_table, write_report_tables
-from deskwatch.sources.files import read_files, rejected_files
-from deskwatch.sources.statements import (
-    MT4,
-    MT5,
-    Layout,
-    file_statuses,
-    parse_statement_files,
-    statement_rows,
-)
-
-
-@dataclass(frozen=True)
-class Screening:
-    """What was found in a set of files: the status of each, and the closed trades of the good."""
-
-    statuses: DataFrame
-    trades: DataFrame
-
-    @property
-    def quarantine(self) -> DataFrame:
-        """The rejected files with their reasons and bytes, as an archive to screen again."""
-        return self.statuses.where(F.col("status") != "ok").drop("layout")
-
-
-@contextmanager
-def screen_files(files: DataFrame, rules: ScalpingRules) -> Iterator[Screening]:
-    """Parse statements and prepare their trades once, however many results the block draws."""
-    # The full cells are only searched for the end marker, so other rows need not store them.
-    marker_cells = F.when(is_end_marker(), F.col("cells"))
-    parsed = parse_statement_files(files).withColumn("cells", marker_cells)
-    with staged(parsed) as stored, staged(prepare_trades(statement_rows(stored), rules)) as trades:
-        yield Screening(file_statuses(stored), trades)
+from deskwatch.sources.files import FileSet, find_files, rejected_files
+from deskwatch.sources.folders import stored_name
+from deskwatch.sources.statements import MT4, MT5, Layout
 
 
 def _report_table(report: DataFrame, layout: Layout) -> dict[str, DataFrame]:
@@ -63,14 +33,9 @@ def _report_table(report: DataFrame, layout: Layout) -> dict[str, DataFrame]:
 
 
 def _report_on_platform(
-    spark: SparkSession,
-    folder: str,
-    output: str,
-    layout: Layout,
-    rules: ScalpingRules,
-    labels: ReasonLabels | None,
+    files: FileSet, output: str, layout: Layout, rules: ScalpingRules, labels: ReasonLabels | None
 ) -> DataFrame:
-    with screen_files(read_files(spark, folder, layout.suffixes), rules) as found:
+    with screen_files(files, rules) as found:
         tables = _report_table(scalping_report(found.trades, rules, labels), layout) | {
             f"{layout.platform}_big_wins": big_win_evidence(found.trades),
             f"{layout.platform}_rejected_files": rejected_files(found.statuses),
@@ -84,6 +49,7 @@ def scalping_report_mt4(
     output_dir: str | None = None,
     rules: ScalpingRules = ScalpingRules(),
     labels: ReasonLabels | None = None,
+    reading: FileReading = FileReading(),
 ) -> DataFrame:
     """Report which symbols of which MT4 statements show scalping, and why.
 
@@ -91,7 +57,8 @@ def scalping_report_mt4(
     ``mt4_big_wins``, the chart data ``mt4_profit_share`` and ``mt4_rejected_files``.
     """
     output = output_folder(spark, output_dir)
-    report = _report_on_platform(spark, folder, output, MT4, rules, labels)
+    files = find_files(spark, folder, MT4.suffixes, reading)
+    report = _report_on_platform(files, output, MT4, rules, labels)
     charts = profit_share_breakdown(report.withColumn("platform", F.lit(MT4.platform)))
     write_report_table(charts, f"{output}/mt4_profit_share")
     return report
@@ -103,13 +70,15 @@ def scalping_report_mt5(
     output_dir: str | None = None,
     rules: ScalpingRules = ScalpingRules(),
     labels: ReasonLabels | None = None,
+    reading: FileReading = FileReading(),
 ) -> DataFrame:
     """Report which symbols of which MT5 statements, HTML or CSV, show scalping, and why.
 
     Writes ``mt5_report``, with each statement's most suspicious symbols first, the evidence
     ``mt5_big_wins`` and ``mt5_rejected_files``.
     """
-    return _report_on_platform(spark, folder, output_folder(spark, output_dir), MT5, rules, labels)
+    files = find_files(spark, folder, MT5.suffixes, reading)
+    return _report_on_platform(files, output_folder(spark, output_dir), MT5, rules, labels)
 
 
 def statement_folder_screening(
@@ -117,30 +86,65 @@ def statement_folder_screening(
     folder: str,
     output_dir: str | None = None,
     rules: ScalpingRules = ScalpingRules(),
+    reading: FileReading = FileReading(),
 ) -> DataFrame:
     """Screen a folder of mixed statements, and account for every file in it.
 
-    Writes ``mt4_report``, ``mt5_report``, copies of the rejected files as ``quarantine.parquet``,
-    and the returned ``file_status``, with the trades and flagged symbols of each accepted file.
+    Writes ``mt4_report``, ``mt5_report``, and the returned ``file_status``, with the trades and
+    flagged symbols of each accepted file. Rejected files are copied to ``quarantine.parquet``; the
+    bytes of those that are larger than a block go to ``quarantine_blocks``.
     """
     output = output_folder(spark, output_dir)
+    files = find_files(spark, folder, reading=reading)
     counts = {
         "trades": F.sum("total_trades"),
         "symbols": F.count("*"),
         "flagged_symbols": F.count_if("is_scalping"),
     }
     with (
-        screen_files(read_files(spark, folder), rules) as found,
+        screen_files(files, rules, keep_rejected=True) as found,
         staged(scalping_report(found.trades, rules)) as report,
     ):
         findings = report.groupBy(F.col("statement_id").alias("file_name")).agg(
             *(count.alias(name) for name, count in counts.items())
         )
-        statuses = (
-            found.statuses.drop("content")
-            .join(findings, "file_name", "left")
-            .withColumns({n: F.when(F.col("status") == "ok", count_or_zero(n)) for n in counts})
+        statuses = found.statuses.join(findings, "file_name", "left").withColumns(
+            {name: F.when(F.col("status") == "ok", count_or_zero(name)) for name in counts}
         )
-        tables = {"file_status": statuses, "quarantine.parquet": found.quarantine}
+        tables = {
+            "file_status": statuses,
+            "quarantine.parquet": found.quarantine,
+            "quarantine_blocks": found.quarantine_blocks(),
+        }
         tables |= _report_table(report, MT4) | _report_table(report, MT5)
         return write_report_tables(output, tables)["file_status"]
+
+
+def legacy_statement_import(
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    rules: ScalpingRules = ScalpingRules(),
+    reading: FileReading = FileReading(),
+) -> DataFrame:
+    """Import and screen old statements, whose texts and names may be in any legacy encoding.
+
+    Each file is decoded as it declares, or else by ``encoding``. Nothing tells how a name was
+    encoded, so files go by their ``stored_name``, in which bytes above 127 and the percent sign
+    are written in hexadecimal. Writes ``legacy_trades``, ``legacy_verdicts`` with all measures and
+    the reason, and ``legacy_rejected_files``. Returns the verdicts in brief.
+    """
+    keys = ["stored_name", "encoding", "symbol"]
+
+    def by_stored_name(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(stored_name(F.col(name)).alias("stored_name"), "*").drop(name)
+
+    with screen_files(find_files(spark, folder, reading=reading), rules) as found:
+        trades = by_stored_name(found.trades, "statement_id")
+        tables = {
+            "legacy_trades": trades,
+            "legacy_verdicts": scalping_verdict(measure_symbols(trades, keys), rules),
+            "legacy_rejected_files": by_stored_name(rejected_files(found.statuses), "file_name"),
+        }
+        verdicts = write_report_tables(output_folder(spark, output_dir), tables)["legacy_verdicts"]
+    return verdicts.select(*keys, "total_trades", "total_profit", "is_scalping")

@@ -59,6 +59,22 @@ class ScalpingRules:
             object.__setattr__(self, name, Decimal(str(getattr(self, name))))
 
 
+@dataclass(frozen=True)
+class FileReading:
+    """How text files are read.
+
+    A file of more than ``block_bytes`` is shared among tasks, which changes none of its rows.
+    ``encoding`` applies to files that have no byte order mark and declare none themselves.
+    """
+
+    block_bytes: int = 1 << 20
+    encoding: str = "utf-8"
+
+    def __post_init__(self) -> None:
+        if self.block_bytes < 2 or self.block_bytes % 2:
+            raise ValueError("block_bytes must be positive and even, so as not to cut UTF-16 units")
+
+
 @dataclass(frozen=True)
 class FastTradeBands:
     """The sizes (standard lots) and hold times of a fast trade. All bounds are inclusive."""

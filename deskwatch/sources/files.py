@@ -1,23 +1,144 @@
-"""Whole files as rows of ``file_name``, ``length`` and ``content``.
+"""Sets of files that tasks open and read, whatever their names and sizes.
 
-Files come from a folder, or from an archive: a Parquet table of names and bytes, which is how
-millions of small files are best kept. Every file gives a row, whatever its name or size; the
-content of one that cannot be opened is null.
+Files lie in a folder, or in an archive: a Parquet table of names and bytes, which is how millions
+of small files are best kept. A file in a folder may have any size, and is read in blocks.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+import io
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from math import ceil
 from operator import or_
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from deskwatch.functions.text import null_if_empty
 from deskwatch.schemas import require_columns
-from deskwatch.sources.folders import list_folder, open_files
+from deskwatch.scratch import materialize
+from deskwatch.settings import FileReading
+from deskwatch.sources.folders import Folder, folder_at, list_names, with_sizes
+
+# Send these functions along with each task, so that executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ARCHIVE_SCHEMA = "file_name string, content binary"
-LINES_PER_BLOCK = 2000
+_BYTES_PER_TASK = 64 << 20
+_BYTES_PER_BATCH = 1 << 20
+# Opening a file takes about as long as reading this many bytes.
+_OPEN_COST = 128 << 10
+_ARCHIVED = "archived"
+
+# Is given a row and its open file, or None if that cannot be opened, and yields new columns.
+Reader = Callable[[dict, BinaryIO | None], Iterable[dict]]
+
+
+def read_range(source: BinaryIO, start: int, stop: int) -> bytes:
+    """The bytes from ``start`` up to ``stop``, or up to the end of the file."""
+    source.seek(start)
+    return source.read(stop - start)
+
+
+def still_there(entry: dict, source: BinaryIO | None) -> BinaryIO:
+    """A file that is read in blocks must not vanish halfway, or its rows would be incomplete."""
+    if source is None:
+        raise FileNotFoundError(f"{entry['file_name']} was removed while it was being read")
+    return source
+
+
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    waiting, held = [], 0
+    for row in rows:
+        waiting.append(pa.RecordBatch.from_pylist([row], schema))
+        held += waiting[-1].get_total_buffer_size()
+        if held >= _BYTES_PER_BATCH:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, held = [], 0
+    yield from pa.Table.from_batches(waiting, schema).combine_chunks().to_batches()
+
+
+def _read_each(
+    batches: Iterator[pa.RecordBatch], folder: Folder | None, reader: Reader
+) -> Iterator[dict]:
+    for entry in (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch))):
+        if folder is not None:
+            source = folder.open(entry["file_name"])
+        else:
+            source = None if entry[_ARCHIVED] is None else io.BytesIO(entry[_ARCHIVED])
+        with source or nullcontext():
+            yield from (entry | found for found in reader(entry, source))
+
+
+@dataclass(frozen=True)
+class FileSet:
+    """``entries`` with the ``file_name`` and ``length`` of some files, and where they lie.
+
+    Without a ``folder`` they are the rows of an archive. With one they are read more than once, so
+    they should be a stored table.
+    """
+
+    entries: DataFrame
+    folder: Folder | None
+    reading: FileReading = FileReading()
+
+    @cached_property
+    def _totals(self) -> Row:
+        blocks = F.greatest(F.ceil(F.col("length") / self.reading.block_bytes), F.lit(1))
+        sums = {"files": F.lit(1), "blocks": blocks, "work": F.col("length") + blocks * _OPEN_COST}
+        totals = (F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items())
+        return self.entries.agg(*totals).first()
+
+    @property
+    def has_large_files(self) -> bool:
+        """Whether any file is read in several blocks."""
+        return self.folder is not None and self._totals.blocks > self._totals.files
+
+    def is_large(self) -> Column:
+        """Whether an entry's file is read in several blocks."""
+        return F.lit(self.folder is not None) & (F.col("length") > self.reading.block_bytes)
+
+    def with_blocks(self, entries: DataFrame, first: Column) -> DataFrame:
+        """Add ``start`` and ``stop``: one row per block of each file, from byte ``first`` on."""
+        size, length = self.reading.block_bytes, F.col("length")
+        starts = F.when(first < length, F.sequence(first.cast("long"), length - 1, F.lit(size)))
+        blocks = entries.withColumn("start", F.explode(starts))
+        return blocks.withColumn("stop", F.least(F.col("start") + size, length))
+
+    def read(self, work: DataFrame, reader: Reader, columns: str) -> DataFrame:
+        """Run ``reader`` for each row of ``work``, which are entries or their blocks.
+
+        The rows that it yields have the declared ``columns`` beside those of ``work``. Names and
+        byte ranges are dealt out to tasks first, so that no content ever has to be shuffled.
+        """
+        schema = StructType([*work.drop(_ARCHIVED).schema, *StructType.fromDDL(columns)])
+        folder, arrow_schema = self.folder, to_arrow_schema(schema)
+        if folder is not None:
+            busy = min(self._totals.blocks, work.sparkSession.sparkContext.defaultParallelism)
+            tasks = max(1, busy, ceil(self._totals.work / _BYTES_PER_TASK))
+            work = work.repartition(tasks, *sorted({"file_name", "start"} & {*work.columns}))
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _in_batches(_read_each(batches, folder, reader), arrow_schema)
+
+        return work.mapInArrow(read_files, schema)
+
+    def contents(self, entries: DataFrame) -> DataFrame:
+        """``file_name``, ``start`` and ``content`` of every block of some of the files."""
+
+        def copy(block: dict, source: BinaryIO | None) -> Iterator[dict]:
+            yield {"content": source and read_range(source, block["start"], block["stop"])}
+
+        blocks = self.with_blocks(entries, F.lit(0))
+        copied = replace(self, entries=entries).read(blocks, copy, "content binary")
+        return copied.select("file_name", "start", "content")
 
 
 def is_archive(location: str) -> bool:
@@ -25,12 +146,12 @@ def is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def archived_files(archive: DataFrame) -> DataFrame:
+def archived_files(archive: DataFrame, reading: FileReading = FileReading()) -> FileSet:
     """The files of an archive, which has ``content`` and either ``file_name`` or ``file_path``."""
     name = "file_path" if "file_path" in archive.columns else "file_name"
-    return require_columns(archive, [name, "content"]).select(
-        F.col(name).alias("file_name"), F.length("content").alias("length"), "content"
-    )
+    length = F.coalesce(F.length("content"), F.lit(0)).cast("long")
+    entries = require_columns(archive, [name, "content"]).select(name, length, "content")
+    return FileSet(entries.toDF("file_name", "length", _ARCHIVED), None, reading)
 
 
 def has_suffix(suffixes: Sequence[str]) -> Column:
@@ -38,42 +159,42 @@ def has_suffix(suffixes: Sequence[str]) -> Column:
     return reduce(or_, (F.col("file_name").endswith(suffix) for suffix in suffixes))
 
 
-def read_files(spark: SparkSession, location: str, suffixes: Sequence[str] = ("",)) -> DataFrame:
+def _in_folder(names: DataFrame, path: str, reading: FileReading) -> FileSet:
+    entries = materialize(with_sizes(names, path))
+    return FileSet(entries, folder_at(names.sparkSession, path), reading)
+
+
+def find_files(
+    spark: SparkSession,
+    location: str,
+    suffixes: Sequence[str] = ("",),
+    reading: FileReading = FileReading(),
+) -> FileSet:
     """The files of a folder or archive: all of them, or those with one of the ``suffixes``."""
-    if is_archive(location):
-        return archived_files(spark.read.parquet(location)).where(has_suffix(suffixes))
-    return open_files(list_folder(spark, location).where(has_suffix(suffixes)), location)
+    wanted = has_suffix(suffixes)
+    if not is_archive(location):
+        return _in_folder(list_names(spark, location).where(wanted), location, reading)
+    files = archived_files(spark.read.parquet(location), reading)
+    return replace(files, entries=files.entries.where(wanted))
 
 
-def read_named_files(names: DataFrame, location: str) -> DataFrame:
-    """The files named in a stored table of one column, however many they are.
+def named_files(names: DataFrame, location: str, reading: FileReading = FileReading()) -> FileSet:
+    """Those of the files named in a stored table of one column that exist, however many they are.
 
     A folder is not even listed. Of an archive, only the range of the wanted names is scanned.
     """
     wanted = names.toDF("file_name").dropna().distinct()
     if not is_archive(location):
-        return open_files(wanted, location)
+        return _in_folder(wanted.withColumn("length", F.lit(None).cast("long")), location, reading)
     first, last = wanted.agg(F.min("file_name"), F.max("file_name")).first()
-    files = read_files(names.sparkSession, location).where(F.col("file_name").between(first, last))
-    return files.join(wanted, "file_name", "left_semi")
-
-
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Deal out the raw lines of files in blocks.
-
-    One task has to read a file and cut it into lines, but the costly part is parsing them.
-    """
-    return lines.repartition("file_name", F.floor(F.col("row_idx") / LINES_PER_BLOCK))
-
-
-def header_place(title: str) -> Column:
-    """The place, from 0, of the first ``header`` cell with exactly this text; -1 if none."""
-    return (F.array_position("header", title) - 1).cast("int")
+    files = find_files(names.sparkSession, location, reading=reading)
+    in_range = files.entries.where(F.col("file_name").between(first, last))
+    return replace(files, entries=in_range.join(wanted, "file_name", "left_semi"))
 
 
 def missing_titles(titles: Mapping[str, str]) -> Column:
     """The titles of the fields that have none of the ``places``, joined by commas; null if none."""
-    missing = (F.when(F.col("places")[name] < 0, title) for name, title in titles.items())
+    missing = (F.when(F.col("places")[name].isNull(), title) for name, title in titles.items())
     return null_if_empty(F.concat_ws(",", *missing))
 
 

@@ -1,48 +1,40 @@
 """Listing a folder into a table, and opening its files on the executors by their literal names.
 
 Spark's own file scan skips empty files and names that start with ``_`` or ``.``, and fails on a
-name with a colon. Files that people export and mail have all of these.
+name with a colon or one that is not UTF-8. Files that people export and mail have all of these.
 """
 
 import errno
+import os
+import stat
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import batched
-from math import ceil
-from urllib.parse import quote
+from typing import BinaryIO
+from urllib.parse import quote, unquote_to_bytes
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskwatch.filesystem import file_sizes, qualified
-from deskwatch.scratch import scratch_dir
+from deskwatch.filesystem import exists, qualified
+from deskwatch.functions.text import percent_escaped
+from deskwatch.scratch import materialize
 
-# Send these functions along with each task, so that executors need not have the package.
+# Send this code along with each task, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LISTING_SCHEMA = "file_name string, length long"
 _NAMES_PER_PAGE = 50_000
-_BYTES_PER_TASK = 64 << 20
-_BYTES_PER_BATCH = 4 << 20
-# Opening a file takes about as long as reading this many bytes.
-_OPEN_COST = 128 << 10
+# Leads a name that had to be escaped. No name holds a slash, so it cannot be taken for another.
+_ESCAPED = "./"
 # Hadoop's names for the stores that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-def list_folder(spark: SparkSession, folder: str, store_in: str | None = None) -> DataFrame:
-    """``file_name`` and ``length`` of every file directly inside a folder.
-
-    The list is written page by page to the empty folder ``store_in``, or else to a scratch folder.
-    """
-    listing = store_in or scratch_dir(spark, "listing")
-    for page in batched(file_sizes(spark, folder), _NAMES_PER_PAGE):
-        columns = pa.table(dict(zip(("file_name", "length"), zip(*page))))
-        spark.createDataFrame(columns).coalesce(1).write.parquet(listing, "append")
-    return spark.read.schema(LISTING_SCHEMA).parquet(listing)
+# Other errors, such as a store that is down, fail the task, so that Spark tries it again.
+_LASTING_ERRORS = (errno.ENOENT, errno.EACCES, errno.EPERM, errno.ENAMETOOLONG, errno.ELOOP)
 
 
 def task_filesystem(folder: str) -> tuple[fs.FileSystem, str]:
@@ -53,47 +45,117 @@ def task_filesystem(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
 
 
-def _content(store: fs.FileSystem, folder: str, name: str) -> bytes | None:
-    """Other errors, such as a store that is down, fail the task, so that Spark tries it again."""
-    path = f"{folder}/{name}"
+def _if_reachable[Found](file_name: str, action: Callable[[bytes], Found]) -> Found | None:
+    """Names may come from outside, so one that leads out of the folder counts as absent."""
+    escaped = file_name.removeprefix(_ESCAPED)
+    name = file_name.encode() if escaped == file_name else unquote_to_bytes(escaped)
     try:
-        if "/" in name or "\0" in name or not store.get_file_info(path).is_file:
-            return None
-        with store.open_input_file(path) as source:
-            return source.read()
+        return None if b"/" in name or b"\0" in name else action(name)
     except OSError as error:
-        if error.errno not in (errno.ENOENT, errno.EACCES, errno.EPERM, errno.ENAMETOOLONG):
+        if error.errno not in _LASTING_ERRORS:
             raise
         return None
 
 
-def open_files(wanted: DataFrame, folder: str) -> DataFrame:
-    """``file_name``, ``length`` and ``content`` for each name in ``wanted``; no other is opened.
+class Folder:
+    """A ``qualified`` folder on HDFS or an object store, as a task sees it."""
+
+    def __init__(self, location: str) -> None:
+        self._location = location
+
+    @cached_property
+    def _store(self) -> fs.FileSystem:
+        store, path = task_filesystem(self._location)
+        return fs.SubTreeFileSystem(path, store)
+
+    def entries(self) -> Iterator[tuple[bytes, int | None]]:
+        """The name of every file directly inside, and its size if that comes at no extra cost."""
+        found = self._store.get_file_info(fs.FileSelector(""))
+        return ((info.base_name.encode(), info.size) for info in found if info.is_file)
+
+    def _size(self, name: bytes) -> int | None:
+        info = self._store.get_file_info(name.decode(errors="replace"))
+        return info.size if info.is_file else None
+
+    def _open(self, name: bytes) -> BinaryIO:
+        return self._store.open_input_file(name.decode(errors="replace"))
+
+    def size(self, file_name: str) -> int | None:
+        """The bytes in a file; None if the folder has no such file."""
+        return _if_reachable(file_name, self._size)
+
+    def open(self, file_name: str) -> BinaryIO | None:
+        """A file to read and seek in; None if it is gone or may not be read."""
+        return _if_reachable(file_name, self._open)
+
+
+class MountedFolder(Folder):
+    """A folder that every machine has mounted. Only here can a name be any bytes."""
+
+    def _path(self, name: bytes = b"") -> bytes:
+        return os.path.join(self._location.removeprefix("file:").encode(), name)
+
+    def entries(self) -> Iterator[tuple[bytes, None]]:
+        with os.scandir(self._path()) as found:
+            yield from ((entry.name, None) for entry in found)
+
+    def _size(self, name: bytes) -> int | None:
+        about = os.stat(self._path(name))
+        return about.st_size if stat.S_ISREG(about.st_mode) else None
 
-    Content is null if the folder has no such file or it may not be read. Names may come from
-    outside, so one that leads out of the folder counts as absent. ``wanted`` is counted first to
-    choose the number of tasks, with its ``length`` if it has one, so it should be a stored table.
+    def _open(self, name: bytes) -> BinaryIO:
+        return open(self._path(name), "rb")
+
+
+def folder_at(spark: SparkSession, path: str) -> Folder:
+    """The folder that Spark would find at a path, ready to be sent to tasks."""
+    location = qualified(spark, path)
+    return MountedFolder(location) if location.startswith("file:") else Folder(location)
+
+
+def stored_name(file_name: Column) -> Column:
+    """The bytes of a listed name in ASCII, with those above 127 and ``%`` written as ``%XX``."""
+    escaped = F.substr(file_name, F.lit(len(_ESCAPED) + 1))
+    plain = percent_escaped(file_name.cast("binary"))
+    return F.when(file_name.startswith(_ESCAPED), escaped).otherwise(plain)
+
+
+def list_names(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of all that lies directly in a folder, and the ``length`` if it is known.
+
+    A task lists the names as bytes, page by page. One that is not UTF-8 is given as ``./`` and its
+    ``stored_name``, under which it can be reported and opened like any other.
     """
-    spark = wanted.sparkSession
-    location = qualified(spark, folder)
-    cost = (F.col("length") if "length" in wanted.columns else F.lit(0)) + _OPEN_COST
-    files, work = wanted.agg(F.count("*"), F.sum(cost)).first()
-    busy = min(files, spark.sparkContext.defaultParallelism)
-    tasks = max(1, busy, ceil((work or 0) / _BYTES_PER_TASK))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = task_filesystem(location)
-        schema = pa.schema({"file_name": pa.string(), "content": pa.binary()})
-        rows, held = [], 0
-        for name in (name for batch in batches for name in batch[0].to_pylist()):
-            content = _content(store, path, name)
-            rows.append({"file_name": name, "content": content})
-            held += len(name) + len(content or b"")
-            if held >= _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, held = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-    names = wanted.select("file_name").repartition(tasks, "file_name")
-    opened = names.mapInArrow(read, "file_name string, content binary")
-    return opened.select("file_name", F.length("content").alias("length"), "content")
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+    folder = folder_at(spark, path)
+
+    def pages(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"name": pa.binary(), "length": pa.int64()})
+        for page in batched(folder.entries(), _NAMES_PER_PAGE):
+            yield pa.record_batch(list(zip(*page)), schema=schema)
+
+    text, escaped = F.col("name").cast("string"), percent_escaped(F.col("name"))
+    file_name = F.when(F.is_valid_utf8(text), text).otherwise(F.concat(F.lit(_ESCAPED), escaped))
+    listed = spark.range(0, 1, 1, 1).mapInArrow(pages, "name binary, length long")
+    return listed.select(file_name.alias("file_name"), "length")
+
+
+def with_sizes(names: DataFrame, path: str) -> DataFrame:
+    """Those of ``names`` that are files, each unknown ``length`` fetched by one of many tasks."""
+    spark = names.sparkSession
+    folder = folder_at(spark, path)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = zip(batch["file_name"].to_pylist(), batch["length"].to_pylist())
+            sizes = [folder.size(name) if known is None else known for name, known in listed]
+            yield pa.record_batch([batch["file_name"], sizes], schema=batch.schema)
+
+    spread = names.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    return spread.mapInArrow(measure, LISTING_SCHEMA).dropna()
+
+
+def list_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table of ``file_name`` and ``length`` of every file directly inside a folder."""
+    return materialize(with_sizes(list_names(spark, path), path))

@@ -1,22 +1,19 @@
 """Daily client snapshots, mailed as CSV files or XLSX workbooks, as one typed table."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskwatch.functions.csv_text import csv_fields, csv_records
-from deskwatch.functions.text import decode_text, parse_sheet_number, parse_whole_number
+from deskwatch.functions.csv_text import csv_fields
+from deskwatch.functions.text import parse_sheet_number, parse_whole_number
 from deskwatch.schemas import LOTS, MONEY
 from deskwatch.scratch import materialize
+from deskwatch.settings import FileReading
 from deskwatch.sinks.reports import write_report_table
-from deskwatch.sources.files import (
-    has_suffix,
-    header_place,
-    missing_titles,
-    read_files,
-    rejected_files,
-    spread_lines,
-)
-from deskwatch.sources.workbooks import first_sheet_rows
+from deskwatch.sources.files import FileSet, find_files, has_suffix, missing_titles, rejected_files
+from deskwatch.sources.records import read_records
+from deskwatch.sources.workbooks import read_first_sheets
 
 # The snapshot columns and their titles in a file's first row, where they may come in any order.
 SNAPSHOT_TITLES = {
@@ -29,32 +26,36 @@ SNAPSHOT_TITLES = {
 SNAPSHOT_COLUMNS = tuple(SNAPSHOT_TITLES)
 
 
-def _lines_below_header(files: DataFrame, lines: Column, header: Column) -> DataFrame:
-    places = (header_place(title).alias(name) for name, title in SNAPSHOT_TITLES.items())
+def _with_places(files: DataFrame, titles: Column) -> DataFrame:
+    """Add ``places``, ``missing_columns`` and ``status``. Null ``titles`` mean a damaged file."""
+    places = (
+        (F.nullif(F.array_position("titles", title), F.lit(0)) - 1).cast("int").alias(name)
+        for name, title in SNAPSHOT_TITLES.items()
+    )
+    missing = F.when(F.isnotnull("titles"), missing_titles(SNAPSHOT_TITLES))
     status = (
-        F.when(F.isnull("lines"), "unreadable")
+        F.when(F.isnull("titles"), "unreadable")
         .when(F.isnotnull("missing_columns"), "missing_columns")
         .otherwise("ok")
     )
-    body = F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines")))
-    about_file = ["file_name", "status", "missing_columns", "places"]
     return (
-        files.withColumn("lines", lines)
-        .withColumn("header", F.when(F.size("lines") == 0, F.array()).otherwise(header))
+        files.withColumn("titles", titles)
         .withColumn("places", F.struct(*places))
-        .withColumn("missing_columns", missing_titles(SNAPSHOT_TITLES))
+        .withColumn("missing_columns", missing)
         .withColumn("status", status)
-        .select(*about_file, F.posexplode_outer(body).alias("row_idx", "line"))
+        .drop("titles")
     )
 
 
-def _typed(lines: DataFrame, cells: Column) -> DataFrame:
+def _typed(blocks: DataFrame, cells: Column) -> DataFrame:
     text = {name: F.get("cells", F.col("places")[name]) for name in SNAPSHOT_COLUMNS}
-    return lines.withColumn("cells", cells).select(
+    records = F.posexplode_outer(F.when(F.col("status") == "ok", F.col("records")))
+    rows = blocks.select("*", records.alias("place", "record"))
+    return rows.withColumn("cells", cells).select(
         "file_name",
         "status",
         "missing_columns",
-        "row_idx",
+        (F.col("first_row") + F.col("place")).cast("int").alias("row_idx"),
         F.coalesce(*text.values()).isNotNull().alias("has_data"),
         text["sid"].alias("sid"),
         parse_whole_number(text["login"]).alias("login"),
@@ -64,31 +65,30 @@ def _typed(lines: DataFrame, cells: Column) -> DataFrame:
     )
 
 
-def parse_csv_snapshots(files: DataFrame) -> DataFrame:
-    """Check and type the ``.csv`` files.
+def _check_csv_headers(heads: DataFrame) -> DataFrame:
+    has_text = F.isnotnull("encoding") & (F.col("length") > 0)
+    return _with_places(heads, F.when(has_text, csv_fields(F.coalesce("header", F.lit("")))))
 
-    Every file yields at least one row, with its ``status`` and ``missing_columns``, so one read
-    serves both ``snapshot_rows`` and ``snapshot_statuses``.
-    """
-    records = F.when(F.col("length") > 0, csv_records(decode_text(F.col("content"))))
-    header = csv_fields(F.get("lines", 0))
-    lines = _lines_below_header(files.where(has_suffix([".csv"])), records, header)
-    return _typed(spread_lines(lines), csv_fields(F.col("line")))
+
+def _parse_csv(files: FileSet) -> DataFrame:
+    blocks = read_records(files, F.lit("csv"), F.lit(0), _check_csv_headers)
+    return _typed(blocks, csv_fields(F.col("record")))
 
 
-def parse_xlsx_snapshots(files: DataFrame) -> DataFrame:
-    """Like ``parse_csv_snapshots``, for the first sheet of the ``.xlsx`` files."""
-    workbooks = files.where(has_suffix([".xlsx"]))
-    lines = _lines_below_header(workbooks, first_sheet_rows(F.col("content")), F.get("lines", 0))
-    return _typed(lines, F.col("line"))
+def _parse_workbooks(files: FileSet) -> DataFrame:
+    return _typed(_with_places(read_first_sheets(files), F.col("header")), F.col("record"))
 
 
-def parse_snapshots(files: DataFrame, suffix: str) -> DataFrame:
-    """Check and type the files of one kind, ``.csv`` or ``.xlsx``."""
-    parsers = {".csv": parse_csv_snapshots, ".xlsx": parse_xlsx_snapshots}
+def parse_snapshots(files: FileSet, suffix: str) -> DataFrame:
+    """Check and type the files of one kind, ``.csv`` or ``.xlsx``, in the tasks that read them.
+
+    Every file yields at least one row, with its ``status`` and ``missing_columns``, so one read
+    serves both ``snapshot_rows`` and ``snapshot_statuses``.
+    """
+    parsers = {".csv": _parse_csv, ".xlsx": _parse_workbooks}
     if suffix not in parsers:
         raise ValueError(f"snapshots are .csv or .xlsx files, not {suffix}")
-    return parsers[suffix](files)
+    return parsers[suffix](replace(files, entries=files.entries.where(has_suffix([suffix]))))
 
 
 def snapshot_rows(parsed: DataFrame) -> DataFrame:
@@ -107,25 +107,26 @@ def snapshot_statuses(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _read_snapshots(
-    spark: SparkSession, location: str, suffix: str, rejected_path: str | None
-) -> DataFrame:
-    parsed = parse_snapshots(read_files(spark, location, [suffix]), suffix)
+def _read_snapshots(files: FileSet, suffix: str, rejected_path: str | None) -> DataFrame:
+    parsed = parse_snapshots(files, suffix)
     if rejected_path is not None:
         parsed = materialize(parsed)
-        write_report_table(rejected_files(snapshot_statuses(parsed)), rejected_path)
+        write_report_table(rejected_files(parsed), rejected_path)
     return snapshot_rows(parsed)
 
 
 def read_snapshots_csv(
-    spark: SparkSession, location: str, rejected_path: str | None = None
+    spark: SparkSession,
+    location: str,
+    rejected_path: str | None = None,
+    reading: FileReading = FileReading(),
 ) -> DataFrame:
     """``snapshot_rows`` of the ``.csv`` files; unusable ones are listed at ``rejected_path``."""
-    return _read_snapshots(spark, location, ".csv", rejected_path)
+    return _read_snapshots(find_files(spark, location, [".csv"], reading), ".csv", rejected_path)
 
 
 def read_snapshots_xlsx(
     spark: SparkSession, location: str, rejected_path: str | None = None
 ) -> DataFrame:
     """``snapshot_rows`` of the ``.xlsx`` files; unusable ones are listed at ``rejected_path``."""
-    return _read_snapshots(spark, location, ".xlsx", rejected_path)
+    return _read_snapshots(find_files(spark, location, [".xlsx"]), ".xlsx", rejected_path)

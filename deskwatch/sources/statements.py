@@ -6,20 +6,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskwatch.functions.csv_text import csv_fields, csv_records
-from deskwatch.functions.html_tables import first_table_rows, has_absurd_spans, row_cells
-from deskwatch.functions.text import decode_text
+from deskwatch.functions.cell_runs import cell_runs, let, place_of, text_at
+from deskwatch.functions.csv_text import csv_fields
+from deskwatch.functions.html_tables import row_runs
 from deskwatch.schemas import STATEMENT_FIELDS
 from deskwatch.scratch import materialize
+from deskwatch.settings import FileReading
 from deskwatch.sinks.reports import write_report_table
-from deskwatch.sources.files import (
-    has_suffix,
-    header_place,
-    missing_titles,
-    read_files,
-    rejected_files,
-    spread_lines,
-)
+from deskwatch.sources.files import FileSet, find_files, has_suffix, missing_titles, rejected_files
+from deskwatch.sources.records import read_records
 
 
 @dataclass(frozen=True)
@@ -68,6 +63,7 @@ MT5 = Layout(
 )
 
 LAYOUTS = (MT4, MT5)
+_RUN_COLUMNS = ("cells", "first_places", "spans", "width")
 
 
 def _platform() -> Column:
@@ -78,108 +74,139 @@ def _per_layout(choose: Callable[[Layout], Column | int]) -> Column:
     return F.coalesce(*(F.when(F.col("platform") == one.platform, choose(one)) for one in LAYOUTS))
 
 
-def _field_places(layout: Layout) -> Column:
-    places = {name: header_place(title) for name, title in layout.titles.items()}
-    places |= {name: F.lit(place) for name, place in layout.fixed_places.items()}
-    return F.struct(*(places[name].alias(name) for name in STATEMENT_FIELDS))
+def _runs(record: Column) -> Column:
+    return F.when(has_suffix([".csv"]), cell_runs(csv_fields(record))).otherwise(row_runs(record))
 
 
-def parse_statement_files(files: DataFrame) -> DataFrame:
-    """Choose each file's layout by its suffix, check its header and split it into rows.
+def _field_places(layout: Layout) -> Column:
+    places = {name: place_of(F.col("titles"), title) for name, title in layout.titles.items()}
+    places |= {name: F.lit(place).cast("long") for name, place in layout.fixed_places.items()}
+    return F.struct(*(places[name].alias(name) for name in STATEMENT_FIELDS))
 
-    Every file yields at least one row, with its ``status`` and ``missing_columns``, so one read
-    serves both ``statement_rows`` and ``file_statuses``. Without rows, ``row_idx`` is null.
-    """
-    is_csv, text, line = has_suffix([".csv"]), F.col("text"), F.col("line")
-    lines = F.when(is_csv, csv_records(text)).when(~has_absurd_spans(text), first_table_rows(text))
-    cells = F.when(is_csv, csv_fields(line)).otherwise(row_cells(line))
 
-    header_row = _per_layout(lambda layout: layout.header_row)
+def _check_headers(heads: DataFrame) -> DataFrame:
+    missing = _per_layout(lambda layout: missing_titles(layout.titles))
     status = (
         F.when(F.isnull("platform"), "unknown_suffix")
-        .when(F.isnull("lines"), "unreadable")
-        .when(F.isnull("header"), "no_header")
+        .when(F.isnull("encoding"), "unreadable")
         .when(F.isnotnull("missing_columns"), "missing_columns")
+        .when(F.isnull("header") | ~F.col("is_complete"), "no_header")
         .otherwise("ok")
     )
-    body = F.when(F.col("status") == "ok", F.slice("lines", header_row + 2, F.size("lines")))
-    about_file = ["file_name", "platform", "status", "missing_columns", "content"]
-    fields = (F.get("cells", F.col("places")[name]).alias(name) for name in STATEMENT_FIELDS)
     return (
-        files.withColumn("platform", _platform())
-        .withColumn("text", F.when(F.isnotnull("platform"), decode_text(F.col("content"))))
-        .withColumn("lines", lines)
-        .withColumn("line", F.get("lines", header_row))
-        .withColumn("header", cells)
+        heads.withColumns({"platform": _platform(), "titles": _runs(F.col("header"))})
         .withColumn("places", _per_layout(_field_places))
-        .withColumn("missing_columns", _per_layout(lambda layout: missing_titles(layout.titles)))
+        .withColumn("missing_columns", F.when(F.isnotnull("header"), missing))
         .withColumn("status", status)
-        .withColumn("content", F.when(F.col("status") != "ok", F.col("content")))
-        .select(*about_file, "places", F.posexplode_outer(body).alias("row_idx", "line"))
-        .transform(spread_lines)
-        .withColumn("cells", cells)
-        .select(*about_file, "row_idx", "cells", *fields)
+        .drop("titles")
     )
 
 
-def statement_rows(parsed: DataFrame) -> DataFrame:
-    """The rows below the header of every accepted file; the file's name is its ``statement_id``."""
-    return parsed.where(F.col("row_idx").isNotNull()).select(
-        F.col("file_name").alias("statement_id"), "row_idx", "platform", "cells", *STATEMENT_FIELDS
-    )
-
+def statement_blocks(files: FileSet, keep_rejected: bool = False) -> DataFrame:
+    """``read_records`` of statements, with ``platform``, ``status`` and ``missing_columns``.
 
-def file_statuses(parsed: DataFrame) -> DataFrame:
-    """One row per file, in which a rejected file keeps its ``content``.
-
-    The status is ``ok``, ``unknown_suffix``, ``no_header``, ``missing_columns`` or, for a file that
-    could not be opened or laid out at all, ``unreadable``.
+    The suffix chooses the layout. The status is ``ok``, ``unknown_suffix``, ``missing_columns``,
+    ``no_header``, which includes a table that is cut off, or ``unreadable`` if the file cannot be
+    opened.
     """
-    first_rows = parsed.where(F.col("row_idx").isNull() | (F.col("row_idx") == 0))
-    layout = F.col("platform").alias("layout")
-    return first_rows.select("file_name", layout, "status", "missing_columns", "content")
+    dialect = F.when(has_suffix([".csv"]), "csv").when(F.isnotnull(_platform()), "html")
+    header_row = F.coalesce(*(F.when(has_suffix(one.suffixes), one.header_row) for one in LAYOUTS))
+    return read_records(files, dialect, header_row, _check_headers, keep_rejected)
+
+
+def parse_record(record: Column) -> Column:
+    """One record of a block of statements as a struct of its ``cell_runs`` and trade fields."""
+
+    def with_fields(runs: Column) -> Column:
+        fields = (text_at(runs, F.col("places")[name]).alias(name) for name in STATEMENT_FIELDS)
+        return F.struct(*(runs[name].alias(name) for name in _RUN_COLUMNS), *fields)
+
+    return let(_runs(record), with_fields)
+
+
+def _read_rows(files: FileSet, columns: Sequence[str], rejected_path: str | None) -> DataFrame:
+    about_file = ["file_name", "status", "missing_columns"]
+    rows = (
+        statement_blocks(files)
+        .select("*", F.posexplode_outer("records").alias("place", "record"))
+        .withColumn("row", parse_record(F.col("record")))
+        .select(
+            *about_file,
+            "platform",
+            "row.*",
+            (F.col("first_row") + F.col("place")).cast("int").alias("row_idx"),
+        )
+        .select(*about_file, "row_idx", *columns)
+    )
+    if rejected_path is not None:
+        rows = materialize(rows)
+        write_report_table(rejected_files(rows), rejected_path)
+    statement_id = F.col("file_name").alias("statement_id")
+    return rows.where(F.isnotnull("row_idx")).select(statement_id, "row_idx", *columns)
 
 
 def read_statement_rows(
-    spark: SparkSession, location: str, suffixes: Sequence[str], rejected_path: str | None = None
+    spark: SparkSession,
+    location: str,
+    suffixes: Sequence[str],
+    rejected_path: str | None = None,
+    reading: FileReading = FileReading(),
 ) -> DataFrame:
-    """``statement_rows`` of the files with these suffixes, each row with its full list of cells.
+    """The rows below the header of the files with these suffixes, each with all its cells.
+
+    The file's name is the ``statement_id``. ``cells``, ``first_places`` and ``spans`` have one
+    element per cell, however many of the row's ``width`` places it fills.
 
     A file that cannot be read gives no rows. If ``rejected_path`` is set, such files are listed
     there with the reason and the names of their missing columns.
     """
-    parsed = parse_statement_files(read_files(spark, location, suffixes))
-    if rejected_path is not None:
-        parsed = materialize(parsed)
-        write_report_table(rejected_files(file_statuses(parsed)), rejected_path)
-    return statement_rows(parsed)
+    files = find_files(spark, location, suffixes, reading)
+    return _read_rows(files, ["platform", *_RUN_COLUMNS, *STATEMENT_FIELDS], rejected_path)
 
 
 def read_statements(
-    spark: SparkSession, location: str, rejected_path: str | None = None
+    spark: SparkSession,
+    location: str,
+    rejected_path: str | None = None,
+    reading: FileReading = FileReading(),
 ) -> DataFrame:
     """The trade fields of every statement in a mixed folder, with its platform."""
-    suffixes = MT4.suffixes + MT5.suffixes
-    return read_statement_rows(spark, location, suffixes, rejected_path).drop("cells")
+    files = find_files(spark, location, MT4.suffixes + MT5.suffixes, reading)
+    return _read_rows(files, ["platform", *STATEMENT_FIELDS], rejected_path)
 
 
 def read_mt4_statements(
-    spark: SparkSession, location: str, rejected_path: str | None = None
+    spark: SparkSession,
+    location: str,
+    rejected_path: str | None = None,
+    reading: FileReading = FileReading(),
 ) -> DataFrame:
-    """The trade fields of every ``.htm`` statement, with the number of places in each row."""
-    rows = read_statement_rows(spark, location, [".htm"], rejected_path)
-    return rows.withColumn("cell_count", F.size("cells")).drop("platform", "cells")
+    """The trade fields of every ``.htm`` statement, with the number of places in each row.
+
+    ``cell_count`` is the sum of the row's spans, and null if an integer cannot hold that.
+    """
+    files = find_files(spark, location, [".htm"], reading)
+    rows = _read_rows(files, [*STATEMENT_FIELDS, "width"], rejected_path)
+    return rows.withColumn("cell_count", F.col("width").try_cast("int")).drop("width")
 
 
 def read_mt5_statements(
-    spark: SparkSession, location: str, rejected_path: str | None = None
+    spark: SparkSession,
+    location: str,
+    rejected_path: str | None = None,
+    reading: FileReading = FileReading(),
 ) -> DataFrame:
     """The trade fields of every ``.html`` statement, with the shifted columns put right."""
-    return read_statement_rows(spark, location, [".html"], rejected_path).drop("platform", "cells")
+    files = find_files(spark, location, [".html"], reading)
+    return _read_rows(files, STATEMENT_FIELDS, rejected_path)
 
 
 def read_csv_statements(
-    spark: SparkSession, location: str, rejected_path: str | None = None
+    spark: SparkSession,
+    location: str,
+    rejected_path: str | None = None,
+    reading: FileReading = FileReading(),
 ) -> DataFrame:
     """The trade fields of every ``.csv`` statement, which has the MT5 layout."""
-    return read_statement_rows(spark, location, [".csv"], rejected_path).drop("platform", "cells")
+    files = find_files(spark, location, [".csv"], reading)
+    return _read_rows(files, STATEMENT_FIELDS, rejected_path)

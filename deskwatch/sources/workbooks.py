@@ -1,20 +1,23 @@
-"""The cells of an XLSX workbook's first sheet.
+"""The rows of an XLSX workbook's first sheet, in batches.
 
-Spark cannot open a zip archive, so this one step runs in Python on the executors. Finding the
+Spark cannot open a zip archive, so this one step runs in Python on the executors. A sheet is
+unzipped and decoded as a stream, so only one batch of its rows exists at a time. Finding the
 columns, checking them and typing the values is left to Spark.
 """
 
-import io
 import posixpath
 import sys
 import zlib
+from array import array
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
-import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from deskwatch.sources.files import FileSet
 
 # Send these functions along with each task, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +34,39 @@ _DAMAGE = (
     ValueError,
 )
 _MAX_COLUMNS = 16384
+_XML_BYTES_PER_STEP = 64 << 10
+# A batch ends once its places and characters add up to this.
+_BATCH_SIZE = 1 << 18
+
+Cells = list[str | None]
+
+
+class _SharedStrings:
+    """A workbook's table of texts, packed into one buffer that is hardly larger than they are."""
+
+    def __init__(self, texts: Iterable[str]) -> None:
+        self._packed, self._offsets = bytearray(), array("q", [0])
+        for text in texts:
+            self._packed += text.encode()
+            self._offsets.append(len(self._packed))
+
+    def __getitem__(self, number: int) -> str:
+        return self._packed[self._offsets[number] : self._offsets[number + 1]].decode()
+
+
+def _children(book: ZipFile, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+    """The children of one element of an XML part. Each is let go once it has been yielded."""
+    builder = ElementTree.TreeBuilder()
+    # An element above the document gives access to the tree while it is still growing.
+    above, parser = builder.start("above", {}), ElementTree.XMLParser(target=builder)
+    with book.open(part) as markup:
+        while step := markup.read(_XML_BYTES_PER_STEP):
+            parser.feed(step)
+            for parent in above.findall(parent_path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from above.findall(f"{parent_path}/*")
 
 
 def _related_parts(book: ZipFile) -> list[tuple[str, str, str]]:
@@ -58,7 +94,7 @@ def _rich_text(item: ElementTree.Element) -> str:
     return "".join([_rich_text(part) for part in item if not part.tag.endswith("}rPh")])
 
 
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str:
+def _cell_text(cell: ElementTree.Element, shared: _SharedStrings) -> str:
     kind = cell.get("t")
     if kind == "inlineStr":
         return _rich_text(cell)
@@ -79,8 +115,8 @@ def _column_index(address: str) -> int:
     return number - 1
 
 
-def _row_texts(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
-    texts: list[str | None] = []
+def _row_texts(row: ElementTree.Element, shared: _SharedStrings) -> Cells:
+    texts: Cells = []
     for cell in row:
         if address := cell.get("r"):
             texts += [None] * (_column_index(address) - len(texts))
@@ -88,40 +124,52 @@ def _row_texts(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
     return texts
 
 
-def _first_sheet(book: ZipFile) -> list[list[str | None]]:
-    parts = _related_parts(book)
-    shared = [
-        _rich_text(item)
-        for _, kind, path in parts
-        if kind == "sharedStrings"
-        for item in ElementTree.fromstring(book.read(path))
-    ]
-    sheet = {part_id: path for part_id, _, path in parts}[_first_sheet_id(book)]
-    rows = []
-    with book.open(sheet) as markup:
-        for _, element in ElementTree.iterparse(markup):
-            if element.tag.endswith("}row"):
-                rows.append(_row_texts(element, shared))
-                element.clear()
-    return rows
+def _sheet_rows(source: BinaryIO) -> Iterator[Cells]:
+    with ZipFile(source) as book:
+        parts = _related_parts(book)
+        shared = _SharedStrings(
+            _rich_text(item)
+            for _, kind, path in parts
+            if kind == "sharedStrings"
+            for item in _children(book, path, "*")
+        )
+        sheet = {part_id: path for part_id, _, path in parts}[_first_sheet_id(book)]
+        yield from (_row_texts(row, shared) for row in _children(book, sheet, "*/{*}sheetData"))
 
 
-def _rows_or_none(content: bytes) -> list[list[str | None]] | None:
-    try:
-        with ZipFile(io.BytesIO(content)) as book:
-            return _first_sheet(book)
-    except _DAMAGE:
-        return None
+def _batches(source: BinaryIO) -> Iterator[dict]:
+    rows = _sheet_rows(source)
+    header, first_row, records, size = next(rows, []), 0, [], 0
+    for cells in rows:
+        if size >= _BATCH_SIZE:
+            yield {"header": header, "first_row": first_row, "records": records}
+            first_row, records, size = first_row + len(records), [], 0
+        records.append(cells)
+        size += 1 + len(cells) + sum(map(len, filter(None, cells)))
+    yield {"header": header, "first_row": first_row, "records": records}
 
 
-def _decode_batch(contents: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.list_(pa.string()))
-    return pa.concat_arrays([pa.array([_rows_or_none(one.as_py())], kind) for one in contents])
+def sheet_batches(source: BinaryIO | None) -> Iterable[dict]:
+    """The batches of an intact workbook, or one without any content for a damaged one.
+
+    Damage may show only at the very end, when no row must have been passed on yet. A sheet of more
+    than one batch is therefore decoded twice, and the first time only to check it.
+    """
+    if source is None:
+        return [{}]
+    try:
+        batches = _batches(source)
+        first, further = next(batches), sum(1 for _ in batches)
+    except _DAMAGE:
+        return [{}]
+    return _batches(source) if further else [first]
 
 
-def first_sheet_rows(content: Column) -> Column:
-    """The first sheet as an array of rows of cell texts; null if the workbook is damaged.
+def read_first_sheets(workbooks: FileSet) -> DataFrame:
+    """One or more rows per file: a batch of ``records``, its ``first_row`` and the ``header``.
 
-    Empty and omitted cells are null and keep their place.
+    Header and records are arrays of cell texts, in which empty and omitted cells are null and keep
+    their place. Rows count from 0 below the header, which is null if the workbook is damaged.
     """
-    return F.arrow_udf(_decode_batch, "array<array<string>>")(content)
+    columns = "header array<string>, first_row long, records array<array<string>>"
+    return workbooks.read(workbooks.entries, lambda _, source: sheet_batches(source), columns)

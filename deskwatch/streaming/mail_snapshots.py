@@ -8,8 +8,8 @@ from deskwatch.scratch import staged
 from deskwatch.settings import SNAPSHOT_SENDER, SNAPSHOT_SUBJECT
 from deskwatch.sinks.reports import read_stored
 from deskwatch.sinks.upsert import upsert
-from deskwatch.sources.files import read_named_files
-from deskwatch.sources.snapshots import parse_xlsx_snapshots
+from deskwatch.sources.files import named_files
+from deskwatch.sources.snapshots import parse_snapshots
 from deskwatch.streaming.runtime import LiveTable, Pace, read_arrivals
 
 _DELIVERY = "mailbox string, received_date date, message_id bigint"
@@ -63,8 +63,8 @@ def mail_snapshot_stream(
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         with staged(mail.choose_snapshots(batch).drop("matching_mails")) as chosen:
-            files = read_named_files(chosen.select("file_path"), attachments)
-            with staged(mail.attach_snapshots(chosen, parse_xlsx_snapshots(files))) as loaded:
+            files = named_files(chosen.select("file_path"), attachments)
+            with staged(mail.attach_snapshots(chosen, parse_snapshots(files, ".xlsx"))) as loaded:
                 upsert(loaded, path, "received_date", _keep_newest)
 
     writer = mail.filter_messages(arrivals, subject, sender).writeStream.foreachBatch(load)

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.operators.scalping import scalping_report
-from deskwatch.plans.statement_folders import screen_files
-from deskwatch.scratch import temporary_dir
+from deskwatch.plans.screening import screen_files
+from deskwatch.scratch import staged
 from deskwatch.session import run_together
-from deskwatch.settings import ScalpingRules
+from deskwatch.settings import FileReading, ScalpingRules
 from deskwatch.sinks.reports import read_stored
-from deskwatch.sources.files import ARCHIVE_SCHEMA, archived_files, is_archive
-from deskwatch.sources.folders import LISTING_SCHEMA, list_folder, open_files
+from deskwatch.sources.files import ARCHIVE_SCHEMA, FileSet, archived_files, is_archive
+from deskwatch.sources.folders import LISTING_SCHEMA, folder_at, list_names, with_sizes
 from deskwatch.streaming.runtime import LiveTable, Pace, append_batch
 
 _FINDINGS = """
@@ -23,10 +23,11 @@ _FINDINGS = """
 def _note_arrivals(spark: SparkSession, folder: str, arrivals: str, per_part: int | None) -> None:
     """Append the names that are new in the folder to the table that the stream follows."""
     known = read_stored(spark, arrivals, LISTING_SCHEMA)
-    with temporary_dir(spark, "listing") as pages:
-        new = list_folder(spark, folder, pages).join(known, "file_name", "left_anti")
+    unknown = list_names(spark, folder).join(known, "file_name", "left_anti")
+    with staged(with_sizes(unknown, folder)) as new:
         mode = "ignore" if new.isEmpty() else "append"
-        new.write.option("maxRecordsPerFile", per_part or 0).parquet(arrivals, mode)
+        writer = new.hint("rebalance").write.option("maxRecordsPerFile", per_part or 0)
+        writer.parquet(arrivals, mode)
 
 
 def statement_intake_stream(
@@ -35,27 +36,32 @@ def statement_intake_stream(
     output_dir: str,
     rules: ScalpingRules = ScalpingRules(),
     pace: Pace = Pace(),
+    reading: FileReading = FileReading(),
 ) -> LiveTable:
     """Screen each statement that lands in a folder, or in new parts of an archive, once.
 
-    Flagged symbols go to ``statement_findings``, and copies of unreadable files, with the reason,
-    to ``intake_quarantine.parquet``. Files must appear whole, as they do when moved in.
+    Flagged symbols go to ``statement_findings``. Rejected files are copied, with the reason, to
+    ``intake_quarantine.parquet``, and the bytes of large ones to ``intake_quarantine_blocks``.
+    Files must appear whole, as they do when moved in.
 
     New names are noted in ``intake_arrivals``, and a batch opens only its own files. Each look
-    for new names lists the folder, so screened files are best moved away now and then.
+    lists the folder's names in a task, and fetches the sizes of only the new ones.
     """
-    path, quarantine = f"{output_dir}/statement_findings", f"{output_dir}/intake_quarantine.parquet"
+    path, quarantine = f"{output_dir}/statement_findings", f"{output_dir}/intake_quarantine"
     read_findings = partial(read_stored, spark, path, _FINDINGS)
 
     def screen(batch: DataFrame, batch_id: int) -> None:
-        files = archived_files(batch) if is_archive(folder) else open_files(batch, folder)
-        with screen_files(files, rules) as found:
+        if is_archive(folder):
+            files = archived_files(batch, reading)
+        else:
+            files = FileSet(batch, folder_at(spark, folder), reading)
+        with screen_files(files, rules, keep_rejected=True) as found:
             report = scalping_report(found.trades, rules).withColumnRenamed("platform", "layout")
-            run_together(
-                batch.sparkSession,
-                lambda: append_batch(report.where("is_scalping"), path, batch_id),
-                lambda: append_batch(found.quarantine, quarantine, batch_id),
-            )
+            tables = {path: report.where("is_scalping"), f"{quarantine}.parquet": found.quarantine}
+            if files.has_large_files:
+                tables[f"{quarantine}_blocks"] = found.quarantine_blocks()
+            appends = (partial(append_batch, rows, to, batch_id) for to, rows in tables.items())
+            run_together(batch.sparkSession, *appends)
 
     if is_archive(folder):
         parts = pace.reader(spark).schema(ARCHIVE_SCHEMA).parquet(folder)

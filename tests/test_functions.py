@@ -4,6 +4,7 @@ import csv
 import io
 from decimal import Decimal
 from fractions import Fraction
+from html import escape
 
 import pytest
 from hypothesis import given, settings
@@ -11,9 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import percent_text, share_reaches
-from deskwatch.functions.csv_text import csv_fields, csv_records
-from deskwatch.functions.html_tables import first_table_rows, row_cells
-from deskwatch.functions.text import decode_text, matches_pattern
+from deskwatch.functions.cell_runs import WIDEST, place_of, text_at
+from deskwatch.functions.csv_text import csv_fields
+from deskwatch.functions.html_tables import row_runs
+from deskwatch.functions.ranges import covering_ranges
+from deskwatch.functions.text import matches_pattern, percent_escaped
+from deskwatch.sources.files import archived_files
+from deskwatch.sources.records import read_records
 from tests.support.plain_readers import csv_grid
 from tests.support.tables import frame
 
@@ -41,7 +46,40 @@ def test_html_cells(spark):
         "<td>-1,234.50</td><td>1,234 USD</td><td>,</td>": ["-1234.50", "1,234 USD", None],
         "": [],
     }
-    assert evaluate(spark, row_cells(F.col("row")), "row string", cases) == list(cases.values())
+    found = evaluate(spark, row_runs(F.concat(F.lit("<tr>"), "row")), "row string", cases)
+    places = [[text for text, n in zip(row.cells, row.spans) for _ in range(n)] for row in found]
+    assert places == list(cases.values())
+
+
+def test_a_cell_is_one_run_however_many_places_it_fills(spark):
+    row = f"<tr><td>a<td colspan=2000000>b<!-- <td> --><td>c<td colspan={'9' * 30}>d<td>e"
+    runs, places = F.col("runs"), (0, 1, 2_000_000, 2_000_001, 10**15)
+    parsed = frame(spark, "row string", [(row,)]).select(row_runs(F.col("row")).alias("runs"))
+    texts = F.array(*(text_at(runs, F.lit(place)) for place in places))
+    found = parsed.select("runs.*", texts, place_of(runs, "c"), place_of(runs, "x")).first()
+    assert tuple(found) == (
+        list("abcde"),
+        [0, 1, 2_000_001, 2_000_002, WIDEST],
+        [1, 2_000_000, 1, WIDEST, 1],
+        WIDEST,
+        list("abbcd"),
+        2_000_001,
+        None,
+    )
+
+
+def all_records(spark, dialect: str, contents: list[bytes], parse=lambda record: record) -> list:
+    """Each file's parsed records, the header included; none if the file is cut off."""
+
+    def accept(heads):
+        status = F.when(F.col("is_complete"), "ok")
+        return heads.withColumns({"status": status, "first": F.col("header")})
+
+    files = archived_files(frame(spark, "file_name int, content binary", enumerate(contents)))
+    records = F.array_compact(F.concat(F.array("first"), "records"))
+    parsed = F.transform(F.coalesce(records, F.array()), parse)
+    read = read_records(files, F.lit(dialect), F.lit(0), accept).select("file_name", parsed)
+    return [found for _, found in sorted(read.collect())]
 
 
 def test_only_the_first_complete_table_counts(spark):
@@ -51,13 +89,13 @@ def test_only_the_first_complete_table_counts(spark):
         "<table><tr>cut off": [],
         "<p>no table</p>": [],
     }
-    found = evaluate(spark, first_table_rows(F.col("html")), "html string", cases)
+    contents = [html.encode() for html in cases]
+    found = all_records(spark, "html", contents, lambda row: F.regexp_replace(row, "<.*?>", ""))
     assert found == list(cases.values())
 
 
 def parse_csv(spark, texts: list[str]) -> list:
-    grid = F.transform(csv_records(F.col("text")), csv_fields)
-    return evaluate(spark, grid, "text string", texts)
+    return all_records(spark, "csv", [text.encode() for text in texts], csv_fields)
 
 
 @few_batches
@@ -74,18 +112,31 @@ def test_very_long_csv_fields_and_records(spark):
 
 
 @few_batches
-@given(batches(st.text(max_size=10).map("<{}".format)))
-def test_text_survives_each_encoding(spark, texts):
-    contents = [text.encode(codec) for text in texts for codec in ("utf-8", "utf-8-sig", "utf-16")]
-    decoded = evaluate(spark, decode_text(F.col("content")), "content binary", contents)
-    assert decoded == [text for text in texts for _ in range(3)]
+@given(batches(st.text(max_size=10).map(lambda text: f"<tr>{escape(text)}")))
+def test_text_survives_each_encoding(spark, rows):
+    codecs = ("utf-8", "utf-8-sig", "utf-16")
+    contents = [f"<table>{row}</table>".encode(codec) for row in rows for codec in codecs]
+    assert all_records(spark, "html", contents) == [[row] for row in rows for _ in codecs]
 
 
 @few_batches
 @given(batches(st.lists(st.sampled_from([0, 10, 65, 0xC3, 0xD8, 0xDC, 0xFF]), max_size=9)))
 def test_decoding_never_fails(spark, noise):
     contents = [mark + bytes(octets) for octets in noise for mark in (b"", b"\xff\xfe")]
-    assert None not in evaluate(spark, decode_text(F.col("content")), "content binary", contents)
+    assert len(all_records(spark, "csv", contents)) == len(contents)
+
+
+def test_every_byte_can_be_escaped(spark):
+    expected = "".join(f"%{n:02X}" if n > 127 or chr(n) == "%" else chr(n) for n in range(256))
+    escaped = evaluate(spark, percent_escaped(F.col("name")), "name binary", [bytes(range(256))])
+    assert escaped == [expected]
+
+
+def test_covering_ranges_leave_out_the_widest_gaps():
+    ranges = [(50, 50), (1, 9), (2, 3), (10, 12), (15, 15), (90, 99)]
+    assert covering_ranges(ranges, 9) == [(1, 12), (15, 15), (50, 50), (90, 99)]
+    assert covering_ranges(ranges, 2) == [(1, 50), (90, 99)]
+    assert covering_ranges([], 2) == []
 
 
 @pytest.mark.parametrize(

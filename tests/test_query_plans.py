@@ -13,8 +13,13 @@ from deskwatch.plans import (
     statement_archive,
     surveillance,
 )
+from deskwatch.plans.screening import screen_files, sift_files
+from deskwatch.settings import FileReading, ScalpingRules
+from deskwatch.sources.files import find_files
 from deskwatch.sources.snapshots import read_snapshots_xlsx
 from deskwatch.sources.statements import read_statements
+from tests.support.plans import shuffled_columns
+from tests.support.tables import load_files, write_files
 
 
 @pytest.fixture
@@ -96,7 +101,20 @@ def test_off_market_trades_meet_the_bars_without_a_second_shuffle(spark, sample_
     assert "BroadcastHashJoin" in tree and "SortMergeJoin" not in tree
 
 
-def test_only_workbooks_need_python_and_only_once(spark, awkward_dir, final_plan):
-    statements, _ = final_plan(read_statements(spark, f"{awkward_dir}/statement_files.parquet"))
-    workbooks, _ = final_plan(read_snapshots_xlsx(spark, f"{awkward_dir}/attachment_files.parquet"))
-    assert "Python" not in statements and workbooks.count("ArrowEvalPython") == 1
+@pytest.mark.parametrize(
+    ("reader", "table"),
+    [(read_statements, "statement_files"), (read_snapshots_xlsx, "attachment_files")],
+)
+def test_an_archive_is_decoded_once_where_it_lies(spark, awkward_dir, final_plan, reader, table):
+    tree, _ = final_plan(reader(spark, f"{awkward_dir}/{table}.parquet"))
+    assert tree.count("MapInArrow") == 1 and not re.search("Python|Exchange", tree)
+
+
+@pytest.mark.parametrize("reading", [FileReading(), FileReading(2000)], ids=["whole", "blocks"])
+def test_screening_shuffles_neither_markup_nor_trades(spark, awkward_dir, tmp_path, reading):
+    folder = write_files(tmp_path, load_files(awkward_dir, "statement_files"))
+    files = find_files(spark, folder, reading=reading)
+    moved = shuffled_columns(sift_files(files, ScalpingRules()))
+    assert "file_name" in moved and moved.isdisjoint({"content", "header", "records", "ticket"})
+    with screen_files(files, ScalpingRules()) as found:
+        assert found.trades.count() > 0 and shuffled_columns(found.trades) == set()

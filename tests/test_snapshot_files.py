@@ -1,6 +1,6 @@
 """Reading mailed snapshots, and the jobs that depend on their content."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -9,7 +9,8 @@ from deskwatch.plans.followup import leaderboard_scalping_followup
 from deskwatch.plans.followup_sql import FOLLOWUP_SQL
 from deskwatch.plans.leaderboards import daily_leaderboard_report, snapshot_delivery_audit
 from deskwatch.plans.leaderboards_sql import DELIVERY_AUDIT_SQL, MORNING_BOARDS_SQL
-from deskwatch.sources import files as file_source
+from deskwatch.settings import SNAPSHOT_SENDER, SNAPSHOT_SUBJECT
+from deskwatch.sources.files import named_files
 from deskwatch.sources.snapshots import read_snapshots_csv, read_snapshots_xlsx
 from tests.support import exports
 from tests.support.compare import (
@@ -21,7 +22,7 @@ from tests.support.compare import (
     tuples,
 )
 from tests.support.plain_readers import read_snapshot, workbook_views
-from tests.support.tables import load_files, write_files
+from tests.support.tables import load_files, trade, write_files, write_tables
 
 
 @pytest.mark.parametrize(
@@ -65,9 +66,11 @@ def test_only_the_named_files_are_opened_and_none_outside_the_folder(spark, tmp_
     write_files(tmp_path, {"outside": b"x"})
     folder = write_files(tmp_path / "in", dict.fromkeys(["a b", "_c", "d", "e:f"], b"x"))
     wanted = ["a b", "_c", "_c", "e:f", None, "absent", "../outside", "..", "n" * 300]
+    wanted += ["./..%2Foutside", "a\0b"]
     names = spark.createDataFrame([(name,) for name in wanted], "name string")
-    picked = tuples(file_source.read_named_files(names, folder).select("file_name", "content"))
-    assert sorted(name for name, content in picked if content is not None) == ["_c", "a b", "e:f"]
+    files = named_files(names, folder)
+    picked = tuples(files.contents(files.entries))
+    assert sorted(picked) == [(name, 0, b"x") for name in ("_c", "a b", "e:f")]
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
@@ -128,3 +131,41 @@ def test_followup_and_its_tables(spark, request, tmp_path, tables):
     assert len(stored(tmp_path / "followup_big_wins")) == sum(case[2] for case in cases)
     assert len(stored(tmp_path / "followup_profit_share")) == verdicts.count()
     assert stored(tmp_path / "followup_missing_snapshots") or tables == "empty_dir"
+
+
+def test_followup_by_hand(spark, tmp_path):
+    """Login 1 used to scalp, login 2 has begun to, and login 3 has sent no statement."""
+
+    def statement(login: int, day: int, closed: str) -> dict:
+        about = {"statement_id": f"{login}-{day}", "row_idx": 0, "platform": "mt4", "cells": []}
+        times = {"open_time": "2025.09.01 10:00", "close_time": f"2025.09.01 {closed}"}
+        fields = {"ticket": "1", "symbol": "AAA", "type": "buy", "profit": "900"}
+        return about | times | fields | {"login": login, "issued_at": datetime(2025, 9, day)}
+
+    snapshot = [exports.SNAPSHOT_HEADER, ["a", 1, "G", 9, 5], ["a", 3, "G", 2, 7]]
+    snapshot += [["mt4_3", 4, "G", 99, 99]]
+    mail = {
+        "message_id": 1,
+        "mailbox": "desk",
+        "subject": SNAPSHOT_SUBJECT,
+        "sender": SNAPSHOT_SENDER,
+        "received_time": datetime(2025, 9, 22, 7),
+        "attachments": [{"file_name": "clients.csv", "file_path": "1.csv"}],
+    }
+    holds = [(1, 2, "10:00:30"), (1, 9, "11:00"), (2, 2, "11:00"), (2, 9, "10:00:30")]
+    data_dir = write_tables(
+        tmp_path,
+        mail_messages=[mail],
+        attachment_files=[{"file_path": "1.csv", "content": exports.csv_bytes(snapshot)}],
+        trade_ledger=[trade(1, "2025-09-22 09:00:00", login=2), trade(2, "2025-09-22 09:00:01")],
+        statement_rows=[statement(*hold) for hold in holds],
+    )
+    shown = ("board", "board_rank", "login", "statement_id", "big_wins", "status")
+    assert sorted(tuples(leaderboard_scalping_followup(spark, data_dir).select(*shown))) == [
+        ("fast_lots", 1, 2, "2-9", 1, "scalping"),
+        ("fast_profit", 1, 2, "2-9", 1, "scalping"),
+        ("snapshot_lots", 1, 1, "1-9", 0, "clear"),
+        ("snapshot_lots", 2, 3, None, None, "no_statement"),
+        ("snapshot_profit", 1, 3, None, None, "no_statement"),
+        ("snapshot_profit", 2, 1, "1-9", 0, "clear"),
+    ]

@@ -1,11 +1,15 @@
 """Reading statement exports from a folder, and the scalping reports made from them."""
 
+import os
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
 from deskwatch.operators.scalping import ReasonLabels
 from deskwatch.plans.statement_archive_sql import BIG_WINS_SQL, PROFIT_SHARES_SQL
 from deskwatch.plans.statement_folders import (
+    legacy_statement_import,
     scalping_report_mt4,
     scalping_report_mt5,
     statement_folder_screening,
@@ -13,7 +17,7 @@ from deskwatch.plans.statement_folders import (
 from deskwatch.plans.statement_folders_sql import FILE_STATUS_SQL, MT4_REPORT_SQL, MT5_REPORT_SQL
 from deskwatch.schemas import STATEMENT_FIELDS
 from deskwatch.session import session_settings
-from deskwatch.settings import ScalpingRules
+from deskwatch.settings import FileReading, ScalpingRules
 from deskwatch.sources import folders, statements
 from tests.support import exports
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, stored, tuples
@@ -88,7 +92,7 @@ def test_corrupt_files_do_not_stop_a_run(spark, tmp_path):
         "odd_utf16.htm": ("ok", 1),
         "cut_off.htm": ("no_header", None),
         "noise.csv": ("missing_columns", None),
-        "huge_span.htm": ("unreadable", None),
+        "huge_span.htm": ("ok", 0),
     }
 
 
@@ -107,6 +111,60 @@ def test_a_wide_cell_fills_all_its_places(spark, tmp_path):
     assert (row.profit, row.cell_count) == ("x", 1501)
 
 
+def test_a_huge_span_loses_no_trade_wherever_it_stands(spark, tmp_path):
+    wide, good = "<tr><td colspan=2000000>x</td></tr>", exports.mt4_html([scalp(1, "900")])
+    shifted = good.replace(b"<tr>", b"<tr><td colspan=3000000000></td>")
+    contents = {
+        "among_trades.htm": exports.mt4_html([*[wide] * 500, scalp(1, "900")]),
+        "second_table.htm": good + f"<table>{wide}</table>".encode(),
+        "comment.htm": f"<!-- {wide} -->".encode() + good,
+        "every_row.htm": shifted,
+    }
+    folder = write_files(tmp_path, contents)
+    expected = [(name, "mt4", "ok", None, 1, 1, 1) for name in contents]
+    assert_same_rows(tuples(statement_folder_screening(spark, folder)), expected)
+    rows = statements.read_statement_rows(spark, folder, ["trades.htm"]).where("row_idx = 0")
+    runs = rows.select("cells", "first_places", "spans", "width")
+    assert tuples(runs) == [(["x"], [0], [2_000_000], 2_000_000)]
+
+
+def test_screening_in_blocks_finds_the_same_and_keeps_all_bytes(spark, awkward_dir, tmp_path):
+    files = load_files(awkward_dir, "statement_files")
+    folder, views = write_files(tmp_path / "in", files), statement_views(files)
+    statuses = statement_folder_screening(spark, folder, str(tmp_path), reading=FileReading(300))
+    assert_matches_sql(statuses, FILE_STATUS_SQL, awkward_dir, **views)
+    for table, sql in (("mt4_report", MT4_REPORT_SQL), ("mt5_report", MT5_REPORT_SQL)):
+        wanted = run_sql(sql, awkward_dir, **views)
+        assert_same_rows([row[:-1] for row in stored(tmp_path / table)], tuples(wanted))
+    copies = {name: content or b"" for name, *_, content in stored(tmp_path / "quarantine.parquet")}
+    for name, _, content in sorted(stored(tmp_path / "quarantine_blocks")):
+        copies[name] += content
+    assert copies == {row[0]: files[row[0]] for row in tuples(statuses) if row[2] != "ok"}
+
+
+def test_a_legacy_archive_keeps_its_files_and_symbols_apart(spark, tmp_path):
+    symbols = ["黃金", "白銀", "Öl€", None]
+    trades = [scalp(1, "900") | {"symbol": symbol} for symbol in symbols]
+    texts = {".htm": exports.mt4_html(trades).decode(), ".html": exports.mt5_html(trades).decode()}
+    prefixes = {"gbk": "%A1%EC", "big5": "%A1%B1", "windows-1252": "%A7"}
+    contents = {"\udcff.htm": b"<p>No table</p>", "é.txt": b""}
+    for encoding, (suffix, text) in product(prefixes, texts.items()):
+        name, declared = f"§5%{suffix}".encode(encoding), f'<meta charset="{encoding}">{text}'
+        contents[os.fsdecode(name)] = declared.encode(encoding, "xmlcharrefreplace")
+    folder = write_files(tmp_path / "in", contents)
+
+    expected = [
+        (f"{prefixes[encoding]}5%25{suffix}", encoding, symbol, 1, 900, True)
+        for encoding, suffix, symbol in product(prefixes, texts, symbols)
+    ]
+    for reading in (FileReading(), FileReading(200)):
+        verdicts = legacy_statement_import(spark, folder, str(tmp_path), reading=reading)
+        assert_same_rows(tuples(verdicts), expected)
+    assert len(stored(tmp_path / "legacy_trades")) == len(expected)
+    rejected = [("%FF.htm", "no_header", None), ("%C3%A9.txt", "unknown_suffix", None)]
+    assert_same_rows(stored(tmp_path / "legacy_rejected_files"), rejected)
+
+
 def test_mt4_report_and_its_tables(spark, files, folder, empty_dir, tmp_path):
     mt4_files = {name: content for name, content in files.items() if name.endswith(".htm")}
     views = statement_views(mt4_files)
