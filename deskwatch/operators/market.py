@@ -3,82 +3,46 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import is_true, share_of_rows, sum_money
-from deskwatch.functions.clock import DAY, MINUTE, epoch_seconds, from_epoch_seconds
+from deskwatch.functions.clock import MINUTE, epoch_seconds, from_epoch_seconds
+from deskwatch.operators.bar_index import (
+    MINUTES_PER_DAY,
+    BarIndex,
+    day_extremes,
+    index_traded_days,
+    pack_days,
+)
 from deskwatch.operators.skew import Lookup
 from deskwatch.schemas import PRICE
 from deskwatch.scratch import materialize
 from deskwatch.settings import LEDGER_BUY, LEDGER_SELL
 
-_MINUTES_PER_DAY = DAY // MINUTE
-# Prices are indexed as whole numbers of their smallest unit, which arrays scan much faster. Highs
-# are negated, so that the worst price is a minimum for buys and sells alike.
 _TICK = Decimal(1).scaleb(-PRICE.scale)
-_TICKS_PER_UNIT = 10**PRICE.scale
 # Sizes in memory, for deciding on a broadcast.
 _BYTES_PER_SLOT = 25
 _BYTES_PER_BAR = 64
 
 
-def _pack(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One stored row per key, from rows of ``slot``, ``bars``, ``low`` and ``minus_high``.
-
-    The arrays have one element for every slot from ``first_slot`` to ``last_slot``, gaps included,
-    so that any range of slots is a slice. ``bars_before`` has one more.
-    """
-    slot = F.col("slot")
-    in_order = Window.partitionBy(*keys).orderBy(slot)
-    prices = (F.when(F.col("filled") == slot, F.col(n)).alias(n) for n in ("low", "minus_high"))
-    return materialize(
-        slots.withColumns(
-            {
-                "bars_so_far": F.sum("bars").over(in_order),
-                "until": F.coalesce(F.lead(slot).over(in_order) - 1, slot),
-            }
-        )
-        .withColumn("filled", F.explode(F.sequence(slot, "until")))
-        .groupBy(*keys)
-        .agg(
-            F.min(slot).alias("first_slot"),
-            F.max(slot).alias("last_slot"),
-            F.sort_array(F.collect_list(F.struct("filled", "bars_so_far", *prices))).alias("all"),
-        )
-        .select(
-            *keys,
-            "first_slot",
-            "last_slot",
-            F.array_prepend("all.bars_so_far", 0).alias("bars_before"),
-            "all.low",
-            "all.minus_high",
-        )
-    )
+def _lookups(index: DataFrame) -> tuple[Lookup, Lookup]:
+    """The bars packed by minute for each symbol and day, and by day for each symbol."""
+    by_minute = materialize(index)
+    row_bytes = (F.col("last_slot") - F.col("first_slot") + 5) * _BYTES_PER_SLOT
+    by_day = Lookup(materialize(pack_days(by_minute)), ["symbol"], row_bytes)
+    return Lookup(by_minute, ["symbol", "day"], row_bytes), by_day
 
 
-def _index_bars(bars: DataFrame) -> tuple[Lookup, Lookup]:
-    """The bars packed by minute for each symbol and day, and by day for each symbol."""
-    minute = F.floor(epoch_seconds(F.col("bar_time")) / MINUTE)
-    dated = bars.withColumns({"day": F.floor(minute / _MINUTES_PER_DAY), "slot": minute})
-    # One shuffle by day serves both the merging of repeated bars and the packing.
-    in_days = dated.repartition("symbol", "day")
-    minutes = in_days.groupBy("symbol", "day", "slot").agg(
-        F.lit(1).alias("bars"),
-        (F.min("low") * _TICKS_PER_UNIT).cast("long").alias("low"),
-        (F.max("high") * -_TICKS_PER_UNIT).cast("long").alias("minus_high"),
-    )
-    by_minute = _pack(minutes, ["symbol", "day"])
-    days = by_minute.select(
+def daily_ranges(index: DataFrame) -> DataFrame:
+    """For each symbol and date of a bar index: its minutes with a bar, and their extremes."""
+    return day_extremes(index).select(
         "symbol",
-        F.col("day").alias("slot"),
-        F.element_at("bars_before", -1).alias("bars"),
-        F.array_min("low").alias("low"),
-        F.array_min("minus_high").alias("minus_high"),
+        F.date_from_unix_date(F.col("day").cast("int")).alias("bar_date"),
+        F.col("bars").alias("bar_count"),
+        (F.col("low") * _TICK).cast(PRICE).alias("low"),
+        (F.col("minus_high") * -_TICK).cast(PRICE).alias("high"),
     )
-    row_bytes = (F.col("last_slot") - F.col("first_slot") + 5) * _BYTES_PER_SLOT
-    by_day = Lookup(_pack(days, ["symbol"]), ["symbol"], row_bytes)
-    return Lookup(by_minute, ["symbol", "day"], row_bytes), by_day
 
 
 def _take_in(spans: DataFrame, index: Lookup, first: Column, last: Column) -> DataFrame:
@@ -105,7 +69,9 @@ def _take_in(spans: DataFrame, index: Lookup, first: Column, last: Column) -> Da
     )
 
 
-def with_retracement(trades: DataFrame, bars: DataFrame, buy_cmd: int = LEDGER_BUY) -> DataFrame:
+def with_retracement(
+    trades: DataFrame, bars: DataFrame, buy_cmd: int = LEDGER_BUY, index: BarIndex | None = None
+) -> DataFrame:
     """Add ``bar_count`` and ``retracement``: how far the market went against each open trade.
 
     A trade's bars start between its open and close time. A buy's retracement is its open price
@@ -116,7 +82,7 @@ def with_retracement(trades: DataFrame, bars: DataFrame, buy_cmd: int = LEDGER_B
     another. That takes three lookups in an index of the bars, and no trade row is ever multiplied.
     If the index is too large to broadcast, only overnight trades are shuffled more than once.
     """
-    by_minute, by_day = _index_bars(bars)
+    by_minute, by_day = _lookups(index_traded_days(trades, bars, index))
     first, last, first_day, last_day = map(F.col, ("_first", "_last", "_first_day", "_last_day"))
     # A trade with a null or reversed time gets the empty span from minute 1 to minute 0.
     timed = F.col("open_time") <= F.col("close_time")
@@ -131,8 +97,8 @@ def with_retracement(trades: DataFrame, bars: DataFrame, buy_cmd: int = LEDGER_B
         }
     ).withColumns(
         {
-            "_first_day": F.floor(first / _MINUTES_PER_DAY),
-            "_last_day": F.floor(last / _MINUTES_PER_DAY),
+            "_first_day": F.floor(first / MINUTES_PER_DAY),
+            "_last_day": F.floor(last / MINUTES_PER_DAY),
         }
     )
 
@@ -141,7 +107,7 @@ def with_retracement(trades: DataFrame, bars: DataFrame, buy_cmd: int = LEDGER_B
 
     def all_parts(some: DataFrame) -> DataFrame:
         most = _take_in(first_part(some), by_day, first_day + 1, last_day - 1)
-        second_midnight = (first_day + 1) * _MINUTES_PER_DAY
+        second_midnight = (first_day + 1) * MINUTES_PER_DAY
         return _take_in(most.withColumn("day", last_day), by_minute, second_midnight, last)
 
     overnight = last_day > first_day

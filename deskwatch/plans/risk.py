@@ -1,20 +1,55 @@
 """Jobs on how far trades, accounts and the broker's book were exposed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from deskwatch.operators.bar_index import BarIndex
 from deskwatch.operators.cash import daily_balance
 from deskwatch.operators.exposure import hourly_exposure, max_drawdown, peak_positions
 from deskwatch.operators.ledger import is_robot_trade
-from deskwatch.operators.market import lot_size_stats, with_retracement
+from deskwatch.operators.market import daily_ranges, lot_size_stats, with_retracement
+from deskwatch.operators.valuation import summarize_holdings, unvalued_symbols, value_positions
 from deskwatch.plans.inputs import read_current_trades, read_distinct_flows
-from deskwatch.settings import LEDGER_BUY, TRACKED_ROBOT
-from deskwatch.sources.tables import read_tables
+from deskwatch.scratch import output_folder, staged
+from deskwatch.settings import DAY_START_HOUR, LEDGER_BUY, TRACKED_ROBOT
+from deskwatch.sinks.reports import write_report_table
+from deskwatch.sources.tables import read_table, read_tables
+
+
+def _bar_index(spark: SparkSession, index_dir: str | None) -> BarIndex | None:
+    return None if index_dir is None else BarIndex(spark, f"{index_dir}/bar_index")
+
+
+def bar_index_update(
+    spark: SparkSession,
+    data_dir: str,
+    index_dir: str | None = None,
+    corrected_from: date | None = None,
+    corrected_to: date | None = None,
+) -> DataFrame:
+    """Extend the stored ``bar_index`` by the new days, and list each symbol's daily price range.
+
+    Only bars from the last indexed date on are read. If earlier ones were corrected or came late,
+    name the first and last date to index again.
+    """
+    index = _bar_index(spark, output_folder(spark, index_dir))
+    bars = read_table(spark, data_dir, "minute_bars")
+    if corrected_from or corrected_to:
+        index.rebuild(bars, corrected_from, corrected_to)
+    index.extend(bars)
+    return daily_ranges(index.read())
 
 
-def trade_retracement(spark: SparkSession, data_dir: str, buy_cmd: int = LEDGER_BUY) -> DataFrame:
-    """Measure for every ledger row how far the market moved against it while it was open."""
+def trade_retracement(
+    spark: SparkSession, data_dir: str, buy_cmd: int = LEDGER_BUY, index_dir: str | None = None
+) -> DataFrame:
+    """Measure for every ledger row how far the market moved against it while it was open.
+
+    With the ``index_dir`` of ``bar_index_update``, days that are indexed there are not read again.
+    """
     ledger, bars = read_tables(spark, data_dir, "trade_ledger", "minute_bars")
-    return with_retracement(ledger, bars, buy_cmd).select(
+    return with_retracement(ledger, bars, buy_cmd, _bar_index(spark, index_dir)).select(
         "ticket", "recorded_at", "symbol", "cmd", "bar_count", "retracement"
     )
 
@@ -25,11 +60,35 @@ def lot_size_retracement_report(
     pattern: str = TRACKED_ROBOT,
     buy_cmd: int = LEDGER_BUY,
     case_sensitive: bool = False,
+    index_dir: str | None = None,
 ) -> DataFrame:
-    """Report profit, win rate and mean retracement for each lot size that a robot uses."""
+    """Report profit, win rate and mean retracement for each lot size that a robot uses.
+
+    Only the symbols and days that the robot traded are read, from the ``index_dir`` of
+    ``bar_index_update`` as far as it has them.
+    """
     ledger, bars = read_tables(spark, data_dir, "trade_ledger", "minute_bars")
     trades = ledger.where(is_robot_trade(pattern, case_sensitive))
-    return lot_size_stats(with_retracement(trades, bars, buy_cmd))
+    return lot_size_stats(with_retracement(trades, bars, buy_cmd, _bar_index(spark, index_dir)))
+
+
+def daily_mark_to_market(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cut_hour: int = DAY_START_HOUR,
+) -> DataFrame:
+    """Close the books each day: value every account's open trades at the last known price.
+
+    This shows the floating losses that realised profit hides. Replaces the returned
+    ``valued_positions``, and ``unvalued_symbols``, which lack a price or a point value.
+    """
+    output, bars = output_folder(spark, output_dir), read_table(spark, data_dir, "minute_bars")
+    with staged(summarize_holdings(read_current_trades(spark, data_dir), cut_hour)) as holdings:
+        valued = value_positions(holdings, bars, cut_hour)
+        positions = write_report_table(valued, f"{output}/valued_positions")
+    write_report_table(unvalued_symbols(positions), f"{output}/unvalued_symbols")
+    return positions
 
 
 def account_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,3 +98,40 @@ SELECT symbol, at_hour, count(*) AS open_trades,
        {lots("if(cmd = 1, std_lots, -std_lots)")} AS net_lots
 FROM spanned WHERE open_time <= at_hour GROUP BY ALL
 """
+
+DAILY_RANGES_SQL = """
+SELECT symbol, bar_time::DATE AS bar_date, count(DISTINCT bar_time) AS bar_count,
+       min(low) AS low, max(high) AS high
+FROM minute_bars GROUP BY ALL
+"""
+
+VALUED_POSITIONS_SQL = f"""
+WITH {CURRENT_TRADES},
+used AS (
+    SELECT *, if(cmd = 1, std_lots, -std_lots)::DECIMAL(28,4) AS signed_lots FROM current_trades
+    WHERE cmd IN (0, 1) AND std_lots > 0
+      AND COLUMNS(['login', 'symbol', 'open_price', 'open_time', 'close_time']) IS NOT NULL
+),
+point_values AS (
+    SELECT symbol, sum(abs(profit_usd))::DOUBLE
+               / nullif(sum(abs((close_price - open_price) * signed_lots)), 0) AS point_value
+    FROM used WHERE profit_usd IS NOT NULL AND close_price IS NOT NULL GROUP BY symbol
+),
+held AS (
+    FROM (SELECT *, unnest(range(open_time::DATE + TIME '09:00', close_time, INTERVAL 1 DAY))
+                        AS cut_time
+          FROM used)
+    WHERE open_time <= cut_time
+),
+marks AS (
+    SELECT DISTINCT symbol, bar_time AS mark_time, (low::DECIMAL(19,6) + high) * 0.5 AS mark
+    FROM minute_bars WHERE low IS NOT NULL AND high IS NOT NULL
+)
+SELECT login, h.symbol, cut_time, count(*) AS open_trades, {lots("signed_lots")} AS net_lots,
+       mark_time, mark::DECIMAL(19,7) AS mark, point_value,
+       point_value * sum(signed_lots * (mark - open_price))::DOUBLE AS floating_profit
+FROM held h
+ASOF LEFT JOIN marks m ON h.symbol = m.symbol AND cut_time > mark_time
+LEFT JOIN point_values p ON p.symbol = h.symbol
+GROUP BY login, h.symbol, cut_time, mark_time, mark, point_value
+"""

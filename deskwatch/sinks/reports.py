@@ -52,18 +52,20 @@ def write_report_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[st
     return dict(zip(tables, run_together(spark, *writes)))
 
 
-def write_partitions(df: DataFrame, path: str, column: str) -> DataFrame:
+def write_partitions(df: DataFrame, path: str, column: str, order: str | None = None) -> DataFrame:
     """Replace the partitions that ``df`` has rows for, leave the others, and return the table.
 
-    The rebalance gives a small partition one file and splits a large one over many tasks.
+    The rebalance gives a small partition one file and splits a large one over many tasks. Files
+    that are sorted by an ``order`` column let a reader skip the pages of other values.
     """
-    writer = df.hint("rebalance", column).write.partitionBy(column)
+    rows = df.hint("rebalance", column)
+    writer = (rows.sortWithinPartitions(column, order) if order else rows).write.partitionBy(column)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return read_stored(df.sparkSession, path, df.schema)
 
 
 def refresh_partitions(
-    df: DataFrame, path: str, column: str, covers: Callable[[str], bool]
+    df: DataFrame, path: str, column: str, covers: Callable[[str], bool], order: str | None = None
 ) -> DataFrame:
     """Like ``write_partitions``, but also empty the covered partitions that now have no rows.
 
@@ -71,11 +73,11 @@ def refresh_partitions(
     """
     covered = {value for value in stored_partitions(df.sparkSession, path, column) if covers(value)}
     if not covered:
-        return write_partitions(df, path, column)
+        return write_partitions(df, path, column, order)
     with staged(df) as rows:
         for value in covered.difference(map(str, partition_values(rows, column))):
             write_report_table(rows.drop(column).limit(0), f"{path}/{column}={value}")
-        return write_partitions(rows, path, column)
+        return write_partitions(rows, path, column, order)
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
