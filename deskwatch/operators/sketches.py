@@ -1,4 +1,4 @@
-"""Estimates for dashboards, from mergeable sketches: one scan, and only sketches are shuffled."""
+"""Estimates for dashboards, from mergeable sketches: one scan, and no task gets a whole group."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -10,6 +10,7 @@ from deskwatch.functions.amounts import sum_counts
 from deskwatch.functions.clock import month_number
 from deskwatch.operators.ledger import comment_family, has_comment, with_trading_day
 from deskwatch.operators.ranking import top_n
+from deskwatch.operators.skew import hash_lane
 from deskwatch.scratch import materialize
 
 # Distinct-count sketches of 2**14 entries have a standard error of about 0.8%.
@@ -87,7 +88,7 @@ def frequent_comments(ledger: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def _lowest_hashes(ledger: DataFrame, sketch_size: int) -> DataFrame:
+def lowest_hashes(ledger: DataFrame, sketch_size: int) -> DataFrame:
     """Each family's sketch as rows: its lowest login hashes, and what ``part`` of all they span."""
     uses = (
         ledger.where(F.col("login").isNotNull() & has_comment())
@@ -97,7 +98,10 @@ def _lowest_hashes(ledger: DataFrame, sketch_size: int) -> DataFrame:
     )
     beyond = F.col("place") > sketch_size
     limit = F.max(F.when(beyond, F.col("hash") / 2.0**64 + 0.5)).over(Window.partitionBy("family"))
-    lowest = top_n(uses, [F.asc("hash")], sketch_size + 1, by=["family"], rank="place")
+    # Spark does not apply so high a limit before the shuffle, so a family is thinned in lanes.
+    order, kept = [F.asc("hash")], sketch_size + 1
+    in_lanes = top_n(uses.withColumn("lane", hash_lane("hash")), order, kept, ["family", "lane"])
+    lowest = top_n(in_lanes.select(uses.columns), order, kept, by=["family"], rank="place")
     return lowest.withColumn("part", F.coalesce(limit, F.lit(1.0))).where(~beyond).drop("place")
 
 
@@ -122,7 +126,7 @@ def family_overlap(ledger: DataFrame, sketch_size: int = 2**_SKETCH_BITS) -> Dat
     only families that share a login are ever compared. The result lists every pair by definition,
     and the others are filled in from the two families' counts.
     """
-    hashes = materialize(_lowest_hashes(ledger, sketch_size))
+    hashes = materialize(lowest_hashes(ledger, sketch_size))
     accounts = (F.count("*") / F.max("part")).alias("accounts")
     families = materialize(hashes.groupBy("family").agg(accounts))
     most_per_login = hashes.groupBy("hash").count().agg(F.max("count")).first()[0] or 0

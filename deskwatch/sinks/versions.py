@@ -9,14 +9,17 @@ number of folders grows only with the logarithm of the number of batches.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskwatch.functions.ranges import near_ranges
 from deskwatch.operators.ranking import top_n
-from deskwatch.sinks.reports import read_stored, write_report_table
+from deskwatch.sinks.reports import read_stored
 
 _DIGIT_BITS = 4
+_KEY_CELLS = 4096
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 _BOOKKEEPING = "version bigint, level int, digit int"
 
 
@@ -25,6 +28,16 @@ def _digit(number: int, level: Column) -> Column:
     return shifted % 2**_DIGIT_BITS
 
 
+def _occupied_ranges(rows: DataFrame, key: Column) -> list[tuple[int, int]]:
+    """Cut the span of a whole-number key into equal cells: the least and greatest key in each."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return []
+    cell = F.floor((key.cast("double") - low) / (float(high - low + 1) / _KEY_CELLS))
+    ends = rows.where(key.isNotNull()).groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    return [(least, greatest) for _, least, greatest in ends]
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """Rows with ``schema`` at ``path``, of which the newest version per ``keys`` counts."""
@@ -43,6 +56,9 @@ class VersionedTable:
         newest = top_n(versions, [F.desc("version")], 1, by=self.keys)
         return newest.select(*self.schema.names, "version")
 
+    def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions(*self.keys).write.options(**_SMALL_PAGES)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The present row of every key."""
         return self._newest(self._versions(spark)).drop("version")
@@ -50,11 +66,11 @@ class VersionedTable:
     def look_up(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """What the keys of some stored ``rows`` held before a batch, even if it is a replay.
 
-        Files are sorted by key, so those outside the range of the keys are skipped.
+        Files are sorted by key and have small pages, so only those near the keys are read.
         """
         first = F.col(self.keys[0])
-        low, high = rows.agg(F.min(first), F.max(first)).first()
-        near = self._versions_before(rows.sparkSession, batch_id).where(first.between(low, high))
+        is_near = near_ranges(_occupied_ranges(rows, first), first.between)
+        near = self._versions_before(rows.sparkSession, batch_id).where(is_near)
         # Inside a struct, a null in one of the further keys matches like any other value.
         wanted = rows.select(F.struct(*self.keys).alias("_wanted"))
         found = near.join(wanted, F.struct(*self.keys) == F.col("_wanted"), "left_semi")
@@ -65,7 +81,7 @@ class VersionedTable:
         missing = rows.join(self._versions(rows.sparkSession), list(self.keys), "left_anti")
         if not missing.isEmpty():
             first = missing.select(*self.schema.names, F.expr("0L AS version"))
-            first.write.parquet(f"{self.path}/level=0/digit=0", "append")
+            self._sorted_writer(first).parquet(f"{self.path}/level=0/digit=0", "append")
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch's new rows. Every batch of the stream must come here, even an empty one."""
@@ -78,4 +94,4 @@ class VersionedTable:
             rows = self._newest(rows.unionByName(below.drop("level", "digit")))
         digit = (number >> level * _DIGIT_BITS) % 2**_DIGIT_BITS
         folder = f"{self.path}/level={level}/digit={digit}"
-        write_report_table(rows.sortWithinPartitions(*self.keys), folder)
+        self._sorted_writer(rows).parquet(folder, "overwrite")

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.operators.sketches import family_overlap
+from deskwatch.operators.sketches import family_overlap, lowest_hashes
 from deskwatch.plans import estimates, estimates_sql
 from tests.support.compare import run_sql, tuples
+from tests.support.plans import shuffled_rows
 from tests.support.tables import write_tables
 
 
@@ -103,3 +104,11 @@ def test_overlap_of_families_that_are_larger_than_their_sketches(spark):
         union = len({*users[a], *users[b]})
         assert close_enough(in_either, union, union)
         assert close_enough(in_both, len(users[a]) + len(users[b]) - union, union)
+
+
+def test_no_task_gets_all_logins_of_a_family(spark):
+    ledger = spark.range(100_000).select(F.lit("a").alias("comment"), F.col("id").alias("login"))
+    sketch = lowest_hashes(ledger, sketch_size=9)
+    assert shuffled_rows(sketch)[0] < 3000
+    lowest = ledger.select(F.xxhash64("login").alias("hash")).orderBy("hash").limit(9)
+    assert sorted(tuples(sketch.select("hash"))) == tuples(lowest)

@@ -22,6 +22,7 @@ from deskwatch.streaming.statement_intake import statement_intake_stream
 from tests.support import exports
 from tests.support.compare import assert_matches_sql, assert_same_rows, data_files, stored, tuples
 from tests.support.plain_readers import statement_views, workbook_views
+from tests.support.plans import scanned
 from tests.support.tables import as_table, frame, load, load_files, trade, write_files, write_tables
 
 
@@ -200,6 +201,16 @@ def test_trades_outside_the_group_write_nothing(spark, tmp_path):
     assert rows_stored_after(range(100, 300)) == 53
 
 
+def test_a_batch_of_far_apart_logins_reads_little_of_the_state(spark, tmp_path):
+    everyone = spark.range(400_000).toDF("login").repartition(4, "login")
+    table = versions.VersionedTable(str(tmp_path), ["login"], everyone.schema)
+    table.write(everyone, 0)
+    logins = [(0,), (123_456,), (399_999,)]
+    found = table.look_up(frame(spark, "login long", logins), 1)
+    assert scanned(found, "version") <= 400_000 / 20
+    assert_same_rows(tuples(found), logins)
+
+
 def test_versions_stay_exact_through_compactions_and_replays(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "_DIGIT_BITS", 1)
     schema = "login long, batch long"
