@@ -14,11 +14,12 @@ MAX_SHARDS = 1_000_000
 _EXACT = "decimal(20,0)"
 
 
-def _place(entries: DataFrame) -> tuple[DataFrame, int]:
+def _place(entries: DataFrame, whole_share: float) -> tuple[DataFrame, int]:
     """The entries laid end to end, and the length of them all. Positions count half bytes.
 
     ``middle`` is where an entry's first row lies, and each repeat lies ``pitch`` further on. All
-    rows of a group of equal texts that is no larger than the largest document lie at its middle.
+    rows of a group of equal texts lie at its middle, which moves a cut to its nearer border, unless
+    it is larger than both the largest document and ``whole_share`` of everything.
     """
     size = F.col("size")
     extent = size * F.col("rows")
@@ -31,7 +32,7 @@ def _place(entries: DataFrame) -> tuple[DataFrame, int]:
             hash_lane("key"),
             {"group_start": (F.min, start), "group_end": (F.max, start + extent)},
         )
-        stays_whole = group_end - group_start <= F.lit(largest)
+        stays_whole = group_end - group_start <= max(largest or 0, int((total or 0) * whole_share))
         middle = F.when(stays_whole, group_start + group_end).otherwise(2 * start + size)
         pitch = F.when(stays_whole, 0).otherwise(2 * size)
         figures = ("key", "size", "rows", "rank", middle.alias("middle"), pitch.alias("pitch"))
@@ -54,13 +55,16 @@ def _first_ranks(placed: DataFrame, length: int, shards: int) -> DataFrame:
     return reached.groupBy("shard").agg(F.min(rank))
 
 
-def assign_shards(docs: DataFrame, shards: int, record_overhead: int = 8) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, record_overhead: int = 8, tolerance: float = 0.05
+) -> DataFrame:
     """Add ``size``, ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard) to every row.
 
     A document's size is the UTF-8 length of its text plus ``record_overhead``. Documents are laid
     out by the hash of their text, then by id, and the running total of sizes is cut at equal
-    targets. Each shard is thus one contiguous stretch, within one largest document of the mean.
-    Equal texts lie side by side, and a cut parts them only if that balance would otherwise suffer.
+    targets. Each shard is thus one contiguous stretch. It differs from the mean size by at most
+    ``tolerance`` of that, or by the largest document if that is more. Equal texts share a shard,
+    unless together they are larger than this allowance.
 
     A null text has no bytes, and a null id comes first among equal texts. Rows that repeat both id
     and text count as so many documents. Columns with the names above are replaced. With few
@@ -69,7 +73,8 @@ def assign_shards(docs: DataFrame, shards: int, record_overhead: int = 8) -> Dat
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must lie between 1 and {MAX_SHARDS}")
     sized = docs.select(document_key().alias("key"), (text_bytes() + record_overhead).alias("size"))
-    placed, length = _place(sized.groupBy("key", "size").agg(F.count("*").alias("rows")))
+    entries = sized.groupBy("key", "size").agg(F.count("*").alias("rows"))
+    placed, length = _place(entries, tolerance / shards)
 
     def columns(entry: Column, repeat: Column) -> dict[str, Column]:
         shard = _shard_at(entry["middle"] + repeat * entry["pitch"], length, shards)

@@ -1,11 +1,13 @@
 """Source targets worked out by hand, and the guarantees of systematic sampling."""
 
 from collections import Counter
+from fractions import Fraction
 from itertools import accumulate
 from random import Random
 
 from pyspark.sql import functions as F
 
+from deskwatch.llm.documents import uniform_draw
 from deskwatch.llm.mixing import cycling_weights, mix_sources, plan_mix
 from deskwatch.llm.prefix_sums import prefix_sums
 from deskwatch.session import session_settings
@@ -64,6 +66,20 @@ def test_each_source_comes_within_one_document_of_its_target(spark):
     assert assert_rows_are_unchanged(mix_sources(docs, weights, seed=1), docs) != mixed
 
 
+def test_copies_are_the_whole_numbers_that_a_plain_running_total_passes(spark):
+    """The sources hold 600 and 300 words, and are to give 225 and 675."""
+    rows = [(n, "w " * (n % 5 + 1), None, "aab"[n % 3]) for n in range(300)]
+    docs, rates = documents(spark, rows), {"a": Fraction(3, 8), "b": Fraction(9, 4)}
+    offsets = docs.select("source", uniform_draw(F.struct("source"), F.lit(0)))
+    totals, expected = {source: Fraction(offset) for source, offset in tuples(offsets)}, []
+    in_order = sorted(tuples(docs.select(F.length("text"), F.xxhash64("text"), "doc_id", "source")))
+    for *_, doc_id, source in in_order:
+        before, totals[source] = totals[source], totals[source] + rates[source]
+        expected.append((doc_id, int(totals[source]) - int(before)))
+    plan = plan_mix(docs, frame(spark, WEIGHTS, [("a", 1.0), ("b", 3.0)]))
+    assert_same_rows(tuples(plan.select("doc_id", "copies")), expected)
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = with_clashing_columns(documents(spark, odd_rows(Random(2))))
     weights = cycling_weights(docs, (5, 2, 1))

@@ -50,6 +50,17 @@ def test_a_row_that_fills_several_shards_with_its_repeats_is_cut_like_any_others
     assert all(abs(sum(row.size for row in own) - mean) <= largest for own in shards.values())
 
 
+def test_cuts_move_to_the_nearer_border_of_a_group_as_in_a_plain_walk(spark):
+    docs = documents(spark, [(n, f"{n % 1001:0100}") for n in range(3003)])
+    laid_out = sorted(tuples(docs.select(F.xxhash64("text"), "doc_id")))
+    expected, filled = [], [0] * 24
+    for place, (_, doc_id) in enumerate(laid_out):
+        shard = (2 * (place // 3) + 1) * 24 // (2 * 1001)
+        expected.append((doc_id, shard, filled[shard]))
+        filled[shard] += 1
+    assert_same_rows(tuples(assign_shards(docs, 24).select("doc_id", "shard", "slot")), expected)
+
+
 def test_a_repeat_whose_middle_lies_on_a_cut_opens_the_next_shard(spark):
     placed = assign_shards(documents(spark, [(1, "ab")] * 6), 4).select("shard", "slot")
     assert_same_rows(tuples(placed), [(0, 0), (1, 0), (1, 1), (2, 0), (3, 0), (3, 1)])
