@@ -13,7 +13,7 @@ from deskwatch.llm.mixing import cycling_weights, mix_sources
 from deskwatch.llm.quality import drop_low_quality
 from deskwatch.llm.sharding import assign_shards
 from deskwatch.llm.simhash_dedup import drop_near_duplicates
-from deskwatch.scratch import materialize
+from deskwatch.scratch import successive_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item. Null and empty texts stay."""
+    """Drop what quotes a benchmark item of eight words or more. Null and empty texts stay."""
     return drop_contaminated(docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -52,9 +52,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Between two stages the rows are stored as Parquet."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``. Each one's rows are stored until the next is done."""
+    docs, store = queries.read_corpus_table(spark, sf_dir, "documents"), successive_tables()
     *earlier, (_, last) = STAGES
     for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)

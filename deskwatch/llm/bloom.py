@@ -44,7 +44,7 @@ def _bits(key: str) -> list[Column]:
 
 
 class BloomLookup:
-    """A stored table with one row per text ``key``, and a filter of those keys.
+    """A stored table, and a filter of the texts or numbers in its ``key`` column.
 
     The table is broadcast if it has at most ``broadcast_bytes``. Otherwise it meets the rows that
     pass the filter in a shuffled hash join, in which keys that many rows share are salted.

@@ -3,70 +3,46 @@
 Each item is indexed in so many of its shingles that a passage without any of them cannot be similar
 enough: the prefix filter of Chaudhuri et al. (2006). Only the words around the hits leave the scan,
 and every passage among them is compared with its item shingle by shingle.
-
-A search with a radius looks up SimHash fingerprints of whole windows instead, as in Norouzi et al.,
-"Fast Search in Hamming Space with Multi-Index Hashing" (2012).
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskwatch.llm.bloom import BloomLookup
 from deskwatch.llm.documents import KEY_ROW_BYTES, document_key, unused_name
-from deskwatch.llm.window_fingerprints import Shape, shapes_within, window_fingerprints
 from deskwatch.operators.skew import broadcast_if_small, hash_lane, with_group_values
 from deskwatch.scratch import materialize
 
-_BLOCKS = 4
-_BLOCK_BITS = 16
-# Shorter ends of an item would be near too many windows by chance.
-_MIN_END_WORDS = 14
+_WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_WORD = rf"[A-Z[{_WORD_CHARACTERS}&&[^{_UNSPACED}]]]+|[{_WORD_CHARACTERS}]"
 # The words of a document, from word number ``begin`` on, in which an item is looked for.
 _EXCERPT = ["key", "item", "item_words", "begin", "excerpt"]
 
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """How closely a passage must match an item, and how much of the index one pass may hold."""
+    """How closely a passage must match an item, and which matches cost a document its place."""
 
-    # If given, only passages with a window whose fingerprint is within this many bits of an item's
-    # window are compared. That finds all full quotations, but can miss edited ones.
-    radius: int | None = None
     shingle_words: int = 5
     # The least share of the item's shingles, by weight, that the passage must hold.
     min_similarity: float = 0.8
-    # The most rows that are broadcast. A larger index goes out part by part, each in its own pass
-    # over the documents.
+    # Shorter items, such as "A" or "None of the above", turn up in any text. They are reported like
+    # the others, but no document is dropped for them.
+    min_words_to_drop: int = 8
+    # The most rows that are broadcast. Of a larger index only a Bloom filter goes out.
     max_index_rows: int = 2_000_000
 
 
 def _word_hashes() -> Column:
     """Upper case, unlike lower case, also makes a sharp s equal to its capital spelling."""
-    words = F.regexp_extract_all(F.upper("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.upper("text"), F.lit(_WORD), 0)
     return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
 
 
-def _with_blocks(windows: DataFrame, flips: list[int]) -> DataFrame:
-    """One row per ``block`` of each fingerprint and per mask of bits to flip in it.
-
-    That key holds the window's width, the block's number and its bits.
-    """
-    keys = [
-        F.shiftleft((F.col("width") * _BLOCKS + block).cast("long"), _BLOCK_BITS).bitwiseOR(
-            F.shiftright("fingerprint", block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
-        )
-        for block in range(_BLOCKS)
-    ]
-    blocks = windows.withColumn("block", F.explode(F.array(*keys)))
-    if flips == [0]:
-        return blocks
-    flipped = blocks.withColumn("flip", F.explode(F.lit(flips)))
-    return flipped.withColumn("block", F.expr("block ^ flip")).drop("flip")
-
-
 def _span(size: int) -> Column:
     """The words in a shingle. For an item of fewer words, shingles are as long as it is."""
     return F.least(F.lit(size), "item_words")
@@ -81,12 +57,6 @@ def _shingle_at(words: str, at: Column, size: int) -> Column:
     return F.xxhash64(*(F.when(_span(size) > n, F.get(words, at + n)) for n in range(size)))
 
 
-def _shingles(words: str, size: int) -> Column:
-    """The distinct shingles."""
-    starts = _shingle_starts(words, size)
-    return F.array_distinct(F.transform(starts, lambda at: _shingle_at(words, at, size)))
-
-
 def _with_shingles(rows: DataFrame, words: str, size: int) -> DataFrame:
     """Add ``start`` and ``shingle``: one row per shingle of the array ``words``."""
     started = rows.withColumn("start", F.explode(_shingle_starts(words, size)))
@@ -102,80 +72,22 @@ def _passage_words() -> Column:
     return F.col("item_words") + 2 * _margin()
 
 
-def _item_windows(items: DataFrame) -> tuple[DataFrame, list[Shape]]:
-    """Each item's fingerprints in the widest shape that fits it, and the shapes that are used.
-
-    An item has one at every ``offset``, since a document's windows may cut it anywhere. The two
-    ends of a longer item are also indexed on their own, so that one edit cannot hide it.
-    """
-    words, length = F.col("item_words"), F.col("length")
-    shapes = shapes_within(items.agg(F.max(words)).first()[0] or 1)
-
-    def widest(within: Column, measure: str) -> Column:
-        fitting = (F.when(within >= shape.reach, getattr(shape, measure)) for shape in shapes)
-        return F.greatest(F.lit(1), *fitting)
-
-    pieces = F.expr("stack(3, 0, item_words, 0, end, item_words - end, end) AS (begin, length)")
-    shifted = (
-        items.withColumn("end", widest(words / 2, "reach"))
-        .select("*", pieces)
-        .where((length == words) | (length >= _MIN_END_WORDS))
-        .withColumn("skip", F.explode(F.sequence(F.lit(0), widest(length, "stride") - 1)))
-        .withColumn("words", F.expr("slice(words, begin + skip + 1, length - skip)"))
-    )
-    windows = materialize(
-        window_fingerprints(shifted, shapes)
-        .where(F.col("width") == widest(length, "width"))
-        .selectExpr("item", "item_words", "width", "begin + skip + start AS offset", "fingerprint")
-    )
-    widths = {width for (width,) in windows.select("width").distinct().collect()}
-    return windows, [shape for shape in shapes if shape.width in widths] or shapes
-
+def _excerpts(found: DataFrame) -> DataFrame:
+    excerpt = F.slice("words", F.col("begin") + 1, 3 * _passage_words())
+    return materialize(found.withColumn("excerpt", excerpt).select(_EXCERPT).distinct())
 
-def _near_excerpts(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """The ``excerpt`` that an item would fill around each window that is near one of its own.
 
-    Two fingerprints within the radius differ in at most ``radius // 4`` bits of one of their four
-    blocks. If there is room, the index lists each block with all such changes. Otherwise each
-    block of a document is looked up with all of them, which finds the same windows.
-
-    Chance hits grow with the benchmark. A passage without any of its item's shingles has
-    similarity 0, so it is settled before the shuffle.
-    """
-    item_windows, shapes = _item_windows(items)
-    flips = [n for n in range(2**_BLOCK_BITS) if n.bit_count() <= search.radius // _BLOCKS]
-    index_rows = item_windows.count() * _BLOCKS
-    has_room = index_rows * len(flips) <= search.max_index_rows
-    index_flips, probe_flips = (flips, [0]) if has_room else ([0], flips)
-    parts = max(1, ceil(index_rows / search.max_index_rows))
-    probes = _with_blocks(window_fingerprints(texts, shapes), probe_flips)
-
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    begin = F.greatest(F.col("start") - F.col("offset") - _margin(), F.lit(0))
-    excerpt = F.slice("words", begin + 1, _passage_words())
-    wording = items.select("item", _shingles("words", search.shingle_words).alias("wording"))
-    wording = broadcast_if_small(materialize(wording), 8 * F.size("wording") + KEY_ROW_BYTES)
-
-    def hits(part: int) -> DataFrame:
-        index = (
-            item_windows.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
-            .transform(_with_blocks, index_flips)
-            .selectExpr("block", "item", "item_words", "offset", "fingerprint AS item_fingerprint")
-        )
-        near = probes.join(F.broadcast(index), "block").where(distance <= search.radius)
-        return materialize(
-            near.withColumns({"begin": begin, "excerpt": excerpt})
-            .join(wording, "item")
-            .where(F.arrays_overlap(_shingles("excerpt", search.shingle_words), "wording"))
-            .select(_EXCERPT)
-            .distinct()
-        )
-
-    return reduce(DataFrame.unionByName, map(hits, range(parts)))
+def _with_words(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch the words for hits that were shuffled without them. Only those texts are split."""
+    document = F.xxhash64("key").alias("document")
+    listed = F.collect_set(F.struct("item", "item_words", "begin")).alias("hits")
+    wanted = materialize(hits.groupBy(document).agg(listed))
+    found = BloomLookup(wanted, "document", broadcast_bytes=0).hits(texts.select("*", document))
+    return found.select("key", "hits", _word_hashes()).select("key", "words", F.inline("hits"))
 
 
 def _anchored_excerpts(texts: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
-    """Excerpts that hold every passage which is similar enough to an item.
+    """Excerpts that hold every passage which is similar enough to an item, from one search.
 
     An item's anchors are its rarest shingles, so many that all the others together weigh too
     little. Excerpts begin at multiples of the passage length, so that nearby hits share one.
@@ -188,23 +100,20 @@ def _anchored_excerpts(texts: DataFrame, weights: DataFrame, search: LeakSearch)
         .select("shingle", "item", "item_words")
     )
     spans = anchors.groupBy(_span(search.shingle_words)).count().collect()
-    parts = max(1, ceil(sum(rows for _, rows in spans) / search.max_index_rows))
     lengths = F.lit([span for span, _ in spans] or [search.shingle_words])
     probes = (
-        texts.withColumn("item_words", F.explode(lengths))
+        texts.select("key", _word_hashes())
+        .withColumn("item_words", F.explode(lengths))
         .transform(_with_shingles, "words", search.shingle_words)
         .drop("item_words")
     )
     start, length = F.col("start"), _passage_words()
     begin = F.greatest(start - start % length - length, F.lit(0))
-    around = {"begin": begin, "excerpt": F.slice("words", begin + 1, 3 * length)}
-
-    def hits(part: int) -> DataFrame:
-        index = anchors.where(F.pmod(F.xxhash64("item", "shingle"), F.lit(parts)) == part)
-        found = probes.join(F.broadcast(index), "shingle")
-        return materialize(found.withColumns(around).select(_EXCERPT).distinct())
-
-    return reduce(DataFrame.unionByName, map(hits, range(parts)))
+    if sum(rows for _, rows in spans) <= search.max_index_rows:
+        return _excerpts(probes.join(F.broadcast(anchors), "shingle").withColumn("begin", begin))
+    index = BloomLookup(anchors, "shingle", broadcast_bytes=0)
+    hits = index.hits(materialize(index.possible_hits(probes.drop("words"))))
+    return _excerpts(_with_words(hits.withColumn("begin", begin), texts))
 
 
 def _shingle_weights(items: DataFrame, size: int) -> DataFrame:
@@ -256,8 +165,8 @@ def _best_passages(matches: DataFrame, search: LeakSearch) -> DataFrame:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    if (search.radius or 0) < 0 or search.shingle_words < 1 or search.min_similarity <= 0:
-        raise ValueError("need a radius of 0 or more, and a positive shingle size and similarity")
+    if search.shingle_words < 1 or search.min_similarity <= 0:
+        raise ValueError("need a positive shingle size and similarity")
     named = materialize(
         benchmark.select("item_id", _word_hashes())
         .withColumns({"item": F.xxhash64("words"), "item_words": F.size("words")})
@@ -267,11 +176,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     items = named.drop("item_id").distinct()
     row_bytes = F.lit(KEY_ROW_BYTES)
     weights = _shingle_weights(items, search.shingle_words)
-    texts = docs.select(document_key().alias("key"), _word_hashes())
-    if search.radius is None:
-        excerpts = _anchored_excerpts(texts, weights, search)
-    else:
-        excerpts = _near_excerpts(texts, items, search)
+    texts = docs.select(document_key().alias("key"), "text")
+    excerpts = _anchored_excerpts(texts, weights, search)
     matches = (
         _with_shingles(excerpts, "excerpt", search.shingle_words)
         .selectExpr("key", "item", "shingle", "begin + start AS place")
@@ -289,8 +195,9 @@ def find_benchmark_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. There is one row per document and item, for the best
     passage, which starts at word ``first_word``, counted from 0. Case, spacing and punctuation
-    are ignored. A passage may be a quarter longer than its item. Unless the search has a radius,
-    every passage that is similar enough is found, wherever it stands and however it was edited.
+    are ignored, and in scripts without spaces each character is a word. A passage may be a quarter
+    longer than its item. Every passage that is similar enough is found, wherever it stands and
+    however it was edited, even of an item of one word.
 
     Null and wordless texts and items match nothing. Null ids are reported as they are. Rows that
     repeat id and text count once, and of equally good passages the first is reported. Other
@@ -300,11 +207,19 @@ def find_benchmark_leaks(
     return leaks.select("key.doc_id", "item_id", "first_word", "item_words", "similarity")
 
 
+def with_item_frequency(leaks: DataFrame) -> DataFrame:
+    """Add ``item_leaks``, the rows that the item has in all. Many mark it as a stock phrase."""
+    rows = materialize(leaks).withColumn("item", F.struct("item_id"))
+    count = {"item_leaks": (F.sum, F.lit(1))}
+    return with_group_values(rows, ["item"], hash_lane("doc_id"), count).drop("item")
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_benchmark_leaks`` finds nothing."""
+    """The rows, unchanged, that quote no item of ``min_words_to_drop`` words or more."""
     key = unused_name(docs, "key")
-    leaking = materialize(_leaks(docs, benchmark, search).select(F.col("key").alias(key)))
+    leaks = _leaks(docs, benchmark, search).where(F.col("item_words") >= search.min_words_to_drop)
+    leaking = materialize(leaks.select(F.col("key").alias(key)))
     leaking = broadcast_if_small(leaking, F.lit(KEY_ROW_BYTES))
     return docs.withColumn(key, document_key()).join(leaking, key, "left_anti").drop(key)

@@ -8,7 +8,7 @@ url).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskwatch.llm.decontamination import find_benchmark_leaks
+from deskwatch.llm.decontamination import find_benchmark_leaks, with_item_frequency
 from deskwatch.llm.documents import in_fold
 from deskwatch.llm.embedding_dedup import embedding_components
 from deskwatch.llm.importance import fit_importance, rank_by_importance
@@ -17,8 +17,11 @@ from deskwatch.llm.merkle import audit_copy, build_manifest
 from deskwatch.llm.mixing import cycling_weights, plan_mix
 from deskwatch.llm.quality import fit_quality_rules, score_quality
 from deskwatch.llm.rule_ensemble import RuleEnsemble
+from deskwatch.llm.secret_features import common_words
+from deskwatch.llm.secret_scan import fit_secret_forest, label_candidates, scan_secrets
 from deskwatch.llm.sharding import assign_shards
 from deskwatch.llm.simhash_dedup import simhash_components
+from deskwatch.llm.token_counts import count_document_tokens
 from deskwatch.llm.toxicity import (
     calibrate_thresholds,
     fit_toxicity_model,
@@ -73,9 +76,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents quote which benchmark items, where, and how closely."""
+    """Which documents quote which benchmark items, where, how closely, and how many others do."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return find_benchmark_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return with_item_frequency(find_benchmark_leaks(docs, benchmark))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +120,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(_verdict(QUALITY_HOLD_OUT))
 
 
+def leaked_secrets(spark: SparkSession, data_dir: str, reviewed: DataFrame) -> DataFrame:
+    """The credentials in all documents, learned from ``reviewed`` texts. Sources serve as paths."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return scan_secrets(docs, fit_secret_forest(label_candidates(reviewed), common_words(docs)))
+
+
+def token_lengths(spark: SparkSession, folder: str, order: DataFrame, separator: int) -> DataFrame:
+    """Each document's number of tokens in a folder of flat token files.
+
+    ``order`` tells the ``doc_id`` of each ``file_name`` and ``document``, counted from 0.
+    """
+    counts = count_document_tokens(spark, folder, separator)
+    return order.join(counts, ["file_name", "document"]).select("doc_id", "n_tokens", "terminated")
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with its size and checksum.
 

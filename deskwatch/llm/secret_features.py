@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 _WORD_LETTERS = range(4, 9)
 # Words near a candidate, or in its path, that say what kind of value it is.
-_CREDENTIAL_WORDS = "secret|token|passw|pwd|key|credential|auth|bearer|private"
+CREDENTIAL_WORDS = "secret|token|passw|pwd|key|credential|auth|bearer|private"
+_PASSWORD_WORDS = "passw|pwd|secret"
 _IDENTIFIER_WORDS = r"commit|sha\d|md5|checksum|digest|hash|uuid|etag|version|(?<![a-z])id\b"
 _PLACEHOLDER_WORDS = "example|sample|dummy|fake|placeholder|your|change|todo|xxx"
 _HARMLESS_PATHS = r"test|example|sample|fixture|mock|docs?/|readme|\.md$|lock"
 _SETTINGS_PATHS = r"\.env|config|settings|deploy|secret|\.ya?ml$|\.properties$"
+# Values that settings and code assign all the time.
+_LITERALS = r"\A(true|false|null|none|nil|yes|no|on|off|str|string|\d{1,3}|\W+)\W*\z"
 # Published prefixes of cloud, source-hosting, chat and payment keys, and of JSON web tokens.
 _ISSUER_PREFIXES = "^(AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abprs]-|[rs]k_live_|eyJ)"
 
@@ -65,8 +68,11 @@ def candidate_features(dictionary: Sequence[str]) -> dict[str, Column]:
         "dictionary_coverage": F.try_divide(_dictionary_letters(dictionary), length),
         "issuer_prefix": value.rlike(_ISSUER_PREFIXES),
         "placeholder_value": mentions(value, _PLACEHOLDER_WORDS),
+        "literal_value": mentions(value, _LITERALS),
+        "names_a_value": F.concat(value, "after").rlike(r"""\A[\w.-]++["']? ?[=:] ?[^\s=]"""),
         "assigned": F.col("before").rlike(r"""[=:]\s*["']?\z"""),
-        "credential_before": mentions(neighbours, _CREDENTIAL_WORDS) | in_login,
+        "credential_before": mentions(neighbours, CREDENTIAL_WORDS) | in_login,
+        "password_before": mentions(neighbours, _PASSWORD_WORDS) | in_login,
         "identifier_before": mentions(neighbours, _IDENTIFIER_WORDS),
         "placeholder_after": mentions(F.substring_index("after", "\n", 1), _PLACEHOLDER_WORDS),
         "harmless_path": mentions("path", _HARMLESS_PATHS),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.llm.documents import document_key
-from deskwatch.llm.secret_features import candidate_features
+from deskwatch.llm.secret_features import CREDENTIAL_WORDS, candidate_features
 from deskwatch.llm.trees import Tree, TreeShape, grow_tree
 
 CONTEXT_CHARS = 40
@@ -28,9 +28,17 @@ _UNQUOTED = (
     rf"(?<=:|:[ \t]|[ \t]{{2}})(?={_VALUE}{{8}})(?<=:[ \t]{{0,{CONTEXT_CHARS}}})(?!//|=)"
     rf"""(?![^\s"',;=:]*+(?: ?=|:) ?["']?(?!=){_VALUE}{{8}})(?!\w+://){_VALUE}++"""
 )
+# A shorter value, if it is assigned to a name that speaks of credentials.
+_SIGN = rf"""[=:][ \t]{{0,{CONTEXT_CHARS}}}["']?"""
+_NAMED = (
+    rf"""(?<=[=:"']|[=:][ \t]|[ \t]{{2}})(?={_VALUE})(?!//|=|\w+://)(?<={_SIGN})"""
+    rf"""(?<=(?i:{CREDENTIAL_WORDS})[\w.-]{{0,{CONTEXT_CHARS}}}["']?[ \t]{{0,8}}{_SIGN})"""
+    rf"{_VALUE}{{1,7}}+(?!{_VALUE})"
+)
 # Sixteen or more characters of a key's alphabet, unless they are a plain word.
 _LONG_TOKEN = r"(?<![\w+/\p{L}-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++={0,2}"
-_CANDIDATE = rf"""(?<=[=:"' \t])(?:{_URL_PASSWORD}|{_ASSIGNED}|{_UNQUOTED})|{_LONG_TOKEN}"""
+_INTRODUCED = "|".join([_URL_PASSWORD, _ASSIGNED, _UNQUOTED, _NAMED])
+_CANDIDATE = rf"""(?<=[=:"' \t])(?:{_INTRODUCED})|{_LONG_TOKEN}"""
 _TREES = 32
 _SHAPE = TreeShape(depth=8, min_leaf_rows=2, features_per_split=6)
 
@@ -44,10 +52,23 @@ class SecretForest:
 
 
 def find_candidates(docs: DataFrame, path_column: str) -> DataFrame:
-    """``doc_id``, ``path``, ``start``, ``value``, ``before`` and ``after`` of each candidate."""
-    gaps, values = F.col("gaps"), F.col("values")
-    earlier = Window.partitionBy("key").orderBy("place")
-    start = F.sum(F.col("gap") + F.length("value")).over(earlier) - F.length("value")
+    """``doc_id``, ``path``, ``start``, ``value``, ``before`` and ``after`` of each candidate.
+
+    The context reaches across other candidates, since the name of a secret may well be one.
+    """
+    gaps, values, reach = F.col("gaps"), F.col("values"), F.lit(CONTEXT_CHARS)
+    in_order = Window.partitionBy("key").orderBy("place")
+
+    def joined(piece: Column, *rows: int) -> Column:
+        return F.array_join(F.collect_list(piece).over(in_order.rowsBetween(*rows)), "")
+
+    earlier = joined(F.concat("before", F.right("value", reach)), -CONTEXT_CHARS, -1)
+    later = joined(F.concat(F.left("value", reach), "after"), 1, CONTEXT_CHARS)
+    located = {
+        "start": F.sum(F.col("gap") + F.length("value")).over(in_order) - F.length("value"),
+        "before": F.right(F.concat(earlier, "before"), reach),
+        "after": F.left(F.concat("after", later), reach),
+    }
     return (
         docs.where(F.col("text").rlike(_CANDIDATE))
         .select("doc_id", "text", F.col(path_column).alias("path"))
@@ -62,14 +83,25 @@ def find_candidates(docs: DataFrame, path_column: str) -> DataFrame:
             "place",
             "value",
             F.length(gaps[F.col("place")]).alias("gap"),
-            F.right(gaps[F.col("place")], F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(gaps[F.col("place") + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+            F.right(gaps[F.col("place")], reach).alias("before"),
+            F.left(gaps[F.col("place") + 1], reach).alias("after"),
         )
         .distinct()
-        .select("key.doc_id", "key.path", start.alias("start"), "value", "before", "after")
+        .withColumns(located)
+        .select("key.doc_id", "key.path", "start", "value", "before", "after")
     )
 
 
+def label_candidates(reviewed: DataFrame) -> DataFrame:
+    """Findings to learn from, out of texts whose secrets are known.
+
+    ``reviewed`` has one row per ``doc_id``, with ``text``, ``path`` and the array ``secrets``.
+    Every candidate that the scan would meet there is a finding, and those listed are secrets.
+    """
+    found = find_candidates(reviewed, "path").join(reviewed.select("doc_id", "secrets"), "doc_id")
+    return found.select(*_FINDING, F.array_contains("secrets", F.col("value")).alias("is_secret"))
+
+
 def _with_features(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
     features = (one.alias(name) for name, one in candidate_features(dictionary).items())
     # Exploding a one-element array keeps the optimizer from copying a feature into every split.

@@ -1,4 +1,4 @@
-"""Window fingerprints and the leak search against brute force."""
+"""The leak search against brute force."""
 
 import re
 from collections import Counter
@@ -7,8 +7,12 @@ from random import Random
 
 import pytest
 
-from deskwatch.llm.decontamination import LeakSearch, drop_contaminated, find_benchmark_leaks
-from deskwatch.llm.window_fingerprints import shapes_within, window_fingerprints
+from deskwatch.llm.decontamination import (
+    LeakSearch,
+    drop_contaminated,
+    find_benchmark_leaks,
+    with_item_frequency,
+)
 from tests.llm.corpus import (
     assert_rows_are_unchanged,
     documents,
@@ -31,29 +35,7 @@ def shingles_of(text: str) -> set[tuple]:
     return set(zip(*(words[skip:] for skip in range(5))))
 
 
-def majority(hashes: list[int]) -> int:
-    bits = [2 * sum(value >> n & 1 for value in hashes) > len(hashes) for n in range(64)]
-    return sum(bit << n for n, bit in enumerate(bits)) - (bits[63] << 64)
-
-
-def test_window_fingerprints_are_majorities(spark):
-    dice = Random(1)
-    hashes = [dice.getrandbits(64) - 2**63 for _ in range(40)]
-    shapes = [shape for shape in shapes_within(40) if shape.shingle_words == 1]
-    expected = [
-        (shape.width, start, majority(hashes[start : start + shape.width]))
-        for shape in shapes
-        for start in range(0, 41 - shape.width, shape.stride)
-    ]
-    rows = frame(spark, "words array<long>", [(hashes,), ([],), (None,)])
-    assert_same_rows(tuples(window_fingerprints(rows, shapes).drop("words")), expected)
-
-
-def test_windows_are_sized_to_the_items():
-    assert all(words / 2 <= shapes_within(words)[-1].width <= words for words in range(1, 3000))
-
-
-@pytest.mark.parametrize("max_index_rows", [LeakSearch.max_index_rows, 15_000, 1000])
+@pytest.mark.parametrize("max_index_rows", [LeakSearch.max_index_rows, 10])
 def test_quoted_items_of_any_length_are_found_at_any_offset(spark, max_index_rows):
     search = LeakSearch(max_index_rows=max_index_rows)
     dice, lengths = Random(2), [1, 2, 4, 5, 6, 9, 13, 14, 20, 28, 29, 41, 59, 83, 400]
@@ -85,25 +67,15 @@ def test_one_edit_anywhere_does_not_hide_an_item(spark):
     assert_same_rows(tuples(leaks.select("doc_id", "item_id")), expected)
 
 
-@pytest.mark.parametrize("max_index_rows", [LeakSearch.max_index_rows, 16])
-def test_every_window_within_the_radius_becomes_a_candidate(spark, max_index_rows):
-    """Each document is one window long, so it is found exactly if that window is near."""
-    item = [f"W{n}" for n in range(20)]
-    texts = [[*item[:14], f"EDIT{n}"] for n in range(300)]
-    words = frame(spark, "word string", [(word,) for word in {*item, *(t[-1] for t in texts)}])
-    hashes = dict(tuples(words.selectExpr("word", "xxhash64(word)")))
-
-    def distance(one: list[str], other: list[str]) -> int:
-        prints = [majority([hashes[word] for word in window]) for window in (one, other)]
-        return ((prints[0] ^ prints[1]) % 2**64).bit_count()
-
-    nearest = [min(distance(text, item[at : at + 15]) for at in range(6)) for text in texts]
-    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
-    benchmark = frame(spark, BENCHMARK, [(0, " ".join(item))])
-    search = LeakSearch(radius=6, min_similarity=0.5, max_index_rows=max_index_rows)
-    leaks = find_benchmark_leaks(docs, benchmark, search)
-    assert {6, 7} <= set(nearest)
-    assert {row.doc_id for row in leaks.collect()} == {n for n in range(300) if nearest[n] <= 6}
+def test_short_items_drop_nothing_and_unspaced_quotations_are_found(spark):
+    question = "下列哪一种金属在常温下是液体"
+    texts = ["Plan A works.", "A cat, a dog", f"老师问{question}请回答", "下列哪一种动物会飞"]
+    docs = documents(spark, enumerate(texts))
+    benchmark = frame(spark, BENCHMARK, [(None, "A."), (1, f"{question}？")])
+    leaks = with_item_frequency(find_benchmark_leaks(docs, benchmark))
+    expected = [(0, None, 1, 1, 1.0, 2), (1, None, 0, 1, 1.0, 2), (2, 1, 3, 14, 1.0, 1)]
+    assert_same_rows(tuples(leaks), expected)
+    assert set(assert_rows_are_unchanged(drop_contaminated(docs, benchmark), docs)) == {0, 1, 3}
 
 
 def test_similarity_is_exact_and_shared_wording_weighs_less(spark):

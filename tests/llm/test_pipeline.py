@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from deskwatch.llm import queries
 from deskwatch.llm.documents import in_fold
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_rows_are_unchanged,
+    documents,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 from tests.support.tables import frame, load
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -53,6 +59,25 @@ def test_a_corpus_without_words_gives_no_rows(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality", {-1: 1, -2: 1, -3: 1, -4: 1, -5: 2, None: 2}),
+        ("near_dedup", {-3: 1, -4: 1, -5: 1, None: 1}),
+        ("decontamination", {-1: 1, -2: 1, -3: 1, -5: 2, None: 2}),
+        ("mixing", {-1: 3, -2: 3, -4: 1, -5: 6, None: 3}),
+        ("sharding", {-1: 1, -2: 1, -3: 1, -4: 1, -5: 2, None: 2}),
+    ],
+)
+def test_each_stage_on_odd_rows(spark, tmp_path, name, kept):
+    rows = odd_rows(Random(2))
+    docs = with_clashing_columns(documents(spark, rows)).drop("size", "shard", "slot")
+    ending = " ".join(rows[3][1].split()[-25:])
+    folder = write_corpus(spark, tmp_path, docs, [], [(0, ending), (1, "ka")])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert assert_rows_are_unchanged(result.select(docs.columns), docs) == kept
+
+
 @pytest.mark.parametrize(
     ("job", "table", "truth", "answer", "hold_out", "accuracy"),
     [
