@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# All of ASCII but digits and letters.
-_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-STRETCH_BYTES = 1 << 20
+# All of ASCII but digits, letters and the space.
+_PUNCTUATION = r"\x00-\x1F\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The arrays of a stretch this small are reused by the allocator, and not handed back to the system.
+STRETCH_BYTES = 1 << 18
 
 
 class Ngrams(NamedTuple):
@@ -51,8 +52,8 @@ def joined_checksums(heads: np.ndarray, tails: np.ndarray, tail_bytes: np.ndarra
     """The CRC-32 of each head followed by its tail, from their own. A CRC is linear in its bits."""
     advanced = heads.copy()
     for bit in range(int(tail_bytes.max(initial=0)).bit_length()):
-        chosen = np.flatnonzero(tail_bytes >> bit & 1)
-        advanced[chosen] = _looked_up(_ADVANCE[bit], advanced[chosen])
+        chosen = np.flatnonzero(tail_bytes & (1 << bit) != 0)
+        advanced[chosen] = _looked_up(_ADVANCE[bit], advanced.take(chosen))
     return advanced ^ tails
 
 
@@ -64,7 +65,7 @@ def _stretches(texts: pa.Array, size: int) -> Iterator[tuple[int, pa.Array]]:
     filled = texts.fill_null("").cast(pa.large_string())
     _, offsets, content = filled.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(filled) + 1, 8 * filled.offset)
-    separator, start = re.compile(_SEPARATORS.encode()), bounds[0]
+    separator, start = re.compile(f"[ {_PUNCTUATION}]".encode()), bounds[0]
     while start < bounds[-1]:
         aim = min(start + size, bounds[-1])
         first, last = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, aim)
@@ -77,11 +78,17 @@ def _stretches(texts: pa.Array, size: int) -> Iterator[tuple[int, pa.Array]]:
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words in order, and the text of each. As bytes, malformed UTF-8 splits like any other."""
-    split = pc.split_pattern_regex(pc.ascii_lower(texts).view(pa.large_binary()), _SEPARATORS)
+    """All words in order, and the text of each. As bytes, malformed UTF-8 splits like any other.
+
+    A match of a regular expression is costly, so the many spaces are left to a plain split.
+    """
+    lowered = pc.ascii_lower(texts).view(pa.large_binary())
+    phrases = pc.split_pattern_regex(lowered, f"[{_PUNCTUATION}]+")
+    split = pc.split_pattern(pc.list_flatten(phrases), " ")
     pieces = pc.list_flatten(split)
+    owners = pc.list_parent_indices(phrases).take(pc.list_parent_indices(split))
     is_word = pc.greater(pc.binary_length(pieces), 0)
-    return pieces.filter(is_word), pc.list_parent_indices(split).filter(is_word).to_numpy()
+    return pieces.filter(is_word), owners.filter(is_word).to_numpy()
 
 
 def _ngrams(words: pa.Array, texts: np.ndarray, longest: int, seen: int) -> Iterator[Ngrams]:
@@ -96,8 +103,8 @@ def _ngrams(words: pa.Array, texts: np.ndarray, longest: int, seen: int) -> Iter
     kinds, checksums = indices, alone
     for shift in range(1, min(longest, len(words))):
         pairs = pc.dictionary_encode(kinds[:-1].astype(np.int64) << 32 | indices[shift:])
-        heads, tails = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
-        kinds = pairs.indices.to_numpy()
+        kinds, distinct = pairs.indices.to_numpy(), pairs.dictionary.to_numpy()
+        heads, tails = distinct >> 32, distinct & 0xFFFFFFFF
         checksums = joined_checksums(checksums[heads], spaced[tails], lengths[tails] + 1)
         counts = texts[:-shift] == texts[shift:]
         counts[: max(0, seen - shift)] = False

@@ -98,9 +98,10 @@ def weigh_texts(texts: pa.Array, model: ImportanceModel) -> pa.StructArray:
     words, features, gained = np.zeros((3, len(texts)), np.int64)
     for found in hashed_ngrams(texts, model.features.longest):
         of_kind = pc.take(model.gains, found.checksums % model.features.buckets)
-        starts = np.flatnonzero(np.diff(found.texts, prepend=-1))
-        owners, counts = found.texts[starts], np.diff(starts, append=len(found.texts))
-        gained[owners] += np.add.reduceat(pc.take(of_kind, found.kinds).to_numpy(), starts)
+        runs = pc.run_end_encode(found.texts)
+        owners, ends = runs.values.to_numpy(), runs.run_ends.to_numpy()
+        counts = np.diff(ends, prepend=0)
+        gained[owners] += np.add.reduceat(pc.take(of_kind, found.kinds).to_numpy(), ends - counts)
         features[owners] += counts
         if found.words == 1:
             words[owners] += counts
