@@ -6,6 +6,7 @@ have labels, so the field is trained on code-switched texts spliced together fro
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from deskwatch.llm.chain_crf import Posterior
 from deskwatch.llm.documents import unused_name
 from deskwatch.llm.numerics import Adagrad, offsets_of, places_in_runs
 from deskwatch.llm.sampling import SampleBound, known_labels, labelled_sample
-from deskwatch.llm.words import Words, text_chunks
+from deskwatch.llm.words import CHUNK_CHARS, Words, piece_bounds, text_chunks
 
 UNDETERMINED = "und"
 DEFAULT_SAMPLE = SampleBound(rows=4000, text_bytes=12 << 20)
@@ -66,6 +67,29 @@ class _Features:
         self.leanings = lexicon.look_up(words)
 
 
+class _Spans(NamedTuple):
+    """Runs of words with one likeliest label, each with the sum of its words' marginals."""
+
+    owners: np.ndarray
+    labels: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    words: np.ndarray
+    expected: np.ndarray
+
+    def merged(self) -> "_Spans":
+        firsts = np.flatnonzero(np.diff(self.labels, prepend=-1) | np.diff(self.owners, prepend=-1))
+        sums = (np.add.reduceat(values, firsts) for values in (self.words, self.expected))
+        ends = np.maximum.reduceat(self.ends, firsts)
+        return _Spans(self.owners[firsts], self.labels[firsts], self.starts[firsts], ends, *sums)
+
+
+def _spans_of(words: Words, marginals: np.ndarray, offset: int = 0) -> _Spans:
+    owners = np.repeat(np.arange(len(words.counts)), words.counts)
+    places, ones = (words.starts + offset, words.ends + offset), np.ones(len(owners))
+    return _Spans(owners, marginals.argmax(axis=1), *places, ones, marginals).merged()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The field's labels, and its weights for hashed features, the lexicon and transitions."""
@@ -76,37 +100,57 @@ class LanguageModel:
     lexicon_weights: np.ndarray
     transitions: np.ndarray
 
-    def posterior(self, features: _Features, lengths: np.ndarray) -> Posterior:
+    def _emissions(self, features: _Features) -> np.ndarray:
         words, weights = features.words, self.feature_weights
         by_letter = sum(weights.take(buckets, axis=0) for buckets in features.grams)
         scores = features.leanings @ self.lexicon_weights + np.add.reduceat(by_letter, words.firsts)
         scores += sum(weights.take(buckets, axis=0) for buckets in features.affixes)
-        return Posterior(scores.take(words.kinds, axis=0), self.transitions, lengths)
+        return scores.take(words.kinds, axis=0)
 
-    def label(self, texts: Sequence[str]) -> pa.StructArray:
-        """Each text's main language, its expected share of the words, and its spans."""
+    def posterior(self, features: _Features, lengths: np.ndarray) -> Posterior:
+        return Posterior(self._emissions(features), self.transitions, lengths)
+
+    def _between(self, piece: str, before: np.ndarray, after: np.ndarray) -> tuple:
+        """A piece's words and their marginals, given the messages from the text on either side."""
+        words = Words([piece])
+        emissions = self._emissions(_Features(words, self.lexicon))
+        emissions[:1] += np.log(before)
+        emissions[-1:] += np.log(after)
+        return words, Posterior(emissions, self.transitions, words.counts).marginals()
+
+    def _spans_in_pieces(self, text: str, piece_chars: int) -> Iterator[_Spans]:
+        """Exact forward-backward with one piece in memory. Only messages cross the cuts."""
+        bounds, even = list(piece_bounds(text, piece_chars)), np.ones(len(self.languages))
+        moves, before, afters = np.exp(self.transitions - self.transitions.max()), even, [even]
+        for start, stop in reversed(bounds[1:]):
+            _, marginals = self._between(text[start:stop], even, afters[-1])
+            afters.append(moves @ marginals[0] if len(marginals) else afters[-1])
+        for (start, stop), after in zip(bounds, reversed(afters)):
+            words, marginals = self._between(text[start:stop], before, after)
+            before = (marginals[-1] / after) @ moves if len(marginals) else before
+            yield _spans_of(words, marginals, start)
+
+    def _spans(self, texts: Sequence[str], piece_chars: int) -> _Spans:
+        if len(texts) == 1 and len(texts[0]) > piece_chars:
+            fields = zip(*self._spans_in_pieces(texts[0], piece_chars))
+            return _Spans(*map(np.concatenate, fields)).merged()
         words = Words(texts)
-        marginals = self.posterior(_Features(words, self.lexicon), words.counts).marginals()
-        owners = np.repeat(np.arange(len(texts)), words.counts)
-        expected = np.column_stack([np.bincount(owners, own, len(texts)) for own in marginals.T])
-        names = pa.array([*self.languages, UNDETERMINED])
-        main = np.where(words.counts > 0, expected.argmax(axis=1), len(self.languages))
-        share = (expected.max(axis=1) / np.maximum(words.counts, 1)).round(6)
-
-        labels = marginals.argmax(axis=1)
-        firsts = np.flatnonzero(np.diff(labels, prepend=-1) | np.diff(owners, prepend=-1))
-        sizes = np.diff(firsts, append=len(labels))
-        certainty = np.add.reduceat(marginals[np.arange(len(labels)), labels], firsts) / sizes
+        posterior = self.posterior(_Features(words, self.lexicon), words.counts)
+        return _spans_of(words, posterior.marginals())
+
+    def label(self, texts: Sequence[str], piece_chars: int = CHUNK_CHARS) -> pa.StructArray:
+        """Each text's main language, its expected share of the words, and its spans."""
+        found, names = self._spans(texts, piece_chars), pa.array([*self.languages, UNDETERMINED])
+        summed = (found.words, *found.expected.T)
+        words, *expected = (np.bincount(found.owners, values, len(texts)) for values in summed)
+        main = np.where(words > 0, np.argmax(expected, axis=0), len(self.languages))
+        share = (np.max(expected, axis=0) / np.maximum(words, 1)).round(6)
+        certainty = found.expected[np.arange(len(found.labels)), found.labels] / found.words
         spans = pa.StructArray.from_arrays(
-            [
-                words.starts[firsts],
-                words.ends[firsts + sizes - 1],
-                names.take(labels[firsts]),
-                certainty.round(6),
-            ],
+            [found.starts, found.ends, names.take(found.labels), certainty.round(6)],
             ["start", "end", "lang", "confidence"],
         )
-        bounds = offsets_of(np.bincount(owners[firsts], minlength=len(texts))).astype(np.int32)
+        bounds = offsets_of(np.bincount(found.owners, minlength=len(texts))).astype(np.int32)
         return pa.StructArray.from_arrays(
             [names.take(main), share, pa.ListArray.from_arrays(bounds, spans)],
             ["lang_pred", "score", "spans"],
@@ -202,8 +246,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is its share of them. ``spans`` lists each stretch in one language, by character
     offsets from 0 with the end excluded, and the mean probability of its words.
 
-    A text that is null or has no letter gets ``und``, score 0 and no spans. Repeated rows are
-    labelled alike, columns with the names above are replaced, and no rows give no rows.
+    A text that is null or has no letter gets ``und``, score 0 and no spans. A very long one is
+    worked on in pieces, which bounds the memory and changes no result. Repeated rows are labelled
+    alike, columns with the names above are replaced, and no rows give no rows.
     """
 
     @F.arrow_udf(_RESULT)

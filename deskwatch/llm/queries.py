@@ -39,6 +39,8 @@ SHARDS = 24
 LANGUAGE_HOLD_OUT = (5, 0)
 QUALITY_HOLD_OUT = (5, 0)
 TOXICITY_HOLD_OUT = (4, 2)
+# The labels that choose the thresholds. A network is too sure of those that it has learned.
+TOXICITY_CALIBRATION = (8, 0)
 # The crawl's rules: a host with its subdomains, the start of a path, and the verdict.
 URL_RULES = (
     ("com", "/", ALLOW),
@@ -89,9 +91,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLD_OUT))
-    scored = score_toxicity(docs, fit_toxicity_model(docs, labels))
+    calibrates = in_fold(*TOXICITY_CALIBRATION)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~calibrates)))
     scores = materialize(scored.select("doc_id", "lang", "score"))
-    thresholds = calibrate_thresholds(scores, labels, SCORE_THRESHOLD)
+    thresholds = calibrate_thresholds(scores, labels.where(calibrates), SCORE_THRESHOLD)
     flagged = flag_toxic(scores, thresholds, SCORE_THRESHOLD)
     return flagged.select(*_verdict(TOXICITY_HOLD_OUT), "threshold", "flagged")
 

@@ -12,7 +12,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from deskwatch.llm.numerics import Adagrad, offsets_of, places_in_runs, sigmoid
-from deskwatch.llm.words import Words
+from deskwatch.llm.words import CHUNK_CHARS, Words, piece_bounds
 
 _BUCKET_BITS = 20
 _DIMENSIONS = 4
@@ -39,6 +39,7 @@ class Batch:
         self.sequence = np.full(self.bounds[-1] + _SPAN, self.blank, np.int32)
         places = np.repeat(self.bounds[:-1] + gap, words.counts) + places_in_runs(words.counts)
         self.sequence[places] = words.kinds
+        self.last_words = list(map(slice, words.starts[-gap:], words.ends[-gap:]))
 
     def distinct_buckets(self, text: int) -> np.ndarray:
         kinds = np.unique(self.sequence[self.bounds[text] : self.bounds[text + 1]])
@@ -68,8 +69,21 @@ class TextCnn:
         features = np.maximum(strongest + self.filter_biases[:, None], 0)
         return features, sigmoid(self.output_weights @ features + self.output_bias)
 
-    def predict(self, texts: Sequence[str]) -> np.ndarray:
-        """Each whole text's probability of label 1."""
+    def _strongest_in_pieces(self, text: str, piece_chars: int) -> np.ndarray:
+        """Window number n ends at word n, so each piece adds those that end at one of its own."""
+        strongest, overlap = np.full((len(self.filters), 1), -np.inf), []
+        for start, stop in piece_bounds(text, piece_chars):
+            batch = Batch([piece := " ".join([*overlap, text[start:stop]])])
+            _, responses = self.convolve(batch, batch.sequence)
+            own = responses[:, len(overlap) : None if stop == len(text) else 1 - _SPAN]
+            strongest = np.hstack([strongest, own]).max(axis=1, keepdims=True)
+            overlap = [piece[word] for word in batch.last_words]
+        return strongest
+
+    def predict(self, texts: Sequence[str], piece_chars: int = CHUNK_CHARS) -> np.ndarray:
+        """Each whole text's probability of label 1. A lone long one is read in pieces."""
+        if len(texts) == 1 and len(texts[0]) > piece_chars:
+            return self.classify(self._strongest_in_pieces(texts[0], piece_chars))[1]
         batch = Batch(texts)
         _, responses = self.convolve(batch, batch.sequence)
         return self.classify(np.maximum.reduceat(responses, batch.bounds[:-1], axis=1))[1]

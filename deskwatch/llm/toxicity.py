@@ -37,7 +37,8 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     """Add ``score``, the chance that each row's whole text is toxic, without a shuffle.
 
     Only the text counts, so repeated rows score alike. Null, empty and wordless texts get the score
-    of a blank. A column named ``score`` is replaced, and no rows give no rows.
+    of a blank. A very long text is read in overlapping pieces, which bounds the working memory and
+    changes no score. A column named ``score`` is replaced, and no rows give no rows.
     """
 
     @F.arrow_udf("double")

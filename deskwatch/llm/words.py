@@ -1,5 +1,6 @@
 """Splitting many texts into words at once, and hashing pieces of the distinct ones."""
 
+import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 
@@ -8,23 +9,34 @@ import pyarrow as pa
 
 from deskwatch.llm.numerics import offsets_of
 
-_CHUNK_CHARS = 2_000_000
+# The models work on about so many characters at a time.
+CHUNK_CHARS = 1_000_000
+_NO_LETTER = re.compile(r"[\W\d_]")
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
-    """Decode whole UTF-8 texts, a few million characters at a time. Null counts as empty."""
+    """Decode whole UTF-8 texts in chunks, a longer one on its own. Null counts as empty."""
     chunk, chars = [], 0
-    for text in texts:
-        if chars >= _CHUNK_CHARS:
+    for text in ((one.as_py() or b"").decode(errors="replace") for one in texts):
+        if chunk and chars + len(text) > CHUNK_CHARS:
             yield chunk
             chunk, chars = [], 0
-        chunk.append((text.as_py() or b"").decode(errors="replace"))
-        chars += len(chunk[-1])
+        chunk.append(text)
+        chars += len(text)
     yield chunk
 
 
+def piece_bounds(text: str, size: int) -> Iterator[tuple[int, int]]:
+    """Start and stop of pieces that make up a text: ``size`` characters, and the rest of a word."""
+    start = 0
+    while start < len(text):
+        others = _NO_LETTER.finditer(text, start + size)
+        stops = (found.end() for found in others if unicodedata.category(found[0])[0] != "M")
+        yield start, (start := next(stops, len(text)))
+
+
 def _small_letters(codes: np.ndarray) -> np.ndarray:
     """Letters and accents in lower case, and 0 for every other character."""
     table = np.zeros(int(codes.max(initial=0)) + 1, np.uint32)

@@ -1,5 +1,6 @@
 """The conditional random field against enumeration, and on held-out and code-switched texts."""
 
+import tracemalloc
 from itertools import pairwise, product
 from random import Random
 
@@ -46,6 +47,20 @@ def test_words_hash_alike_in_any_case_and_company():
     assert words.whole_buckets(20)[0] == Words(["another öl"]).whole_buckets(20)[1]
 
 
+def test_pieces_change_no_label_and_bound_the_memory(model):
+    dice = Random(7)
+    text = " - 12345678 - ".join(f"{prose(dice, 4, lang)} q x" for lang in [*SYLLABLES] * 3)
+    whole = model.label([text]).to_pylist()
+    assert all(model.label([text], size).to_pylist() == whole for size in (1, 5, 30, 200))
+    peaks = []
+    for repeats in (10, 100):
+        tracemalloc.start()
+        model.label([f"{prose(dice, 150)} " * repeats], 5000)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0]
+
+
 def test_held_out_texts(spark, model):
     dice = Random(2)
     rows = [(n, prose(dice, 1 + n % 20, lang), lang) for n, lang in enumerate([*SYLLABLES] * 40)]

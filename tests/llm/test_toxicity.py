@@ -1,5 +1,6 @@
 """The convolutional classifier's gradients and held-out accuracy, and its thresholds."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -60,6 +61,19 @@ def test_gradients_equal_finite_differences():
     assert by_row[rows == row, 0].sum() == pytest.approx(slope(table, (row, 0)), rel=0.01)
 
 
+def test_scores_equal_a_plain_convolution_whatever_the_pieces(model):
+    text = f"... {example(Random(5), True, 30)} 1 2 3 4 5 6 ka\u0301to ?!?!?!"
+    buckets = (Batch([word]).buckets[:, 0] for word in re.findall(r"[a-z\u0301]+", text.lower()))
+    vectors = np.pad([model.embeddings[own].sum(axis=0) for own in buckets], [(2, 2), (0, 0)])
+    windows = [np.concatenate(vectors[at : at + 3]) for at in range(len(vectors) - 2)]
+    strongest = np.array([max(taps @ window for window in windows) for taps in model.filters])
+    features = np.maximum(strongest + model.filter_biases, 0)
+    expected = model.output_weights @ features + model.output_bias
+    for piece_chars in (1, 2, 9, 40, len(text)):
+        chance = model.predict([text], piece_chars)
+        assert np.log(chance / (1 - chance)) == pytest.approx(expected, rel=1e-5)
+
+
 def test_held_out_texts(spark, model):
     dice = Random(3)
     rows = [(n, example(dice, n % 2)) for n in range(100)]
