@@ -19,13 +19,20 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _edges(spans: Column) -> Column:
-    """The first place of each cell, and then the place after the last."""
+    """The first place of each cell, and then the place after the last.
 
-    def extended(edges: Column, span: Column) -> Column:
-        following = F.try_add(F.element_at(edges, -1), span)
-        return F.array_append(edges, F.coalesce(following, F.lit(WIDEST)))
+    Each step doubles the reach of the sums, so even a row of a million cells takes only twenty.
+    """
 
-    return F.aggregate(spans, F.array(F.lit(0)).cast("array<long>"), extended)
+    def doubled(sums: Column, reach: Column) -> Column:
+        def widened(own: Column, at: Column) -> Column:
+            return own + F.least(F.coalesce(F.get(sums, at - reach), F.lit(0)), WIDEST - own)
+
+        return F.transform(sums, widened)
+
+    steps = F.sequence(F.lit(0), F.log2(F.size(spans) + 1).cast("int"))
+    reaches = F.transform(steps, lambda step: F.call_function("shiftleft", F.lit(1), step))
+    return F.aggregate(reaches, F.concat(F.array(F.lit(0)), spans), doubled)
 
 
 def _runs(cells: Column, edges: Column, spans: Column) -> Column:

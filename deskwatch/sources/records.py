@@ -10,6 +10,7 @@ A file that fits into one block is read at once. A larger one takes three steps:
 Only names, offsets and counts are shuffled. The rows do not depend on the size of the blocks.
 """
 
+import io
 import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -35,6 +36,7 @@ from deskwatch.sources.files import FileSet, read_range, still_there
 # Send these functions along with each task, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_HINTS = ("dialect", "header_row", "fallback")
 _HEAD = "encoding string, header string, is_complete boolean"
 _OUTCOMES = "outcomes map<string, struct<borders: long, last_border: long, state: string>>"
 
@@ -47,7 +49,8 @@ Check = Callable[[DataFrame], DataFrame]
 def _scanner(file: dict, source: BinaryIO, start: int, stop: int) -> Callable[[str], Scan]:
     """Read a block once, to scan it from any state. The borders are offsets in the file."""
     unit = unit_bytes(file["encoding"])
-    text = narrowed(read_range(source, start, stop + LOOKAHEAD * unit), file["encoding"])
+    content = read_range(source, start, min(stop + LOOKAHEAD * unit, file["length"]))
+    text = narrowed(content, file["encoding"])
 
     def scan(state: str) -> Scan:
         borders, state = DIALECTS[file["dialect"]].scan(text, (stop - start) // unit, state)
@@ -63,18 +66,16 @@ def _records_between(source: BinaryIO, borders: list[int], encoding: str) -> lis
     return decode_all((content[a - borders[0] : b - borders[0]] for a, b in offsets), encoding)
 
 
-def _read_opening(entry: dict, source: BinaryIO, block_bytes: int) -> tuple[dict, list[int]]:
-    """Scan block after block until the header has ended. Also gives the borders found below it."""
+def _read_opening(entry: dict, source: BinaryIO, step: int, widest: int) -> tuple[dict, list[int]]:
+    """Scan in growing steps until the header has ended. Also gives the borders found below it."""
     opening = read_range(source, 0, DECLARATION_BYTES)
-    encoding, first = detect_encoding(opening, entry["dialect"] == "html", entry["fallback"])
+    encoding, start = detect_encoding(opening, entry["dialect"] == "html", entry["fallback"])
     file, row = entry | {"encoding": encoding}, entry["header_row"]
     borders, state = [], DIALECTS[entry["dialect"]].opening_state
-    for start in range(first, entry["length"], block_bytes):
-        stop = min(start + block_bytes, entry["length"])
+    while start < entry["length"] and state != ENDED and len(borders) <= row + 1:
+        stop = min(start + min(step, widest), entry["length"])
         found, state = _scanner(file, source, start, stop)(state)
-        borders += found
-        if state == ENDED or len(borders) > row + 1:
-            break
+        borders, start, step = borders + found, stop, 2 * (stop - start)
     header, *_ = *_records_between(source, borders[row : row + 2], encoding), None
     head = {"encoding": encoding, "header": header, "is_complete": state == ENDED}
     return head, borders[row + 1 :]
@@ -82,27 +83,29 @@ def _read_opening(entry: dict, source: BinaryIO, block_bytes: int) -> tuple[dict
 
 def _read_small_files(files: FileSet, entries: DataFrame, with_content: bool) -> DataFrame:
     def read_whole(entry: dict, source: BinaryIO | None) -> Iterator[dict]:
-        found = {"content": source.read()} if source and with_content else {}
+        length = entry["length"]
+        content = source and read_range(source, 0, length)
+        found = {"content": content} if with_content else {}
         if source and entry["dialect"]:
-            head, borders = _read_opening(entry, source, max(entry["length"], 1))
-            found |= head | {"records": _records_between(source, borders, head["encoding"])}
+            head, borders = _read_opening(entry, held := io.BytesIO(content), length, length)
+            found |= head | {"records": _records_between(held, borders, head["encoding"])}
         yield found
 
     return files.read(entries, read_whole, f"{_HEAD}, records array<string>, content binary")
 
 
-def _read_headers(files: FileSet, entries: DataFrame) -> DataFrame:
-    step = min(files.reading.block_bytes, DECLARATION_BYTES)
+def _read_heads(files: FileSet, entries: DataFrame) -> DataFrame:
+    block_bytes = files.reading.block_bytes
 
-    def read_header(entry: dict, source: BinaryIO | None) -> Iterator[dict]:
+    def read_head(entry: dict, source: BinaryIO | None) -> Iterator[dict]:
         if source and entry["dialect"]:
-            head, borders = _read_opening(entry, source, step)
+            head, borders = _read_opening(entry, source, DECLARATION_BYTES, block_bytes)
             # Whether the file is cut off shows only when its blocks have been scanned.
             yield head | {"is_complete": True, "body_start": min(borders, default=None)}
         else:
             yield {}
 
-    return files.read(entries, read_header, f"{_HEAD}, body_start long")
+    return files.read(entries, read_head, f"{_HEAD}, body_start long")
 
 
 def _summarize(block: dict, source: BinaryIO | None) -> Iterator[dict]:
@@ -150,24 +153,37 @@ def _record_ranges(files: FileSet, accepted: DataFrame) -> DataFrame:
     )
 
 
-def _read_records(block: dict, source: BinaryIO | None) -> Iterator[dict]:
-    scan = _scanner(block, still_there(block, source), block["start"], block["stop"])
-    borders = {*scan(DIALECTS[block["dialect"]].inner_states[0]).borders, block["stop"]}
-    yield {"records": _records_between(source, sorted(borders), block["encoding"])}
+def _read_block(block: dict, source: BinaryIO | None) -> Iterator[dict]:
+    held = io.BytesIO(read_range(still_there(block, source), block["start"], block["stop"]))
+    size, state = block["stop"] - block["start"], DIALECTS[block["dialect"]].inner_states[0]
+    borders = sorted({*_scanner(block, held, 0, size)(state).borders, size})
+    yield {"records": _records_between(held, borders, block["encoding"])}
 
 
 def _read_large_files(files: FileSet, entries: DataFrame, check: Check) -> DataFrame:
     """One row for each file without any records, and one for each of its ranges of records."""
-    heads = materialize(check(_read_headers(files, entries)))
+    heads = materialize(check(_read_heads(files, entries)))
     accepted = heads.where(F.col("status") == "ok").drop("header", "is_complete")
     ranges = materialize(_record_ranges(files, accepted))
     endings = ranges.select("file_name", "is_complete").distinct()
     settled = heads.drop("is_complete").join(endings, "file_name", "left").fillna(True)
     filled = ranges.where(F.col("is_complete") & (F.col("start") < F.col("stop")))
-    blocks = files.read(filled.join(accepted, "file_name"), _read_records, "records array<string>")
+    blocks = files.read(filled.join(accepted, "file_name"), _read_block, "records array<string>")
     return check(settled).unionByName(blocks, allowMissingColumns=True)
 
 
+def _with_hints(files: FileSet, dialect: Column, header_row: Column) -> DataFrame:
+    fallback = files.reading.encoding
+    if codec_name(fallback.lower()) is None:
+        raise ValueError(f"files cannot be read as {fallback}")
+    return files.entries.withColumns(dict(zip(_HINTS, (dialect, header_row, F.lit(fallback)))))
+
+
+def read_headers(files: FileSet, dialect: Column, header_row: Column, check: Check) -> DataFrame:
+    """What ``check`` makes of each file, for which none is read much beyond its header."""
+    return check(_read_heads(files, _with_hints(files, dialect, header_row))).drop(*_HINTS)
+
+
 def read_records(
     files: FileSet, dialect: Column, header_row: Column, check: Check, keep_rejected: bool = False
 ) -> DataFrame:
@@ -178,17 +194,13 @@ def read_records(
     Every file has exactly one row that ``is_head``. It holds all the records of a small file and
     none of a large one. With ``keep_rejected``, a small file that is rejected has its ``content``.
     """
-    fallback = files.reading.encoding
-    if codec_name(fallback.lower()) is None:
-        raise ValueError(f"files cannot be read as {fallback}")
-    hints = {"dialect": dialect, "header_row": header_row, "fallback": F.lit(fallback)}
-    entries, is_ok = files.entries.withColumns(hints), F.col("status") == "ok"
+    entries, is_ok = _with_hints(files, dialect, header_row), F.col("status") == "ok"
     small = check(_read_small_files(files, entries.where(~files.is_large()), keep_rejected))
     blocks = small.withColumn("first_row", F.lit(None).cast("long"))
     if files.has_large_files:
         large = _read_large_files(files, entries.where(files.is_large()), check)
         blocks = blocks.unionByName(large, allowMissingColumns=True).select(blocks.columns)
-    return blocks.drop(*hints, "header", "is_complete").withColumns(
+    return blocks.drop(*_HINTS, "header", "is_complete").withColumns(
         {
             "is_head": F.isnull("first_row"),
             "first_row": F.coalesce("first_row", F.lit(0)),

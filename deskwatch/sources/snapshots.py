@@ -12,7 +12,7 @@ from deskwatch.scratch import materialize
 from deskwatch.settings import FileReading
 from deskwatch.sinks.reports import write_report_table
 from deskwatch.sources.files import FileSet, find_files, has_suffix, missing_titles, rejected_files
-from deskwatch.sources.records import read_records
+from deskwatch.sources.records import read_headers, read_records
 from deskwatch.sources.workbooks import read_first_sheets
 
 # The snapshot columns and their titles in a file's first row, where they may come in any order.
@@ -125,6 +125,20 @@ def read_snapshots_csv(
     return _read_snapshots(find_files(spark, location, [".csv"], reading), ".csv", rejected_path)
 
 
+def snapshot_column_places(
+    spark: SparkSession, location: str, reading: FileReading = FileReading()
+) -> DataFrame:
+    """Show where each ``.csv`` snapshot has its five columns, to notice when a feed changes.
+
+    Only headers are read, so a whole archive is checked in a fraction of the time that loading it
+    takes. Places count from 0, and are null for a column that is missing.
+    """
+    files = find_files(spark, location, [".csv"], reading)
+    places = (F.col("places")[name].alias(f"{name}_place") for name in SNAPSHOT_COLUMNS)
+    checked = read_headers(files, F.lit("csv"), F.lit(0), _check_csv_headers)
+    return checked.select("file_name", "status", "missing_columns", *places)
+
+
 def read_snapshots_xlsx(
     spark: SparkSession, location: str, rejected_path: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import io
 from decimal import Decimal
 from fractions import Fraction
 from html import escape
+from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings
@@ -68,6 +69,14 @@ def test_a_cell_is_one_run_however_many_places_it_fills(spark):
     )
 
 
+def test_places_add_up_in_rows_of_any_length(spark):
+    spans = [[n % 999 + 1 for n in range(cells)] for cells in (*range(19), 20_000)]
+    rows = ["<tr>colspan=" + "".join(f"<td colspan={span}>" for span in own) for own in spans]
+    found = evaluate(spark, row_runs(F.col("row")), "row string", rows)
+    expected = [list(accumulate(own, initial=0)) for own in spans]
+    assert [[*row.first_places, row.width] for row in found] == expected
+
+
 def all_records(spark, dialect: str, contents: list[bytes], parse=lambda record: record) -> list:
     """Each file's parsed records, the header included; none if the file is cut off."""
 

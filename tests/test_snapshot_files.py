@@ -11,7 +11,12 @@ from deskwatch.plans.leaderboards import daily_leaderboard_report, snapshot_deli
 from deskwatch.plans.leaderboards_sql import DELIVERY_AUDIT_SQL, MORNING_BOARDS_SQL
 from deskwatch.settings import SNAPSHOT_SENDER, SNAPSHOT_SUBJECT
 from deskwatch.sources.files import named_files
-from deskwatch.sources.snapshots import read_snapshots_csv, read_snapshots_xlsx
+from deskwatch.sources.snapshots import (
+    read_snapshots_csv,
+    read_snapshots_xlsx,
+    snapshot_column_places,
+)
+from deskwatch.sources.snapshots_sql import COLUMN_PLACES_SQL
 from tests.support import exports
 from tests.support.compare import (
     assert_matches_sql,
@@ -39,6 +44,13 @@ def test_readers_agree_with_plain_ones(spark, sample_dir, awkward_dir, tmp_path,
     assert {name: status for name, status, _ in stored(tmp_path / "rejected")} == rejected
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+def test_column_places(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    places = snapshot_column_places(spark, f"{data_dir}/attachment_files.parquet")
+    assert assert_matches_sql(places, COLUMN_PLACES_SQL, data_dir) > 0
+
+
 def test_workbook_cell_kinds(spark, tmp_path):
     titles = "".join(f'<c t="inlineStr"><is><t>{t}</t></is></c>' for t in exports.SNAPSHOT_HEADER)
     cells = """
