@@ -151,11 +151,16 @@ def _traded_spans(trades: DataFrame) -> DataFrame:
     )
 
 
+def _midnight(day: Column) -> Column:
+    return from_epoch_seconds(day.cast("long") * DAY)
+
+
 class _TradedDays:
     """The symbol-days on which any of some trades was open, as a filter for other tables."""
 
     def __init__(self, trades: DataFrame) -> None:
-        spans = materialize(_traded_spans(trades))
+        ends = {"start": _midnight(F.col("first")), "stop": _midnight(F.col("last") + 1)}
+        spans = materialize(_traded_spans(trades).withColumns(ends))
         held = F.sum(F.octet_length("traded") + _BYTES_PER_SPAN)
         # At most one row per date of the calendar, however many symbols there are.
         by_date = spans.groupBy("first").agg(F.max("last"), held).collect()
@@ -165,23 +170,26 @@ class _TradedDays:
             symbols = {symbol for (symbol,) in spans.select("traded").collect()}
             self._spans, self._is_traded = F.broadcast(spans), F.col("symbol").isin(symbols)
 
-    def _select(self, rows: DataFrame, day: Column, within: Callable) -> DataFrame:
+    def _select(self, rows: DataFrame, moment: Column, within: Callable) -> DataFrame:
         near = rows.where(self._is_traded & near_ranges(self._ranges, within))
-        spanned = (F.col("symbol") == F.col("traded")) & day.between(F.col("first"), F.col("last"))
-        return near.join(self._spans, spanned, "left_semi")
+        spanned = (moment >= F.col("start")) & (moment < F.col("stop"))
+        return near.join(self._spans, (F.col("symbol") == F.col("traded")) & spanned, "left_semi")
 
     def of_bars(self, bars: DataFrame) -> DataFrame:
+        moment = F.col("bar_time")
+
         def within(first: int, last: int) -> Column:
-            start, stop = (from_epoch_seconds(F.lit(day * DAY)) for day in (first, last + 1))
-            return (F.col("bar_time") >= start) & (F.col("bar_time") < stop)
+            return (moment >= _midnight(F.lit(first))) & (moment < _midnight(F.lit(last + 1)))
 
-        return self._select(bars, _day_number("bar_time"), within)
+        return self._select(bars, moment, within)
 
     def of_index(self, stored: DataFrame) -> DataFrame:
+        bar_date = F.col("bar_date")
+
         def within(*days: int) -> Column:
-            return F.col("bar_date").between(*(F.date_from_unix_date(F.lit(day)) for day in days))
+            return bar_date.between(*(F.date_from_unix_date(F.lit(day)) for day in days))
 
-        return self._select(stored, F.col("day"), within).drop("bar_date")
+        return self._select(stored, bar_date.cast("timestamp_ntz"), within).drop("bar_date")
 
 
 def index_traded_days(

@@ -5,6 +5,7 @@ row and an end marker follow, and below them rows that only look like closed tra
 """
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,14 +77,9 @@ def cut_statement_section(rows: DataFrame, rules: ScalpingRules = ScalpingRules(
     return _closed_trades(located, rules)
 
 
-def sift_blocks(
-    blocks: DataFrame, parse: Callable[[Column], Column], rules: ScalpingRules = ScalpingRules()
-) -> DataFrame:
-    """The buys and sells in blocks of ``records``, each with its block's landmarks. No shuffle.
-
-    ``parse`` makes a record a struct of ``cells`` and the trade fields. A block without trades
-    gives one row without ``row_idx``. Of a block that ``is_head``, only the first row stays so.
-    """
+@lru_cache
+def _row_summaries(parse: Callable[[Column], Column], rules: ScalpingRules) -> Column:
+    """Each record's landmarks and trade. A stream need not build this again for every batch."""
 
     def summary(record: Column, place: Column) -> Column:
         row_idx = (F.col("first_row") + place).cast("int")
@@ -97,10 +93,21 @@ def sift_blocks(
 
         return let(parse(record), of_row)
 
+    return F.transform("records", summary)
+
+
+def sift_blocks(
+    blocks: DataFrame, parse: Callable[[Column], Column], rules: ScalpingRules = ScalpingRules()
+) -> DataFrame:
+    """The buys and sells in blocks of ``records``, each with its block's landmarks. No shuffle.
+
+    ``parse`` makes a record a struct of ``cells`` and the trade fields. A block without trades
+    gives one row without ``row_idx``. Of a block that ``is_head``, only the first row stays so.
+    """
     rows, kept = F.col("rows"), blocks.drop("records", "first_row", "is_head").columns
     is_head = F.col("is_head") & ~is_true(F.col("place") > 0)
     return (
-        blocks.withColumn("rows", F.transform("records", summary))
+        blocks.withColumn("rows", _row_summaries(parse, rules))
         .withColumns({name: F.array_min(rows[name]) for name in _LANDMARKS})
         .select("*", F.posexplode_outer(F.array_compact(rows["trade"])).alias("place", "trade"))
         .select(*kept, *_LANDMARKS, is_head.alias("is_head"), "trade.*")

@@ -130,9 +130,11 @@ def list_names(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(path)
     folder = folder_at(spark, path)
 
-    def pages(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pages(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"name": pa.binary(), "length": pa.int64()})
-        for page in batched(folder.entries(), _NAMES_PER_PAGE):
+        # Spark discards a Python worker that leaves its input unread.
+        entries = (entry for _ in requests for entry in folder.entries())
+        for page in batched(entries, _NAMES_PER_PAGE):
             yield pa.record_batch(list(zip(*page)), schema=schema)
 
     text, escaped = F.col("name").cast("string"), percent_escaped(F.col("name"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,9 @@ def _field_places(layout: Layout) -> Column:
     return F.struct(*(places[name].alias(name) for name in STATEMENT_FIELDS))
 
 
-def _check_headers(heads: DataFrame) -> DataFrame:
+@cache
+def _header_checks() -> dict[str, Column]:
+    """Columns that each follow from those before. They are slow to build, so they are kept."""
     missing = _per_layout(lambda layout: missing_titles(layout.titles))
     status = (
         F.when(F.isnull("platform"), "unknown_suffix")
@@ -93,13 +96,19 @@ def _check_headers(heads: DataFrame) -> DataFrame:
         .when(F.isnull("header") | ~F.col("is_complete"), "no_header")
         .otherwise("ok")
     )
-    return (
-        heads.withColumns({"platform": _platform(), "titles": _runs(F.col("header"))})
-        .withColumn("places", _per_layout(_field_places))
-        .withColumn("missing_columns", F.when(F.isnotnull("header"), missing))
-        .withColumn("status", status)
-        .drop("titles")
-    )
+    return {
+        "platform": _platform(),
+        "titles": _runs(F.col("header")),
+        "places": _per_layout(_field_places),
+        "missing_columns": F.when(F.isnotnull("header"), missing),
+        "status": status,
+    }
+
+
+def _check_headers(heads: DataFrame) -> DataFrame:
+    for name, column in _header_checks().items():
+        heads = heads.withColumn(name, column)
+    return heads.drop("titles")
 
 
 def statement_blocks(files: FileSet, keep_rejected: bool = False) -> DataFrame:
