@@ -86,6 +86,10 @@ class BloomLookup:
         """Without a shuffle, all rows whose key is in the table, and a few others."""
         return self._sifted(rows, passed=True)
 
+    def sure_misses(self, rows: DataFrame) -> DataFrame:
+        """Without a shuffle, the rows that are no ``possible_hits``."""
+        return self._sifted(rows, passed=False)
+
     def hits(self, rows: DataFrame) -> DataFrame:
         """The inner join of ``rows`` with the table."""
         return self._exact_join(self.possible_hits(rows), "inner")
@@ -94,4 +98,4 @@ class BloomLookup:
         """The left join of ``rows`` with the table. Rows that the filter stops are not moved."""
         joined = self._exact_join(self.possible_hits(rows), "left")
         absent = {f.name: F.lit(None).cast(f.dataType) for f in self._table.drop(self._key).schema}
-        return self._sifted(rows, passed=False).withColumns(absent).unionByName(joined)
+        return self.sure_misses(rows).withColumns(absent).unionByName(joined)

@@ -65,7 +65,8 @@ def attach(
     """
     names = (unused_name(docs, name) for name in ("_key", "_entry", "_lane", "_before"))
     key_name, entry, lane, before = names
-    rows = docs.withColumn(key_name, key)
+    # A cast inside the join would hide from the window that the rows are already dealt by key.
+    rows = docs.withColumn(key_name, key.cast(entries.schema["key"].dataType))
     packed = entries.select(F.col("key").alias(key_name), F.struct("*").alias(entry))
 
     def joined(some: DataFrame, lookup: DataFrame, on: list[str], first: Column) -> DataFrame:

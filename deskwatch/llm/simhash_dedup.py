@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskwatch.llm.bloom import BloomLookup
 from deskwatch.llm.documents import KEY_ROW_BYTES, attach, document_key, unused_name
 from deskwatch.operators.graphs import connected_components
 from deskwatch.operators.skew import broadcast_if_small, hash_lane, salted_join, with_group_values
@@ -143,9 +144,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     """The rows, unchanged, that name their component in ``simhash_components``.
 
     Of rows that repeat id and text one stays. A component without any id keeps each text once.
+    A Bloom filter of the ids that lose a row spares nearly all other texts the shuffle.
     """
-    found = _components(docs, shingle_words, distance)
-    kept = found.where(F.col("component_id").eqNullSafe(F.col("key.doc_id"))).select("key")
-    number = unused_name(docs, "repeat")
-    numbered = attach(docs, document_key(), kept.distinct(), lambda _, nth: {number: nth})
-    return numbered.where(F.col(number) == 0).drop(number)
+    stays = F.col("component_id").eqNullSafe(F.col("key.doc_id")).alias("stays")
+    fates = materialize(_components(docs, shingle_words, distance).groupBy("key", stays).count())
+    name, number = unused_name(docs, "_id"), unused_name(docs, "repeat")
+    losing = fates.where("count > 1 OR NOT stays").select(F.xxhash64("key.doc_id").alias(name))
+    ids, named = BloomLookup(losing, name), docs.withColumn(name, F.xxhash64("doc_id"))
+    kept = fates.where("stays").select("key")
+    numbered = attach(ids.possible_hits(named), document_key(), kept, lambda _, nth: {number: nth})
+    settled = numbered.where(F.col(number) == 0).drop(number)
+    return ids.sure_misses(named).unionByName(settled).drop(name)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from deskwatch.llm.documents import attach, document_key
 from deskwatch.llm.mixing import mix_sources
 from deskwatch.llm.simhash_dedup import drop_near_duplicates
+from deskwatch.scratch import materialize
 from deskwatch.session import session_settings
 from tests.llm.corpus import assert_rows_are_unchanged, documents, with_clashing_columns
+from tests.support.plans import shuffled_rows
 from tests.support.tables import frame
 
 REPEATS = {(None, "no id"): 1200, (7, "one id"): 1200, (7, "same id"): 2, (8, "two rows"): 2}
@@ -41,3 +43,10 @@ def test_frequent_rows_are_mixed_and_deduplicated_like_any_others(spark):
     halved = assert_rows_are_unchanged(mix_sources(docs, weights, share=0.5), docs)
     assert halved == {None: 600, 7: 601, 8: 1}
     assert assert_rows_are_unchanged(drop_near_duplicates(docs), docs) == {None: 1, 7: 2, 8: 1}
+
+
+def test_documents_are_shuffled_once(spark):
+    docs = documents(spark, [(n, f"text {n % 50}") for n in range(100)] * 2)
+    entries = materialize(docs.select(document_key().alias("key")).distinct()).hint("merge")
+    numbered = attach(docs, document_key(), entries, lambda _, nth: {"nth": nth})
+    assert sorted(shuffled_rows(numbered)) == [100, 200]
