@@ -28,9 +28,8 @@ _STORED = """
     symbol string, day long, first_slot long, last_slot long, bars_before array<long>,
     low array<long>, minus_high array<long>, bar_date date
 """
-# Up to this size the traded spans are broadcast, and their symbols are also named to the scan.
-_NAMED_SPANS_BYTES = 1 << 20
-_BYTES_PER_SPAN = 64
+# Up to this many traded spans are broadcast, and their symbols are also named to the scan.
+_MOST_NAMED_SPANS = 5000
 
 
 def _pack(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -159,16 +158,19 @@ class _TradedDays:
     """The symbol-days on which any of some trades was open, as a filter for other tables."""
 
     def __init__(self, trades: DataFrame) -> None:
+        spans = _traded_spans(trades)
+        few = spans.limit(_MOST_NAMED_SPANS + 1).toArrow()
+        if len(few) <= _MOST_NAMED_SPANS:
+            symbols, *days = few.to_pydict().values()
+            self._is_traded, self._ranges = F.col("symbol").isin({*symbols}), list(zip(*days))
+            spans = F.broadcast(trades.sparkSession.createDataFrame(few, spans.schema))
+        else:
+            spans = materialize(spans)
+            # At most one row per date of the calendar, however many symbols there are.
+            self._ranges = spans.groupBy("first").max("last").collect()
+            self._is_traded, spans = F.lit(True), spans.hint("merge")
         ends = {"start": _midnight(F.col("first")), "stop": _midnight(F.col("last") + 1)}
-        spans = materialize(_traded_spans(trades).withColumns(ends))
-        held = F.sum(F.octet_length("traded") + _BYTES_PER_SPAN)
-        # At most one row per date of the calendar, however many symbols there are.
-        by_date = spans.groupBy("first").agg(F.max("last"), held).collect()
-        self._ranges = [(first, last) for first, last, _ in by_date]
-        self._spans, self._is_traded = spans.hint("merge"), F.lit(True)
-        if sum(size for *_, size in by_date) <= _NAMED_SPANS_BYTES:
-            symbols = {symbol for (symbol,) in spans.select("traded").collect()}
-            self._spans, self._is_traded = F.broadcast(spans), F.col("symbol").isin(symbols)
+        self._spans = spans.withColumns(ends)
 
     def _select(self, rows: DataFrame, moment: Column, within: Callable) -> DataFrame:
         near = rows.where(self._is_traded & near_ranges(self._ranges, within))

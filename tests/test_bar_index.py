@@ -54,7 +54,7 @@ def test_only_traded_symbols_and_days_are_indexed_or_read(spark, tmp_path, monke
     from_index = index_traded_days(trades, bars, index)
     assert symbol_days(from_index) == ["A12", "A2", "A3", "A4", "B9"]
     assert scanned(from_index, "bars_before", "numFiles") == 4
-    monkeypatch.setattr(bar_index, "_NAMED_SPANS_BYTES", 0)
+    monkeypatch.setattr(bar_index, "_MOST_NAMED_SPANS", 0)
     assert symbol_days(index_traded_days(trades, bars)) == symbol_days(from_index)
 
 
