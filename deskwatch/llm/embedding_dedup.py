@@ -5,12 +5,13 @@ few. Close vectors share long prefixes, so they meet in some pass. Only the bits
 vector is fetched where its bits are close enough to a neighbour's for the two to link.
 
 Where more vectors share a prefix than a window spans, as those of one topic do, close ones may not
-meet. These crowded vectors get further passes, which compare all that share a prefix.
+meet. An exact search makes up for that bound: crowded vectors that the windows have left in
+different components are compared wherever they share a prefix. Last, the links within every
+component are counted exactly.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from math import acos, ceil, cos, log, log2, pi
+from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,17 @@ from pyspark.sql import functions as F
 
 from deskwatch.llm.documents import KEY_ROW_BYTES
 from deskwatch.llm.sorted_windows import window_pairs
+from deskwatch.llm.vector_groups import (
+    EDGES,
+    Forest,
+    bridges,
+    count_links,
+    largest_components,
+    rows_by_length,
+    unit_rows,
+)
 from deskwatch.operators.graphs import connected_components
-from deskwatch.operators.skew import Lookup, broadcast_if_small, hash_lane, with_group_values
+from deskwatch.operators.skew import Lookup, broadcast_if_small
 from deskwatch.scratch import materialize
 
 _HASH_BITS = 64
@@ -32,9 +42,8 @@ _SPARE_BITS = 2
 # The prefix lengths that are tried for crowded vectors, and on how many hashes.
 _TRIAL_BITS = range(0, _HASH_BITS + 1, 8)
 _TRIAL_HASHES = 3
-# Crowded vectors travel in bundles of this many tiles, and so less often.
-_BUNDLE_TILES = 4
-_PAIRS = "src long, dst long, src_copies long, dst_copies long"
+# Moving a vector takes about as long as this many comparisons.
+_COMPARISONS_PER_MOVE = 4096
 
 
 @dataclass(frozen=True)
@@ -46,11 +55,8 @@ class PassPlan:
     # There are enough passes to find a pair right at the threshold with about this chance,
     # however crowded its surroundings are.
     recall: float = 0.999
-    # A window cannot span a larger component, so its links are recounted exactly. That is linear
-    # for a tight crowd, but each vector outside its core meets all the others, tile by tile.
-    # Without it, n_links counts only the links that the passes met; components stay the same.
-    recount_crowds: bool = True
-    tile_rows: int = 1024
+    # Where vectors are compared exactly, a task holds two tiles of about this many.
+    tile_rows: int = 8192
     seed: int = 0
     # The 64-bit hashes that a pass concatenates. More of them spare more vectors the exact check,
     # which pays if vectors are long and unrelated ones are already fairly similar.
@@ -77,26 +83,14 @@ class PassPlan:
         return int(np.searchsorted(chances.cumsum(), 1 - _UNLUCKY_BITS))
 
 
-def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length, scaled to length 1 without overflow."""
-    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def _rows_by_length(vectors: pa.ListArray) -> list[np.ndarray]:
-    lengths = vectors.value_lengths().to_numpy()
-    return [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
-
-
 def _hashes(count: int, seed: int) -> Column:
     """So many hashes, each the sides of 64 random hyperplanes on which ``vector`` lies."""
 
     @F.arrow_udf("array<long>")
     def project(vectors: pa.Array) -> pa.Array:
         hashes = np.empty((len(vectors), count), np.int64)
-        for rows in _rows_by_length(vectors):
-            units, random = _unit_rows(vectors.take(rows)), np.random.default_rng(seed)
+        for rows in rows_by_length(vectors):
+            units, random = unit_rows(vectors.take(rows)), np.random.default_rng(seed)
             for number in range(count):
                 sides = units @ random.standard_normal((units.shape[1], _HASH_BITS)) > 0
                 hashes[rows, number] = np.packbits(sides, axis=1).view(">i8")[:, 0]
@@ -139,9 +133,9 @@ def _candidates(
     largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     passes = plan.passes(largest, threshold)
     hashed = vectors.withColumn("hashes", _hashes(passes * plan.hashes, plan.seed)).drop("vector")
+    distinct = _with_nodes(hashed, copied).where(F.col("vec_id") == F.col("node"))
     lanes = (
-        _with_nodes(hashed, copied)
-        .where(F.col("vec_id") == F.col("node"))
+        materialize(distinct.select("node", "space", "hashes"))
         .withColumn("pass", F.explode(F.lit(list(range(passes)))))
         .withColumn("lane", F.xxhash64("pass", "space"))
         .withColumn("hashes", F.slice("hashes", F.col("pass") * plan.hashes + 1, plan.hashes))
@@ -161,21 +155,23 @@ def _nodes_of(ids: DataFrame, vectors: DataFrame, copied: DataFrame) -> DataFram
     return materialize(_with_nodes(wanted, copied).drop("vec_id"))
 
 
-def _verified_pairs(candidates: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """``src`` and ``dst``, with their ``copies``, of the candidates whose cosine holds.
+def _verified_edges(candidates: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """``EDGES`` that join the same nodes as the candidates whose cosine holds.
 
-    A vector travels once to each block that needs it, however many partners it has there.
+    A vector travels once to each block that needs it and leaves it with at most one edge, however
+    many partners it has there.
     """
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("node")
-        ids, copies = block["node"].to_numpy(), block["copies"].to_numpy()
-        units, partners = _unit_rows(block["vector"].combine_chunks()), block["partners"]
+        ids = block["node"].to_numpy()
+        units, partners = unit_rows(block["vector"].combine_chunks()), block["partners"]
         wanted = pc.list_flatten(partners).to_numpy()
         ends = np.array([pc.list_parent_indices(partners), np.searchsorted(ids, wanted)])
         ends = ends[:, np.isin(wanted, ids)]
-        ends = ends[:, np.einsum("ij,ij->i", *units[ends]) >= threshold]
-        return pa.table([*ids[ends], *copies[ends]], ["src", "dst", "src_copies", "dst_copies"])
+        forest = Forest(ids)
+        forest.join(ends[:, np.einsum("ij,ij->i", *units[ends]) >= threshold])
+        return forest.edges()
 
     return (
         candidates.selectExpr("block", "stack(2, src, dst, dst, NULL) AS (node, partner)")
@@ -183,194 +179,67 @@ def _verified_pairs(candidates: DataFrame, nodes: DataFrame, threshold: float) -
         .agg(F.collect_list("partner").alias("partners"))
         .join(nodes, "node")
         .groupBy("block", "space")
-        .applyInArrow(compare, _PAIRS)
-    )
-
-
-def _in_core(threshold: float) -> Column:
-    """Whether ``vector`` is within half the threshold's angle of ``centre``.
-
-    By the triangle inequality, any two such vectors link.
-    """
-
-    @F.arrow_udf("boolean")
-    def in_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
-        cosines = np.empty(len(vectors))
-        for rows in _rows_by_length(vectors):
-            cosines[rows] = (_unit_rows(vectors.take(rows)) * _unit_rows(centres.take(rows))).sum(1)
-        return pa.array(cosines > cos(acos(threshold) / 2) + 1e-12)
-
-    return in_core("vector", "centre")
-
-
-def _in_cells(tiled: DataFrame) -> DataFrame:
-    """Deal each node to a ``tile``, and copy it for each ``other`` tile that this one must meet.
-
-    Its group has ``rim_tiles`` and ``core_tiles``. Two tiles meet in the cell ``low``, ``high``,
-    unless both are of the ``core``.
-    """
-    core, rim_tiles, core_tiles = map(F.col, ("core", "rim_tiles", "core_tiles"))
-    spot = F.pmod(F.xxhash64("node"), F.when(core, core_tiles).otherwise(rim_tiles))
-    to_meet = F.when(core, rim_tiles).otherwise(rim_tiles + core_tiles)
-    return (
-        tiled.where(rim_tiles > 0)
-        .withColumn("tile", F.when(core, rim_tiles + spot).otherwise(spot))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .applyInArrow(compare, EDGES)
     )
 
 
 def _cheapest_prefix(crowded: DataFrame, threshold: float, plan: PassPlan) -> int:
-    """The prefix length at which the fewest vectors travel, going by the buckets' measured sizes.
+    """The prefix length that takes the least work, going by the buckets' measured sizes.
 
     A longer prefix makes smaller buckets but needs more passes. The recall is the same.
     """
     prefixes = F.array(*(_prefix(F.col("hash"), bits) for bits in _TRIAL_BITS))
-    bundles = F.ceil(F.col("count") / (_BUNDLE_TILES * plan.tile_rows))
     trials = (
         crowded.withColumn("hashes", _hashes(_TRIAL_HASHES, plan.seed + 1))
-        .select("space", F.posexplode("hashes").alias("trial", "hash"))
-        .select("space", "trial", F.posexplode(prefixes).alias("choice", "prefix"))
-        .groupBy("choice", "trial", "space", "prefix")
-        .count()
-        .groupBy("choice")
-        .agg(F.sum(F.col("count") * bundles))
+        .select("space", "component", F.posexplode("hashes").alias("trial", "hash"))
+        .select("*", F.posexplode(prefixes).alias("choice", "prefix"))
     )
-    sent = {_TRIAL_BITS[choice]: rows for choice, rows in sorted(trials.collect())}
-    return min(sent, key=lambda bits: sent[bits] * plan.passes_to_share(bits, threshold))
-
-
-def _spanning_links(linked: np.ndarray, window: int) -> np.ndarray:
-    """The ends of the links in a symmetric matrix, without those that the recount makes up for.
-
-    Rows with more than ``window`` links lie in a component that is recounted, so between two such
-    rows only the links of a spanning forest are needed.
-    """
-    busy = linked.sum(axis=1) > window
-    quiet = np.flatnonzero(~busy)
-    rows, partners = np.nonzero(linked[quiet])
-    found, unseen = [np.array([quiet[rows], partners])], busy.copy()
-    while unseen.any():
-        reached = [unseen.argmax()]
-        unseen[reached] = False
-        for row in reached:
-            fresh = np.flatnonzero(linked[row] & unseen)
-            unseen[fresh] = False
-            reached.extend(fresh)
-            found.append(np.array([np.full_like(fresh, row), fresh]))
-    return np.concatenate(found, axis=1)
-
-
-def _bucket_members(crowded: DataFrame, threshold: float, plan: PassPlan) -> DataFrame:
-    """Each node in its ``bucket`` of each pass, and whether it is in the ``core`` of the ``hub``.
-
-    The hub is drawn by hash, so it most likely lies in the bucket's largest crowd.
-    """
+    buckets = largest_components(trials, "choice", "trial", "space", "prefix")
+    moves = F.col("rows") * (1 + F.col("others") / _COMPARISONS_PER_MOVE) / _TRIAL_HASHES
+    compared, hashed = dict(buckets.groupBy("choice").agg(F.sum(moves)).collect()), crowded.count()
+    work = {
+        bits: (hashed + compared.get(choice, 0)) * plan.passes_to_share(bits, threshold)
+        for choice, bits in enumerate(_TRIAL_BITS)
+    }
+    return min(work, key=work.get)
+
+
+def _missed_edges(crowded: DataFrame, threshold: float, plan: PassPlan) -> DataFrame:
+    """``EDGES`` between the components of crowded nodes that link, but met in no window."""
     bits = _cheapest_prefix(crowded, threshold, plan)
     hashes = _hashes(plan.passes_to_share(bits, threshold), plan.seed + 2)
     bucket = F.struct("space", "pass", _prefix(F.col("hash"), bits).alias("prefix"))
     members = (
-        crowded.withColumn("hashes", hashes)
+        materialize(crowded.withColumn("hashes", hashes))
         .select("*", F.posexplode("hashes").alias("pass", "hash"))
-        .select(bucket.alias("bucket"), "node", "copies", "vector")
-    )
-    drawn = {"hub": (F.min, F.struct(F.xxhash64("node"), "node", "copies", "vector"))}
-    return materialize(
-        with_group_values(members, ["bucket"], hash_lane("node"), drawn)
-        .withColumn("centre", F.col("hub.vector"))
-        .withColumns({"core": _in_core(threshold), "hub": F.struct("hub.node", "hub.copies")})
-        .drop("centre")
+        .select(bucket.alias("group"), "node", "component", "vector")
     )
+    return bridges(members, threshold, plan.tile_rows)
 
 
-def _crowded_pairs(crowded: DataFrame, threshold: float, plan: PassPlan) -> DataFrame:
-    """Like ``_verified_pairs``, from comparing all nodes of a bucket, however many they are.
+def _linked_nodes(
+    vectors: DataFrame, copied: DataFrame, threshold: float, plan: PassPlan
+) -> DataFrame:
+    """``node``, ``copies`` and ``vector`` of all that have a link, in the ``group`` they form."""
 
-    A core that is wider than the window will be recounted, so it is only tied to its hub.
-    """
+    def narrow(table: DataFrame) -> DataFrame:
+        return broadcast_if_small(table, F.lit(KEY_ROW_BYTES))
 
-    def compare(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by([("tile", "ascending"), ("node", "ascending")])
-        ids, copies, tiles = (cell[name].to_numpy() for name in ("node", "copies", "tile"))
-        units, ours = _unit_rows(cell["vector"].combine_chunks()), np.sum(tiles == tiles[0])
-        theirs = 0 if tiles[0] == cell["other"][0].as_py() else ours
-        linked = np.zeros((len(cell), len(cell)), bool)
-        for first in range(0, ours, plan.tile_rows):
-            rows = slice(first, min(first + plan.tile_rows, ours))
-            linked[rows, theirs:] = units[rows] @ units[theirs:].T >= threshold
-        np.fill_diagonal(linked, False)
-        involved = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
-        linked = linked[involved][:, involved]
-        ends = involved[_spanning_links(linked | linked.T, plan.window)]
-        return pa.table([*ids[ends], *copies[ends]], ["src", "dst", "src_copies", "dst_copies"])
-
-    members, bundle_rows = _bucket_members(crowded, threshold, plan), _BUNDLE_TILES * plan.tile_rows
-    core_rows = F.when(F.count_if("core") > plan.window, F.count_if("core")).otherwise(0)
-    sizes = members.groupBy("bucket").agg(
-        F.ceil((F.count("*") - core_rows) / bundle_rows).alias("rim_tiles"),
-        F.ceil(core_rows / bundle_rows).alias("core_tiles"),
-    )
-    tiled = Lookup(materialize(sizes), ["bucket"], F.lit(KEY_ROW_BYTES)).join(members, "inner")
-    tiled = tiled.withColumn("core", F.expr("core AND core_tiles > 0"))
-    spokes = tiled.where("core AND node != hub.node").selectExpr(
-        "node AS src", "hub.node AS dst", "copies AS src_copies", "hub.copies AS dst_copies"
-    )
-    return (
-        _in_cells(tiled)
-        .drop("hub", "core", "rim_tiles", "core_tiles")
-        .groupBy("bucket", "low", "high")
-        .applyInArrow(compare, _PAIRS)
-        .unionByName(spokes)
-        .selectExpr(
-            "least(src, dst) AS src",
-            "greatest(src, dst) AS dst",
-            "if(src < dst, src_copies, dst_copies) AS src_copies",
-            "if(src < dst, dst_copies, src_copies) AS dst_copies",
+    candidates, overflow = _candidates(vectors, copied, threshold, plan)
+    paired = candidates.selectExpr("explode(array(src, dst)) AS node")
+    nodes = _nodes_of(paired.unionByName(overflow), vectors, copied)
+    found = materialize(connected_components(_verified_edges(candidates, nodes, threshold)))
+    if not overflow.isEmpty():
+        crowded = (
+            nodes.join(narrow(overflow), "node", "left_semi")
+            .join(narrow(found), "node", "left")
+            .withColumn("component", F.coalesce("component", "node"))
         )
-    )
-
-
-def _component_members(nodes: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """The linked nodes with their ``component``, its number of ``members``, and a ``core`` flag.
-
-    The core lies around the component's first vector.
-    """
-    first = F.when(F.col("node") == F.col("component"), F.col("vector"))
-    about = {"members": (F.sum, F.lit(1)), "centre": (F.max, first)}
-    members = nodes.drop("space").join(connected_components(pairs), "node")
-    described = with_group_values(members, ["component"], hash_lane("node"), about)
-    return described.withColumn("core", _in_core(threshold)).drop("centre")
-
-
-def _recounted_links(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Parts of each member's exact ``links``. A task holds two tiles and emits no pair."""
-
-    def sides(cell: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        tiles, others = cell["tile"].to_numpy(), cell["other"].to_numpy()
-        for tile, other in set(zip(tiles.tolist(), others.tolist())):
-            yield np.flatnonzero(tiles == tile), np.flatnonzero(tiles == other)
-
-    def count(cell: pa.Table) -> pa.Table:
-        units, copies = _unit_rows(cell["vector"].combine_chunks()), cell["copies"].to_numpy()
-        links = np.zeros(len(cell), np.int64)
-        for ours, theirs in sides(cell):
-            linked = (units[ours] @ units[theirs].T >= threshold) & (ours[:, None] != theirs)
-            links[ours] = linked @ copies[theirs]
-        return pa.table({"node": cell["node"], "links": links})
-
-    core = F.col("core")
-    crowds = members.groupBy("component").agg(
-        F.ceil(F.count_if(~core) / tile_rows).alias("rim_tiles"),
-        F.ceil(F.count_if(core) / tile_rows).alias("core_tiles"),
-        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
-    )
-    tiled = Lookup(crowds, ["component"], F.lit(KEY_ROW_BYTES)).join(members, "inner")
-    return (
-        _in_cells(tiled)
-        .groupBy("component", "low", "high")
-        .applyInArrow(count, "node long, links long")
-        .unionByName(tiled.where(core).selectExpr("node", "core_copies - copies AS links"))
-    )
+        missed = materialize(_missed_edges(materialize(crowded), threshold, plan))
+        if not missed.isEmpty():
+            found = materialize(connected_components(missed.union(found)))
+    members = nodes.join(narrow(found), "node")
+    return materialize(members.selectExpr("component AS group", "node", "copies", "vector"))
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -407,26 +276,9 @@ def embedding_components(
         raise ValueError("the cosine threshold must be above 0 and at most 1")
     vectors = _usable_vectors(embeddings)
     copied = _exact_copies(vectors)
-    candidates, overflow = _candidates(vectors, copied, threshold, plan)
-    paired = candidates.selectExpr("explode(array(src, dst)) AS node")
-    nodes = _nodes_of(paired.unionByName(overflow), vectors, copied)
-    pairs = _verified_pairs(candidates, nodes, threshold)
-    if not overflow.isEmpty():
-        unsure = nodes.join(broadcast_if_small(overflow, F.lit(KEY_ROW_BYTES)), "node", "left_semi")
-        pairs = pairs.unionByName(_crowded_pairs(unsure, threshold, plan)).distinct()
-    pairs = materialize(pairs)
-    linked = materialize(_component_members(nodes, pairs, threshold))
-
-    ends = F.expr("stack(2, src, dst_copies, dst, src_copies) AS (node, links)")
-    crowded = linked.where((F.col("members") > plan.window) & F.lit(plan.recount_crowds))
-    links = (
-        pairs.select(ends)
-        .join(crowded, "node", "left_anti")
-        .unionByName(_recounted_links(crowded, threshold, plan.tile_rows))
-        .groupBy("node")
-        .agg(F.sum("links").alias("links"))
-    )
-    counted = materialize(linked.select("node", "component").join(links, "node", "left"))
+    linked = _linked_nodes(vectors, copied, threshold, plan)
+    links = count_links(linked, threshold, plan.tile_rows)
+    counted = materialize(linked.selectExpr("node", "group AS component").join(links, "node"))
     rows = _with_nodes(embeddings.select(F.col("vec_id").cast("long").alias("vec_id")), copied)
     return (
         Lookup(counted, ["node"], F.lit(KEY_ROW_BYTES))

@@ -37,12 +37,11 @@ def test_links_and_components_equal_brute_force(spark, vectors):
     assert_same_rows(tuples(found), expected)
 
 
-def test_the_passes_alone_find_the_components_and_no_false_link(spark, vectors):
-    plan = PassPlan(recount_crowds=False)
-    found = sorted(tuples(embedding_components(frame(spark, EMBEDDINGS, vectors), plan=plan)))
-    expected = sorted(brute_force(vectors))
-    assert all(got[2:] == row[2:] and got[1] <= row[1] for got, row in zip(found, expected))
-    assert np.mean([got[1] / row[1] for got, row in zip(found, expected) if row[1]]) > 0.9
+def test_the_windows_alone_find_the_components_and_no_false_link(spark, vectors, monkeypatch):
+    no_edges = frame(spark, "src long, dst long", [])
+    monkeypatch.setattr("deskwatch.llm.embedding_dedup._missed_edges", lambda *_: no_edges)
+    found = embedding_components(frame(spark, EMBEDDINGS, vectors))
+    assert_same_rows(tuples(found), brute_force(vectors))
 
 
 def test_a_ragged_crowd_is_counted_exactly_and_loses_almost_no_link(spark):
