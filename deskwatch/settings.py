@@ -61,10 +61,10 @@ class ScalpingRules:
 
 @dataclass(frozen=True)
 class FileReading:
-    """How text files are read.
+    """How files are read.
 
     A file of more than ``block_bytes`` is shared among tasks, which changes none of its rows.
-    ``encoding`` applies to files that have no byte order mark and declare none themselves.
+    ``encoding`` applies to text files that have no byte order mark and declare none themselves.
     """
 
     block_bytes: int = 1 << 20

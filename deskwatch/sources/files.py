@@ -199,5 +199,6 @@ def missing_titles(titles: Mapping[str, str]) -> Column:
 
 
 def rejected_files(statuses: DataFrame) -> DataFrame:
-    """The files that a parser could not use, each with the reason."""
-    return statuses.where(F.col("status") != "ok").select("file_name", "status", "missing_columns")
+    """The files that a parser could not use, each once and with the reason."""
+    rejected = statuses.where(F.col("status") != "ok")
+    return rejected.select("file_name", "status", "missing_columns").distinct()

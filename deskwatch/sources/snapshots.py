@@ -13,7 +13,7 @@ from deskwatch.settings import FileReading
 from deskwatch.sinks.reports import write_report_table
 from deskwatch.sources.files import FileSet, find_files, has_suffix, missing_titles, rejected_files
 from deskwatch.sources.records import read_headers, read_records
-from deskwatch.sources.workbooks import read_first_sheets
+from deskwatch.sources.sheet_pieces import read_first_sheets
 
 # The snapshot columns and their titles in a file's first row, where they may come in any order.
 SNAPSHOT_TITLES = {
@@ -140,7 +140,10 @@ def snapshot_column_places(
 
 
 def read_snapshots_xlsx(
-    spark: SparkSession, location: str, rejected_path: str | None = None
+    spark: SparkSession,
+    location: str,
+    rejected_path: str | None = None,
+    reading: FileReading = FileReading(),
 ) -> DataFrame:
     """``snapshot_rows`` of the ``.xlsx`` files; unusable ones are listed at ``rejected_path``."""
-    return _read_snapshots(find_files(spark, location, [".xlsx"]), ".xlsx", rejected_path)
+    return _read_snapshots(find_files(spark, location, [".xlsx"], reading), ".xlsx", rejected_path)

@@ -23,7 +23,7 @@ from deskwatch.sources.files import FileSet
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # What a cut-off, encrypted or malformed workbook can raise.
-_DAMAGE = (
+DAMAGE = (
     BadZipFile,
     zlib.error,
     ElementTree.ParseError,
@@ -51,21 +51,31 @@ class _SharedStrings:
             self._offsets.append(len(self._packed))
 
     def __getitem__(self, number: int) -> str:
+        if number < 0:
+            raise IndexError(number)
         return self._packed[self._offsets[number] : self._offsets[number + 1]].decode()
 
 
-def _children(book: ZipFile, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
-    """The children of one element of an XML part. Each is let go once it has been yielded."""
+TextsByNumber = _SharedStrings | dict[int, str]
+
+
+def _children(markup: BinaryIO, parent_path: str, is_whole: bool) -> Iterator[ElementTree.Element]:
+    """The children of one element of an XML part. Each is let go once it has been yielded.
+
+    Unless the part ``is_whole``, it may break off after any of them.
+    """
     builder = ElementTree.TreeBuilder()
     # An element above the document gives access to the tree while it is still growing.
     above, parser = builder.start("above", {}), ElementTree.XMLParser(target=builder)
-    with book.open(part) as markup:
-        while step := markup.read(_XML_BYTES_PER_STEP):
-            parser.feed(step)
-            for parent in above.findall(parent_path):
-                yield from parent[:-1]
-                del parent[:-1]
-    parser.close()
+    while step := markup.read(_XML_BYTES_PER_STEP):
+        parser.feed(step)
+        for parent in above.findall(parent_path):
+            yield from parent[:-1]
+            del parent[:-1]
+    if is_whole:
+        parser.close()
+    else:
+        parser.flush()
     yield from above.findall(f"{parent_path}/*")
 
 
@@ -94,7 +104,7 @@ def _rich_text(item: ElementTree.Element) -> str:
     return "".join([_rich_text(part) for part in item if not part.tag.endswith("}rPh")])
 
 
-def _cell_text(cell: ElementTree.Element, shared: _SharedStrings) -> str:
+def _cell_text(cell: ElementTree.Element, shared: TextsByNumber) -> str:
     kind = cell.get("t")
     if kind == "inlineStr":
         return _rich_text(cell)
@@ -115,7 +125,7 @@ def _column_index(address: str) -> int:
     return number - 1
 
 
-def _row_texts(row: ElementTree.Element, shared: _SharedStrings) -> Cells:
+def _row_texts(row: ElementTree.Element, shared: TextsByNumber) -> Cells:
     texts: Cells = []
     for cell in row:
         if address := cell.get("r"):
@@ -124,21 +134,32 @@ def _row_texts(row: ElementTree.Element, shared: _SharedStrings) -> Cells:
     return texts
 
 
-def _sheet_rows(source: BinaryIO) -> Iterator[Cells]:
+def find_parts(book: ZipFile) -> tuple[str, list[str]]:
+    """Where in the archive the first sheet lies, and where the tables of shared texts."""
+    parts = _related_parts(book)
+    sheet = {part_id: path for part_id, _, path in parts}[_first_sheet_id(book)]
+    return sheet, [path for _, kind, path in parts if kind == "sharedStrings"]
+
+
+def shared_texts(markup: BinaryIO, is_whole: bool = True) -> Iterator[str]:
+    """The texts in a table of shared texts, or in the start of one."""
+    return map(_rich_text, _children(markup, "*", is_whole))
+
+
+def sheet_rows(markup: BinaryIO, shared: TextsByNumber, is_whole: bool = True) -> Iterator[Cells]:
+    """The rows in a sheet, or in the start of one."""
+    return (_row_texts(row, shared) for row in _children(markup, "*/{*}sheetData", is_whole))
+
+
+def _first_sheet(source: BinaryIO) -> Iterator[Cells]:
     with ZipFile(source) as book:
-        parts = _related_parts(book)
-        shared = _SharedStrings(
-            _rich_text(item)
-            for _, kind, path in parts
-            if kind == "sharedStrings"
-            for item in _children(book, path, "*")
-        )
-        sheet = {part_id: path for part_id, _, path in parts}[_first_sheet_id(book)]
-        yield from (_row_texts(row, shared) for row in _children(book, sheet, "*/{*}sheetData"))
+        sheet, tables = find_parts(book)
+        shared = _SharedStrings(text for path in tables for text in shared_texts(book.open(path)))
+        yield from sheet_rows(book.open(sheet), shared)
 
 
 def _batches(source: BinaryIO) -> Iterator[dict]:
-    rows = _sheet_rows(source)
+    rows = _first_sheet(source)
     header, first_row, records, size = next(rows, []), 0, [], 0
     for cells in rows:
         if size >= _BATCH_SIZE:
@@ -160,16 +181,12 @@ def sheet_batches(source: BinaryIO | None) -> Iterable[dict]:
     try:
         batches = _batches(source)
         first, further = next(batches), sum(1 for _ in batches)
-    except _DAMAGE:
+    except DAMAGE:
         return [{}]
     return _batches(source) if further else [first]
 
 
-def read_first_sheets(workbooks: FileSet) -> DataFrame:
-    """One or more rows per file: a batch of ``records``, its ``first_row`` and the ``header``.
-
-    Header and records are arrays of cell texts, in which empty and omitted cells are null and keep
-    their place. Rows count from 0 below the header, which is null if the workbook is damaged.
-    """
+def read_whole_sheets(workbooks: FileSet, entries: DataFrame) -> DataFrame:
+    """The ``sheet_batches`` of some of the workbooks, each decoded in the task that opens it."""
     columns = "header array<string>, first_row long, records array<array<string>>"
-    return workbooks.read(workbooks.entries, lambda _, source: sheet_batches(source), columns)
+    return workbooks.read(entries, lambda _, source: sheet_batches(source), columns)
