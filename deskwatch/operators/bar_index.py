@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskwatch import filesystem
 from deskwatch.functions.amounts import is_true
-from deskwatch.functions.clock import DAY, MINUTE, epoch_seconds, from_epoch_seconds, in_time_range
+from deskwatch.functions.clock import DAY, MINUTE, from_epoch_seconds, in_time_range
 from deskwatch.functions.ranges import near_ranges
 from deskwatch.schemas import PRICE
 from deskwatch.scratch import materialize
@@ -67,16 +67,16 @@ def _pack(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _day_number(moment: str) -> Column:
-    return F.floor(epoch_seconds(F.col(moment)) / DAY)
+    """Days since 1970. Dividing exact seconds instead would take slow decimal arithmetic."""
+    return F.unix_date(F.col(moment).cast("date")).cast("long")
 
 
 def pack_minutes(bars: DataFrame) -> DataFrame:
     """One row per ``symbol`` and ``day`` since 1970, whose slots are minutes since 1970."""
-    minute = F.floor(epoch_seconds(F.col("bar_time")) / MINUTE)
-    dated = bars.withColumns({"day": _day_number("bar_time"), "slot": minute})
+    minute = F.col("day") * MINUTES_PER_DAY + F.hour("bar_time") * 60 + F.minute("bar_time")
     # One shuffle by day serves both the merging of repeated bars and the packing.
-    in_days = dated.repartition("symbol", "day")
-    minutes = in_days.groupBy("symbol", "day", "slot").agg(
+    in_days = bars.withColumn("day", _day_number("bar_time")).repartition("symbol", "day")
+    minutes = in_days.groupBy("symbol", "day", minute.alias("slot")).agg(
         F.lit(1).alias("bars"),
         (F.min("low") * _TICKS_PER_UNIT).cast("long").alias("low"),
         (F.max("high") * -_TICKS_PER_UNIT).cast("long").alias("minus_high"),
