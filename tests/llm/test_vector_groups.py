@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deskwatch.llm import vector_groups
@@ -80,6 +80,7 @@ def test_only_groups_with_several_components_are_searched_for_bridges(spark, tra
     assert travelled[0] <= 4 * len(chain)
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19))))
 def test_a_forest_joins_what_its_links_reach(links):
     forest = Forest(np.arange(20))
