@@ -111,7 +111,7 @@ def _read_snapshots(files: FileSet, suffix: str, rejected_path: str | None) -> D
     parsed = parse_snapshots(files, suffix)
     if rejected_path is not None:
         parsed = materialize(parsed)
-        write_report_table(rejected_files(parsed), rejected_path)
+        write_report_table(rejected_files(parsed).distinct(), rejected_path)
     return snapshot_rows(parsed)
 
 
