@@ -92,7 +92,8 @@ def statement_folder_screening(
 
     Writes ``mt4_report``, ``mt5_report``, and the returned ``file_status``, with the trades and
     flagged symbols of each accepted file. Rejected files are copied to ``quarantine.parquet``; the
-    bytes of those that are larger than a block go to ``quarantine_blocks``.
+    bytes of those that are larger than a block go to ``quarantine_blocks.parquet``. Both are
+    archives that can be screened again.
     """
     output = output_folder(spark, output_dir)
     files = find_files(spark, folder, reading=reading)
@@ -114,7 +115,7 @@ def statement_folder_screening(
         tables = {
             "file_status": statuses,
             "quarantine.parquet": found.quarantine,
-            "quarantine_blocks": found.quarantine_blocks(),
+            "quarantine_blocks.parquet": found.quarantine_blocks(),
         }
         tables |= _report_table(report, MT4) | _report_table(report, MT5)
         return write_report_tables(output, tables)["file_status"]

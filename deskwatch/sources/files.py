@@ -1,7 +1,8 @@
 """Sets of files that tasks open and read, whatever their names and sizes.
 
 Files lie in a folder, or in an archive: a Parquet table of names and bytes, which is how millions
-of small files are best kept. A file in a folder may have any size, and is read in blocks.
+of small files are best kept. In either place a file may have any size, and a large one is read in
+blocks. Files too large for one value are archived in blocks too, each with its ``start``.
 """
 
 import io
@@ -26,6 +27,7 @@ from deskwatch.schemas import require_columns
 from deskwatch.scratch import materialize
 from deskwatch.settings import FileReading
 from deskwatch.sources.folders import Folder, folder_at, list_names, with_sizes
+from deskwatch.sources.unpacked import UnpackedFiles, unpack
 
 # Send these functions along with each task, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,7 +68,7 @@ def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
 
 
 def _read_each(
-    batches: Iterator[pa.RecordBatch], folder: Folder | None, reader: Reader
+    batches: Iterator[pa.RecordBatch], folder: Folder | UnpackedFiles | None, reader: Reader
 ) -> Iterator[dict]:
     for entry in (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch))):
         if folder is not None:
@@ -86,7 +88,7 @@ class FileSet:
     """
 
     entries: DataFrame
-    folder: Folder | None
+    folder: Folder | UnpackedFiles | None
     reading: FileReading = FileReading()
 
     @cached_property
@@ -96,14 +98,27 @@ class FileSet:
         totals = (F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items())
         return self.entries.agg(*totals).first()
 
-    @property
+    @cached_property
     def has_large_files(self) -> bool:
         """Whether any file is read in several blocks."""
-        return self.folder is not None and self._totals.blocks > self._totals.files
+        if self.folder is None:
+            return not self.entries.where(self.is_large()).isEmpty()
+        return self._totals.blocks > self._totals.files
 
     def is_large(self) -> Column:
         """Whether an entry's file is read in several blocks."""
-        return F.lit(self.folder is not None) & (F.col("length") > self.reading.block_bytes)
+        return F.col("length") > self.reading.block_bytes
+
+    @cached_property
+    def large(self) -> "FileSet":
+        """The large files, where any task can seek in them. Archived ones are copied out, once."""
+        entries = self.entries.where(self.is_large())
+        if self.folder is not None:
+            return replace(self, entries=entries)
+        if not self.has_large_files:
+            return replace(self, entries=entries.limit(0))
+        blocks = entries.select("file_name", F.lit(0), _ARCHIVED)
+        return FileSet(*unpack(blocks.toDF("file_name", "start", "content")), self.reading)
 
     def with_blocks(self, entries: DataFrame, first: Column) -> DataFrame:
         """Add ``start`` and ``stop``: one row per block of each file, from byte ``first`` on."""
@@ -131,13 +146,13 @@ class FileSet:
         return work.mapInArrow(read_files, schema)
 
     def contents(self, entries: DataFrame) -> DataFrame:
-        """``file_name``, ``start`` and ``content`` of every block of some of the files."""
+        """Some of the large files as an archive of blocks: name, ``start`` and ``content``."""
 
         def copy(block: dict, source: BinaryIO | None) -> Iterator[dict]:
             yield {"content": source and read_range(source, block["start"], block["stop"])}
 
         blocks = self.with_blocks(entries, F.lit(0))
-        copied = replace(self, entries=entries).read(blocks, copy, "content binary")
+        copied = replace(self.large, entries=entries).read(blocks, copy, "content binary")
         return copied.select("file_name", "start", "content")
 
 
@@ -146,11 +161,21 @@ def is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def archived_files(archive: DataFrame, reading: FileReading = FileReading()) -> FileSet:
-    """The files of an archive, which has ``content`` and either ``file_name`` or ``file_path``."""
+def _by_file_name(archive: DataFrame) -> DataFrame:
     name = "file_path" if "file_path" in archive.columns else "file_name"
+    return require_columns(archive, [name, "content"]).withColumn("file_name", F.col(name))
+
+
+def archived_files(archive: DataFrame, reading: FileReading = FileReading()) -> FileSet:
+    """The files of an archive, which has ``content`` and either ``file_name`` or ``file_path``.
+
+    No two files may share a name. With a ``start`` column, each row is one block of its file.
+    """
+    named = _by_file_name(archive)
+    if "start" in archive.columns:
+        return FileSet(*unpack(named), reading)
     length = F.coalesce(F.length("content"), F.lit(0)).cast("long")
-    entries = require_columns(archive, [name, "content"]).select(name, length, "content")
+    entries = named.select("file_name", length, "content")
     return FileSet(entries.toDF("file_name", "length", _ARCHIVED), None, reading)
 
 
@@ -174,8 +199,7 @@ def find_files(
     wanted = has_suffix(suffixes)
     if not is_archive(location):
         return _in_folder(list_names(spark, location).where(wanted), location, reading)
-    files = archived_files(spark.read.parquet(location), reading)
-    return replace(files, entries=files.entries.where(wanted))
+    return archived_files(_by_file_name(spark.read.parquet(location)).where(wanted), reading)
 
 
 def named_files(names: DataFrame, location: str, reading: FileReading = FileReading()) -> FileSet:
@@ -187,9 +211,9 @@ def named_files(names: DataFrame, location: str, reading: FileReading = FileRead
     if not is_archive(location):
         return _in_folder(wanted.withColumn("length", F.lit(None).cast("long")), location, reading)
     first, last = wanted.agg(F.min("file_name"), F.max("file_name")).first()
-    files = find_files(names.sparkSession, location, reading=reading)
-    in_range = files.entries.where(F.col("file_name").between(first, last))
-    return replace(files, entries=in_range.join(wanted, "file_name", "left_semi"))
+    archive = _by_file_name(names.sparkSession.read.parquet(location))
+    in_range = archive.where(F.col("file_name").between(first, last))
+    return archived_files(in_range.join(wanted, "file_name", "left_semi"), reading)
 
 
 def missing_titles(titles: Mapping[str, str]) -> Column:

@@ -13,6 +13,7 @@ from functools import cached_property
 from itertools import batched
 from typing import BinaryIO
 from urllib.parse import quote, unquote_to_bytes
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -88,6 +89,13 @@ class Folder:
         """A file to read and seek in; None if it is gone or may not be read."""
         return _if_reachable(file_name, self._open)
 
+    def write(self, file_name: str, content: bytes | pa.Buffer) -> None:
+        """Add a file. It appears whole, even if a task is stopped or runs twice at once."""
+        draft = uuid4().hex
+        with self._store.open_output_stream(draft, compression=None) as sink:
+            sink.write(content)
+        self._store.move(draft, file_name)
+
 
 class MountedFolder(Folder):
     """A folder that every machine has mounted. Only here can a name be any bytes."""

@@ -198,7 +198,8 @@ def read_records(
     small = check(_read_small_files(files, entries.where(~files.is_large()), keep_rejected))
     blocks = small.withColumn("first_row", F.lit(None).cast("long"))
     if files.has_large_files:
-        large = _read_large_files(files, entries.where(files.is_large()), check)
+        hinted = _with_hints(files.large, dialect, header_row)
+        large = _read_large_files(files.large, hinted, check)
         blocks = blocks.unionByName(large, allowMissingColumns=True).select(blocks.columns)
     return blocks.drop(*_HINTS, "header", "is_complete").withColumns(
         {

@@ -121,7 +121,7 @@ def _decode(markup: bytes | None, is_sheet: bool) -> dict:
     return {"items": len(rows) - 1, "rows": rows, "wanted": [*wanted], "last_wanted": last_wanted}
 
 
-def _decoded_pieces(workbooks: FileSet, entries: DataFrame) -> DataFrame:
+def _decoded_pieces(workbooks: FileSet) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_DECODED))
 
     def decode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +131,7 @@ def _decoded_pieces(workbooks: FileSet, entries: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([decoded], schema)
 
     cut = partial(_cut_workbook, workbooks.reading.block_bytes)
-    pieces = workbooks.read(entries, cut, "piece long, is_sheet boolean, markup binary")
+    pieces = workbooks.read(workbooks.entries, cut, "piece long, is_sheet boolean, markup binary")
     return materialize(pieces.repartition(*_PIECE).mapInArrow(decode_each, _DECODED))
 
 
@@ -167,8 +167,8 @@ def _filled_in(cells: Column) -> Column:
     return F.transform(cells, text)
 
 
-def _read_in_pieces(workbooks: FileSet, entries: DataFrame) -> DataFrame:
-    placed, is_intact = _with_places(_decoded_pieces(workbooks, entries)), F.col("is_intact")
+def _read_in_pieces(workbooks: FileSet) -> DataFrame:
+    placed, is_intact = _with_places(_decoded_pieces(workbooks)), F.col("is_intact")
     records = F.transform(F.slice("rows", 2, F.size("rows")), _filled_in)
     return (
         placed.where("is_sheet")
@@ -190,8 +190,7 @@ def read_first_sheets(workbooks: FileSet) -> DataFrame:
     their place. Rows count from 0 below the header. If a workbook is damaged anywhere, its header
     is null and it has no records.
     """
-    entries, is_large = workbooks.entries, workbooks.is_large()
-    batches = read_whole_sheets(workbooks, entries.where(~is_large))
+    batches = read_whole_sheets(workbooks, workbooks.entries.where(~workbooks.is_large()))
     if not workbooks.has_large_files:
         return batches
-    return batches.unionByName(_read_in_pieces(workbooks, entries.where(is_large)))
+    return batches.unionByName(_read_in_pieces(workbooks.large))

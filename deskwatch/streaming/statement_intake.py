@@ -41,8 +41,9 @@ def statement_intake_stream(
     """Screen each statement that lands in a folder, or in new parts of an archive, once.
 
     Flagged symbols go to ``statement_findings``. Rejected files are copied, with the reason, to
-    ``intake_quarantine.parquet``, and the bytes of large ones to ``intake_quarantine_blocks``.
-    Files must appear whole, as they do when moved in.
+    ``intake_quarantine.parquet``, and the bytes of large ones to
+    ``intake_quarantine_blocks.parquet``. Files must appear whole, as they do when moved in; in an
+    archive each must be one row.
 
     New names are noted in ``intake_arrivals``, and a batch opens only its own files. Each look
     lists the folder's names in a task, and fetches the sizes of only the new ones.
@@ -59,7 +60,7 @@ def statement_intake_stream(
             report = scalping_report(found.trades, rules).withColumnRenamed("platform", "layout")
             tables = {path: report.where("is_scalping"), f"{quarantine}.parquet": found.quarantine}
             if files.has_large_files:
-                tables[f"{quarantine}_blocks"] = found.quarantine_blocks()
+                tables[f"{quarantine}_blocks.parquet"] = found.quarantine_blocks()
             appends = (partial(append_batch, rows, to, batch_id) for to, rows in tables.items())
             run_together(batch.sparkSession, *appends)
 

@@ -58,6 +58,22 @@ def mt5_csv(rows: list[dict], header: list[str] = MT5_HEADER) -> bytes:
     return csv_bytes(_mt5_grid(rows, header))
 
 
+def tricky_statements() -> dict[str, bytes]:
+    """Made-up statements with much that looks like a border between rows and is none."""
+    # In UTF-16, the first three characters hold the bytes of "<tr" one byte out of step.
+    symbols = ["㱁琀爀一", 'a"\r\n\r\n,b', "😀\n", '""', "<tr>", "期迹"]
+    trades = [{"ticket": str(n), "symbol": symbols[n % 6], "type": "buy"} for n in range(18)]
+    remark = "<!-- <tr><td>no row</td></tr> </table> -->"
+    texts = {
+        ".htm": mt4_html([*trades, remark, *trades]).decode() + "<table><tr></table>",
+        ".html": f"<!-- <table><tr> -->{mt5_html(trades).decode()}",
+        ".csv": mt5_csv(trades).decode() + '\n\n1,5" nail,x\r2,"open to\nthe end\n',
+    }
+    codecs = {"plain": "utf-8", "marked": "utf-8-sig", "wide": "utf-16"}
+    files = {name + end: texts[end].encode(codecs[name]) for name in codecs for end in texts}
+    return files | {"cut off.htm": files["plain.htm"][:2000], "header.csv": mt5_csv([])}
+
+
 def zip_workbook(rows_xml: str, strings_xml: str = "") -> bytes:
     """A workbook whose first sheet, stored as the second part, has these ``row`` elements."""
     parts = {

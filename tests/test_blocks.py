@@ -78,25 +78,9 @@ def test_old_labels_stand_for_their_successors_and_only_markup_declares():
     assert detect_encoding(b"<meta charset=gbk>", False, "utf-8") == ("utf-8", 0)
 
 
-def tricky_statements() -> dict[str, bytes]:
-    """Made-up statements with much that looks like a border between rows and is none."""
-    # In UTF-16, the first three characters hold the bytes of "<tr" one byte out of step.
-    symbols = ["㱁琀爀一", 'a"\r\n\r\n,b', "😀\n", '""', "<tr>", "期迹"]
-    trades = [{"ticket": str(n), "symbol": symbols[n % 6], "type": "buy"} for n in range(18)]
-    remark = "<!-- <tr><td>no row</td></tr> </table> -->"
-    texts = {
-        ".htm": exports.mt4_html([*trades, remark, *trades]).decode() + "<table><tr></table>",
-        ".html": f"<!-- <table><tr> -->{exports.mt5_html(trades).decode()}",
-        ".csv": exports.mt5_csv(trades).decode() + '\n\n1,5" nail,x\r2,"open to\nthe end\n',
-    }
-    codecs = {"plain": "utf-8", "marked": "utf-8-sig", "wide": "utf-16"}
-    files = {name + end: texts[end].encode(codecs[name]) for name in codecs for end in texts}
-    return files | {"cut off.htm": files["plain.htm"][:2000], "header.csv": exports.mt5_csv([])}
-
-
 @pytest.mark.parametrize("block_bytes", [14, 1000])
 def test_statement_rows_and_their_numbers_do_not_depend_on_the_blocks(spark, tmp_path, block_bytes):
-    files = tricky_statements()
+    files = exports.tricky_statements()
     folder, rejected = write_files(tmp_path / "in", files), tmp_path / "rejected"
     rows = read_statements(spark, folder, str(rejected), FileReading(block_bytes))
     expected = [row for name in files for row in read_statement(name, files[name])[1]]

@@ -137,7 +137,7 @@ def test_screening_in_blocks_finds_the_same_and_keeps_all_bytes(spark, awkward_d
         wanted = run_sql(sql, awkward_dir, **views)
         assert_same_rows([row[:-1] for row in stored(tmp_path / table)], tuples(wanted))
     copies = {name: content or b"" for name, *_, content in stored(tmp_path / "quarantine.parquet")}
-    for name, _, content in sorted(stored(tmp_path / "quarantine_blocks")):
+    for name, _, content in sorted(stored(tmp_path / "quarantine_blocks.parquet")):
         copies[name] += content
     assert copies == {row[0]: files[row[0]] for row in tuples(statuses) if row[2] != "ok"}
 
