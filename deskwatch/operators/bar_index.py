@@ -1,7 +1,8 @@
 """Minute bars packed into arrays, in which the extremes of any range of time are a few slices.
 
 The index has one row per symbol and day. It can be stored and extended day by day, and a run takes
-from it only the symbol-days on which its trades were open.
+from it only the symbol-days on which its trades were open. A stored row also has a checksum of its
+bars, by which later corrections are found.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,7 +18,12 @@ from deskwatch.functions.clock import DAY, MINUTE, from_epoch_seconds, in_time_r
 from deskwatch.functions.ranges import near_ranges
 from deskwatch.schemas import PRICE
 from deskwatch.scratch import materialize
-from deskwatch.sinks.reports import read_stored, refresh_partitions, stored_partitions
+from deskwatch.sinks.reports import (
+    partition_values,
+    read_stored,
+    refresh_partitions,
+    stored_partitions,
+)
 
 MINUTES_PER_DAY = DAY // MINUTE
 # Prices are indexed as whole numbers of their smallest unit, which arrays scan much faster. Highs
@@ -26,7 +32,7 @@ _TICKS_PER_UNIT = 10**PRICE.scale
 
 _STORED = """
     symbol string, day long, first_slot long, last_slot long, bars_before array<long>,
-    low array<long>, minus_high array<long>, bar_date date
+    low array<long>, minus_high array<long>, checksum decimal(30,0), bar_date date
 """
 # Up to this many traded spans are broadcast, and their symbols are also named to the scan.
 _MOST_NAMED_SPANS = 5000
@@ -101,6 +107,26 @@ def _on_dates(first: date | None, last: date | None) -> Column:
     return in_time_range("bar_time", start, last and datetime.combine(last, time.max))
 
 
+def _midnight(day: Column) -> Column:
+    return from_epoch_seconds(day.cast("long") * DAY)
+
+
+def _on_days(first: int, last: int) -> Column:
+    moment = F.col("bar_time")
+    return (moment >= _midnight(F.lit(first))) & (moment < _midnight(F.lit(last + 1)))
+
+
+def _bar_date() -> Column:
+    return F.date_from_unix_date(F.col("day").cast("int")).alias("bar_date")
+
+
+def _checksums(bars: DataFrame) -> DataFrame:
+    """A ``checksum`` per ``symbol`` and ``day``. It is a sum, so the scan shuffles no bar."""
+    hashed = F.xxhash64("bar_time", F.isnull("low"), "low", "high").cast("decimal(20,0)")
+    by_day = bars.groupBy("symbol", _day_number("bar_time").alias("day"))
+    return by_day.agg(F.sum(hashed).alias("checksum"))
+
+
 @dataclass(frozen=True)
 class BarIndex:
     """``pack_minutes`` of all bars as a table at ``path``, with one partition per date."""
@@ -117,21 +143,60 @@ class BarIndex:
         """All that is stored."""
         return read_stored(self.spark, self.path, _STORED)
 
+    def _replace(self, bars: DataFrame, covers: Callable[[str], bool]) -> None:
+        days = pack_minutes(bars).join(_checksums(bars).hint("merge"), ["symbol", "day"])
+        refresh_partitions(days.select("*", _bar_date()), self.path, "bar_date", covers, "symbol")
+
+    def _note_last_date(self) -> None:
+        for reached in stored_partitions(self.spark, self.path, "bar_date")[-1:]:
+            filesystem.touch(self.spark, f"{self.path}/_reached/{reached}")
+
     def rebuild(self, bars: DataFrame, first: date | None, last: date | None) -> None:
         """Index the dates from ``first`` to ``last`` afresh. Only their bars are read."""
 
         def covers(stored: str) -> bool:
             return (first or date.min) <= date.fromisoformat(stored) <= (last or date.max)
 
-        bar_date = F.date_from_unix_date(F.col("day").cast("int"))
-        days = pack_minutes(bars.where(_on_dates(first, last))).withColumn("bar_date", bar_date)
-        refresh_partitions(days, self.path, "bar_date", covers, order="symbol")
+        self._replace(bars.where(_on_dates(first, last)), covers)
 
     def extend(self, bars: DataFrame) -> None:
         """Index the ``open_date`` again, and all later ones. A run that stopped counts for none."""
         self.rebuild(bars, self.open_date(), None)
-        for reached in stored_partitions(self.spark, self.path, "bar_date")[-1:]:
-            filesystem.touch(self.spark, f"{self.path}/_reached/{reached}")
+        self._note_last_date()
+
+    def differences(self, bars: DataFrame) -> DataFrame:
+        """Each ``symbol`` and ``bar_date`` whose bars are not those that were indexed.
+
+        The ``change`` is ``new``, ``withdrawn`` or ``corrected``, which includes late, lost and
+        repeated bars. Of the index only the checksums are read, and the order of rows is ignored.
+        """
+        indexed = self.read().selectExpr("symbol", "day", "checksum AS indexed", "bar_date")
+        change = (
+            F.when(F.isnull("bar_date"), "new")
+            .when(F.isnull("checksum"), "withdrawn")
+            .otherwise("corrected")
+        )
+        return (
+            indexed.join(_checksums(bars), ["symbol", "day"], "full")
+            .where(~is_true(F.col("indexed") == F.col("checksum")))
+            .select("symbol", _bar_date(), change.alias("change"))
+        )
+
+    def repair(self, bars: DataFrame) -> DataFrame:
+        """Index afresh just the dates that have ``differences``, and return those as they were.
+
+        A checksum is stored in the row that it vouches for, so the next repair finishes one that
+        was stopped.
+        """
+        found = materialize(self.differences(bars))
+        dates = partition_values(found, "bar_date")
+        if dates:
+            days = ((one - date(1970, 1, 1)).days for one in dates)
+            near = bars.where(near_ranges(((day, day) for day in days), _on_days))
+            stale = near.where(F.col("bar_time").cast("date").isin(dates))
+            self._replace(stale, lambda stored: date.fromisoformat(stored) in dates)
+        self._note_last_date()
+        return found
 
 
 def _traded_spans(trades: DataFrame) -> DataFrame:
@@ -150,10 +215,6 @@ def _traded_spans(trades: DataFrame) -> DataFrame:
     )
 
 
-def _midnight(day: Column) -> Column:
-    return from_epoch_seconds(day.cast("long") * DAY)
-
-
 class _TradedDays:
     """The symbol-days on which any of some trades was open, as a filter for other tables."""
 
@@ -178,12 +239,7 @@ class _TradedDays:
         return near.join(self._spans, (F.col("symbol") == F.col("traded")) & spanned, "left_semi")
 
     def of_bars(self, bars: DataFrame) -> DataFrame:
-        moment = F.col("bar_time")
-
-        def within(first: int, last: int) -> Column:
-            return (moment >= _midnight(F.lit(first))) & (moment < _midnight(F.lit(last + 1)))
-
-        return self._select(bars, moment, within)
+        return self._select(bars, F.col("bar_time"), _on_days)
 
     def of_index(self, stored: DataFrame) -> DataFrame:
         bar_date = F.col("bar_date")
@@ -191,7 +247,8 @@ class _TradedDays:
         def within(*days: int) -> Column:
             return bar_date.between(*(F.date_from_unix_date(F.lit(day)) for day in days))
 
-        return self._select(stored, bar_date.cast("timestamp_ntz"), within).drop("bar_date")
+        days = self._select(stored, bar_date.cast("timestamp_ntz"), within)
+        return days.drop("checksum", "bar_date")
 
 
 def index_traded_days(

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskwatch.operators.bar_index import BarIndex
 from deskwatch.operators.cash import daily_balance
@@ -13,7 +14,7 @@ from deskwatch.operators.valuation import summarize_holdings, unvalued_symbols,
 from deskwatch.plans.inputs import read_current_trades, read_distinct_flows
 from deskwatch.scratch import output_folder, staged
 from deskwatch.settings import DAY_START_HOUR, LEDGER_BUY, TRACKED_ROBOT
-from deskwatch.sinks.reports import write_report_table
+from deskwatch.sinks.reports import partition_values, write_report_table
 from deskwatch.sources.tables import read_table, read_tables
 
 
@@ -31,7 +32,7 @@ def bar_index_update(
     """Extend the stored ``bar_index`` by the new days, and list each symbol's daily price range.
 
     Only bars from the last indexed date on are read. If earlier ones were corrected or came late,
-    name the first and last date to index again.
+    name the first and last date to index again, or let ``bar_index_repair`` find them.
     """
     index = _bar_index(spark, output_folder(spark, index_dir))
     bars = read_table(spark, data_dir, "minute_bars")
@@ -41,6 +42,19 @@ def bar_index_update(
     return daily_ranges(index.read())
 
 
+def bar_index_repair(spark: SparkSession, data_dir: str, index_dir: str) -> DataFrame:
+    """Find the days whose bars have changed since they were indexed, and index only those again.
+
+    Lists each symbol and date that was ``new``, ``corrected`` or ``withdrawn``, with the price
+    range that it has now. Retracements of trades that were open then are out of date.
+    """
+    index = _bar_index(spark, index_dir)
+    changes = index.repair(read_table(spark, data_dir, "minute_bars"))
+    repaired = index.read().where(F.col("bar_date").isin(partition_values(changes, "bar_date")))
+    ranges = daily_ranges(repaired).hint("merge")
+    return changes.join(ranges, ["symbol", "bar_date"], "left").fillna(0, "bar_count")
+
+
 def trade_retracement(
     spark: SparkSession, data_dir: str, buy_cmd: int = LEDGER_BUY, index_dir: str | None = None
 ) -> DataFrame:

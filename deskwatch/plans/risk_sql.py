@@ -105,6 +105,22 @@ SELECT symbol, bar_time::DATE AS bar_date, count(DISTINCT bar_time) AS bar_count
 FROM minute_bars GROUP BY ALL
 """
 
+# Besides the tables, this needs the bars as they were when they were indexed, as ``indexed_bars``.
+CHANGED_BAR_DAYS_SQL = f"""
+WITH differing AS (
+    (FROM minute_bars EXCEPT ALL FROM indexed_bars)
+    UNION ALL (FROM indexed_bars EXCEPT ALL FROM minute_bars)
+),
+changed AS (SELECT DISTINCT symbol, bar_time::DATE AS bar_date FROM differing),
+indexed AS (SELECT DISTINCT symbol, bar_time::DATE AS bar_date, true AS known FROM indexed_bars),
+ranges AS ({DAILY_RANGES_SQL})
+SELECT symbol, bar_date,
+       CASE WHEN known IS NULL THEN 'new' WHEN bar_count IS NULL THEN 'withdrawn'
+            ELSE 'corrected' END AS change,
+       coalesce(bar_count, 0) AS bar_count, low, high
+FROM changed LEFT JOIN indexed USING (symbol, bar_date) LEFT JOIN ranges USING (symbol, bar_date)
+"""
+
 VALUED_POSITIONS_SQL = f"""
 WITH {CURRENT_TRADES},
 used AS (

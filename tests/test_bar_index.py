@@ -6,11 +6,21 @@ from decimal import Decimal
 from deskwatch.operators import bar_index
 from deskwatch.operators.bar_index import BarIndex, index_traded_days
 from deskwatch.operators.market import daily_ranges
-from deskwatch.plans.risk import bar_index_update, lot_size_retracement_report, trade_retracement
-from deskwatch.plans.risk_sql import DAILY_RANGES_SQL, LOT_SIZE_STATS_SQL, RETRACEMENT_SQL
+from deskwatch.plans.risk import (
+    bar_index_repair,
+    bar_index_update,
+    lot_size_retracement_report,
+    trade_retracement,
+)
+from deskwatch.plans.risk_sql import (
+    CHANGED_BAR_DAYS_SQL,
+    DAILY_RANGES_SQL,
+    LOT_SIZE_STATS_SQL,
+    RETRACEMENT_SQL,
+)
 from tests.support.compare import assert_matches_sql, data_files, tuples
-from tests.support.plans import scanned
-from tests.support.tables import load, table_frame, trade, write_tables
+from tests.support.plans import scanned, shuffled_columns
+from tests.support.tables import as_table, load, table_frame, trade, write_tables
 
 
 def bars_until(hours: int, low: int = 1) -> list[dict]:
@@ -35,6 +45,46 @@ def test_an_update_rewrites_only_the_open_day_and_corrected_ones(spark, tmp_path
     assert update(bars_until(24, low=0) + later, date(2025, 9, 1), date(2025, 9, 2)) == {1, 2, 5}
 
 
+def test_a_repair_finds_every_kind_of_change_and_rewrites_only_its_dates(spark, tmp_path):
+    table, indexed = tmp_path / "bar_index", bars_until(10 * 24)
+    bars = {(bar["symbol"], bar["bar_time"].day, bar["bar_time"].hour): bar for bar in indexed}
+    bars["B", 8, 0]["low"] = None
+    bar_index_update(spark, write_tables(tmp_path / "before", minute_bars=indexed), str(tmp_path))
+
+    # Neither of the first two corrections moves its day's low or high.
+    bars["A", 1, 6] = bars["A", 1, 6] | {"low": Decimal("1.000001")}
+    bars["B", 8, 0] = bars["B", 8, 0] | {"low": Decimal(9), "high": None}
+    bars["B", 3, 1] = bars["B", 3, 0] | {"bar_time": datetime(2025, 9, 3, 23, 59)}
+    bars["D", 3, 0] = bars["B", 3, 0] | {"symbol": "D"}
+    bars["C", 12, 0] = bars["C", 1, 0] | {"bar_time": datetime(2025, 9, 12)}
+    now = [bar for (_, day, _), bar in reversed(bars.items()) if day != 5]
+    before, data_dir = data_files(table), write_tables(tmp_path / "after", minute_bars=now)
+
+    changes = bar_index_repair(spark, data_dir, str(tmp_path)).toArrow()
+    found = sorted(f"{symbol}{day.day} {change}" for symbol, day, change, *_ in tuples(changes))
+    assert found == sorted(
+        ["A1 corrected", "B8 corrected", "B3 corrected", "D3 new", "C12 new"]
+        + [f"{symbol}5 withdrawn" for symbol in "ABC"]
+    )
+    views = {"indexed_bars": as_table("minute_bars", indexed)}
+    assert_matches_sql(changes, CHANGED_BAR_DAYS_SQL, data_dir, **views)
+    repaired, index = data_files(table), BarIndex(spark, str(table))
+    assert {int(name.partition("/")[0][-2:]) for name in repaired - before} == {1, 3, 5, 8, 12}
+    assert_matches_sql(daily_ranges(index.read()), DAILY_RANGES_SQL, data_dir)
+    assert index.open_date() == date(2025, 9, 12)
+    assert bar_index_repair(spark, data_dir, str(tmp_path)).isEmpty()
+    assert data_files(table) == repaired
+
+
+def test_differences_are_found_without_moving_bars_or_reading_arrays(spark, tmp_path):
+    bars, index = table_frame(spark, "minute_bars", bars_until(48)), BarIndex(spark, str(tmp_path))
+    assert index.repair(bars.limit(0)).isEmpty() and index.open_date() is None
+    assert index.repair(bars).where("change = 'new'").count() == 6
+    differences = index.differences(bars)
+    assert scanned(differences, "checksum") == 6 and scanned(differences, "bars_before") == 0
+    assert shuffled_columns(differences).isdisjoint({"bar_time", "low", "high"})
+
+
 def test_only_traded_symbols_and_days_are_indexed_or_read(spark, tmp_path, monkeypatch):
     rows = [
         trade(1, "2025-09-04 01:00:00", hold=2 * 86_400, symbol="A"),
