@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import is_true
+from deskwatch.functions.cell_runs import let
 from deskwatch.llm.bloom import BloomLookup, BloomSize
 from deskwatch.llm.documents import ascii_lower, unused_name
 from deskwatch.scratch import materialize
@@ -20,6 +21,9 @@ _URL_PARTS = r"://([^/?#]*+)([^?#]*+)\??([^#]*+)"
 _HOST_EXTRAS = r"(?s)\A.*@|\.?(?::80|:443)?\z"
 # Query parameters that only record where a visitor came from.
 _TRACKING = r"\A(?:utm_[a-z]+|fbclid|gclid|msclkid)(?:=|\z)"
+_ESCAPE = r"%\p{XDigit}{2}"
+# The escapes of letters, digits and "-._~", which mean the same as those characters (RFC 3986).
+_NEEDLESS_ESCAPE = r"%(?:2[DE]|3\d|[46][1-9A-F]|[57][\dA]|5F|7E)"
 # No host holds this character, so it sets whole URLs apart from rules.
 _WHOLE = "#"
 
@@ -38,18 +42,50 @@ def url_path(url: Column) -> Column:
     return _part(url, 2)
 
 
+def _with_plain_escapes(text: Column) -> Column:
+    """Needless escapes are decoded, and the others put in upper case."""
+
+    def tidied(piece: Column) -> Column:
+        escape = F.upper(F.left(piece, F.lit(3)))
+        decoded = F.unhex(F.substr(escape, F.lit(2))).cast("string")
+        head = F.when(escape.rlike(_NEEDLESS_ESCAPE), decoded).otherwise(escape)
+        return F.when(escape.rlike(_ESCAPE), F.overlay(piece, head, 1, 3)).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), tidied), "")
+
+
+def _without_detours(path: Column) -> Column:
+    """Going from the right, each ``..`` cancels the next segment that would have stayed."""
+
+    def step(after: Column, segment: Column) -> Column:
+        owed, kept = after["owed"], F.concat(F.lit("/"), segment, after["kept"])
+        return (
+            F.when(segment == "..", after.withField("owed", owed + 1))
+            .when(owed > 0, after.withField("owed", owed - 1))
+            .otherwise(after.withField("kept", kept))
+        )
+
+    segments = F.reverse(F.array_remove(F.split(path, "/"), ""))
+    walked = F.aggregate(segments, F.expr("named_struct('owed', 0, 'kept', '')"), step)
+    return F.when(path.contains("/.."), walked["kept"]).otherwise(path)
+
+
 def canonical_url(url: Column) -> Column:
     """One spelling for the URLs that name the same page; null if there is no host.
 
-    It has no scheme, login, usual port, fragment or tracking parameters, and no doubled or final
-    slash. The other parameters are sorted.
+    It has no scheme, login, usual port, fragment or tracking parameters, no doubled or final slash,
+    no ``.`` or ``..`` segment, and no escape of a letter or digit. The other parameters are sorted.
     """
-    host = F.regexp_replace(url_host(url), _HOST_EXTRAS, "")
-    path = F.regexp_replace(url_path(url), r"/\.?(?=/|\z)", "")
-    given = F.split(_part(url, 3), "&")
-    kept = F.sort_array(F.filter(given, lambda one: (one != "") & ~one.rlike(_TRACKING)))
-    query = F.nullif(F.array_join(kept, "&"), F.lit(""))
-    return F.when(host != "", F.concat_ws("?", F.concat(host, path), query))
+
+    def spelled(plain: Column) -> Column:
+        host = F.regexp_replace(url_host(plain), _HOST_EXTRAS, "")
+        path = let(F.regexp_replace(url_path(plain), r"/\.?(?=/|\z)", ""), _without_detours)
+        given = F.split(_part(plain, 3), "&")
+        kept = F.sort_array(F.filter(given, lambda one: (one != "") & ~one.rlike(_TRACKING)))
+        query = F.regexp_replace(F.array_join(kept, "&"), r"\A(?!\z)", "?")
+        return F.when(host != "", F.concat(host, path, query))
+
+    return let(_with_plain_escapes(url), spelled)
 
 
 def _rule_entries(rules: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """URL verdicts against a plain loop over all rules. Every address here is made up."""
 
+import posixpath
 import re
 from random import Random
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +102,9 @@ def test_canonical_urls(spark):
         "HTTPS://me@Shop.Example.:443//a/./b/?z=1&utm_source=x&a=2#t": "shop.example/a/b?a=2&z=1",
         "http://shop.example:8080/A?gclid=1&": "shop.example:8080/A",
         "http://shop.example/": "shop.example",
+        "http://%53hop.example/x/%2e%2E/%61%2fb%?%75tm_id=1&q=%7e": "shop.example/a%2Fb%?q=~",
+        "http://shop.example/%2561/%zz/%4": "shop.example/%2561/%zz/%4",
+        f"http://shop.example{'/a' * 20_000}{'/..' * 19_999}": "shop.example/a",
         "shop.example/a": None,
         None: None,
     }
@@ -107,10 +112,21 @@ def test_canonical_urls(spark):
     assert [url for (url,) in tuples(found)] == list(cases.values())
 
 
+def test_escapes_and_dot_segments_agree_with_the_standard_library(spark):
+    dice, segments = Random(3), ["a", "b", "..", "..", ".", "", "...", "..a"]
+    paths = ["/".join(["", "x", *dice.choices(segments, k=dice.randrange(9))]) for _ in range(500)]
+    cases = {path: posixpath.normpath(path).rstrip("/") for path in paths}
+    cases |= {f"/x%{byte:02x}": f"/x{quote(bytes([byte]), '')}" for byte in range(256)}
+    urls = frame(spark, "url string", ((f"http://a.org{path}",) for path in cases))
+    found = tuples(urls.select(canonical_url(F.col("url"))))
+    assert found == [(f"a.org{path}",) for path in cases.values()]
+
+
 def test_listed_urls_are_blocked_in_any_spelling_unless_a_rule_fits(spark):
     urls = ["http://a.org/1?x=1&y=2", "http://a.com/1", None, "junk", "http://a.org/1?y=2&x=1"]
     cases = {
         "https://A.org/1/?y=2&utm_medium=m&x=1#f": (None, "block", True),
+        "https://a.org/other/../%31?x=%31&y=2": (None, "block", True),
         "https://a.org/1?x=1": (None, "allow", False),
         "https://m.a.org/1?x=1&y=2": (None, "allow", False),
         "https://a.com/1": ("com/", "allow", True),
