@@ -32,7 +32,7 @@ class TreeLayout:
     ``superblock_levels`` only divides the work; it changes no digest.
     """
 
-    fields: Sequence[str] = ("doc_id", "source", "lang", "n_chars", "text")
+    fields: tuple[str, ...] = ("doc_id", "source", "lang", "n_chars", "text")
     group: str = "lang"
     fan_out: int = 8
     superblock_levels: int = 4
@@ -45,13 +45,17 @@ class TreeLayout:
     def superblock(self) -> int:
         return self.fan_out**self.superblock_levels
 
+    def block_number(self) -> Column:
+        """The superblock of its tree in which a node's ``position`` lies."""
+        return F.expr(f"position div {self.superblock}")
+
 
 @dataclass(frozen=True)
 class Manifest:
     """The ``root`` of a dataset, which is None without rows, and two tables that prove it.
 
     ``leaves`` has each row's ``doc_id``, ``tree``, ``position`` and ``digest``. ``outer`` has the
-    ``subroot`` of each superblock, and the ``proof`` that leads from its top to the root.
+    ``subroot`` of each superblock, and the ``proof`` that leads from its ``top`` to the root.
     """
 
     layout: TreeLayout
@@ -67,6 +71,11 @@ def leaf_digest(fields: Sequence[str]) -> Column:
     return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in sized)), 256)
 
 
+def id_as_text() -> Column:
+    """As text, an ``id`` keeps all its digits in pandas, and a null one joins like any other."""
+    return F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id")
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root to which a proof leads a leaf, for checking a row without the manifest."""
 
@@ -113,8 +122,7 @@ def _proofs(nodes: pd.DataFrame, outer: pd.DataFrame, layout: TreeLayout) -> lis
 
 
 def _superblocks(nodes: DataFrame, layout: TreeLayout) -> GroupedData:
-    block = F.expr(f"position div {layout.superblock}")
-    return nodes.withColumn("block", block).groupBy("tree", "block")
+    return nodes.withColumn("block", layout.block_number()).groupBy("tree", "block")
 
 
 def _tiers(nodes: DataFrame, layout: TreeLayout) -> Iterator[DataFrame]:
@@ -138,9 +146,10 @@ def _descend(tiers: Sequence[DataFrame], outer: DataFrame, layout: TreeLayout) -
     def hand_down(block: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
         nodes = block.sort_values("position")
         proofs, subroot = _proofs(nodes, above, layout), above["subroot"].iat[0]
-        return nodes[["tree"]].assign(block=nodes["position"], proof=proofs, subroot=subroot)
+        below = nodes[["tree"]].assign(block=nodes["position"], top=nodes["digest"])
+        return below.assign(proof=proofs, subroot=subroot)
 
-    schema = "tree string, block long, proof array<string>, subroot string"
+    schema = "tree string, block long, top string, proof array<string>, subroot string"
     for tier in reversed(tiers):
         paired = _superblocks(tier, layout).cogroup(outer.groupBy("tree", "block"))
         outer = paired.applyInPandas(hand_down, schema)
@@ -157,7 +166,28 @@ def _join_trees(subroots: DataFrame, layout: TreeLayout) -> tuple[str | None, Da
     proofs = _descend(tiers, above.withColumnRenamed("digest", "subroot"), layout)
     outer = trees.join(proofs.select("block", "proof"), "block")
     root = summit.agg(F.max("digest")).first()[0]
-    return root, outer.selectExpr("tree", "0L AS block", "proof", "digest AS subroot")
+    highest = ("tree", "0L AS block", "digest AS top", "proof", "digest AS subroot")
+    return root, outer.selectExpr(*highest)
+
+
+def hash_rows(docs: DataFrame, layout: TreeLayout) -> DataFrame:
+    """The ``tree``, ``doc_id`` and ``digest`` of every row."""
+    return docs.select(
+        F.col(layout.group).cast("string").alias("tree"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        leaf_digest(layout.fields).alias("digest"),
+    )
+
+
+def manifest_of_digests(hashed: DataFrame, layout: TreeLayout) -> Manifest:
+    """Put the leaves that ``hash_rows`` gave in order, and build the trees above them."""
+    # Only lets equal leaves, whose order cannot matter, spread over several tasks.
+    numbered = materialize(hashed.withColumn("row", F.monotonically_increasing_id()))
+    order, position = ["doc_id", "digest", "row"], {"position": F.lit(1)}
+    leaves = materialize(prefix_sums(numbered, order, position, ["tree"]).drop("row"))
+    *tiers, subroots = _tiers(leaves, layout)
+    root, outer = _join_trees(subroots, layout)
+    return Manifest(layout, root, leaves, materialize(_descend(tiers, outer, layout)))
 
 
 def build_manifest(docs: DataFrame, layout: TreeLayout = TreeLayout()) -> Manifest:
@@ -170,18 +200,7 @@ def build_manifest(docs: DataFrame, layout: TreeLayout = TreeLayout()) -> Manife
     does a null id. Rows that share an id ascend by digest, and repeated rows are so many leaves.
     Other columns are ignored, and without rows the manifest is empty and has no root.
     """
-    hashed = docs.select(
-        F.col(layout.group).cast("string").alias("tree"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        leaf_digest(layout.fields).alias("digest"),
-        # Only lets equal leaves, whose order cannot matter, spread over several tasks.
-        F.monotonically_increasing_id().alias("row"),
-    )
-    order, position = ["doc_id", "digest", "row"], {"position": F.lit(1)}
-    leaves = materialize(prefix_sums(materialize(hashed), order, position, ["tree"]).drop("row"))
-    *tiers, subroots = _tiers(leaves, layout)
-    root, outer = _join_trees(subroots, layout)
-    return Manifest(layout, root, leaves, materialize(_descend(tiers, outer, layout)))
+    return manifest_of_digests(hash_rows(docs, layout), layout)
 
 
 def write_manifest(manifest: Manifest, path: str) -> None:
@@ -203,8 +222,7 @@ def read_manifest(spark: SparkSession, path: str) -> Manifest:
 
 def _with_presented(leaves: DataFrame, copy: DataFrame, layout: TreeLayout) -> DataFrame:
     """Add ``presented``: the digest of the row that the copy offers for each leaf, if any."""
-    # As text, an id keeps all its digits in pandas, and a null one can be joined like any other.
-    name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id")
+    name = id_as_text()
     offered = materialize(copy.select(name, leaf_digest(layout.fields).alias("digest")))
     same = offered.distinct().withColumn("same", F.col("digest")).hint("merge")
     other = offered.groupBy("id").agg(F.min("digest").alias("other")).hint("merge")

@@ -16,19 +16,9 @@ from deskwatch.llm.merkle import (
 )
 from deskwatch.llm.queries import copy_audit
 from tests.llm.corpus import odd_rows, with_clashing_columns
-from tests.llm.plain_merkle import FIELDS, digest, fold, leaf, proven_rows
+from tests.llm.plain_merkle import digest, fold, leaf, proven_rows, row, table
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.tables import frame, load
-
-SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
-
-
-def row(doc_id: int | None, text: str | None, lang: str | None = "en", source="web") -> dict:
-    return dict(zip(FIELDS, (doc_id, source, lang, text and len(text) or None, text)))
-
-
-def table(spark, rows: list[dict]):
-    return frame(spark, SCHEMA, (tuple(map(one.get, FIELDS)) for one in rows))
+from tests.support.tables import load
 
 
 def assert_proves_itself(docs, rows: list[dict], layout: TreeLayout) -> None:
