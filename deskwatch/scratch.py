@@ -6,13 +6,15 @@ the optimizer true sizes and column pruning, none of which a cache does.
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.filesystem import OwnedFolder
 
 _SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -31,12 +33,27 @@ def _new_folder(spark: SparkSession, label: str) -> OwnedFolder:
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh shared folder that lasts until the Spark application ends."""
-    folder = _new_folder(spark, label)
-    folder.remove_at_exit()
+    """A fresh shared folder that lasts as long as the application, or its ``scratch_scope``."""
+    folder, scope = _new_folder(spark, label), _SCOPE.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove what this thread made in it with ``scratch_dir``.
+
+    That includes the tables of ``materialize``. A stream may never end, so each of its batches
+    must clear up after itself.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job writes below: the caller's, or else a scratch folder."""
     return output_dir or scratch_dir(spark, "output")
@@ -49,7 +66,7 @@ def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return it as a table that lasts until the application ends."""
+    """Compute ``df`` once and return it as a table that lasts as long as a ``scratch_dir``."""
     return _write_and_read(df, scratch_dir(df.sparkSession, "table"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskwatch.operators import mail
-from deskwatch.scratch import staged
+from deskwatch.scratch import scratch_scope, staged
 from deskwatch.settings import SNAPSHOT_SENDER, SNAPSHOT_SUBJECT
 from deskwatch.sinks.reports import read_stored
 from deskwatch.sinks.upsert import upsert
@@ -61,6 +61,7 @@ def mail_snapshot_stream(
     path = _table(output_dir)
     arrivals = read_arrivals(spark, mail_dir, "mail_messages", pace)
 
+    @scratch_scope()
     def load(batch: DataFrame, _batch_id: int) -> None:
         with staged(mail.choose_snapshots(batch).drop("matching_mails")) as chosen:
             files = named_files(chosen.select("file_path"), attachments)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.operators.scalping import scalping_report
 from deskwatch.plans.screening import screen_files
-from deskwatch.scratch import staged
+from deskwatch.scratch import scratch_scope, staged
 from deskwatch.session import run_together
 from deskwatch.settings import FileReading, ScalpingRules
 from deskwatch.sinks.reports import read_stored
@@ -51,6 +51,7 @@ def statement_intake_stream(
     path, quarantine = f"{output_dir}/statement_findings", f"{output_dir}/intake_quarantine"
     read_findings = partial(read_stored, spark, path, _FINDINGS)
 
+    @scratch_scope()
     def screen(batch: DataFrame, batch_id: int) -> None:
         if is_archive(folder):
             files = archived_files(batch, reading)

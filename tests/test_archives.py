@@ -3,6 +3,7 @@
 import io
 from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 from deskwatch.plans.screening import sift_files
 from deskwatch.plans.statement_folders import statement_folder_screening
 from deskwatch.plans.statement_folders_sql import FILE_STATUS_SQL
+from deskwatch.scratch import scratch_dir
 from deskwatch.settings import FileReading, ScalpingRules
 from deskwatch.sources.files import find_files, named_files, read_range
 from deskwatch.sources.snapshots import parse_snapshots, snapshot_rows, snapshot_statuses
 from deskwatch.sources.statements import read_statements
+from deskwatch.streaming.final_tables_sql import STATEMENT_FINDINGS_SQL
+from deskwatch.streaming.statement_intake import statement_intake_stream
 from tests.support import exports
 from tests.support.compare import assert_matches_sql, assert_same_rows, stored, tuples
 from tests.support.plain_readers import read_snapshot, read_statement, statement_views
@@ -86,6 +90,18 @@ def test_large_rejects_can_be_screened_again_from_the_quarantine(spark, awkward_
     assert ("cut off.htm", "no_header") in tuples(sifted.select("file_name", "status"))
 
 
+def test_a_stream_over_large_archived_files_leaves_no_copies_behind(spark, awkward_dir, tmp_path):
+    files, parts = load_files(awkward_dir, "statement_files"), tmp_path / "parts.parquet"
+    parts.mkdir()
+    archive(parts, whole(files))
+    shared = Path(urlparse(scratch_dir(spark, "probe")).path).parent
+    before = set(shared.iterdir())
+    live = statement_intake_stream(spark, str(parts), f"{tmp_path}/out", reading=FileReading(2000))
+    views = statement_views(files)
+    assert assert_matches_sql(live.finish(), STATEMENT_FINDINGS_SQL, awkward_dir, **views) > 0
+    assert set(shared.iterdir()) == before
+
+
 def test_any_range_of_a_file_in_blocks_can_be_read(spark, tmp_path):
     dice = Random(2)
     contents = {f"{length} bytes": dice.randbytes(length) for length in (0, 1, 7, 8, 56, 57, 200)}

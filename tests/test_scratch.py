@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from deskwatch.filesystem import OwnedFolder
-from deskwatch.scratch import materialize, scratch_dir, staged
+from deskwatch.scratch import materialize, scratch_dir, scratch_scope, staged
 
 
 def test_tables_go_to_the_checkpoint_folder(spark):
@@ -24,6 +24,20 @@ def test_a_staged_table_is_removed_even_after_an_error(spark):
     assert not first.parent.exists()
 
 
+def test_a_scope_removes_only_the_folders_made_inside_it(spark):
+    def folder() -> Path:
+        return Path(urlparse(scratch_dir(spark, "table")).path)
+
+    before = folder()
+    with pytest.raises(KeyError), scratch_scope():
+        outer = folder()
+        with scratch_scope():
+            inner = folder()
+        assert outer.exists() and not inner.exists()
+        raise KeyError
+    assert before.exists() and not outer.exists() and folder().exists()
+
+
 def test_an_owned_folder_leaves_its_neighbours_alone(spark, tmp_path):
     (tmp_path / "theirs").touch()
     OwnedFolder(spark, str(tmp_path), "mine").remove()
