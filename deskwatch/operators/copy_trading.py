@@ -5,62 +5,89 @@ entries until the allowed lag has passed, and it follows whoever is present in a
 
 Links are found by an exact set-similarity join:
 
-1. Accounts are compared within a size band, or *level*. A pair at level ``n`` needs so many matches
-   that, with its slots hashed into ``2**n`` short lists, one list must hold ``min_followed``.
-2. Lists are ordered rarest slot first, so the first of those matches cannot be among a list's last,
-   most crowded slots. Only the earlier ones are signed. A second in which everybody trades the
-   news therefore pairs nobody, and a crowded slot that is signed is signed with a second one.
-3. Lists with a common signature are compared inside the join, which lets out only the pairs that
-   do share ``min_followed`` slots. Their matches are then counted in full.
+1. An account's size decides its *level*. A pair whose higher level is ``n`` needs so many matches
+   that, with the slots hashed into ``2**n`` short lists, one list must hold ``min_followed``. Each
+   list lies within one of every lower level, so an account is listed at its own level only.
+2. Quiet slots count as coming before crowded ones. If the first of those matches is quiet, it is
+   found by sorting the entries in time. Each entry travels once, with the rest of its list, and
+   meets its neighbours inside the task. A busier market therefore shuffles no more per entry.
+3. Otherwise all of them are crowded, and the lists are joined on two crowded slots at a time. A
+   second in which everybody trades the news therefore pairs nobody.
+4. Only pairs that do share ``min_followed`` slots come out. Their matches are then counted in full.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from deskwatch.functions.amounts import is_true
 from deskwatch.functions.clock import epoch_seconds
-from deskwatch.operators.skew import hot_keys, salted_join
+from deskwatch.operators.skew import Lookup, hot_keys, salted_join
 from deskwatch.scratch import materialize, staged
 from deskwatch.settings import CopyRules
 
 # Above this many accounts, signing a slot once with each later one is cheaper than comparing them.
 CROWD_LIMIT = 512
 
-_SLOT = ["symbol", "cmd", "second"]
+# Slots are kept together in blocks, so long that about one entry in this many reaches the next.
+_BLOCK_SPANS = 32
+# A slot travels as its remainder by this. Equal remainders can add a candidate but not lose one.
+_MARKS = 2**30
+
 _PAIR = ["follower", "leader", "follower_entries", "leader_entries"]
 
 
 def _entries(ledger: DataFrame) -> DataFrame:
-    second = epoch_seconds(F.col("open_time")).alias("second")
-    return ledger.select("login", "symbol", "cmd", second).dropna().distinct()
+    """Each login's slots. Those of one symbol and side are numbered second by second."""
+    origin = F.shiftright(F.xxhash64("symbol", "cmd"), 1)
+    slot = (origin + epoch_seconds(F.col("open_time"))).alias("slot")
+    complete = ledger.dropna(subset=["login", "symbol", "cmd", "open_time"])
+    return complete.select("login", slot).distinct()
+
+
+def _block(slot: Column, rules: CopyRules) -> Column:
+    return slot - F.pmod(slot, F.lit(_BLOCK_SPANS * (rules.lag_seconds + 1)))
+
+
+def _blocks_reached(slot: Column, rules: CopyRules) -> Column:
+    return F.array_distinct(F.array(_block(slot, rules), _block(slot + rules.lag_seconds, rules)))
+
+
+def _within_lag(rules: CopyRules) -> WindowSpec:
+    return Window.partitionBy("block").orderBy("slot").rangeBetween(-rules.lag_seconds, 0)
+
+
+def _lags(rules: CopyRules) -> Column:
+    return F.lit(list(range(rules.lag_seconds + 1)))
 
 
-def _shared_presence(entries: DataFrame, rules: CopyRules) -> DataFrame:
-    """Who is present in each slot that somebody enters in company, and how large that ``crowd`` is.
+def _presence(slots: str, rules: CopyRules, later: Callable[[Column, Column], Column]) -> Column:
+    by_lag = F.transform(_lags(rules), lambda lag: F.transform(slots, lambda at: later(at, lag)))
+    return F.flatten(by_lag)
 
-    Each row also has its login's number of ``entries``. Logins with too few to link are left out.
+
+def _crowds_reached(entries: DataFrame, rules: CopyRules, crowd_limit: int) -> DataFrame:
+    """The ``crowds`` in which an entry into ``slot`` is present, and if it is present nowhere else.
+
+    Slots that lead into no crowd have no row, and those that nobody enters are no crowds.
     """
-    second, lag = F.col("second"), F.col("lag")
-    each_lag = F.explode(F.lit(list(range(rules.lag_seconds + 1))))
-    entered = F.bool_or(lag == 0).alias("entered")
-    leading_into_shared_slots = (
-        entries.withColumn("lag", each_lag)
-        .groupBy("symbol", "cmd", (second + lag).alias("second"))
-        .agg(entered, F.count("*").alias("crowd"))
-        .where(F.col("entered") & (F.col("crowd") > 1))
-        .select(*_SLOT, "crowd", each_lag.alias("lag"))
-        .withColumn("second", second - lag)
-    )
-    presence = (
-        salted_join(entries, leading_into_shared_slots, "second", and_on=["symbol", "cmd"])
-        .groupBy("login", F.xxhash64("symbol", "cmd", second + lag).alias("slot"), "crowd")
-        .agg(entered)
-    )
-    totals = (
-        entries.groupBy("login")
-        .agg(F.count("*").alias("entries"))
-        .where(F.col("entries") * (rules.lag_seconds + 1) >= rules.min_followed)
+    slot, lag = F.col("slot"), F.col("lag")
+    fills_its_lag = F.bool_or((lag == 0) & (F.col("count") > crowd_limit))
+    return (
+        entries.groupBy("slot")
+        .count()
+        .withColumn("block", F.explode(_blocks_reached(slot, rules)))
+        .withColumn("crowd", F.sum("count").over(_within_lag(rules)))
+        .where((F.col("crowd") > crowd_limit) & (F.col("block") == _block(slot, rules)))
+        .withColumn("lag", F.explode(_lags(rules)))
+        .withColumn("reached", F.struct("crowd", "slot", (lag == 0).alias("entered")))
+        .groupBy((slot - lag).alias("slot"))
+        .agg(
+            F.collect_list("reached").alias("crowds"),
+            (fills_its_lag | (F.count("*") > rules.lag_seconds)).alias("only_crowds"),
+        )
     )
-    return salted_join(presence, totals, "login", hot=hot_keys(entries, "login"))
 
 
 def _matches_needed(entries: Column, rules: CopyRules) -> Column:
@@ -71,76 +98,143 @@ def _matches_needed_by_pair(rules: CopyRules) -> Column:
     return _matches_needed(F.greatest("follower_entries", "leader_entries"), rules)
 
 
-def _level(matches: Column, rules: CopyRules) -> Column:
-    """The highest level at which so many matches must put ``min_followed`` into one list."""
-    return F.length(F.bin(F.floor((matches - 1) / (rules.min_followed - 1)))) - 1
+def _could_link(rules: CopyRules) -> Column:
+    most = F.least("follower_entries", F.col("leader_entries") * (rules.lag_seconds + 1))
+    return (F.col("follower") != F.col("leader")) & (most >= _matches_needed_by_pair(rules))
+
 
+def _list_count(entries: Column, rules: CopyRules) -> Column:
+    """The most lists, a power of two, of which any link must put ``min_followed`` into one."""
+    fillable = F.floor((_matches_needed(entries, rules) - 1) / (rules.min_followed - 1))
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(fillable)) - 1)
 
-def _lists_at_level() -> Column:
-    return F.expr("shiftleft(1L, level)")
+
+def _list_of(slot: Column, rules: CopyRules) -> Column:
+    return F.pmod(F.xxhash64(_block(slot, rules)), F.col("lists"))
+
+
+def _crowds_by_role(crowds: Column) -> Column:
+    in_order = F.sort_array(crowds)
+    return F.struct(
+        F.filter(in_order, lambda crowd: crowd["entered"])["slot"].alias("follower"),
+        F.array_distinct(in_order["slot"]).alias("leader"),
+    )
 
 
 def slot_lists(ledger: DataFrame, rules: CopyRules, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
-    """A stored row per login, level and list, with the slots it has as follower and as leader.
+    """A stored row per login and list. A list stays short however much the login trades.
 
-    A login is listed at each level at which it could be linked. Its lowest level rises with its
-    entries, so a list stays short however much the login trades.
+    ``slots`` has the entries that are present in the list: first ``clear`` ones that reach no
+    crowd, in order of time, and last ``lost`` ones that reach only crowds. ``crowds`` has the
+    crowded slots that they reach, the least crowded first.
     """
-    least = _matches_needed(F.col("entries"), rules)
-    most = F.col("entries") * (rules.lag_seconds + 1)
+    slot = F.col("slot")
+    lists_reached = F.array(_list_of(slot, rules), _list_of(slot + rules.lag_seconds, rules))
+    crowded, lost = F.col("crowds").isNotNull(), is_true(F.col("only_crowds"))
+    ordered = F.struct((crowded.cast("int") + lost.cast("int")).alias("part"), "slot")
+    with (
+        staged(_entries(ledger)) as entries,
+        staged(_crowds_reached(entries, rules, crowd_limit)) as crowds,
+    ):
+        totals = (
+            entries.groupBy("login")
+            .agg(F.count("*").alias("entries"))
+            .where(F.col("entries") * (rules.lag_seconds + 1) >= rules.min_followed)
+            .withColumn("lists", _list_count(F.col("entries"), rules))
+        )
+        marked = Lookup(crowds, ["slot"], 64 + 48 * F.size("crowds")).join(entries, "left")
+        return materialize(
+            salted_join(marked, totals, "login", hot=hot_keys(entries, "login"))
+            .withColumn("list", F.explode(F.array_distinct(lists_reached)))
+            .repartition("login", "list")
+            .groupBy("login", "list", "entries", "lists")
+            .agg(
+                F.sort_array(F.collect_list(ordered))["slot"].alias("slots"),
+                F.count_if(~crowded).cast("int").alias("clear"),
+                F.count_if(lost).cast("int").alias("lost"),
+                _crowds_by_role(F.flatten(F.collect_list("crowds"))).alias("crowds"),
+            )
+        )
 
-    def role(slots: Column) -> Column:
-        quiet = F.size(F.filter(slots, lambda slot: slot["crowd"] <= crowd_limit))
-        return F.struct(slots["slot"].alias("slots"), quiet.alias("quiet"))
 
-    with staged(_entries(ledger)) as entries:
-        return materialize(
-            _shared_presence(entries, rules)
-            .withColumn("level", F.explode(F.sequence(_level(least, rules), _level(most, rules))))
-            .groupBy("login", "entries", "level", F.pmod("slot", _lists_at_level()).alias("list"))
-            .agg(F.sort_array(F.collect_list(F.struct("crowd", "slot", "entered"))).alias("all"))
-            .withColumn("follower", role(F.filter("all", lambda slot: slot["entered"])))
-            .withColumn("leader", role(F.col("all")))
-            .drop("all")
+def _quiet_candidates(lists: DataFrame, rules: CopyRules) -> DataFrame:
+    """The pairs that meet in a quiet slot, and have ``min_followed`` matches from there on."""
+    slot, place, marks = F.col("slot"), F.col("place"), F.col("marks")
+    start = F.when(place < F.col("clear"), place).otherwise(0) + 1
+    timeline = (
+        lists.withColumn("marks", F.transform("slots", lambda s: F.pmod(s, _MARKS).cast("int")))
+        .select("*", F.posexplode("slots").alias("place", "slot"))
+        .where(place < F.size("slots") - F.col("lost"))
+        .withColumn("block", F.explode(_blocks_reached(slot, rules)))
+        .where(_list_of(F.col("block"), rules) == F.col("list"))
+        .select(
+            "block",
+            (slot - F.col("block")).alias("slot"),
+            "login",
+            "entries",
+            F.slice(marks, start, F.size(marks)).alias("marks"),
+            (~F.array_contains("crowds.follower", slot)).alias("quiet"),
+        )
+        .where(F.size(marks) * (rules.lag_seconds + 1) >= rules.min_followed)
+        .repartition("block")
+        .sortWithinPartitions("block", "slot")
+    )
+    present = _presence("marks", rules, lambda mark, lag: (mark + lag) % _MARKS)
+    leader = F.struct(
+        F.col("login").alias("leader"), F.col("entries").alias("leader_entries"), "present"
+    )
+    matches = F.col("repeats") + F.size(F.array_intersect("present", marks))
+    return (
+        timeline.withColumn("present", present)
+        .withColumn("leaders", F.collect_list(leader).over(_within_lag(rules)))
+        .where(F.col("quiet") & (slot >= 0) & (F.size(marks) >= rules.min_followed))
+        .select(
+            F.col("login").alias("follower"),
+            F.col("entries").alias("follower_entries"),
+            marks,
+            (F.size(marks) - F.size(F.array_distinct(marks))).alias("repeats"),
+            "leaders",
         )
+        .select("*", F.inline("leaders"))
+        .where(_could_link(rules) & (matches >= rules.min_followed))
+        .select(*_PAIR)
+    )
 
 
 def _signatures(lists: DataFrame, role: str, rules: CopyRules) -> DataFrame:
-    """Each way in which a list's matches could begin, and the slots that could then follow."""
-    slots, first, second = F.col(f"{role}.slots"), F.col("first"), F.col("second")
+    """Each two crowded slots with which a list's matches could begin, and those that follow."""
+    slots, first, second = F.col(f"crowds.{role}"), F.col("first"), F.col("second")
     last_start = F.size(slots) - rules.min_followed
-    alone = first < F.col(f"{role}.quiet")
-    seconds = F.when(alone, F.array(first)).otherwise(F.sequence(first + 1, last_start + 1))
     return (
         lists.where(last_start >= 0)
         .withColumn("first", F.explode(F.sequence(F.lit(0), last_start)))
-        .withColumn("second", F.explode(seconds))
+        .withColumn("second", F.explode(F.sequence(first + 1, last_start + 1)))
         .select(
-            F.xxhash64("level", slots[first], slots[second]).alias("signature"),
+            F.xxhash64(slots[first], slots[second]).alias("signature"),
             F.col("login").alias(role),
             F.col("entries").alias(f"{role}_entries"),
-            "level",
-            F.when(alone, 1).otherwise(2).alias("signed"),
             F.slice(slots, second + 2, F.size(slots)).alias(f"{role}_rest"),
         )
     )
 
 
-def candidate_pairs(lists: DataFrame, rules: CopyRules) -> DataFrame:
-    """The pairs of logins that have ``min_followed`` matches in one list at their level."""
+def _crowded_candidates(lists: DataFrame, rules: CopyRules) -> DataFrame:
+    """The pairs that have ``min_followed`` matches in the crowded slots of one list."""
     # Spark's size estimate ignores how signing multiplies rows, so a broadcast is ruled out.
-    leading = _signatures(lists, "leader", rules).drop("level", "signed").hint("merge")
-    at_own_level = F.col("level") == _level(_matches_needed_by_pair(rules), rules)
-    matches = F.col("signed") + F.size(F.array_intersect("leader_rest", "follower_rest"))
+    leading = _signatures(lists, "leader", rules).hint("merge")
+    matches = 2 + F.size(F.array_intersect("leader_rest", "follower_rest"))
     return (
         salted_join(_signatures(lists, "follower", rules), leading, "signature")
-        .where((F.col("follower") != F.col("leader")) & at_own_level)
-        .where(matches >= rules.min_followed)
-        .select(*_PAIR, "level")
-        .distinct()
+        .where(_could_link(rules) & (matches >= rules.min_followed))
+        .select(*_PAIR)
     )
 
 
+def candidate_pairs(lists: DataFrame, rules: CopyRules) -> DataFrame:
+    """The pairs of logins of fitting sizes that have ``min_followed`` matches in one list."""
+    return _quiet_candidates(lists, rules).union(_crowded_candidates(lists, rules)).distinct()
+
+
 def find_copy_links(
     ledger: DataFrame, rules: CopyRules = CopyRules(), crowd_limit: int = CROWD_LIMIT
 ) -> DataFrame:
@@ -150,14 +244,21 @@ def find_copy_links(
     the same for any ``crowd_limit``.
     """
     lists = slot_lists(ledger, rules, crowd_limit)
-    every_list = F.explode(F.sequence(F.lit(0), _lists_at_level() - 1))
-    compared = candidate_pairs(lists, rules).withColumn("list", every_list)
+    compared = (
+        candidate_pairs(lists, rules)
+        .withColumn("lists", _list_count(F.greatest("follower_entries", "leader_entries"), rules))
+        .withColumn("pair_list", F.explode(F.sequence(F.lit(0), F.col("lists") - 1)))
+    )
     for role in ("follower", "leader"):
-        own = lists.selectExpr(f"login AS {role}", "level", "list", f"{role}.slots AS {role}_slots")
-        compared = compared.join(own, [role, "level", "list"])
+        own_list = F.col("pair_list") % _list_count(F.col(f"{role}_entries"), rules)
+        own = lists.selectExpr(f"login AS {role}", "list", f"slots AS {role}_slots")
+        compared = compared.withColumn("list", own_list).join(own, [role, "list"])
+    present = _presence("leader_slots", rules, lambda slot, lag: slot + lag)
+    common = F.array_intersect(present, "follower_slots")
+    matches = F.filter(common, lambda slot: _list_of(slot, rules) == F.col("pair_list"))
     return (
         compared.groupBy(*_PAIR)
-        .agg(F.sum(F.size(F.array_intersect("leader_slots", "follower_slots"))).alias("followed"))
+        .agg(F.sum(F.size(matches)).alias("followed"))
         .where(F.col("followed") >= _matches_needed_by_pair(rules))
         .select("follower", "leader", "followed", "follower_entries", "leader_entries")
     )

@@ -14,6 +14,7 @@ from deskwatch.plans.copy_trading import signal_leader_rank
 from deskwatch.plans.copy_trading_sql import COPY_LINKS_SQL
 from deskwatch.settings import CopyRules
 from tests.support.compare import assert_same_rows, run_sql, tuples
+from tests.support.plans import shuffled_rows
 from tests.support.tables import frame
 
 ENTRIES = "login long, symbol string, cmd int, open_time timestamp_ntz"
@@ -99,6 +100,63 @@ def test_candidates_keep_in_step_with_the_accounts_on_fixed_days(spark):
     assert 400 <= candidates(2000) <= 420 and 1600 <= candidates(8000) <= 1680
 
 
+def entry_frame(spark, entries: set[tuple[int, int]]):
+    rows = [(login, "AAA", 1, START + timedelta(seconds=second)) for login, second in entries]
+    return frame(spark, ENTRIES, rows)
+
+
+def busy_market(logins: int) -> set[tuple[int, int]]:
+    """Twenty entries a login on the same day. One login in ten follows the one before it."""
+    dice = Random(5)
+    seconds = {login: dice.sample(range(80_000), 20) for login in range(logins)}
+    seconds |= {login: [at + 1 for at in seconds[login - 1]] for login in range(1, logins, 10)}
+    return {(login, second) for login, some in seconds.items() for second in some}
+
+
+@pytest.mark.parametrize("logins", [500, 4000])
+def test_an_entry_is_shuffled_once_however_busy_the_market(spark, logins):
+    entries, rules = busy_market(logins), CopyRules()
+    pairs = candidate_pairs(slot_lists(entry_frame(spark, entries), rules), rules)
+    assert sum(shuffled_rows(pairs)) <= 1.1 * len(entries)
+    assert_same_rows(tuples(pairs), [(n, n - 1, 20, 20) for n in range(1, logins, 10)])
+
+
+@pytest.mark.parametrize(
+    ("rules", "crowd_limit"),
+    [(CopyRules(), 1000), (CopyRules(), 14), (CopyRules(0, 3, 4), 5), (CopyRules(5, 4, 3), 25)],
+)
+def test_links_are_exact_for_bursts_in_and_beside_crowds(spark, rules, crowd_limit):
+    dice = Random(8)
+    entries = {
+        (login, start + step)
+        for login in range(120)
+        for start in dice.sample(range(700), dice.choice([1, 2, 4, 8, 16, 40]))
+        for step in range(dice.choice([1, 1, 3, 6]))
+    }
+    entries |= {(login, news) for news in (95, 96, 400) for login in dice.sample(range(120), 60)}
+    expected = brute_force_links(entries, rules)
+    assert len(expected) > 20
+    links = find_copy_links(entry_frame(spark, entries), rules, crowd_limit)
+    assert_same_rows(tuples(links), expected)
+
+
+def test_the_fewest_matches_link_at_any_second(spark):
+    """Each leader's two entries are followed five times, at every offset within a block."""
+    starts = {2 * n: 1001 * n for n in range(96)}
+    entries = {(login, start + at) for login, start in starts.items() for at in (0, 3)}
+    entries |= {(login + 1, start + at) for login, start in starts.items() for at in range(1, 6)}
+    links = find_copy_links(entry_frame(spark, entries))
+    assert_same_rows(tuples(links), [(login + 1, login, 5, 5, 2) for login in starts])
+
+
+def test_seconds_with_equal_remainders_neither_lose_nor_make_a_link(spark):
+    turn = 2**30
+    shared, alike = [0, 10, 20, 30, turn + 30], [0, turn + 10, turn + 20, turn + 30, 2 * turn + 30]
+    entries = {(login, at) for login, some in enumerate([shared, shared, alike]) for at in some}
+    links = find_copy_links(entry_frame(spark, entries))
+    assert_same_rows(tuples(links), [(0, 1, 5, 5, 5), (1, 0, 5, 5, 5)])
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = Random(1).sample(range(-150, 150), 300)
     hub = [(999, spoke) for spoke in range(1000, 1200)]
