@@ -2,7 +2,9 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,12 +12,12 @@ from pyspark.sql import functions as F
 
 from deskwatch.operators.copy_trading import candidate_pairs, find_copy_links, slot_lists
 from deskwatch.operators.graphs import connected_components, nearest_sources, page_rank
-from deskwatch.plans.copy_trading import signal_leader_rank
+from deskwatch.plans.copy_trading import abuse_link_distance, signal_leader_rank
 from deskwatch.plans.copy_trading_sql import COPY_LINKS_SQL
 from deskwatch.settings import CopyRules
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.plans import shuffled_rows
-from tests.support.tables import frame
+from tests.support.tables import frame, write_tables
 
 ENTRIES = "login long, symbol string, cmd int, open_time timestamp_ntz"
 START = datetime(2025, 9, 1)
@@ -211,3 +213,25 @@ def test_leader_rank(spark, sample_dir):
 
 def test_leader_rank_without_links(spark, empty_dir):
     assert signal_leader_rank(spark, empty_dir).count() == 0
+
+
+def run_in_busy_market(spark, job, folder: Path, logins: int) -> tuple[list[tuple], float]:
+    """A job's rows, with login 0 a known abuser, and the bytes per entry that it keeps stored."""
+    ledger = [
+        {"ticket": n, "login": login, "symbol": "AAA", "cmd": 1, "recorded_at": START}
+        | {"open_time": START + timedelta(seconds=second)}
+        for n, (login, second) in enumerate(busy_market(logins))
+    ]
+    decisions = [{"login": 0, "abusive": True, "reviewed_at": START}]
+    data_dir = write_tables(folder, trade_ledger=ledger, account_reviews=decisions)
+    scratch = folder / "scratch"
+    with patch("deskwatch.scratch._shared_folder", return_value=str(scratch)):
+        rows = tuples(job(spark, data_dir))
+    stored = sum(file.stat().st_size for file in scratch.rglob("part-*"))
+    return rows, stored / len(ledger)
+
+
+def test_distances_in_a_busy_market_store_little_per_entry(spark, tmp_path):
+    rows, bytes_per_entry = run_in_busy_market(spark, abuse_link_distance, tmp_path, 3000)
+    assert_same_rows(rows, [(0, 0, 0), (1, 1, 0)])
+    assert 0 < bytes_per_entry < 16
