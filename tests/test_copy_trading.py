@@ -235,3 +235,10 @@ def test_distances_in_a_busy_market_store_little_per_entry(spark, tmp_path):
     rows, bytes_per_entry = run_in_busy_market(spark, abuse_link_distance, tmp_path, 3000)
     assert_same_rows(rows, [(0, 0, 0), (1, 1, 0)])
     assert 0 < bytes_per_entry < 16
+
+
+def test_leader_ranks_in_a_busy_market_store_little_per_entry(spark, tmp_path):
+    rows, bytes_per_entry = run_in_busy_market(spark, signal_leader_rank, tmp_path, 3000)
+    edges = [(login + 1, login, 20) for login in range(0, 3000, 10)]
+    assert {login: s for login, _, s in rows} == pytest.approx(solved_page_rank(edges), rel=0.01)
+    assert 0 < bytes_per_entry < 16
