@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.operators.copy_trading import candidate_pairs, find_copy_links, slot_lists
 from deskwatch.operators.graphs import connected_components, nearest_sources, page_rank
-from deskwatch.plans.copy_trading import abuse_link_distance, signal_leader_rank
+from deskwatch.plans.copy_trading import abuse_link_distance, copy_trade_rings, signal_leader_rank
 from deskwatch.plans.copy_trading_sql import COPY_LINKS_SQL
 from deskwatch.settings import CopyRules
 from tests.support.compare import assert_same_rows, run_sql, tuples
@@ -242,3 +242,9 @@ def test_leader_ranks_in_a_busy_market_store_little_per_entry(spark, tmp_path):
     edges = [(login + 1, login, 20) for login in range(0, 3000, 10)]
     assert {login: s for login, _, s in rows} == pytest.approx(solved_page_rank(edges), rel=0.01)
     assert 0 < bytes_per_entry < 16
+
+
+def test_rings_in_a_busy_market_store_little_per_entry(spark, tmp_path):
+    rows, bytes_per_entry = run_in_busy_market(spark, copy_trade_rings, tmp_path, 3000)
+    assert_same_rows(rows, [(ring + n, ring, 2, 0) for ring in range(0, 3000, 10) for n in (0, 1)])
+    assert 0 < bytes_per_entry < 16
