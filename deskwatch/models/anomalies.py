@@ -23,12 +23,21 @@ _RANGES_PER_POINT = 256
 
 
 def account_days(trades: DataFrame, flows: DataFrame) -> DataFrame:
-    """The ``SIGNALS`` of each login on each trading day on which it traded or moved cash."""
-    dated_flows = flows.withColumn("trading_day", trading_day("completion_time"))
+    """The ``SIGNALS`` of each login on each trading day on which it traded or moved cash.
+
+    The rows of an account day are brought together first. Summed where they lie, nearly each one
+    would take wide totals of its own in a task's memory. They are dealt by a hash of the keys, not
+    by the keys themselves, so that Spark is free to split a partition that is too large.
+    """
+    day = trading_day("completion_time").alias("trading_day")
+    # Computed within the union, the smaller side would get only one or two tasks.
+    dated_flows = materialize(flows.select("login", day, "flow", "usd_amount"))
     return (
         with_trading_day(trades)
         .unionByName(dated_flows, allowMissingColumns=True)
         .where(F.col("login").isNotNull())
+        .withColumn("_account_day", F.hash("login", "trading_day"))
+        .hint("rebalance", "_account_day")
         .groupBy("login", "trading_day")
         .agg(
             F.count("ticket").alias("trades"),

@@ -8,10 +8,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from deskwatch.models.anomalies import account_days
+from deskwatch.operators.ledger import current_trades
 from deskwatch.plans import learning, learning_sql
+from deskwatch.plans.inputs import read_distinct_flows
 from deskwatch.settings import HOLDOUT_START
 from tests.support.compare import assert_matches_sql, tuples
-from tests.support.tables import load, trade, write_tables
+from tests.support.plans import shuffled_rows
+from tests.support.tables import load, table_frame, trade, write_tables
 
 
 def held_out_auc(scored: pd.DataFrame, label: str) -> float:
@@ -147,6 +151,14 @@ def test_all_account_days_are_ranked_and_no_anomaly_is_cut_off(spark, tmp_path):
     assert unusual == {(login, 7) for login in range(100)}
 
 
+def test_scattered_trades_take_one_set_of_totals_per_account_day(spark, empty_dir):
+    ledger = [trade(ticket, "2025-09-01 12:00", login=ticket % 100) for ticket in range(800)]
+    scattered = table_frame(spark, "trade_ledger", ledger).repartition(8, "ticket")
+    days = account_days(current_trades(scattered), read_distinct_flows(spark, empty_dir))
+    assert shuffled_rows(days)[0] == 100
+    assert sorted(tuples(days.select("login", "trades"))) == [(login, 8) for login in range(100)]
+
+
 def test_robot_discovery_finds_the_tracked_robot(spark, sample_dir):
     found = learning.robot_family_discovery(spark, sample_dir).collect()
     tracked = {(row.family, row.is_robot) for row in found if row.template.startswith("期迹")}
